@@ -1,0 +1,49 @@
+"""Working space on the storage that the whole cluster shares."""
+
+import tempfile
+from pathlib import Path
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may do without."""
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not is_single_process(spark):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="swelter-")).as_uri())
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A path under the shared root that no other run uses."""
+    return f"{shared_root(spark)}/swelter/{purpose}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into shared storage, and return a scan of the result.
+
+    Unlike a cache this outlives the loss of executors, ends the lineage, and tells the
+    optimizer the true size, by which it chooses between broadcast and shuffled joins.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """:func:`materialize`, taking the named aggregates over all rows during the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
+    return stored, observation.get
