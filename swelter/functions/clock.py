@@ -67,8 +67,9 @@ def clock_of_minute(minute: ColumnOrName) -> Column:
 
 
 def micros_of_clock(clock: ColumnOrName) -> Column:
-    """Microseconds since 1970 of a clock."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), clock)
+    """Microseconds since 1970 of a clock. ``timestamp_diff`` won't do: it converts through the session's zone."""
+    within_minute = F.date_part(F.lit("SECOND"), clock) * MICROS_PER_SECOND
+    return minute_of_clock(clock) * (60 * MICROS_PER_SECOND) + within_minute.cast("bigint")
 
 
 def clock_of_micros(micros: ColumnOrName) -> Column:

@@ -4,6 +4,9 @@ Spark's own conversions are forgiving: they take ``"30"`` and ``true`` for numbe
 whatever follows the first value. A sensor message gets neither benefit of the doubt.
 """
 
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,7 +14,8 @@ from swelter.functions.columns import is_finite
 
 JSON_WHITESPACE = " \t\r\n"
 
-_DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_SHORT_INTEGER_PATTERN = "-?(?:0|[1-9][0-9]{0,17})"
 
 
 def parse_strict(text: Column) -> Column:
@@ -58,25 +62,63 @@ def is_missing(document: Column, key: str) -> Column:
     return F.isnull(_member(document, key, "string"))
 
 
-def string_at(document: Column, key: str) -> Column:
+def _string_at(document: Column, key: str) -> Column:
     """The key's value if it is a JSON string, the only type that converts to binary."""
     return _member(document, key, "binary").cast("string")
 
 
-def number_at(document: Column, key: str) -> Column:
+def _number_at(document: Column, key: str) -> Column:
     """The key's value if it is a JSON number that is finite as a double."""
     number = _member(document, key, "double")
     stored_type = F.schema_of_variant(_member(document, key, "variant"))
     return F.when(is_finite(number) & ~stored_type.isin("STRING", "BOOLEAN"), number)
 
 
-def integer_at(document: Column, key: str) -> Column:
+def _integer_at(document: Column, key: str) -> Column:
     """The key's value if it is a 64-bit integer literal, which ``2.0`` and ``2e0`` are not."""
     integer = _member(document, key, "bigint")
     stored_type = F.schema_of_variant(_member(document, key, "variant"))
     return F.when(F.isnotnull(integer) & (stored_type == "BIGINT"), integer)
 
 
-def date_at(document: Column, key: str) -> Column:
+def _date_at(document: Column, key: str) -> Column:
     """The key's value if it is a string that spells a real date as ``YYYY-MM-DD``."""
-    return F.regexp_extract(string_at(document, key), _DATE_PATTERN, 0).try_cast("date")
+    return F.regexp_extract(_string_at(document, key), rf"\A{_DATE_PATTERN}\z", 0).try_cast("date")
+
+
+@dataclass(frozen=True)
+class FieldType:
+    """How a field is read from a parsed document, and how it is spelled in a plain object."""
+
+    sql_type: str
+    read: Callable[[Column, str], Column]
+    plain_pattern: str
+    quoted: bool = False
+
+
+STRING = FieldType("string", _string_at, r'[^"\\\x00-\x1f]*+', quoted=True)
+DATE = FieldType("date", _date_at, _DATE_PATTERN, quoted=True)
+INTEGER = FieldType("bigint", _integer_at, _SHORT_INTEGER_PATTERN)
+NUMBER = FieldType("double", _number_at, rf"{_SHORT_INTEGER_PATTERN}(?:\.[0-9]++)?")
+
+Fields = Mapping[str, FieldType]
+
+
+def is_plain_object(text: Column, fields: Fields) -> Column:
+    """True for an object with just these fields, in order, on one line, and without escapes or exponents.
+
+    Such a text is strict JSON, and most senders write nothing else. Reading it with
+    :func:`plain_values` is several times faster than parsing it.
+    """
+    values = {key: f'"{kind.plain_pattern}"' if kind.quoted else kind.plain_pattern for key, kind in fields.items()}
+    return text.rlike(r"\A\{" + ", ?".join(f'"{key}": ?{value}' for key, value in values.items()) + r"\}\z")
+
+
+def plain_values(pieces: Column, fields: Fields) -> dict[str, Column]:
+    """The typed fields of a plain object, from the ``pieces`` between its quotation marks."""
+    values, key_index = {}, 1
+    for key, kind in fields.items():
+        spelled = F.get(pieces, key_index + 2) if kind.quoted else F.btrim(F.get(pieces, key_index + 1), F.lit(": ,}"))
+        values[key] = spelled.try_cast(kind.sql_type)
+        key_index += 4 if kind.quoted else 2
+    return values

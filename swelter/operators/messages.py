@@ -4,23 +4,23 @@ Decoders keep every input row and add a ``reason``, which is null for a usable m
 payload therefore stops nothing, and :func:`accepted` and :func:`rejected` split the input exactly.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swelter.functions import json_values as js
 from swelter.functions.columns import any_of, finite_or_null, is_present
+from swelter.functions.json_values import Fields
+from swelter.operators.evaluation import evaluate_once
 from swelter.schemas import MESSAGES, column_names
 
-Fields = Mapping[str, Callable[[Column, str], Column]]
-
-READING_FIELDS: Fields = {"location": js.string_at, "temperature": js.number_at, "humidity": js.number_at}
+READING_FIELDS: Fields = {"location": js.STRING, "temperature": js.NUMBER, "humidity": js.NUMBER}
 ADDED_FIELDS: Fields = {
-    "feels_like_temperature": js.number_at,
-    "warning_level": js.integer_at,
-    "time_id": js.string_at,
-    "date_id": js.date_at,
+    "feels_like_temperature": js.NUMBER,
+    "warning_level": js.INTEGER,
+    "time_id": js.STRING,
+    "date_id": js.DATE,
 }
 ENRICHED_FIELDS: Fields = {**READING_FIELDS, **ADDED_FIELDS}
 
@@ -40,14 +40,20 @@ def payloads_as_messages(payloads: DataFrame) -> DataFrame:
     )
 
 
-def parse_payloads(messages: DataFrame) -> DataFrame:
-    """Add ``document``, the payload as a variant, or the ``reason`` why it isn't strict UTF-8 JSON."""
+def parse_payloads(messages: DataFrame, fields: Fields = READING_FIELDS) -> DataFrame:
+    """Check that each payload is strict UTF-8 JSON, and add the ``reason`` if it isn't.
+
+    ``plain`` marks the plain objects of just ``fields``, which need no parsing. Every other valid
+    payload gets its ``document``, a variant.
+    """
     text = F.col("payload").cast("string")
-    parsed = _evaluate_once(messages, {"document": F.when(F.is_valid_utf8(text), js.parse_strict(text))})
+    is_text = F.is_valid_utf8(text)
+    marked = messages.withColumn("plain", is_text & js.is_plain_object(text, fields))
+    parsed = evaluate_once(marked, {"document": F.when(~F.col("plain") & is_text, js.parse_strict(text))})
     reason = (
-        F.when(F.isnotnull("document"), None)
+        F.when(F.col("plain") | F.isnotnull("document"), None)
         .when(F.isnull("payload") | (F.length("payload") == 0), "empty")
-        .when(~F.is_valid_utf8(text), "bad_utf8")
+        .when(~is_text, "bad_utf8")
         .otherwise("bad_json")
     )
     return parsed.withColumn("reason", reason)
@@ -55,16 +61,20 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
 
 def decode(messages: DataFrame, fields: Fields = READING_FIELDS) -> DataFrame:
     """Add a typed column for each of ``fields``, and the first ``reason`` that makes the message unusable."""
-    document = F.col("document")
-    typed = _evaluate_once(parse_payloads(messages), {key: read(document, key) for key, read in fields.items()})
+    plain, document = F.col("plain"), F.col("document")
+    pieces = F.when(plain, F.split(F.col("payload").cast("string"), '"'))
+    spelled = js.plain_values(F.col("pieces"), fields)
+    values = {key: F.when(plain, spelled[key]).otherwise(kind.read(document, key)) for key, kind in fields.items()}
+    typed = evaluate_once(parse_payloads(messages, fields).withColumn("pieces", pieces), values)
     reason = (
         F.when(is_present(*fields), None)
         .when(F.isnotnull("reason"), F.col("reason"))
+        .when(plain, "bad_value")
         .when(~js.is_object(document), "not_object")
         .when(any_of(js.is_missing(document, key) for key in fields), "missing_field")
         .otherwise("bad_value")
     )
-    return typed.withColumn("reason", reason)
+    return typed.withColumn("reason", reason).drop("plain", "pieces")
 
 
 def outcomes(decoded: DataFrame) -> DataFrame:
@@ -119,14 +129,5 @@ def enriched_json() -> Column:
 
 
 def members_except(fields: Fields) -> Column:
-    """The members of ``document`` other than ``fields``, as a map."""
+    """The members of ``document`` other than ``fields``, as a map; null for a plain object, which has none."""
     return F.map_filter(js.members(F.col("document")), lambda key, _: ~key.isin(*fields))
-
-
-def _evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns so that later filters read them rather than compute them again.
-
-    Spark moves a filter below a projection by copying the projection's expressions into it,
-    which would parse each payload once per use. A filter can't move below a generator.
-    """
-    return rows.withColumns(dict(columns)).select(*rows.columns, F.inline_outer(F.array(F.struct(*columns))))

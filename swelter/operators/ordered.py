@@ -101,11 +101,10 @@ class Slices:
         These are in the structs ``before`` and ``after``, which are null at the ends of a key.
         """
         own = F.struct(*values)
-        inside = self.spread(rows).withColumns(
-            {"before": F.lag(own).over(self.window), "after": F.lead(own).over(self.window)}
-        )
+        inside = self._with_adjacent(rows, own)
         at_edge = F.isnull("before") | F.isnull("after")
-        edges = self._edge_window(at_edge, F.struct(*self.order))
+        # A key's rows at the edges of slices meet again, at most two per slice. Every other row stands alone.
+        edges = Window.partitionBy(*self.keys, F.when(~at_edge, F.struct(*self.order))).orderBy(*self.order)
         whole = inside.where(at_edge | keep).withColumns(
             {
                 "before": F.coalesce("before", F.lag(own).over(edges)),
@@ -129,28 +128,32 @@ class Slices:
         and ``last``, its ``length``, and the maximum of each column in ``peaks``.
         """
         own = F.struct(*self.order, *values)
-        singles = self.spread(rows).withColumns(
+        before, after = F.col("before"), F.col("after")
+        singles = self._with_adjacent(rows, own).withColumns(
             {
                 "first": own,
                 "last": own,
                 "length": F.lit(1).cast("bigint"),
-                "_opens": F.row_number().over(self.window) == 1,
-                "_closes": F.isnull(F.lead(self.order[0]).over(self.window)),
-                "_joins": continues(F.lag(own).over(self.window), own),
+                "_opens": F.isnull(before),
+                "_closes": F.isnull(after),
+                "_joins": continues(before, own),
             }
         )
+        at_edge = F.col("_opens") | F.col("_closes")
+        # Most rows are unwanted runs of one; they go before anything is merged.
+        singles = singles.where(at_edge | keep | F.col("_joins") | continues(own, after)).drop("before", "after")
         merged = {"first": F.min, "last": F.max, "length": F.sum} | dict.fromkeys(peaks, F.max)
         pieces = _merge_joined(singles, self.window, [*self.keys, SLICE], merged | {"_opens": F.max, "_closes": F.max})
 
-        at_edge = F.col("_opens") | F.col("_closes")
         pieces = pieces.where(at_edge | keep).withColumn("_alone", F.when(~at_edge, F.col("first")))
         edges = Window.partitionBy(*self.keys, "_alone").orderBy("first")
         linked = pieces.withColumn("_joins", F.col("_opens") & continues(F.lag("last").over(edges), F.col("first")))
         return _merge_joined(linked, edges, [*self.keys, "_alone"], merged).where(keep).drop("_alone")
 
-    def _edge_window(self, at_edge: Column, place: Column) -> WindowSpec:
-        """A key's rows at the edges of slices, at most two per slice. Every other row stands alone."""
-        return Window.partitionBy(*self.keys, F.when(~at_edge, place)).orderBy(place)
+    def _with_adjacent(self, rows: DataFrame, own: Column) -> DataFrame:
+        """Add ``before`` and ``after``, the value of ``own`` in the adjacent rows of the same slice."""
+        adjacent = {"before": F.lag(own).over(self.window), "after": F.lead(own).over(self.window)}
+        return self.spread(rows).withColumns(adjacent)
 
     def _summaries(self, rows: DataFrame, summary: Column) -> DataFrame:
         return self.label(rows).groupBy(*self.keys, SLICE).agg(summary.alias("_carry"))

@@ -17,8 +17,11 @@ ALLOWED_DRIFT_MINUTES = 1
 
 def count_keys(messages: DataFrame) -> DataFrame:
     """Per top-level key and JSON type: how many object messages have it, and when it was first and last sent."""
-    entries = parse_payloads(messages).select("sent_at", F.explode(members(F.col("document"))))
-    return entries.groupBy(F.col("key").alias("key_name"), json_type(F.col("value")).alias("json_type")).agg(
+    plain_types = [text for key, kind in READING_FIELDS.items() for text in (key, "string" if kind.quoted else "number")]
+    parsed_types = F.transform_values(members(F.col("document")), lambda _, value: json_type(value))
+    types = F.when(F.col("plain"), F.create_map(*map(F.lit, plain_types))).otherwise(parsed_types)
+    entries = parse_payloads(messages).select("sent_at", F.explode(types).alias("key_name", "json_type"))
+    return entries.groupBy("key_name", "json_type").agg(
         F.count("*").alias("messages"), F.min("sent_at").alias("first_sent_at"), F.max("sent_at").alias("last_sent_at")
     )
 

@@ -1,6 +1,6 @@
 """Each location's irregular readings as series for charts and models."""
 
-from datetime import date, time, timedelta
+from datetime import date, time
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from swelter.functions.clock import MINUTES_PER_DAY, MINUTES_PER_HOUR, clock_of_minute
 from swelter.functions.columns import floor_to
 from swelter.operators.facts import timed_facts
-from swelter.operators.star import TRAILING_DAYS
+from swelter.operators.star import trailing_period
 from swelter.plans.defaults import TODAY
 from swelter.schemas import MEASURES
 from swelter.sources.warehouse import Source, read_facts, read_locations
@@ -43,11 +43,9 @@ def last_known(facts: DataFrame, locations: DataFrame, start: date, end: date, a
     return answers.select("location_id", clock_of_minute(moment).alias("as_of"), "fact.*", age).drop("minute")
 
 
-def conditions_as_of(
-    spark: SparkSession, source: Source, start: date = TODAY - timedelta(days=TRAILING_DAYS), end: date = TODAY
-) -> DataFrame:
-    """Every location's last known conditions at noon on each date of a period, with their age."""
-    return last_known(read_facts(spark, source), read_locations(spark, source), start, end)
+def conditions_as_of(spark: SparkSession, source: Source, start: date | None = None, end: date = TODAY) -> DataFrame:
+    """Every location's last known conditions at noon on each date of a period, by default the trailing one."""
+    return last_known(read_facts(spark, source), read_locations(spark, source), start or trailing_period(end)[0], end)
 
 
 def thin_by_week(facts: DataFrame) -> DataFrame:

@@ -73,7 +73,10 @@ def find_heavy_senders(readings: DataFrame, share: float = 0.002) -> DataFrame:
     tracked, listed = math.ceil(20 / share), math.ceil(2 / share)
     groups = readings.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("merge_group")
     partial = groups.agg(F.expr(f"approx_top_k_accumulate(location, {tracked}) AS sketch"), F.count("*").alias("seen"))
-    merged = partial.agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("seen").alias("total"))
+    # Grouping by a constant gives no row without readings, where Spark would fail on an empty sketch.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("seen").alias("total")
+    )
     frequent = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {listed}))", "total")
     named = frequent.toDF("location", "messages", "total_messages")
     return named.where(F.col("messages") >= 0.75 * share * F.col("total_messages"))

@@ -20,5 +20,5 @@ def local_calendar_keys(spark: SparkSession, source: Source, zone: str = "Europe
     The offset from UTC tells apart the two runs of the hour that repeats when clocks go back.
     """
     readings = with_calendar_keys(read_table(spark, source, "sensor_readings"), "read_at", zone)
-    offset = F.timestamp_diff("MINUTE", "read_at", local_clock("read_at", zone)).cast("int")
+    offset = (local_clock("read_at", zone) - F.col("read_at")).cast("interval minute").cast("int")
     return readings.select("reading_id", "date_id", "time_id", offset.alias("utc_offset_minutes"))

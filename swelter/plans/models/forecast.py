@@ -24,7 +24,10 @@ from swelter.sources.warehouse import Source, read_facts, read_locations
 
 LOOK_BACK_DAYS = (3, 14)
 TEMPERATURE_RIDGE = 10.0
-WARNING_PENALTY = 0.001
+
+WARNING_LOOK_BACK_DAYS = (1, 7, 30)
+# The pull toward zero weights counts like a fixed number of cases, so it fades as history grows.
+WARNING_RIDGE = 20.0
 
 
 def temperature_cases(facts: DataFrame, locations: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -47,13 +50,14 @@ def temperature_cases(facts: DataFrame, locations: DataFrame) -> tuple[DataFrame
         | {f"usual_{days}": F.avg("clean").over(days_before(days)) for days in LOOK_BACK_DAYS}
     )
     anchor = F.coalesce("yesterday.clean", f"usual_{LOOK_BACK_DAYS[-1]}", clamp("yesterday.actual", *PLAUSIBLE_CELSIUS))
+    cases = past.where(F.isnotnull("yesterday")).withColumns({"previous": F.col("yesterday.actual"), "anchor": anchor})
+
     features = {name: F.col("yesterday")[name] for name in phases}
     for days in LOOK_BACK_DAYS:
-        features[f"pull_{days}"] = F.coalesce(F.col(f"usual_{days}") - anchor, F.lit(0.0))
+        features[f"pull_{days}"] = F.coalesce(F.col(f"usual_{days}") - F.col("anchor"), F.lit(0.0))
         features[f"doubt_{days}"] = features[f"pull_{days}"] / F.sqrt("yesterday.facts")
-    columns = {"previous": F.col("yesterday.actual"), "anchor": anchor, "change": F.col("clean") - anchor} | features
-    cases = past.where(F.isnotnull("yesterday")).withColumns(columns)
-    return cases.select("location_id", "date_id", "actual", *columns), list(features)
+    described = cases.withColumns({"change": F.col("clean") - F.col("anchor"), **features})
+    return described.select("location_id", "date_id", "actual", "previous", "anchor", "change", *features), list(features)
 
 
 def forecast_temperatures(facts: DataFrame, locations: DataFrame, start: date, end: date) -> DataFrame:
@@ -74,19 +78,17 @@ def forecast_next_day_temperature(spark: SparkSession, source: Source, today: da
 def warning_cases(facts: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per listed location and date that follows a date with facts: ``warned``, and the array ``inputs``.
 
-    The inputs tell how often warnings came lately, how near the recent peaks were to the
-    threshold, and how often the sensor reports, since more readings catch more peaks.
+    The inputs tell how often warnings came lately, and how near the recent peaks were to the threshold.
     """
     margin = clamp(F.when(is_plausible(), finite_or_null("feels_like_temperature")) - HOT_ABOVE, -15.0, 10.0)
-    daily = dated_facts(facts).where(is_known_level()).groupBy("location_id", "date_id").agg(
-        (F.max("warning_level") >= HOT_LEVEL).alias("warned"), F.max(margin).alias("margin"), F.count("*").alias("facts")
-    )
+    by_day = dated_facts(facts).where(is_known_level()).groupBy("location_id", "date_id")
+    daily = by_day.agg((F.max("warning_level") >= HOT_LEVEL).alias("warned"), F.max(margin).alias("margin"))
 
     def recently(value: Column, days: int) -> Column:
         return F.coalesce(F.avg(value).over(days_before(days)), F.lit(0.0))
 
-    signs = (F.col("warned").cast("double"), F.col("margin"), F.log(F.least("facts", F.lit(48))))
-    inputs = F.array(*[recently(sign, days) for sign in signs for days in (1, LOOK_BACK_DAYS[-1])])
+    signs = (F.col("warned").cast("double"), F.col("margin"))
+    inputs = F.array(*[recently(sign, days) for sign in signs for days in WARNING_LOOK_BACK_DAYS])
     past = _listed_days(daily, locations).withColumns({"inputs": inputs, "follows": F.count("*").over(days_before(1))})
     return past.where("follows > 0").select("location_id", "date_id", "warned", "inputs")
 
@@ -101,7 +103,8 @@ def predict_warnings(facts: DataFrame, locations: DataFrame, start: date, end: d
     )
     if 0 < seen["warned"] < seen["cases"]:
         labelled = {"features": array_to_vector(F.col("inputs")), "label": F.col("warned").cast("double")}
-        model = LogisticRegression(regParam=WARNING_PENALTY, tol=1e-4).fit(cases.where(is_training).withColumns(labelled))
+        learner = LogisticRegression(regParam=WARNING_RIDGE / seen["cases"], maxIter=25, tol=1e-4)
+        model = learner.fit(cases.where(is_training).withColumns(labelled))
         odds = F.exp(sum(F.col("inputs")[i] * float(w) for i, w in enumerate(model.coefficients)) + model.intercept)
     else:
         # With only one outcome to learn from, Laplace's rule of succession is all there is.

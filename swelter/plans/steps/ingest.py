@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from swelter.functions import clock
 from swelter.functions.heat import level_of
+from swelter.functions.json_values import Fields
 from swelter.operators.enrichment import as_fact_rows, enrich
 from swelter.operators.fact_ids import ARRIVAL_ORDER, highest_id
-from swelter.operators.messages import ENRICHED_FIELDS, READING_FIELDS, Fields, accepted, decode, reading_json
+from swelter.operators.messages import ENRICHED_FIELDS, READING_FIELDS, accepted, decode, reading_json
 from swelter.operators.ordered import Slices
 from swelter.sources.fact_stores import FolderFacts
 from swelter.sources.scratch import scratch_folder
@@ -15,7 +16,7 @@ from swelter.sources.tables import Batch
 from swelter.sources.topics import stream_table
 from swelter.sources.warehouse import Source, read_facts, read_table
 from swelter.streaming.load import append_facts, count_stored, stream_load
-from swelter.streaming.runner import drain_to_folder
+from swelter.streaming.runner import run_into_folder
 
 
 def source_raw_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -30,13 +31,13 @@ def source_enriched_stream(spark: SparkSession, source: str, output: str | None
 
 def _received(spark: SparkSession, source: str, topic: str, fields: Fields, output: str | None) -> DataFrame:
     readings = accepted(decode(stream_table(spark, source, topic), fields)).select(*ARRIVAL_ORDER, *fields)
-    return drain_to_folder(readings, output or scratch_folder(spark, "received"))
+    return run_into_folder(readings, output or scratch_folder(spark, "received"))
 
 
 def sink_json_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The archive streamed out as one unkeyed JSON ``message`` per reading, in a folder of JSON lines."""
     lines = stream_table(spark, source, "sensor_readings").select(reading_json().alias("message"))
-    return drain_to_folder(lines, output or scratch_folder(spark, "json-lines"), file_format="text")
+    return run_into_folder(lines, output or scratch_folder(spark, "json-lines"), file_format="text")
 
 
 def warning_level(spark: SparkSession, source: Source) -> DataFrame:

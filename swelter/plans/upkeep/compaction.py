@@ -41,8 +41,9 @@ def compact(facts: DataFrame, target: str, facts_per_file: int = FACTS_PER_FILE)
 
     split_dates = plan.where("files > 1").select("planned_date", "files")
     planned = facts.join(split_dates, F.equal_null("date_id", "planned_date"), "left")
-    tasks = max(shuffle_width(spark), total // facts_per_file)
-    spread = planned.repartition(tasks, "date_id", F.pmod(F.xxhash64("id"), "files"))
+    tasks = max(shuffle_width(spark), total // facts_per_file + 1)
+    file_number = F.coalesce(F.pmod(F.xxhash64("id"), "files"), F.lit(0))
+    spread = planned.repartitionById(tasks, F.pmod(F.hash("date_id") + file_number, F.lit(tasks)).cast("int"))
     table = Table(spark, target, FACTS, partition_by=["date_id"])
     table.replace(spread.sortWithinPartitions("date_id", "location_id", "id"), verify)
     return table

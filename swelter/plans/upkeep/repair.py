@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swelter.functions.columns import is_finite
-from swelter.operators.enrichment import with_heat
+from swelter.functions.heat import feels_like, level_of
+from swelter.operators.evaluation import evaluate_once
 from swelter.schemas import FACTS, column_names
 from swelter.sources.scratch import scratch_folder
 from swelter.sources.tables import Table
@@ -22,7 +23,8 @@ def find_corrections(facts: DataFrame) -> DataFrame:
     """The old and new derived values of every fact with finite measures that needs repair."""
     measured = facts.where(is_finite("temperature", "humidity"))
     old = measured.withColumnsRenamed({name: f"old_{short}" for name, short in _DERIVED.items()})
-    both = with_heat(old).withColumnsRenamed({name: f"new_{short}" for name, short in _DERIVED.items()})
+    felt = evaluate_once(old, {"new_feels_like": feels_like("temperature", "humidity")})
+    both = felt.withColumn("new_level", level_of("new_feels_like"))
     unusable = F.isnull("old_feels_like") | F.isnan("old_feels_like") | F.isnull("old_level")
     wrong_value = F.abs(F.col("old_feels_like") - F.col("new_feels_like")) > FEELS_LIKE_TOLERANCE
     wrong_level = ~F.equal_null("old_level", "new_level")

@@ -3,26 +3,19 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
-# These change speed and memory use only: every job gives the same result without them.
+# These change speed only: every job gives the same result without them.
 RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
-def build_session(name: str = "swelter", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. ``settings`` beat the cluster's own, which beat the recommended ones."""
-    conf = SparkConf().setAppName(name)
-    for key, value in RECOMMENDED_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    conf.setAll(list((settings or {}).items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+def build_session(name: str = "swelter", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session with the recommended settings, over which ``settings`` prevail."""
+    return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shuffle_width(spark: SparkSession) -> int:

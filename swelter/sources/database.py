@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 from swelter.schemas import LEGACY_LONGITUDE, TABLES, column_types
 
 DEFAULT_INSERT_BATCH = 100
+FETCH_ROWS = 10_000
 MAX_BROADCAST_ROWS = 100_000
 INSERT_ATTEMPTS = 3
 
 
+def is_database_url(address: str) -> bool:
+    return address.startswith("jdbc:")
+
+
 @dataclass(frozen=True)
 class Database:
     """Connection settings. ``options`` are Spark's JDBC options, such as ``user`` and ``password``."""
@@ -54,8 +59,10 @@ class Database:
             highest = self.id_range(spark, table)[1]
             if highest is not None and highest > above_id:
                 missing = rows.join(self.read(spark, table, above_id).select("id"), "id", "left_anti")
+            # Each connection fills its own stretch of the key's index.
+            in_key_order = missing.repartitionByRange(self.connections, "id").sortWithinPartitions("id")
             try:
-                missing.repartition(self.connections, "id").write.save(format="jdbc", mode="append", **settings)
+                in_key_order.write.save(format="jdbc", mode="append", **settings)
                 return
             except (Py4JJavaError, PySparkException):
                 if attempt == INSERT_ATTEMPTS:
@@ -73,7 +80,8 @@ class Database:
             connection.close()
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.format("jdbc").options(**{"url": self.url, "fetchsize": 10_000, **self.options})
+        settings = {"url": self.url, "fetchsize": FETCH_ROWS, "preferTimestampNTZ": True, **self.options}
+        return spark.read.format("jdbc").options(**settings)
 
 
 class DatabaseWarehouse:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from swelter.operators.star import Star
 from swelter.schemas import LEGACY_LONGITUDE, LOCATIONS, TABLES, column_names
-from swelter.sources.database import Database, DatabaseWarehouse
+from swelter.sources.database import Database, DatabaseWarehouse, is_database_url
 from swelter.sources.files import Files
 from swelter.sources.tables import Table
 
@@ -65,7 +65,7 @@ Source = str | Database
 def open_warehouse(spark: SparkSession, source: Source) -> Warehouse:
     if isinstance(source, Database):
         return DatabaseWarehouse(spark, source)
-    if source.startswith("jdbc:"):
+    if is_database_url(source):
         return DatabaseWarehouse(spark, Database(source))
     return FolderWarehouse(spark, source)
 

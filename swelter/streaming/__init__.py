@@ -2,6 +2,6 @@
 
 Each ``start_…`` function takes its input, its targets and a :class:`~swelter.streaming.runner.Run`,
 and returns the running query. Each ``stream_…`` function drains one of a warehouse folder's
-tables through such a job and returns what was stored. Calling it again with the same ``output``
-resumes where the last call stopped.
+tables through such a job and returns what was stored; with ``every`` it keeps running instead.
+Calling it again with the same ``output`` resumes where the last call stopped.
 """

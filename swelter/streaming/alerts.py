@@ -14,7 +14,7 @@ from swelter.sources.scratch import scratch_folder
 from swelter.sources.tables import SEGMENT, Batch, Table, UpsertTable
 from swelter.sources.topics import stream_table
 from swelter.sources.warehouse import Source, read_facts
-from swelter.streaming.runner import Run, drain_to_folder
+from swelter.streaming.runner import Run, run_into_folder
 
 LEVEL_CHANGES = (
     "id bigint, location_id string, date_id date, time_id string, "
@@ -53,12 +53,14 @@ def start_level_alerts(facts: DataFrame, alerts: Table, run: Run) -> StreamingQu
     return run.for_each_batch(used.select("id", "location_id", "date_id", "time_id", "warning_level"), raise_alerts)
 
 
-def stream_warning_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_warning_changes(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Raise an alert whenever a location's warning level goes up or down, and return all alerts."""
     output = output or scratch_folder(spark, "level-alerts")
     alerts = Table(spark, f"{output}/alerts", LEVEL_CHANGES)
     facts = stream_table(spark, source, "weather_data")
-    start_level_alerts(facts, alerts, Run(f"{output}/progress")).awaitTermination()
+    start_level_alerts(facts, alerts, Run(f"{output}/progress", every)).awaitTermination()
     return alerts.read()
 
 
@@ -79,9 +81,10 @@ def stored_normals(spark: SparkSession, history: Source, path: str) -> DataFrame
 
 
 def stream_unusual_readings(
-    spark: SparkSession, source: str, output: str | None = None, deviations: float = 3.0
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None, deviations: float = 3.0
 ) -> DataFrame:
     """Flag the readings that lie far from their location's history for that month, and return all flagged."""
     output = output or scratch_folder(spark, "unusual")
     normals = stored_normals(spark, source, f"{output}/normals")
-    return drain_to_folder(unusual_readings(stream_table(spark, source, "sensor_readings"), normals, deviations), output)
+    flagged = unusual_readings(stream_table(spark, source, "sensor_readings"), normals, deviations)
+    return run_into_folder(flagged, output, every)

@@ -45,17 +45,21 @@ def describe_enriched(published: DataFrame) -> DataFrame:
         "topic_partition",
         "message_offset",
         *ENRICHED_FIELDS,
-        extra_keys.alias("extra_keys"),
+        F.coalesce(extra_keys, F.lit("")).alias("extra_keys"),
         F.col("payload").cast("string").alias("message"),
     )
 
 
 def stream_enrich(
-    spark: SparkSession, source: str, output: str | None = None, processing_clock: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    every: str | None = None,
+    processing_clock: bool = False,
 ) -> DataFrame:
     """Enrich the raw messages into a topic folder, and return the published messages with their fields."""
     output = output or scratch_folder(spark, "enrich")
     topic, quarantine = FolderTopic(f"{output}/enriched_messages"), Table(spark, f"{output}/quarantine", QUARANTINE)
     raw = stream_table(spark, source, "raw_messages")
-    start_enrichment(raw, topic, quarantine, Run(f"{output}/progress"), processing_clock).awaitTermination()
+    start_enrichment(raw, topic, quarantine, Run(f"{output}/progress", every), processing_clock).awaitTermination()
     return describe_enriched(topic.read(spark))

@@ -16,19 +16,19 @@ def start_relay(payloads: DataFrame, target: Topic, quarantine: Table, run: Run)
     """Forward every payload that is strict UTF-8 JSON of any shape, byte for byte, and quarantine the rest."""
 
     def forward(landed: DataFrame, batch: Batch) -> None:
-        with cached(parse_payloads(landed).drop("document")) as checked:
+        with cached(parse_payloads(landed).drop("plain", "document")) as checked:
             quarantine.append(rejected(checked, "relay"), batch)
             target.publish(accepted(checked), batch)
 
     return run.for_each_batch(payloads_as_messages(payloads), forward)
 
 
-def stream_relay(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_relay(spark: SparkSession, source: str, output: str | None = None, every: str | None = None) -> DataFrame:
     """Relay the landed payloads into a raw topic folder, and return the published messages."""
     output = output or scratch_folder(spark, "relay")
     topic, quarantine = FolderTopic(f"{output}/raw_messages"), Table(spark, f"{output}/quarantine", QUARANTINE)
     payloads = stream_table(spark, source, "sensor_payloads")
-    start_relay(payloads, topic, quarantine, Run(f"{output}/progress")).awaitTermination()
+    start_relay(payloads, topic, quarantine, Run(f"{output}/progress", every)).awaitTermination()
     return topic.read(spark).select(
         F.col("message_offset").alias("payload_id"),
         F.col("sent_at").alias("received_at"),

@@ -35,10 +35,12 @@ def start_dropping_repeats(readings: DataFrame, target: Table, run: Run) -> Stre
     return run.for_each_batch(seen, append_new, output_mode="update")
 
 
-def stream_drop_repeats(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_drop_repeats(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Copy the readings into a table that holds each of them once, and return it."""
     output = output or scratch_folder(spark, "unique")
     unique = Table(spark, f"{output}/sensor_readings", UNIQUE_READINGS)
     readings = stream_table(spark, source, "sensor_readings")
-    start_dropping_repeats(readings, unique, Run(f"{output}/progress")).awaitTermination()
+    start_dropping_repeats(readings, unique, Run(f"{output}/progress", every)).awaitTermination()
     return unique.read()

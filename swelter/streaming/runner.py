@@ -53,7 +53,9 @@ class Run:
             return paced.option("checkpointLocation", f"{self.progress}/checkpoint").start()
 
 
-def drain_to_folder(stream: DataFrame, output: str, file_format: str = "parquet") -> DataFrame:
-    """Append whatever the stream has now to ``output/table``, and return all that this folder holds."""
-    Run(f"{output}/progress").append_to_folder(stream, f"{output}/table", file_format).awaitTermination()
+def run_into_folder(
+    stream: DataFrame, output: str, every: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """Run the stream to its end, appending to ``output/table``, and return all that this folder holds."""
+    Run(f"{output}/progress", every).append_to_folder(stream, f"{output}/table", file_format).awaitTermination()
     return stream.sparkSession.read.load(f"{output}/table", file_format, stream.schema)

@@ -69,7 +69,9 @@ def _join_close_pieces(pieces: DataFrame, scope: list[str]) -> DataFrame:
     return numbered.groupBy(*scope, "session").agg(*bounds, *add_up(_TOTALS)).drop("session")
 
 
-def stream_reporting_sessions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_reporting_sessions(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Bring each location's reporting sessions up to date, and return them."""
     view = ReportingSessions(spark, output or scratch_folder(spark, "sessions"))
-    return view.catch_up(stream_table(spark, source, "sensor_readings"))
+    return view.follow(stream_table(spark, source, "sensor_readings"), every)

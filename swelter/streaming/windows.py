@@ -10,7 +10,7 @@ from swelter.operators.means import add_up
 from swelter.sources.scratch import scratch_folder
 from swelter.sources.tables import SEGMENT
 from swelter.sources.topics import stream_table
-from swelter.streaming.runner import drain_to_folder
+from swelter.streaming.runner import run_into_folder
 from swelter.streaming.views import LiveView
 
 
@@ -31,11 +31,11 @@ def closed_hour_means(readings: DataFrame, patience: str = "2 hours") -> DataFra
 
 
 def stream_closed_hours(
-    spark: SparkSession, source: str, output: str | None = None, patience: str = "2 hours"
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None, patience: str = "2 hours"
 ) -> DataFrame:
     """Publish each location's hourly means once and for all, after waiting for late readings."""
     hours = closed_hour_means(stream_table(spark, source, "sensor_readings"), patience)
-    return drain_to_folder(hours, output or scratch_folder(spark, "closed-hours"))
+    return run_into_folder(hours, output or scratch_folder(spark, "closed-hours"), every)
 
 
 class SlidingMeans(LiveView):
@@ -66,7 +66,9 @@ class SlidingMeans(LiveView):
         return stored.select("location", "window_start", "readings", mean, "worst_level")
 
 
-def stream_sliding_means(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_sliding_means(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Bring each location's one-hour moving mean of feels-like temperature up to date, and return it."""
     view = SlidingMeans(spark, output or scratch_folder(spark, "sliding"))
-    return view.catch_up(stream_table(spark, source, "sensor_readings"))
+    return view.follow(stream_table(spark, source, "sensor_readings"), every)
