@@ -15,12 +15,11 @@ from swelter.jobs import Job, find_jobs, summary
 from swelter.operators.fact_ids import highest_id
 from swelter.operators.messages import QUARANTINE
 from swelter.plans.defaults import TODAY
-from swelter.schemas import PAYLOADS
 from swelter.session import build_session
 from swelter.sources.database import DEFAULT_INSERT_BATCH, Database, is_database_url
 from swelter.sources.fact_stores import DatabaseFacts, FactStore, FolderFacts
 from swelter.sources.tables import Table
-from swelter.sources.topics import ENRICHED_TOPIC, RAW_TOPIC, open_topic, stream_folder
+from swelter.sources.topics import ENRICHED_TOPIC, RAW_TOPIC, open_topic, subscribe_payloads
 from swelter.sources.warehouse import read_facts
 from swelter.streaming.enrich import start_enrichment
 from swelter.streaming.load import start_ingest, start_load
@@ -32,7 +31,7 @@ Service = Callable[[SparkSession, Namespace, Table, Run], StreamingQuery]
 
 def relay(spark: SparkSession, args: Namespace, quarantine: Table, run: Run) -> StreamingQuery:
     """Forward the valid JSON among landed payloads to the raw topic."""
-    payloads = stream_folder(spark, args.source, PAYLOADS, args.source_options)
+    payloads = subscribe_payloads(spark, args.source, args.source_options)
     return start_relay(payloads, open_topic(args.target, RAW_TOPIC, args.target_options), quarantine, run)
 
 
@@ -52,7 +51,7 @@ def load(spark: SparkSession, args: Namespace, quarantine: Table, run: Run) -> S
 
 def ingest(spark: SparkSession, args: Namespace, quarantine: Table, run: Run) -> StreamingQuery:
     """Relay, enrich and load in one job, from landed payloads to the fact table."""
-    payloads = stream_folder(spark, args.source, PAYLOADS, args.source_options)
+    payloads = subscribe_payloads(spark, args.source, args.source_options)
     return start_ingest(payloads, _fact_store(spark, args), quarantine, run, args.zone)
 
 
@@ -82,7 +81,7 @@ def _run_job(job: Job, spark: SparkSession, args: Namespace) -> None:
 
 def _add_service_options(parser: ArgumentParser, service: Service) -> None:
     parser.set_defaults(run=partial(_run_service, service))
-    parser.add_argument("--source", required=True, help="a folder, or for a topic also kafka://host:port[/name]")
+    parser.add_argument("--source", required=True, help="a folder, or kafka://host:port[/name]")
     parser.add_argument("--target", required=True, help="a folder; or kafka://… for a topic, jdbc:… for facts")
     parser.add_argument("--progress", required=True, help="the folder from which a restart resumes")
     parser.add_argument("--quarantine", help="the table for rejected messages (default: inside the progress folder)")

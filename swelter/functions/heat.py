@@ -1,5 +1,7 @@
 """The feels-like temperature and the warning scale."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,8 +38,7 @@ def feels_like(temperature: ColumnOrName, humidity: ColumnOrName) -> Column:
     The result is neither rounded nor clamped. It is null unless it and both inputs are finite.
     """
     t, h = as_column(temperature), as_column(humidity)
-    t_powers, h_powers = (1.0, t, t * t), (1.0, h, h * h)
-    regression = sum_of(weight * t_powers[i] * h_powers[j] for weight, i, j in HEAT_INDEX_TERMS)
+    regression = sum_of(math.prod([t] * i + [h] * j, start=weight) for weight, i, j in HEAT_INDEX_TERMS)
     applies = (h >= HEAT_INDEX_MIN_HUMIDITY) & t.between(*HEAT_INDEX_TEMPERATURES)
     return F.when(applies, finite_or_null(regression)).when(is_finite(t, h), t)
 

@@ -5,59 +5,41 @@ from pyspark.sql import functions as F
 
 from swelter.sources.scratch import materialize, materialize_measured
 
+_STATE = ("degree", "value", "residual", "direction", "image")
+
 
 def fit_node_values(edges: DataFrame, ridge: float, tolerance: float) -> DataFrame:
     """The ``value`` per ``node`` that minimises Σ (difference − value(node) + value(other))² + ridge · Σ value².
 
     ``edges`` holds each pair once. The minimum solves (L + ridge · I) x = b, with L the graph's
     Laplacian. This runs conjugate gradients with a diagonal preconditioner, in the form of
-    Chronopoulos and Gear (1989): a step is one join, and its two inner products are observed
-    while its result is stored. No value is off by more than the largest residual over ``ridge``,
-    so the loop ends exactly when ``tolerance`` is proven. ``degree`` counts a node's edges.
+    Chronopoulos and Gear (1989): a step is one join and one aggregation, and its inner products
+    are observed while its result is stored. No value is off by more than the largest residual
+    over ``ridge``, so the loop ends when ``tolerance`` is proven. ``degree`` counts a node's edges.
     """
     if ridge <= 0:
         raise ValueError("ridge must be positive, or the values aren't unique")
     both_ways = "stack(2, node, other, difference, other, node, -difference) AS (node, other, difference)"
     links = materialize(edges.selectExpr(both_ways))
-    zero = F.lit(0.0)
-    nodes = links.groupBy("node").agg(F.count("*").alias("degree"), F.sum("difference").alias("residual"))
-    nodes, start = materialize_measured(
-        nodes.withColumns({"value": zero, "direction": zero, "image": zero}), worst=F.max(F.abs("residual"))
-    )
-
-    residual, scaled, product = F.col("residual"), F.col("scaled"), F.col("product")
-    worst, previous_size, step = start["worst"] or 0.0, None, None
-    while worst > ridge * tolerance:
-        nodes = nodes.withColumn("scaled", residual / (F.col("degree") + ridge))
-        nodes, seen = materialize_measured(
-            _with_product(nodes, links),
-            size=F.sum(residual * scaled),
-            curvature=F.sum(product * scaled),
-            worst=F.max(F.abs(residual)),
-        )
-        worst = seen["worst"]
-        if worst > ridge * tolerance:
-            memory = seen["size"] / previous_size if previous_size else 0.0
-            step = seen["size"] / (seen["curvature"] - (memory * seen["size"] / step if memory else 0.0))
-            previous_size = seen["size"]
-            nodes = _advance(nodes, memory, step)
-    return nodes.select("node", "degree", "value")
-
-
-def _with_product(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``product``, the system's matrix times ``scaled``. Its diagonal part is the residual itself."""
-    sent = links.join(nodes.selectExpr("node AS other", "scaled"), "other")
-    received = sent.groupBy("node").agg(F.expr("sum(scaled) AS received"))
-    return nodes.join(received, "node").withColumn("product", F.expr("residual - received")).drop("received")
-
-
-def _advance(nodes: DataFrame, memory: float, step: float) -> DataFrame:
-    """Move along the next search direction; ``image`` is the matrix times that direction."""
-    return nodes.selectExpr(
-        "node",
-        "degree",
-        f"scaled + {memory!r}d * direction AS direction",
-        f"product + {memory!r}d * image AS image",
-        f"value + {step!r}d * (scaled + {memory!r}d * direction) AS value",
-        f"residual - {step!r}d * (product + {memory!r}d * image) AS residual",
-    )
+    totals = links.groupBy("node").agg(F.count("*").alias("degree"), F.sum("difference").alias("residual"))
+    nodes = totals.withColumns(dict.fromkeys(("value", "direction", "image"), F.lit(0.0)))
+
+    degree, value, residual, direction, image = map(F.col, _STATE)
+    scaled = residual / (degree + ridge)
+    # The matrix times ``scaled``: its diagonal gives back the residual, and the rest comes from the neighbours.
+    product = residual - F.col("received")
+    gathered = [F.sum(name).alias(name) for name in (*_STATE, "received")]
+    measures = {"size": F.sum(residual * scaled), "curvature": F.sum(product * scaled), "worst": F.max(F.abs(residual))}
+
+    size, step = float("inf"), 1.0
+    while True:
+        sent = links.join(nodes.select(F.col("node").alias("other"), scaled.alias("received")), "other")
+        inbox = nodes.unionByName(sent.select("node", "received"), allowMissingColumns=True)
+        nodes, seen = materialize_measured(inbox.groupBy("node").agg(*gathered), **measures)
+        if not (seen["worst"] or 0.0) > ridge * tolerance:
+            return nodes.select("node", "degree", "value")
+        memory, size = seen["size"] / size, seen["size"]
+        step = size / (seen["curvature"] - memory * size / step)
+        turned = nodes.withColumns({"direction": scaled + direction * memory, "image": product + image * memory})
+        moved = {"value": value + direction * step, "residual": residual - image * step}
+        nodes = turned.withColumns(moved).drop("received")

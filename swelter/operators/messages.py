@@ -4,8 +4,6 @@ Decoders keep every input row and add a ``reason``, which is null for a usable m
 payload therefore stops nothing, and :func:`accepted` and :func:`rejected` split the input exactly.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

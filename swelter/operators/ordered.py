@@ -53,10 +53,13 @@ class Slices:
         if count <= 1 or total == 0:
             return cls(keys, order)
         sample = points.sample(min(1.0, count * SAMPLES_PER_SLICE / total), seed=0)
-        tiles = sample.withColumn("tile", F.ntile(count).over(Window.orderBy("point")))
-        starts = tiles.where("tile > 1").groupBy("tile").agg(F.min("point").alias("point"))
-        cuts = starts.agg(F.to_json(F.collect_list("point"))).first()[0]
-        return cls(keys, order, count, F.sort_array(F.from_json(F.lit(cuts), ArrayType(points.schema[0].dataType))))
+        in_order = Window.orderBy("point")
+        tiles = sample.withColumn("tile", F.ntile(count).over(in_order))
+        starts = tiles.withColumn("starts", F.col("tile") > F.lag("tile").over(in_order)).where("starts")
+        # As JSON the cuts become one literal, whatever their number and types.
+        cuts = ",".join(row[0] for row in starts.select(F.to_json("point")).collect())
+        literal = F.from_json(F.lit(f"[{cuts}]"), ArrayType(points.schema["point"].dataType))
+        return cls(keys, order, count, F.sort_array(literal))
 
     @property
     def window(self) -> WindowSpec:
@@ -98,20 +101,17 @@ class Slices:
     def with_neighbours(self, rows: DataFrame, values: Sequence[str], keep: Column) -> DataFrame:
         """The rows that pass ``keep``, a test that can read the adjacent rows' ``values``.
 
-        These are in the structs ``before`` and ``after``, which are null at the ends of a key.
+        These are in the structs ``before`` and ``after``, whose fields are null at the ends of a key.
         """
         own = F.struct(*values)
-        inside = self._with_adjacent(rows, own)
-        at_edge = F.isnull("before") | F.isnull("after")
         # A key's rows at the edges of slices meet again, at most two per slice. Every other row stands alone.
-        edges = Window.partitionBy(*self.keys, F.when(~at_edge, F.struct(*self.order))).orderBy(*self.order)
-        whole = inside.where(at_edge | keep).withColumns(
-            {
-                "before": F.coalesce("before", F.lag(own).over(edges)),
-                "after": F.coalesce("after", F.lead(own).over(edges)),
-            }
-        )
-        return whole.where(keep).drop(SLICE)
+        edges = Window.partitionBy(*self.keys, F.when(~_at_edge(), F.struct(*self.order))).orderBy(*self.order)
+        across_cuts = {
+            "before": F.when(F.col("_opens"), F.lag(own).over(edges)).otherwise(F.col("before")),
+            "after": F.when(F.col("_closes"), F.lead(own).over(edges)).otherwise(F.col("after")),
+        }
+        candidates = self._with_adjacent(rows, values).where(_at_edge() | keep)
+        return candidates.withColumns(across_cuts).where(keep).select(*rows.columns, *across_cuts)
 
     def runs(
         self,
@@ -127,33 +127,34 @@ class Slices:
         structs of the order columns and ``values``. A run has its keys, such structs ``first``
         and ``last``, its ``length``, and the maximum of each column in ``peaks``.
         """
-        own = F.struct(*self.order, *values)
-        before, after = F.col("before"), F.col("after")
-        singles = self._with_adjacent(rows, own).withColumns(
-            {
-                "first": own,
-                "last": own,
-                "length": F.lit(1).cast("bigint"),
-                "_opens": F.isnull(before),
-                "_closes": F.isnull(after),
-                "_joins": continues(before, own),
-            }
+        fields = [*self.order, *values]
+        own = F.struct(*fields)
+        singles = self._with_adjacent(rows, fields).withColumns(
+            {"first": own, "last": own, "length": F.lit(1).cast("bigint"), "_joins": continues(F.col("before"), own)}
         )
-        at_edge = F.col("_opens") | F.col("_closes")
         # Most rows are unwanted runs of one; they go before anything is merged.
-        singles = singles.where(at_edge | keep | F.col("_joins") | continues(own, after)).drop("before", "after")
+        singles = singles.where(_at_edge() | keep | F.col("_joins") | continues(own, F.col("after")))
         merged = {"first": F.min, "last": F.max, "length": F.sum} | dict.fromkeys(peaks, F.max)
         pieces = _merge_joined(singles, self.window, [*self.keys, SLICE], merged | {"_opens": F.max, "_closes": F.max})
 
-        pieces = pieces.where(at_edge | keep).withColumn("_alone", F.when(~at_edge, F.col("first")))
+        # Only the pieces at the edges of slices can still grow. Every other piece stands alone.
+        start = F.struct(*[f"first.{name}" for name in self.order])
+        pieces = pieces.where(_at_edge() | keep).withColumn("_alone", F.when(~_at_edge(), start))
         edges = Window.partitionBy(*self.keys, "_alone").orderBy("first")
         linked = pieces.withColumn("_joins", F.col("_opens") & continues(F.lag("last").over(edges), F.col("first")))
         return _merge_joined(linked, edges, [*self.keys, "_alone"], merged).where(keep).drop("_alone")
 
-    def _with_adjacent(self, rows: DataFrame, own: Column) -> DataFrame:
-        """Add ``before`` and ``after``, the value of ``own`` in the adjacent rows of the same slice."""
-        adjacent = {"before": F.lag(own).over(self.window), "after": F.lead(own).over(self.window)}
-        return self.spread(rows).withColumns(adjacent)
+    def _with_adjacent(self, rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+        """Add the structs ``before`` and ``after`` from within the slice, and mark where it has no such row."""
+        window = self.window
+        return self.spread(rows).withColumns(
+            {
+                "before": F.struct(*[F.lag(name).over(window).alias(name) for name in fields]),
+                "after": F.struct(*[F.lead(name).over(window).alias(name) for name in fields]),
+                "_opens": F.isnull(F.lag(SLICE).over(window)),
+                "_closes": F.isnull(F.lead(SLICE).over(window)),
+            }
+        )
 
     def _summaries(self, rows: DataFrame, summary: Column) -> DataFrame:
         return self.label(rows).groupBy(*self.keys, SLICE).agg(summary.alias("_carry"))
@@ -176,6 +177,10 @@ class Slices:
         return joined.withColumn(name, combine(F.col(name), F.col("_carry"))).drop(SLICE, "_carry")
 
 
+def _at_edge() -> Column:
+    return F.col("_opens") | F.col("_closes")
+
+
 def _all_before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

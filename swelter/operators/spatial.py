@@ -4,6 +4,8 @@ Locations with equal coordinates form one *site* and are matched once, however m
 Sites meet only through the grid cells that they share, and a crowded cell is split over tasks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,19 +50,22 @@ def sites_within(probes: DataFrame, targets: DataFrame, radius_km: float) -> Dat
     return measured.where(F.col("distance_km") <= radius_km)
 
 
-def with_neighbour_median(rows: DataFrame, places: DataFrame, radius_km: float, per: str, value: str) -> DataFrame:
+def neighbourhoods(places: DataFrame, radius_km: float) -> DataFrame:
+    """A stored table of the sites within the radius of each :func:`located` location, its ``own`` included."""
+    near = sites_within(places, places.select(F.col("site").alias("other")).distinct(), radius_km)
+    return materialize(near.selectExpr("location_id", "other AS site", "site = other AS own"))
+
+
+def with_neighbour_median(rows: DataFrame, near: DataFrame, value: str, per: Sequence[str] = ()) -> DataFrame:
     """Add the number of ``neighbours`` that have a row with the same ``per``, and their ``neighbour_median``.
 
-    ``rows`` holds one ``value`` per ``location_id`` and ``per``; those of locations outside
-    ``places`` are dropped. The values around a site are ranked once, those of its own locations
-    included. Leaving one value out moves the median by at most one rank, so the three middle
-    values answer for all of the site's locations, and these are never paired with each other.
+    ``rows`` holds one ``value`` per ``location_id`` and ``per``; those of locations outside the
+    :func:`neighbourhoods` are dropped. The values around a site are ranked once, those of its own
+    locations included. Leaving one value out moves the median by at most one rank, so the three
+    middle values answer for all of the site's locations, and these are never paired with each other.
     """
-    sites = places.select(F.col("site").alias("other")).distinct()
-    near = sites_within(places, sites, radius_km).selectExpr("location_id", "other AS site", "site = other AS own")
-    offered = rows.join(materialize(near), "location_id")
-
-    ordered = Window.partitionBy("site", per).orderBy(value)
+    offered = rows.join(near.select("location_id", "site.*", "own"), "location_id")
+    ordered = Window.partitionBy("latitude", "longitude", *per).orderBy(value)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = offered.withColumns({"rank": F.row_number().over(ordered), "neighbours": F.count("*").over(whole) - 1})
     rank, neighbours = F.col("rank"), F.col("neighbours")

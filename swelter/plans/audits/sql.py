@@ -94,7 +94,8 @@ WHERE gap_minutes > 1440
 
 STUCK_SENSORS = f"""
 WITH marked AS (
-    SELECT *, (temperature = lag(temperature) OVER timeline AND humidity = lag(humidity) OVER timeline) IS NOT TRUE AS opens
+    SELECT *, (temperature = lag(temperature) OVER timeline
+               AND humidity = lag(humidity) OVER timeline) IS NOT TRUE AS opens
     FROM {TIMED_FACTS} WHERE isfinite(temperature) AND isfinite(humidity)
     WINDOW timeline AS (PARTITION BY location_id ORDER BY minute_at, id)
 )

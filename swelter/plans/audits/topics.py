@@ -1,6 +1,7 @@
 """Audits of the two message topics."""
 
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,9 @@ ALLOWED_DRIFT_MINUTES = 1
 
 def count_keys(messages: DataFrame) -> DataFrame:
     """Per top-level key and JSON type: how many object messages have it, and when it was first and last sent."""
-    plain_types = [text for key, kind in READING_FIELDS.items() for text in (key, "string" if kind.quoted else "number")]
+    plain_types = [(key, "string" if kind.quoted else "number") for key, kind in READING_FIELDS.items()]
     parsed_types = F.transform_values(members(F.col("document")), lambda _, value: json_type(value))
-    types = F.when(F.col("plain"), F.create_map(*map(F.lit, plain_types))).otherwise(parsed_types)
+    types = F.when(F.col("plain"), F.create_map(*map(F.lit, chain(*plain_types)))).otherwise(parsed_types)
     entries = parse_payloads(messages).select("sent_at", F.explode(types).alias("key_name", "json_type"))
     return entries.groupBy("key_name", "json_type").agg(
         F.count("*").alias("messages"), F.min("sent_at").alias("first_sent_at"), F.max("sent_at").alias("last_sent_at")

@@ -6,17 +6,39 @@ its passes inside one row. Larger ones are never gathered: they are narrowed tog
 distributed aggregation per pass. Both ways follow the same rule.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swelter.operators.facts import dated_facts
+from swelter.session import shuffle_width
 from swelter.sources.scratch import materialize, materialize_measured
 from swelter.sources.warehouse import Source, read_facts
 
-MAX_VALUES_IN_ROW = 50_000
+MAX_VALUES_IN_ROW = 100_000
 
 _GROUP = ["location_id", "month_start"]
 
+# Every pass but the last removes a value, so folding over the values allows enough passes.
+# ``transform`` over an array of one element names a value that must be computed only once.
+_SURVIVORS = """
+aggregate(values, struct(values AS kept, 0 AS size_before), (state, _) ->
+    CASE WHEN size(state.kept) = state.size_before THEN state ELSE struct(
+        CASE WHEN array_min(state.kept) = array_max(state.kept) THEN state.kept ELSE
+            transform(array(aggregate(state.kept, 0d, (total, x) -> total + x) / size(state.kept)), mean ->
+                aggregate(state.kept, 0d, (total, x) -> total + pow(x - mean, 2), squares ->
+                    transform(array(deviations * sqrt(squares / (size(state.kept) - 1))), reach ->
+                        filter(state.kept, x -> abs(x - mean) <= reach)
+                    )[0]
+                )
+            )[0]
+        END AS kept,
+        size(state.kept) AS size_before
+    ) END
+).kept
+"""
+
 
 def clip_monthly(facts: DataFrame, deviations: float = 3.0, max_values_in_row: int = MAX_VALUES_IN_ROW) -> DataFrame:
     """Per location and month: its ``facts``, how many are ``kept``, and their mean ``temperature``."""
@@ -33,51 +55,37 @@ def clip_monthly(facts: DataFrame, deviations: float = 3.0, max_values_in_row: i
 
 
 def _clip_in_rows(values: DataFrame, deviations: float) -> DataFrame:
-    def mean_of(kept: Column, use=lambda mean: mean) -> Column:
-        return F.aggregate(kept, F.lit(0.0), lambda total, value: total + value, lambda total: use(total / F.size(kept)))
-
-    def one_pass(kept: Column) -> Column:
-        def around(mean: Column) -> Column:
-            def survivors(squares: Column) -> Column:
-                reach = deviations * F.sqrt(squares / (F.size(kept) - 1))
-                return F.filter(kept, lambda value: F.abs(value - mean) <= reach)
-
-            return F.aggregate(kept, F.lit(0.0), lambda total, value: total + (value - mean) * (value - mean), survivors)
-
-        return F.when(F.array_min(kept) < F.array_max(kept), mean_of(kept, around)).otherwise(kept)
-
-    def state_of(kept: Column, size_before: Column) -> Column:
-        return F.struct(kept.alias("kept"), size_before.alias("size_before"))
-
-    def advance(state: Column, _: Column) -> Column:
-        size = F.size(state.kept)
-        return F.when(size == state.size_before, state).otherwise(state_of(one_pass(state.kept), size))
-
-    # Every pass but the last removes a value, so folding over the values allows enough passes.
-    settled = F.aggregate("values", state_of(F.col("values"), F.lit(0)), advance).kept
-    groups = values.groupBy(*_GROUP).agg(F.count("*").alias("facts"), F.collect_list("temperature").alias("values"))
-    clipped = groups.select(*_GROUP, "facts", settled.alias("survivors"))
-    kept = F.col("survivors")
-    return clipped.select(*_GROUP, "facts", F.size(kept).cast("bigint").alias("kept"), mean_of(kept).alias("temperature"))
+    # The passes cost more than the values' few bytes suggest, so adaptive execution mustn't merge partitions.
+    spread = values.repartition(shuffle_width(values.sparkSession), *_GROUP)
+    groups = spread.groupBy(*_GROUP).agg(F.count("*").alias("facts"), F.collect_list("temperature").alias("values"))
+    clipped = groups.withColumn("deviations", F.lit(float(deviations))).withColumn("survivors", F.expr(_SURVIVORS))
+    return clipped.selectExpr(
+        *_GROUP,
+        "facts",
+        "bigint(size(survivors)) AS kept",
+        "aggregate(survivors, 0d, (total, value) -> total + value) / size(survivors) AS temperature",
+    )
 
 
 def _clip_in_passes(values: DataFrame, groups: DataFrame, deviations: float) -> DataFrame:
     """What remains of a group is always a range of values, so a pass stores only each group's new range."""
     histogram = materialize(values.groupBy(*_GROUP, F.col("temperature").alias("value")).count())
-    value, count, mean = F.col("value"), F.col("count"), F.col("temperature")
-    ranges = groups.withColumns({"low": F.lit(float("-inf")), "high": F.lit(float("inf"))})
+    value, count, mean, low, high = map(F.col, ("value", "count", "temperature", "low", "high"))
+    summary = [
+        F.sum(count).alias("kept"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+        F.sqrt(F.try_divide(F.sum(F.pow(value - mean, 2) * count), F.sum(count) - 1)).alias("sd"),
+    ]
+    reach = F.when((low < high) & (F.col("sd") < math.inf), deviations * F.col("sd"))
+    narrowed = {"low": F.greatest(low, mean - reach), "high": F.least(high, mean + reach)}
+    narrowed["shrinks"] = (narrowed["low"] > low) | (narrowed["high"] < high)
+
+    ranges = groups.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
     while True:
-        inside = histogram.join(ranges.select(*_GROUP, "facts", "low", "high"), _GROUP).where("value BETWEEN low AND high")
-        centres = inside.groupBy(*_GROUP).agg((F.sum(value * count) / F.sum(count)).alias("temperature"))
-        spreads = inside.join(materialize(centres), _GROUP).groupBy(*_GROUP, "facts", "temperature").agg(
-            F.sum(count).alias("kept"),
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-            F.sqrt(F.try_divide(F.sum((value - mean) * (value - mean) * count), F.sum(count) - 1)).alias("sd"),
-        )
-        reach = F.when(F.col("low") < F.col("high"), deviations * F.nanvl("sd", F.lit(None)))
-        low, high = F.greatest("low", F.nanvl(mean - reach, "low")), F.least("high", mean + reach)
-        narrowed = {"shrinks": (low > F.col("low")) | (high < F.col("high")), "low": low, "high": high}
+        inside = histogram.join(ranges.select(*_GROUP, "facts", low, high), _GROUP).where(value.between(low, high))
+        means = inside.groupBy(*_GROUP).agg((F.sum(value * count) / F.sum(count)).alias("temperature"))
+        spreads = inside.join(materialize(means), _GROUP).groupBy(*_GROUP, "facts", mean).agg(*summary)
         ranges, seen = materialize_measured(spreads.withColumns(narrowed), shrinking=F.count_if("shrinks"))
         if not seen["shrinking"]:
             return ranges.select(*_GROUP, "facts", "kept", "temperature")

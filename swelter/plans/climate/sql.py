@@ -10,7 +10,8 @@ _DAILY_PEAKS = f"""(
 WARNING_LEVEL_SHARES = f"""
 SELECT *, facts / sum(facts) OVER (PARTITION BY location_id, month_start) AS share
 FROM (
-    SELECT location_id, date_trunc('month', date_id)::DATE AS month_start, warning_level, warning_text, count(*) AS facts
+    SELECT location_id, date_trunc('month', date_id)::DATE AS month_start,
+           warning_level, warning_text, count(*) AS facts
     FROM {DATED_FACTS} JOIN warning_dimension USING (warning_level)
     GROUP BY ALL
 )

@@ -1,108 +1,128 @@
 """Ranking sensors for maintenance visits.
 
-Each location is measured for six signs of trouble. What is healthy is learned from the network
+Each location is measured for six signs of trouble. The first three compare it with its
+neighbours, so that shared weather cancels out. What is healthy is learned from the network
 itself, as each sign's median and spread, which a minority of broken sensors can't shift.
 
-================  ============================================================
-``drift``         °C per year by which its temperatures creep up or down
-``sun``           °C by which it overheats at midday, beyond its daily cycle
-``noise``         °C of scatter that its cycles and its trend leave unexplained
-``errors``        the share of its temperatures that are missing or impossible
-``stuck``         the share of its facts that lie in runs of frozen values
-``silence``       the days since it last reported
-================  ============================================================
+===========  ======================================================================
+``drift``    °C by which it has crept away from its neighbours over its history
+``noise``    °C by which it scatters around them from day to day, apart from that
+``sun``      °C by which its daily swing exceeds theirs, as when the sun heats it
+``errors``   the share of its temperatures that are missing or impossible
+``stuck``    the share of its facts from hours in which its temperature never moved
+``silence``  the days since it last reported
+===========  ======================================================================
 """
 
-from datetime import date
+import math
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from swelter.functions.clock import MINUTES_PER_HOUR
+from swelter.functions.columns import floor_to
 from swelter.operators.facts import timed_facts
 from swelter.operators.least_squares import fit_least_squares
 from swelter.operators.ordered import Slices
-from swelter.operators.spatial import located, with_neighbour_median
-from swelter.plans.audits.sensors import find_stuck_runs
+from swelter.operators.spatial import located, neighbourhoods, with_neighbour_median
 from swelter.plans.defaults import TODAY
-from swelter.plans.models.features import DAYS_PER_YEAR, day_cycle, is_plausible, year_cycle
+from swelter.plans.models.features import day_cycle, is_plausible, year_cycle
 from swelter.sources.scratch import materialize, materialize_measured
 from swelter.sources.warehouse import Source, read_facts, read_locations
 
 # The least spread assumed for each sign, so that trifles don't stand out in a very uniform network.
-MIN_SPREADS = {"drift": 0.2, "sun": 0.4, "noise": 0.3, "errors": 0.01, "stuck": 0.02, "silence": 5.0}
-# Weather also causes these signs, but then it causes them at the neighbours too.
-WEATHER_SIGNS = ("drift", "sun", "noise")
+MIN_SPREADS = {"drift": 0.6, "noise": 0.4, "sun": 0.4, "errors": 0.01, "stuck": 0.02, "silence": 5.0}
 
-HISTORY_DAYS = 1096
+HISTORY = timedelta(days=3 * 365)
 SHARED_WEATHER_KM = 60.0
+MIN_HOURS_FOR_SWING = 50
+MIN_DAYS_COMPARED = 20
+
 SUSPECT_SCORE = 4.0
 # Silence alone makes a suspect, but a long retired sensor shouldn't outrank one that reports wrong values.
-MAX_SILENCE_SCORE = 5.0
+MAX_SILENCE_SCORE = SUSPECT_SCORE
 
 _IQR_PER_SD = 1.349
 
 
-def measure_signs(facts: DataFrame, today: date) -> DataFrame:
-    """The number of ``facts`` and the six signs of every location code, over the last three years."""
-    age = F.datediff(F.lit(today), "date_id")
-    recent = facts.where(F.col("date_id").between(F.date_sub(F.lit(today), HISTORY_DAYS), today))
-    cycles = year_cycle() | day_cycle(F.col("minute"))
-    midday = F.pow(F.greatest(-cycles["day_cos"], F.lit(0.0)), 4)
-    terms = {"level": F.lit(100.0), "drift": -age / DAYS_PER_YEAR, "sun": midday, **cycles, "value": F.col("temperature")}
-    # An error value is counted, but enters the regression as a row of zeros, which has no effect.
-    cases = timed_facts(recent).withColumns({name: F.when(is_plausible(), term).otherwise(0.0) for name, term in terms.items()})
-    counted = [F.avg((F.col("level") == 0).cast("double")).alias("errors"), F.min(age).cast("double").alias("silence")]
-    fits = fit_least_squares(cases, ["location_id"], list(terms)[:-1], "value", ridge=1.0, extra=counted)
-
-    frozen = find_stuck_runs(recent).groupBy("location_id").agg(F.sum("facts").alias("frozen"))
-    return fits.join(frozen, "location_id", "left").select(
-        "location_id",
-        F.col("cases").alias("facts"),
-        "weights.drift",
-        "weights.sun",
-        F.col("rmse").alias("noise"),
-        "errors",
-        (F.coalesce("frozen", F.lit(0)) / F.col("cases")).alias("stuck"),
-        "silence",
+def measure_signs(facts: DataFrame, locations: DataFrame, today: date) -> DataFrame:
+    """The name, ``facts`` and six signs of each listed location. A sign without enough to go on is null."""
+    hours = materialize(_summarize_hours(facts.where(F.col("date_id").between(today - HISTORY, today))))
+    failures = hours.groupBy("location_id").agg(
+        F.sum("facts").alias("facts"),
+        (F.sum("errors") / F.sum("facts")).alias("errors"),
+        (F.sum(F.col("facts") * F.col("frozen").cast("int")) / F.sum("facts")).alias("stuck"),
+        F.datediff(F.lit(today), F.max("date_id")).alias("silence"),
+    )
+    terms = {"level": F.lit(100.0), **year_cycle(), **day_cycle(F.col("start") + MINUTES_PER_HOUR // 2)}
+    sound = hours.where(F.isnotnull("temperature") & ~F.col("frozen")).withColumns(terms)
+    fits = fit_least_squares(sound, ["location_id"], list(terms), "temperature", ridge=1.0)
+    cycles = materialize(fits.where(F.col("cases") >= MIN_HOURS_FOR_SWING).select("location_id", "weights"))
+
+    near = neighbourhoods(located(locations), SHARED_WEATHER_KM)
+    signs = locations.select("location_id", "location_name").join(failures, "location_id")
+    for compared in (_drift_and_noise(sound, cycles, near), _excess_swing(cycles, near)):
+        signs = signs.join(compared, "location_id", "left")
+    return signs.select("location_id", "location_name", "facts", *MIN_SPREADS)
+
+
+def _summarize_hours(facts: DataFrame) -> DataFrame:
+    """One row per location and hour, so the facts are read once. ``frozen`` takes three equal values or two hours."""
+    plausible = F.when(is_plausible(), F.col("temperature"))
+    by_hour = timed_facts(facts).groupBy("location_id", "date_id", floor_to("minute", MINUTES_PER_HOUR).alias("start"))
+    hours = by_hour.agg(
+        F.count("*").alias("facts"),
+        F.count_if(F.isnull(plausible)).alias("errors"),
+        F.avg(plausible).alias("temperature"),
+        F.when(F.min(plausible) == F.max(plausible), F.min(plausible)).alias("only_value"),
     )
+    held_over = F.col("only_value") == F.lag("only_value").over(Window.partitionBy("location_id").orderBy("start"))
+    repeated = F.isnotnull("only_value") & (F.col("facts") - F.col("errors") >= 3)
+    return hours.withColumn("frozen", F.coalesce(held_over | repeated, F.lit(False))).drop("only_value")
+
+
+def _drift_and_noise(hours: DataFrame, cycles: DataFrame, near: DataFrame) -> DataFrame:
+    """Daily means are first freed of the daily cycle, since neighbours report at different times of day."""
+    averaged = ("temperature", "day_sin", "day_cos")
+    days = hours.groupBy("location_id", "date_id").agg(*[F.avg(name).alias(name) for name in averaged])
+    level = "temperature - weights.day_sin * day_sin - weights.day_cos * day_cos AS level"
+    levels = days.join(cycles, "location_id").selectExpr("location_id", "unix_date(date_id) AS day", level)
+    compared = with_neighbour_median(levels, near, "level", per=["day"]).where("neighbours > 0")
+
+    gap = F.col("level") - F.col("neighbour_median")
+    trend_sd = F.regr_slope(gap, "day") * F.stddev_pop("day")
+    # A steady climb covers √12 of its own standard deviations.
+    trends = compared.groupBy("location_id").agg(
+        F.count("*").alias("days"),
+        (trend_sd * math.sqrt(12)).alias("drift"),
+        F.sqrt(F.greatest(F.var_pop(gap) - trend_sd * trend_sd, F.lit(0.0))).alias("noise"),
+    )
+    return trends.where(F.col("days") >= MIN_DAYS_COMPARED).drop("days")
+
+
+def _excess_swing(cycles: DataFrame, near: DataFrame) -> DataFrame:
+    swings = cycles.select("location_id", F.hypot("weights.day_sin", "weights.day_cos").alias("swing"))
+    return with_neighbour_median(swings, near, "swing").selectExpr("location_id", "swing - neighbour_median AS sun")
+
+
+def _score(sign: str, quartiles: list[float] | None) -> Column:
+    """By how many healthy spreads a sign lies beyond the healthy median. Only drift counts in both directions."""
+    low, healthy, high = quartiles or (0.0, 0.0, 0.0)
+    departure = (F.col(sign) - healthy) / max((high - low) / _IQR_PER_SD, MIN_SPREADS[sign])
+    if sign == "silence":
+        departure = F.least(departure, F.lit(MAX_SILENCE_SCORE))
+    return F.greatest(F.abs(departure) if sign == "drift" else departure, F.lit(0.0))
 
 
 def rank_sensors(facts: DataFrame, locations: DataFrame, today: date) -> DataFrame:
-    """Every listed location with facts, worst first: its signs, its ``main_sign``, and that sign's ``score``.
-
-    A score says by how many healthy spreads a sign departs from the healthy median. For the
-    :data:`WEATHER_SIGNS` it is lowered to the departure from the neighbours, if that is less.
-    """
-    listed = measure_signs(facts, today).join(locations.select("location_id", "location_name"), "location_id")
-    signs, quartiles = materialize_measured(listed, **{sign: F.percentile_approx(sign, [0.25, 0.5, 0.75]) for sign in MIN_SPREADS})
-
-    entries = []
-    for sign, min_spread in MIN_SPREADS.items():
-        low, healthy, high = quartiles[sign] or (0.0, 0.0, 0.0)
-        spread = max((high - low) / _IQR_PER_SD, min_spread)
-        entries.append(F.struct(F.lit(sign).alias("sign"), ((F.col(sign) - healthy) / spread).alias("departure")))
-    departures = signs.select("location_id", F.inline(F.array(*entries)))
-    shared = departures.where(F.col("sign").isin(*WEATHER_SIGNS))
-    nearby = with_neighbour_median(shared, located(locations), SHARED_WEATHER_KM, per="sign", value="departure")
-    compared = departures.join(nearby.select("location_id", "sign", "neighbour_median"), ["location_id", "sign"], "left")
-
-    # Only drift is a fault in both directions.
-    direction = F.when(F.col("sign") == "drift", F.signum("departure")).otherwise(1.0)
-    own, local = direction * F.col("departure"), direction * (F.col("departure") - F.col("neighbour_median"))
-    score = F.greatest(F.least(own, local, F.when(F.col("sign") == "silence", MAX_SILENCE_SCORE)), F.lit(0.0))
-    worst = compared.groupBy("location_id").agg(F.max(F.struct(score.alias("score"), "sign")).alias("worst"))
-    scored = materialize(signs.join(worst, "location_id").withColumn("urgency", -F.col("worst.score")))
-    ranked = Slices.of(scored, [], ["urgency", "location_id"]).with_row_number(scored, "rank")
-    return ranked.select(
-        "rank",
-        "location_id",
-        "location_name",
-        "worst.score",
-        F.col("worst.sign").alias("main_sign"),
-        (F.col("worst.score") >= SUSPECT_SCORE).alias("suspect"),
-        "facts",
-        *MIN_SPREADS,
-    )
+    """Every listed location with facts, worst first: its signs, its ``main_sign``, and that sign's ``score``."""
+    quartiles = {sign: F.percentile_approx(sign, [0.25, 0.5, 0.75]) for sign in MIN_SPREADS}
+    signs, healthy = materialize_measured(measure_signs(facts, locations, today), **quartiles)
+    scores = [F.struct(_score(sign, healthy[sign]).alias("score"), F.lit(sign).alias("main_sign")) for sign in healthy]
+    scored = signs.withColumn("worst", F.greatest(*scores)).withColumn("health", -F.col("worst.score"))
+    ranked = Slices.of(scored, [], ["health", "location_id"]).with_row_number(scored, "rank")
+    return ranked.select("rank", *signs.columns, "worst.*", (F.col("worst.score") >= SUSPECT_SCORE).alias("suspect"))
 
 
 def detect_faulty_sensors(spark: SparkSession, source: Source, today: date = TODAY) -> DataFrame:

@@ -57,7 +57,8 @@ def temperature_cases(facts: DataFrame, locations: DataFrame) -> tuple[DataFrame
         features[f"pull_{days}"] = F.coalesce(F.col(f"usual_{days}") - F.col("anchor"), F.lit(0.0))
         features[f"doubt_{days}"] = features[f"pull_{days}"] / F.sqrt("yesterday.facts")
     described = cases.withColumns({"change": F.col("clean") - F.col("anchor"), **features})
-    return described.select("location_id", "date_id", "actual", "previous", "anchor", "change", *features), list(features)
+    columns = ["location_id", "date_id", "actual", "previous", "anchor", "change", *features]
+    return described.select(*columns), list(features)
 
 
 def forecast_temperatures(facts: DataFrame, locations: DataFrame, start: date, end: date) -> DataFrame:
@@ -109,7 +110,8 @@ def predict_warnings(facts: DataFrame, locations: DataFrame, start: date, end: d
     else:
         # With only one outcome to learn from, Laplace's rule of succession is all there is.
         odds = F.lit((seen["warned"] + 1) / (seen["cases"] - seen["warned"] + 1))
-    return cases.where(~is_training).select("location_id", "date_id", "warned", (1 - 1 / (1 + odds)).alias("probability"))
+    probability = (1 - 1 / (1 + odds)).alias("probability")
+    return cases.where(~is_training).select("location_id", "date_id", "warned", probability)
 
 
 def predict_next_day_warning(spark: SparkSession, source: Source, today: date = TODAY) -> DataFrame:

@@ -8,7 +8,7 @@ from swelter.operators.facts import timed_facts
 from swelter.operators.least_squares import fit_least_squares, predict
 from swelter.plans.models.features import day_cycle, is_plausible, year_cycle
 from swelter.sources.scratch import materialize_measured
-from swelter.sources.warehouse import Source, open_warehouse
+from swelter.sources.warehouse import Source, read_facts, read_locations
 
 # Facts of these days of the month are held out, to show how good the estimates are.
 TEST_DAYS = (10, 20, 30)
@@ -35,21 +35,21 @@ def estimate_humidity(facts: DataFrame, locations: DataFrame) -> DataFrame:
         **year_cycle(),
         **day_cycle(F.col("minute")),
     }
-    cases = timed_facts(facts, "temperature").withColumns({"kind": kind, "excess": humidity - NEUTRAL_HUMIDITY, **features})
+    described = {"kind": kind, "excess": humidity - NEUTRAL_HUMIDITY, **features}
+    cases = timed_facts(facts, "temperature").withColumns(described)
 
-    training = cases.where(F.isnull("kind"))
-    fits = fit_least_squares(training, ["location_id"], list(features), "excess", RIDGE, [F.sum("excess").alias("total")])
+    training, total = cases.where(F.isnull("kind")), F.sum("excess").alias("total")
+    fits = fit_least_squares(training, ["location_id"], list(features), "excess", RIDGE, extra=[total])
     models, network = materialize_measured(
         locations.select("location_id").join(fits, "location_id", "left"),
         excess=F.try_divide(F.sum("total"), F.sum("cases")),
     )
     excess = F.coalesce(predict(list(features), F.col("weights")), F.lit(network["excess"] or 0.0))
     wanted = cases.where(F.isnotnull("kind")).join(models.select("location_id", "weights"), "location_id")
-    estimate = clamp(excess + NEUTRAL_HUMIDITY, 0.0, 100.0)
-    return wanted.select("id", "location_id", "kind", F.when(valid, humidity).alias("humidity"), estimate.alias("estimate"))
+    estimate = clamp(excess + NEUTRAL_HUMIDITY, 0.0, 100.0).alias("estimate")
+    return wanted.select("id", "location_id", "kind", F.when(valid, humidity).alias("humidity"), estimate)
 
 
 def impute_humidity(spark: SparkSession, source: Source) -> DataFrame:
     """Estimates for missing humidity, so that incomplete facts needn't be dropped, and for held-out facts."""
-    warehouse = open_warehouse(spark, source)
-    return estimate_humidity(warehouse.table("weather_data"), warehouse.table("location_dimension"))
+    return estimate_humidity(read_facts(spark, source), read_locations(spark, source))

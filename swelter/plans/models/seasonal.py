@@ -17,7 +17,8 @@ def fit_cycles(facts: DataFrame, min_months: int = 6, min_hours: int = 6) -> Dat
     """
     features = {"base": F.lit(1.0), **year_cycle(), **day_cycle(F.col("minute"))}
     cases = timed_facts(facts, "temperature").withColumns(features)
-    coverage = [_count_different(F.month("date_id")).alias("months"), _count_different(hour_of_minute("minute")).alias("hours")]
+    months, hours = _count_different(F.month("date_id")), _count_different(hour_of_minute("minute"))
+    coverage = [months.alias("months"), hours.alias("hours")]
     fits = fit_least_squares(cases, ["location_id"], list(features), "temperature", extra=coverage)
     covered = fits.where((F.col("months") >= min_months) & (F.col("hours") >= min_hours))
     return covered.select("location_id", F.col("cases").alias("facts"), "weights.*", "rmse")

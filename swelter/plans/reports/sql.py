@@ -1,6 +1,14 @@
 """What the reports return with their standing parameters, in DuckDB's SQL."""
 
-from swelter.plans.sql import COMPLETE_FACTS, CONDITION_TEXTS, JOINED_FACTS, LATEST_FACTS, NO_NAN, TRAILING_PERIOD, bucket_means
+from swelter.plans.sql import (
+    COMPLETE_FACTS,
+    CONDITION_TEXTS,
+    JOINED_FACTS,
+    LATEST_FACTS,
+    NO_NAN,
+    TRAILING_PERIOD,
+    bucket_means,
+)
 
 _FIELDS = ("year", "month", "day", "hour", "minute")
 

@@ -4,7 +4,7 @@ The statements say plainly what each job returns, with no regard for scale. They
 with the Spark jobs, so that the tests compare two independent accounts.
 """
 
-MEANS = "avg(temperature) AS temperature, avg(feels_like_temperature) AS feels_like_temperature, avg(humidity) AS humidity"
+MEANS = ", ".join(f"avg({name}) AS {name}" for name in ("temperature", "feels_like_temperature", "humidity"))
 NO_NAN = "NOT (isnan(temperature) OR isnan(feels_like_temperature) OR isnan(humidity))"
 ALL_FINITE = "isfinite(temperature) AND isfinite(feels_like_temperature) AND isfinite(humidity)"
 VALID_TIME = "regexp_full_match(time_id, '([01][0-9]|2[0-3]):[0-5][0-9]:00')"
@@ -51,7 +51,10 @@ CONDITION_TEXTS = """
 def bucket_means(keys: str, condition: str = "true") -> str:
     """The count and means per location name and ``keys``, without the buckets that have a NaN mean."""
     return f"""(
-        SELECT * FROM (SELECT location_name, {keys}, count(*) AS facts, {MEANS} FROM {COMPLETE_FACTS} WHERE {condition} GROUP BY ALL)
+        SELECT * FROM (
+            SELECT location_name, {keys}, count(*) AS facts, {MEANS}
+            FROM {COMPLETE_FACTS} WHERE {condition} GROUP BY ALL
+        )
         WHERE {NO_NAN}
     )"""
 

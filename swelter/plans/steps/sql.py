@@ -52,9 +52,15 @@ GROUP BY date_id
 """
 
 SCAN_WAREHOUSE_TABLE = "SELECT * FROM weather_data"
-LOOKUP_LOCATION = f"SELECT location_name, latitude, longitude FROM ({LOCATION_LOOKUP}) WHERE location_name = 'Orrowmere'"
 
-JOIN_LOCATION = "SELECT * RENAME (longtitude AS longitude) FROM weather_data JOIN location_dimension USING (location_id)"
+LOOKUP_LOCATION = f"""
+SELECT location_name, latitude, longitude FROM ({LOCATION_LOOKUP}) WHERE location_name = 'Orrowmere'
+"""
+
+JOIN_LOCATION = """
+SELECT * RENAME (longtitude AS longitude) FROM weather_data JOIN location_dimension USING (location_id)
+"""
+
 JOIN_TIME = "SELECT * FROM weather_data JOIN time_dimension USING (time_id)"
 JOIN_DATE = "SELECT * FROM weather_data JOIN date_dimension USING (date_id)"
 JOIN_WARNING = "SELECT * FROM weather_data JOIN warning_dimension USING (warning_level)"
@@ -78,15 +84,20 @@ SORT_BUCKETS = f"SELECT location_name, label, position FROM ({chart_means('year,
 
 BUCKET_LABEL = f"""
 SELECT id, year::VARCHAR AS year_label, year || '-' || month AS month_label,
-       year || '-' || month || '-' || day AS day_label, hour::VARCHAR AS hour_label, hour || ':' || minute AS minute_label
+       year || '-' || month || '-' || day AS day_label,
+       hour::VARCHAR AS hour_label, hour || ':' || minute AS minute_label
 FROM {COMPLETE_FACTS}
 """
 
 SELECT_MEASURES = f"SELECT * EXCLUDE (temperature, feels_like_temperature) FROM ({MEAN_BY_DAY})"
 
 DISPLAY_COLUMN_NAMES = f"""
-SELECT * RENAME (temperature AS "Temperature", feels_like_temperature AS "Feels_like_temperature", humidity AS "Humidity")
+SELECT * RENAME (
+    temperature AS "Temperature", feels_like_temperature AS "Feels_like_temperature", humidity AS "Humidity"
+)
 FROM ({MEAN_BY_DAY})
 """
 
-STREAM_ROLLUPS = f"SELECT * FROM ({STREAM_INTRADAY_ROLLUPS}) UNION ALL BY NAME SELECT * FROM ({STREAM_CALENDAR_ROLLUPS})"
+STREAM_ROLLUPS = f"""
+SELECT * FROM ({STREAM_INTRADAY_ROLLUPS}) UNION ALL BY NAME SELECT * FROM ({STREAM_CALENDAR_ROLLUPS})
+"""

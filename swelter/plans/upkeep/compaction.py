@@ -68,4 +68,5 @@ def compact_fact_table(
     spark: SparkSession, source: Source, output: str | None = None, facts_per_file: int = FACTS_PER_FILE
 ) -> DataFrame:
     """Rewrite the warehouse's facts as a table laid out by date, and describe that table."""
-    return describe_layout(compact(read_facts(spark, source), output or scratch_folder(spark, "compact"), facts_per_file))
+    target = output or scratch_folder(spark, "compact")
+    return describe_layout(compact(read_facts(spark, source), target, facts_per_file))

@@ -14,7 +14,8 @@ from swelter.sources.warehouse import Source, read_table
 
 def calendar(spark: SparkSession, start: date, end: date) -> DataFrame:
     """One row per date from ``start`` through ``end``. Spark spells the names in English on any machine."""
-    dates = spark.range((end - start).days + 1).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date_id"))
+    offsets = spark.range((end - start).days + 1)
+    dates = offsets.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date_id"))
     return dates.withColumns(
         {
             "year": F.year("date_id"),

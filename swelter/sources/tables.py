@@ -11,16 +11,19 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swelter.schemas import column_names
-from swelter.session import cached
+from swelter.session import cached, default_settings
 from swelter.sources.files import Files
 
 VERSION = "version"
 SEGMENT = "segment"
+HASH_SEGMENTS = 8
 
 _NOTE_FILE = "_note.json"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -73,6 +76,13 @@ class Table:
             return self._segment_folders(note.segments)
         return [self._folder(version) for version in range(note.first_live, note.version + 1)]
 
+    def superseded_folders(self) -> list[str]:
+        """The versions that hold no current rows. They can be expired once no running job reads them."""
+        note = self.note()
+        live = range(note.first_live, note.version) if note.segments is None else set(note.segments.values())
+        stored = map(int, self._files.partition_values(self.path, VERSION))
+        return [self._folder(version) for version in stored if version < note.version and version not in live]
+
     def append(self, rows: DataFrame, batch: Batch | None = None, last_id: int | None = None) -> None:
         """Add rows, unless ``batch`` was added before. ``last_id`` is the highest id handed out so far."""
         note = self.note()
@@ -97,9 +107,10 @@ class Table:
 
     def _scan(self, folders: list[str], base: str | None = None) -> DataFrame:
         reader = self.spark.read.option("basePath", base or self.path) if folders else self.spark.read
-        if self.schema is None:
-            return reader.parquet(*folders).drop(VERSION)
-        return reader.schema(self.schema).parquet(*folders).select(*column_names(self.schema))
+        # Spark would otherwise start one task for each date folder that it lists.
+        with default_settings(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
+            rows = reader.load(folders, "parquet", self.schema)
+        return rows.select(*column_names(self.schema)) if self.schema else rows.drop(VERSION)
 
     def _stage(self, rows: DataFrame) -> str:
         staged = f"{self.path}/_staging/{uuid4().hex}"
@@ -118,7 +129,8 @@ class Table:
 class UpsertTable(Table):
     """A table that is updated a few segments at a time, so a merge costs no more as history grows.
 
-    Rows name their segment in a text column ``segment``: a calendar period such as ``2024-2``.
+    Rows name their segment in a text column ``segment``: a calendar period such as ``2024-2``,
+    or a :func:`hash_segment`.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -148,3 +160,8 @@ class UpsertTable(Table):
 
     def _stage(self, rows: DataFrame) -> str:
         return super()._stage(rows.hint("rebalance", SEGMENT))
+
+
+def hash_segment(key: str) -> Column:
+    """The segment of a row in a table that has one row per ``key`` and no calendar."""
+    return F.pmod(F.xxhash64(key), F.lit(HASH_SEGMENTS)).cast("string")

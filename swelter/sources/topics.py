@@ -11,14 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swelter.functions.clock import utc_clock_of
-from swelter.schemas import MESSAGES, TABLES, column_names, column_types
+from swelter.operators.messages import payloads_as_messages
+from swelter.schemas import MESSAGES, PAYLOADS, TABLES, column_names, column_types
 from swelter.sources.files import Files
 from swelter.sources.tables import VERSION, Batch, Table
 from swelter.sources.warehouse import table_path
 
+LANDING_TOPIC = "SENSOR-PAYLOADS"
 RAW_TOPIC = "RAW-DATA"
 ENRICHED_TOPIC = "TRANSFORMED-DATA"
 
+# For jobs that don't depend on the order of files: take a large backlog in steps, each of which is saved.
+BOUNDED_BATCHES = {"maxBytesPerTrigger": str(256 * 2**30)}
+
 _KAFKA_SCHEME = "kafka://"
 
 
@@ -110,3 +115,10 @@ def open_topic(address: str, default_name: str, options: Mapping[str, str] | Non
         return FolderTopic(address, options or {})
     servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     return KafkaTopic(servers, name or default_name, options or {})
+
+
+def subscribe_payloads(spark: SparkSession, address: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """What the sensors sent, as a stream of messages: from a folder of landed payloads, or a gateway's Kafka topic."""
+    if address.startswith(_KAFKA_SCHEME):
+        return open_topic(address, LANDING_TOPIC, options).subscribe(spark)
+    return payloads_as_messages(stream_folder(spark, address, PAYLOADS, options))

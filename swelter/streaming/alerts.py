@@ -11,8 +11,8 @@ from swelter.operators.ordered import Slices
 from swelter.plans.climate.normals import monthly_normals
 from swelter.schemas import column_names
 from swelter.sources.scratch import scratch_folder
-from swelter.sources.tables import SEGMENT, Batch, Table, UpsertTable
-from swelter.sources.topics import stream_table
+from swelter.sources.tables import SEGMENT, Batch, Table, UpsertTable, hash_segment
+from swelter.sources.topics import BOUNDED_BATCHES, stream_table
 from swelter.sources.warehouse import Source, read_facts
 from swelter.streaming.runner import Run, run_into_folder
 
@@ -47,7 +47,8 @@ def start_level_alerts(facts: DataFrame, alerts: Table, run: Run) -> StreamingQu
     def raise_alerts(rows: DataFrame, batch: Batch) -> None:
         # Alerts go first: a batch whose levels are stored has no alerts left to work out.
         alerts.append(level_changes(rows, levels.read().drop(SEGMENT)), batch)
-        levels.upsert(latest(rows.select(*column_names(LAST_LEVELS))).withColumn(SEGMENT, F.lit("all")), latest, batch)
+        reached = latest(rows.select(*column_names(LAST_LEVELS))).withColumn(SEGMENT, hash_segment("location_id"))
+        levels.upsert(reached, latest, batch)
 
     used = facts.where(F.isnotnull("location_id") & is_known_level())
     return run.for_each_batch(used.select("id", "location_id", "date_id", "time_id", "warning_level"), raise_alerts)
@@ -69,11 +70,12 @@ def unusual_readings(readings: DataFrame, normals: DataFrame, deviations: float
     measured = readings.where(is_finite("temperature")).withColumn("month", F.month("read_at"))
     matched = measured.join(normals.withColumnRenamed("location_id", "location"), ["location", "month"])
     far = F.abs(F.col("temperature") - F.col("normal_temperature")) > deviations * F.col("normal_sd")
-    return matched.where(far).select("reading_id", "location", "read_at", "temperature", "normal_temperature", "normal_sd")
+    flagged = matched.where(far)
+    return flagged.select("reading_id", "location", "read_at", "temperature", "normal_temperature", "normal_sd")
 
 
 def stored_normals(spark: SparkSession, history: Source, path: str) -> DataFrame:
-    """The monthly normals at ``path``, learned on first use, so that batches and restarts all judge alike."""
+    """The monthly normals at ``path``, learned on first use, so that batches and restarts use the same ones."""
     normals = Table(spark, path, NORMALS)
     if not normals.note().version:
         normals.replace(monthly_normals(read_facts(spark, history)))
@@ -86,5 +88,5 @@ def stream_unusual_readings(
     """Flag the readings that lie far from their location's history for that month, and return all flagged."""
     output = output or scratch_folder(spark, "unusual")
     normals = stored_normals(spark, source, f"{output}/normals")
-    flagged = unusual_readings(stream_table(spark, source, "sensor_readings"), normals, deviations)
+    flagged = unusual_readings(stream_table(spark, source, "sensor_readings", BOUNDED_BATCHES), normals, deviations)
     return run_into_folder(flagged, output, every)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from swelter.operators.messages import QUARANTINE, accepted, parse_payloads, payloads_as_messages, rejected
+from swelter.operators.messages import QUARANTINE, accepted, parse_payloads, rejected
 from swelter.session import cached
 from swelter.sources.scratch import scratch_folder
 from swelter.sources.tables import Batch, Table
-from swelter.sources.topics import FolderTopic, Topic, stream_table
+from swelter.sources.topics import FolderTopic, Topic, subscribe_payloads
+from swelter.sources.warehouse import table_path
 from swelter.streaming.runner import Run
 
 
@@ -20,14 +21,14 @@ def start_relay(payloads: DataFrame, target: Topic, quarantine: Table, run: Run)
             quarantine.append(rejected(checked, "relay"), batch)
             target.publish(accepted(checked), batch)
 
-    return run.for_each_batch(payloads_as_messages(payloads), forward)
+    return run.for_each_batch(payloads, forward)
 
 
 def stream_relay(spark: SparkSession, source: str, output: str | None = None, every: str | None = None) -> DataFrame:
     """Relay the landed payloads into a raw topic folder, and return the published messages."""
     output = output or scratch_folder(spark, "relay")
     topic, quarantine = FolderTopic(f"{output}/raw_messages"), Table(spark, f"{output}/quarantine", QUARANTINE)
-    payloads = stream_table(spark, source, "sensor_payloads")
+    payloads = subscribe_payloads(spark, table_path(spark, source, "sensor_payloads"))
     start_relay(payloads, topic, quarantine, Run(f"{output}/progress", every)).awaitTermination()
     return topic.read(spark).select(
         F.col("message_offset").alias("payload_id"),

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from swelter.functions.columns import is_present
 from swelter.sources.scratch import scratch_folder
 from swelter.sources.tables import Batch, Table
-from swelter.sources.topics import stream_table
+from swelter.sources.topics import BOUNDED_BATCHES, stream_table
 from swelter.streaming.runner import Run
 
 SAME_READING = ("location", "read_at", "temperature", "humidity")
@@ -41,6 +41,6 @@ def stream_drop_repeats(
     """Copy the readings into a table that holds each of them once, and return it."""
     output = output or scratch_folder(spark, "unique")
     unique = Table(spark, f"{output}/sensor_readings", UNIQUE_READINGS)
-    readings = stream_table(spark, source, "sensor_readings")
+    readings = stream_table(spark, source, "sensor_readings", BOUNDED_BATCHES)
     start_dropping_repeats(readings, unique, Run(f"{output}/progress", every)).awaitTermination()
     return unique.read()

@@ -13,7 +13,7 @@ from swelter.functions.columns import finite_or_null, floor_to, is_present
 from swelter.operators.means import add_up
 from swelter.sources.scratch import scratch_folder
 from swelter.sources.tables import SEGMENT
-from swelter.sources.topics import stream_table
+from swelter.sources.topics import BOUNDED_BATCHES, stream_table
 from swelter.streaming.views import LiveView
 
 SILENCE_MICROS = 300 * MICROS_PER_SECOND
@@ -25,10 +25,12 @@ _TOTALS = ("readings", "temperature_count", "temperature_sum")
 class ReportingSessions(LiveView):
     """Pieces of sessions, from ``first`` to ``last`` in microseconds since 1970."""
 
-    schema = "location string, first bigint, last bigint, readings bigint, temperature_count bigint, temperature_sum double"
+    schema = (
+        "location string, first bigint, last bigint, readings bigint, temperature_count bigint, temperature_sum double"
+    )
 
     def reduce(self, rows: DataFrame) -> DataFrame:
-        """Readings in one five-minute slot always share a session, so at most 288 rows per location and date are ordered."""
+        """A five-minute slot lies in one session, so at most 288 rows per location and date need ordering."""
         temperature = finite_or_null("temperature")
         timed = rows.where(is_present("location", "read_at")).withColumns(
             {"micros": micros_of_clock("read_at"), SEGMENT: date_key("read_at").cast("string")}
@@ -74,4 +76,4 @@ def stream_reporting_sessions(
 ) -> DataFrame:
     """Bring each location's reporting sessions up to date, and return them."""
     view = ReportingSessions(spark, output or scratch_folder(spark, "sessions"))
-    return view.follow(stream_table(spark, source, "sensor_readings"), every)
+    return view.follow(stream_table(spark, source, "sensor_readings", BOUNDED_BATCHES), every)

@@ -3,7 +3,16 @@
 Columns whose values a job may choose, such as fact ids and the spelling of JSON, are left out.
 """
 
-from swelter.plans.sql import DATED_FACTS, FACT_VALUES, LATEST_FACTS, LOADABLE_MESSAGES, bucket_means, enriched, parsed, usable
+from swelter.plans.sql import (
+    DATED_FACTS,
+    FACT_VALUES,
+    LATEST_FACTS,
+    LOADABLE_MESSAGES,
+    bucket_means,
+    enriched,
+    parsed,
+    usable,
+)
 
 _PLACED_READINGS = "(SELECT * FROM sensor_readings WHERE location IS NOT NULL AND read_at IS NOT NULL)"
 _MEASURED_READINGS = f"(SELECT * FROM {_PLACED_READINGS} WHERE isfinite(temperature) AND isfinite(humidity))"

@@ -9,7 +9,7 @@ from swelter.operators.enrichment import with_heat
 from swelter.operators.means import add_up
 from swelter.sources.scratch import scratch_folder
 from swelter.sources.tables import SEGMENT
-from swelter.sources.topics import stream_table
+from swelter.sources.topics import BOUNDED_BATCHES, stream_table
 from swelter.streaming.runner import run_into_folder
 from swelter.streaming.views import LiveView
 
@@ -59,7 +59,8 @@ class SlidingMeans(LiveView):
 
     def combine(self, parts: DataFrame) -> DataFrame:
         totals = add_up(["readings", "feels_like_count", "feels_like_sum"])
-        return parts.groupBy(SEGMENT, "location", "window_start").agg(*totals, F.max("worst_level").alias("worst_level"))
+        worst = F.max("worst_level").alias("worst_level")
+        return parts.groupBy(SEGMENT, "location", "window_start").agg(*totals, worst)
 
     def present(self, stored: DataFrame) -> DataFrame:
         mean = F.try_divide("feels_like_sum", "feels_like_count").alias("feels_like_temperature")
@@ -71,4 +72,4 @@ def stream_sliding_means(
 ) -> DataFrame:
     """Bring each location's one-hour moving mean of feels-like temperature up to date, and return it."""
     view = SlidingMeans(spark, output or scratch_folder(spark, "sliding"))
-    return view.follow(stream_table(spark, source, "sensor_readings"), every)
+    return view.follow(stream_table(spark, source, "sensor_readings", BOUNDED_BATCHES), every)

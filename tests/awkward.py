@@ -45,7 +45,7 @@ RAW_PAYLOADS = [
     (b'{"location": "OW", "temperature": 12345678901234567890123, "humidity": 5}', None),
     (b'{"location": "W", "temperature": 30, "humidity": 70, "meta": {"time_id": [1, {"x": null}]}}', None),
     (b'{"location": "W", "temperature": 30, "humidity": 70, "warning_level": 9, "n": null, "date_id": [1]}', None),
-    ('{"location": "é", "temperature": 9, "humidity": 9, "Humidity": "%", "a.b": 1, "": true, "ü": "}"}'.encode(), None),
+    ('{"location":"é","temperature":9,"humidity":9,"Humidity":"%","a.b":1,"":true,"ü":"}"}'.encode(), None),
     ('{"location": "M", "temperature": 9, "humidity": 9, "\U0001f321": 1, "Ａ": 2}'.encode(), None),
     (b"", "empty"),
     (b"\xff", "bad_utf8"),
@@ -152,7 +152,8 @@ def _facts(rng: random.Random) -> list[tuple]:
     values = [("OW", 33.5, 70.0, 45.0, DAY, "09:05:00", 3)] * 1500
     while len(values) < 9000:
         code, day = _code(rng), _mostly(rng, rng.choice(days), date(1969, 12, 31), date(2036, 2, 7), None)
-        minute, base, level = rng.choice([0, 130, 715, 1380, rng.randrange(1440)]), rng.randrange(40, 150) / 4, rng.randrange(6)
+        minute = rng.choice([0, 130, 715, 1380, rng.randrange(1440)])
+        base, level = rng.randrange(40, 150) / 4, rng.randrange(6)
         frozen = rng.random() < 0.2
         for _ in range(rng.randint(1, 8)):
             temperature = base if frozen else base + rng.randrange(-4, 5) / 8

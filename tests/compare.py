@@ -41,7 +41,8 @@ def _rows(table: pa.Table) -> list[tuple]:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if value is not None and not isinstance(value, float)]
-    return exact, ["" if value is None else f"{value + 1e-7:.5e}" for value in row if value is None or isinstance(value, float)]
+    inexact = [value for value in row if value is None or isinstance(value, float)]
+    return exact, ["" if value is None else f"{value + 1e-7:.5e}" for value in inexact]
 
 
 def _alike(value, wanted) -> bool:

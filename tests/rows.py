@@ -28,7 +28,8 @@ _ARROW_TYPES = {
 
 def arrow_table(rows, schema: str) -> pa.Table:
     rows, types = list(rows), column_types(schema)
-    return pa.table({name: pa.array([row[i] for row in rows], _ARROW_TYPES[types[name]]) for i, name in enumerate(types)})
+    columns = [pa.array([row[i] for row in rows], _ARROW_TYPES[kind]) for i, kind in enumerate(types.values())]
+    return pa.table(columns, names=list(types))
 
 
 def frame(spark: SparkSession, rows, schema: str = FACTS) -> DataFrame:
@@ -44,7 +45,7 @@ def deliver(folder: Path, name: str, rows) -> str:
     return str(folder)
 
 
-def fact(id, location="A", temperature=20.0, humidity=50.0, feels_like=20.0, day=DAY, time="12:00:00", level=0) -> tuple:
+def fact(id, location="A", temperature=20.0, humidity=50.0, feels_like=20.0, day=DAY, time="12:00:00", level=0):
     return id, location, temperature, humidity, feels_like, day, time, level
 
 

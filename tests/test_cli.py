@@ -32,7 +32,8 @@ def test_the_combined_service_stores_the_same_facts(spark, small_warehouse, tmp_
 
 def test_a_job_takes_its_parameters_as_options(spark, small_warehouse, tmp_path):
     choices = ["--today", "2025-10-19", "--period-grain", "month", "--period-measures", "humidity", "--daily-measures"]
-    main(["dashboard_refresh", "--source", small_warehouse, "--save", f"{tmp_path}/page", "--format", "csv", *choices], spark)
+    saving = ["--save", f"{tmp_path}/page", "--format", "csv"]
+    main(["dashboard_refresh", "--source", small_warehouse, *saving, *choices], spark)
     rows = [row for part in (tmp_path / "page").glob("*.csv") for row in csv.DictReader(part.read_text().splitlines())]
     drawn = {(row["panel"], row["label"], row["measure"]) for row in rows if row["label"]}
     assert drawn == {("period", "2025-9", "humidity"), ("period", "2025-10", "humidity")}

@@ -128,7 +128,8 @@ def test_samples_are_even_fair_and_repeatable(spark, warehouse):
     drawn = sketches.sample_facts_per_location(spark, warehouse)
     ids = {row.id for row in drawn.collect()}
     sizes = Counter(code for _, code, _ in ranked)
-    assert Counter(code for id, code, _ in ranked if id in ids) == {code: min(size, 100) for code, size in sizes.items()}
+    drawn_sizes = Counter(code for id, code, _ in ranked if id in ids)
+    assert drawn_sizes == {code: min(size, 100) for code, size in sizes.items()}
     assert abs(statistics.mean(rank for id, _, rank in ranked if id in ids) - 0.5) < 2 / math.sqrt(len(ids))
     assert drawn.exceptAll(facts).isEmpty()
     assert {row.id for row in sketches.sample_per_location(facts.repartition(5), 100, seed=0).collect()} == ids

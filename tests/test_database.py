@@ -32,13 +32,14 @@ def store(spark, database, tmp_path) -> DatabaseFacts:
 @pytest.mark.parametrize("batch_size", [1, 7, 10_000])
 def test_batch_size_and_reruns_change_nothing(spark, small_warehouse, store, tmp_path, batch_size):
     for _ in range(2):
-        summary = load_database_table(spark, small_warehouse, store.database, batch_size=batch_size, output=str(tmp_path))
+        summary = load_database_table(spark, small_warehouse, store.database, store.table, batch_size, str(tmp_path))
         assert_as_stated("load_database_table", summary, small_warehouse)
 
 
 def test_a_half_written_batch_is_completed_with_the_same_ids(spark, store, tmp_path):
     quarantine = Table(spark, f"{tmp_path}/bad", QUARANTINE)
-    batches = [frame(spark, messages([enriched_payload(humidity=n) for n in range(150)], start), MESSAGES) for start in (0, 150)]
+    payloads = [enriched_payload(humidity=n) for n in range(150)]
+    batches = [frame(spark, messages(payloads, start), MESSAGES) for start in (0, 150)]
     for number, batch in enumerate(batches):
         load_batch(batch, Batch("loader", number), store, quarantine)
     whole = store.read().collect()

@@ -41,7 +41,7 @@ def test_heat_index_on_both_sides_of_every_gate(spark):
 
 
 def test_heat_index_is_null_for_unusable_input_and_overflow(spark):
-    cases = [(odd, 50) for odd in (None, NAN, INF, -INF)] + [(t, odd) for odd in (None, NAN, INF, -INF) for t in (5, 30)]
+    cases = [case for odd in (None, NAN, INF, -INF) for case in ((odd, 50), (5, odd), (30, odd))]
     found = with_heat(frame(spark, [*cases, (30, 1e200)], "temperature double, humidity double")).collect()
     assert {(row.feels_like_temperature, row.warning_level) for row in found} == {(None, None)}
 
@@ -101,7 +101,8 @@ def test_humidity_is_shown_truncated(spark):
 
 def test_labels_are_unpadded_unless_asked(spark):
     fields = ("hour", "minute")
-    labels = frame(spark, [(9, 5)], "hour int, minute int").select(bucket_label(fields, ":"), bucket_label(fields, ":", True))
+    minutes = frame(spark, [(9, 5)], "hour int, minute int")
+    labels = minutes.select(bucket_label(fields, ":"), bucket_label(fields, ":", padded=True))
     assert tuple(labels.first()) == ("9:5", "09:05")
 
 

@@ -17,7 +17,7 @@ from tests.awkward import ENRICHED_PAYLOADS, RAW_PAYLOADS
 from tests.rows import deliver, frame, messages, raw_payload
 
 
-def judge(payload: bytes) -> tuple:
+def decode_in_python(payload: bytes) -> tuple:
     """The reason to reject a payload, or else its three fields."""
 
     def refuse(_):
@@ -60,18 +60,19 @@ def test_decoder_agrees_with_python_on_mutated_payloads(spark):
         payloads.append(payload)
     for row in decode(frame(spark, messages(payloads), MESSAGES)).drop("document").collect():
         found = (row.reason,) if row.reason else (row.location, row.temperature, row.humidity)
-        assert found == judge(row.payload), row.payload
+        assert found == decode_in_python(row.payload), row.payload
 
 
 def test_enrichment_sets_four_keys_and_keeps_all_others(spark):
     payloads = [payload for payload, reason in RAW_PAYLOADS if reason is None]
     payloads += [raw_payload(log="x" * 70_000), raw_payload()[:-1] + b', "huge": 1e999, "half": "\\ud83c"}']
-    for payload, row in zip(payloads, enrich_messages(frame(spark, messages(payloads), MESSAGES)).collect(), strict=True):
+    enriched = enrich_messages(frame(spark, messages(payloads), MESSAGES)).collect()
+    for payload, row in zip(payloads, enriched, strict=True):
         sent, published = json.loads(payload), json.loads(row.payload)
         derived = {key: published[key] for key in ("feels_like_temperature", "warning_level")}
         assert published == sent | derived | {"time_id": "12:00:00", "date_id": "2025-10-19"}
         assert derived["warning_level"] in (None, 0, 1, 2, 3, 4, 5)
-        assert judge(row.payload) == judge(payload)
+        assert decode_in_python(row.payload) == decode_in_python(payload)
 
 
 def test_quarantine_keeps_the_original_bytes(spark, tmp_path):
@@ -92,7 +93,7 @@ def test_strict_quarantine_fails_on_any_reject(spark, tmp_path):
 def test_encoded_readings_are_strict_single_lines_with_three_keys(spark, awkward_warehouse, tmp_path):
     rows = encode_readings(spark, awkward_warehouse, f"{tmp_path}/topic").collect()
     for row in rows:
-        assert "\n" not in row.message and judge(row.message.encode()) != ("bad_json",)
+        assert "\n" not in row.message and decode_in_python(row.message.encode()) != ("bad_json",)
         assert list(json.loads(row.message).items()) == [(key, row[key]) for key in READING_FIELDS]
     offsets = FolderTopic(f"{tmp_path}/topic").read(spark).select("topic_partition", "message_offset")
     assert offsets.distinct().count() == len(rows)

@@ -110,7 +110,8 @@ def test_warning_chances_beat_the_base_rate(spark, warehouse, weather_like, medi
         QUALIFY lag(date_id) OVER (PARTITION BY location_id ORDER BY date_id) = date_id - 1
     """
     result = forecast.predict_next_day_warning(spark, warehouse)
-    assert_same_table(result.drop("probability"), run_sql(f"SELECT * FROM ({cases}) WHERE {TRAILING_PERIOD}", warehouse))
+    held_out = run_sql(f"SELECT * FROM ({cases}) WHERE {TRAILING_PERIOD}", warehouse)
+    assert_same_table(result.drop("probability"), held_out)
     rows = result.collect()
     assert all(0 <= row.probability <= 1 for row in rows)
     if weather_like:
@@ -127,10 +128,8 @@ def test_later_facts_never_change_a_prediction(spark, small_warehouse, model):
     later = F.col("date_id") >= date(2025, 10, 1)
     shifts = {"temperature": F.col("temperature") + 9, "feels_like_temperature": F.lit(45.0), "warning_level": F.lit(3)}
     altered = facts.withColumns({name: F.when(later, value).otherwise(F.col(name)) for name, value in shifts.items()})
-    before, after = (
-        {row[:2]: row[-1] for row in model(table, locations, *trailing_period(DAY)).where("date_id <= '2025-10-01'").collect()}
-        for table in (facts, altered)
-    )
+    results = [model(table, locations, *trailing_period(DAY)) for table in (facts, altered)]
+    before, after = ({row[:2]: row[-1] for row in rows.where("date_id <= '2025-10-01'").collect()} for rows in results)
     assert len(before) > 50 and {key: after[key] for key in before} == pytest.approx(before)
 
 
@@ -159,11 +158,13 @@ def test_humidity_estimates_see_nothing_of_the_held_out_facts(spark, small_wareh
     held_out = F.dayofmonth("date_id").isin(10, 20, 30)
     hidden = ("humidity", "feels_like_temperature", "warning_level")
     altered = facts.withColumns({name: F.when(held_out, 1).otherwise(F.col(name)) for name in hidden})
-    assert_same_rows(*[estimate_humidity(table, locations).select("id", "estimate").collect() for table in (facts, altered)])
+    before, after = (estimate_humidity(table, locations).select("id", "estimate") for table in (facts, altered))
+    assert_same_rows(after.collect(), before.collect())
 
 
 def test_models_answer_without_any_training_data(spark):
-    facts = frame(spark, [fact(1, day=DAY - timedelta(days=1), temperature=85.0, humidity=None), fact(2, humidity=None)])
+    yesterday = fact(1, day=DAY - timedelta(days=1), temperature=85.0, humidity=None)
+    facts = frame(spark, [yesterday, fact(2, humidity=None)])
     locations = frame(spark, [("A", None, None, None)], LOCATIONS)
     assert math.isfinite(forecast.forecast_temperatures(facts, locations, *trailing_period(DAY)).first().forecast)
     assert forecast.predict_warnings(facts, locations, *trailing_period(DAY)).first().probability == 0.5
@@ -177,13 +178,14 @@ def test_planted_faults_are_ranked_first_and_regional_weather_is_not_blamed(spar
     rows = []
     for back in range(730):
         weather = [rng.gauss(0, 1.5) for _ in range(8)]
-        for sensor, _ in ((sensor, n) for sensor in range(40) for n in range(3)):
+        for sensor in list(range(40)) * 3:
             minute, fault = rng.randrange(1440), faults.get(sensor)
             value = 15 + 8 * math.cos(back / 58.13) + 4 * math.cos((minute - 900) / 229.2) + weather[sensor // 5]
             value += rng.gauss(0, 6 if fault == "noise" else 0.3)
             value -= 2.5 * back / 365 if fault == "drift" or sensor >= 35 else 0
-            value += 6 if fault == "sun" and 600 <= minute < 900 else 0
-            value = -127.0 if fault == "errors" and back % 7 == 0 else 15.0 if fault == "stuck" and back % 20 < 4 else value
+            value += 6 if fault == "sun" and 720 <= minute < 1020 else 0
+            value = -127.0 if fault == "errors" and back % 7 == 0 else value
+            value = 15.0 if fault == "stuck" and back % 20 < 4 else value
             if fault != "silence" or back > 60:
                 rows.append(fact(len(rows), f"S{sensor}", value, day=DAY - timedelta(days=back), time=time_id(minute)))
     locations = frame(spark, [(f"S{n}", None, 10.0 * (n // 5), 0.05 * n) for n in range(40)], LOCATIONS)

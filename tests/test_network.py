@@ -56,7 +56,8 @@ def test_components_of_long_chains_and_random_graphs(spark):
             merged = members.get(a, {a}) | members.get(b, {b})
             members.update(dict.fromkeys(merged, merged))
         expected |= {(name, node, min(group)) for node, group in members.items() if node != min(group)}
-    edges = frame(spark, [(name, *edge) for name in graphs for edge in graphs[name]], "graph string, node int, other int")
+    rows = [(name, *edge) for name in graphs for edge in graphs[name]]
+    edges = frame(spark, rows, "graph string, node int, other int")
     assert sorted(map(tuple, connected_components(edges, ["graph"]).collect())) == sorted(expected)
 
 

@@ -67,7 +67,8 @@ def test_runs(rows, slices, min_length):
 
 
 def test_copies_within_one_minute_of_one_key_are_shared_evenly(spark):
-    rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, 0, id % 50) AS key", "if(id % 3 = 0, 7, id % 999) AS minute")
+    a_third_alike = ["if(id % 3 = 0, 0, id % 50) AS key", "if(id % 3 = 0, 7, id % 999) AS minute"]
+    rows = spark.range(90_000).selectExpr("id", *a_third_alike)
     sizes = Slices.of(rows, ["key"], ["minute", "id"], count=16).spread(rows).groupBy(F.spark_partition_id()).count()
     assert max(row["count"] for row in sizes.collect()) < 1.4 * 90_000 / 16
 
@@ -76,7 +77,8 @@ def test_cuts_from_another_table_change_no_result(spark, rows):
     other = frame(spark, [(None, None, 0), ("hot", None, 0), ("hot", 99, 0), ("hot", 99, 0), ("zz", 1, 0)], SCHEMA)
     slices = Slices.of(other, ["key"], ["id"], count=5)
     assert slices.label(rows).select(SLICE).distinct().count() > 1
-    assert [row.n for row in slices.with_row_number(rows, "n").collect()] == [n + 1 for g in BY_KEY for n in range(len(g))]
+    numbers = [row.n for row in slices.with_row_number(rows, "n").collect()]
+    assert numbers == [n + 1 for group in BY_KEY for n in range(len(group))]
 
 
 def test_top_k_per_group(rows):

@@ -13,15 +13,15 @@ from tests.statements import JOBS, assert_as_stated
 
 
 @contextmanager
-def settings(spark, **values):
-    keys = {f"spark.sql.{name.replace('_', '.')}": value for name, value in values.items()}
-    for key, value in keys.items():
+def settings(spark, values: dict[str, str]):
+    earlier = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in keys:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
@@ -68,12 +68,17 @@ def test_current_conditions_need_no_sort(spark, small_warehouse, plan_of):
 
 
 def test_a_top_k_is_cut_before_the_shuffle(spark, small_warehouse, plan_of):
-    assert re.search(r"row_number\(\), 100, Partial", plan_of(JOBS["sample_facts_per_location"](spark, small_warehouse)))
+    assert "row_number(), 100, Partial" in plan_of(JOBS["sample_facts_per_location"](spark, small_warehouse))
 
 
 def test_a_busy_location_is_split_when_the_locations_are_too_many_to_broadcast(spark, awkward_warehouse, plan_of):
-    tiny_limits = {"adaptive_skewJoin_skewedPartitionThresholdInBytes": "1k", "adaptive_advisoryPartitionSizeInBytes": "1k"}
-    with settings(spark, autoBroadcastJoinThreshold=-1, adaptive_skewJoin_skewedPartitionFactor=2, **tiny_limits):
+    tiny_limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(spark, tiny_limits):
         star = read_star(spark, awkward_warehouse)
         joined = star.join_locations(star.facts)
         joined.collect()
@@ -82,7 +87,8 @@ def test_a_busy_location_is_split_when_the_locations_are_too_many_to_broadcast(s
 
 @pytest.mark.parametrize("name", ["mean_by_day", "location_history", "hottest_locations", "heat_regions", "late_facts"])
 def test_results_hold_without_automatic_broadcasts_or_adaptive_execution(spark, awkward_warehouse, plan_of, name):
-    with settings(spark, autoBroadcastJoinThreshold=-1, adaptive_enabled=False, ansi_enabled=False):
+    bare = {"autoBroadcastJoinThreshold": "-1", "adaptive.enabled": "false", "ansi.enabled": "false"}
+    with settings(spark, {f"spark.sql.{key}": value for key, value in bare.items()}):
         result = JOBS[name](spark, awkward_warehouse)
         assert not re.search("Cartesian|NestedLoop|Python", plan_of(result))
         assert_as_stated(name, result, awkward_warehouse)

@@ -21,6 +21,7 @@ from tests.rows import fact, frame
 NEW_YEAR = date(2024, 1, 1)
 JANUARY = (NEW_YEAR, date(2024, 1, 31))
 
+PLACES = [("F", "Ford", 50.1, 8.7), ("M", "Mill", 48.0, 11.5), ("E", "Empty", 52.5, 13.5)]
 FACTS = [
     (1, "F", 10, 50, 10, date(2023, 12, 31), "23:59:00", 0),
     (2, "F", 20, 30, 20, NEW_YEAR, "09:05:00", 0),
@@ -42,7 +43,7 @@ FACTS = [
 def star(spark) -> Star:
     return Star(
         facts=frame(spark, FACTS),
-        locations=frame(spark, [("F", "Ford", 50.1, 8.7), ("M", "Mill", 48.0, 11.5), ("E", "Empty", 52.5, 13.5)], LOCATIONS),
+        locations=frame(spark, PLACES, LOCATIONS),
         times=minutes_of_a_day(spark),
         dates=calendar(spark, date(2023, 1, 1), date(2025, 12, 31)),
         warnings=frame(spark, [(level, f"Level {level}") for level in range(6)], WARNINGS),
@@ -69,7 +70,8 @@ def test_latest_means_highest_id_not_newest_time(star):
     ],
 )
 def test_a_days_means_weigh_every_complete_fact_alike(star, grain, expected):
-    assert_same_rows(bucket_means(star.at("Ford").on(NEW_YEAR), grain).select("label", "position", *MEASURES).collect(), expected)
+    means = bucket_means(star.at("Ford").on(NEW_YEAR), grain)
+    assert_same_rows(means.select("label", "position", *MEASURES).collect(), expected)
 
 
 def test_lenient_means_use_incomplete_rows_too(star):
@@ -98,7 +100,8 @@ def test_a_chart_refuses_an_unknown_grain(star):
 def test_the_page_follows_the_visitors_choices(star):
     page = Page("Ford", NEW_YEAR, JANUARY, "minute", "year", daily_measures=["humidity"], period_measures=[])
     drawn = page_values(star, page).where("panel IN ('daily', 'period')").select("panel", "label", "measure", "amount")
-    assert_same_rows(drawn.collect(), [("daily", label, "humidity", h) for label, h in [("9:5", 50.0), ("9:30", 20.0), ("10:0", 60.0)]])
+    humidities = {"9:5": 50.0, "9:30": 20.0, "10:0": 60.0}
+    assert_same_rows(drawn.collect(), [("daily", label, "humidity", mean) for label, mean in humidities.items()])
 
 
 @pytest.mark.parametrize(("name", "panels"), [("Empty", {"location"}), ("Nowhere", set())])

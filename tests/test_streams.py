@@ -22,7 +22,7 @@ from tests.compare import assert_same_rows
 from tests.rows import NOON, deliver, enriched_payload, fact, messages
 from tests.statements import JOBS, assert_as_stated
 
-# Each job's table and the order of delivery. Jobs that promise not to care get an order that has nothing to do with time.
+# Each job's table and the order of delivery. Jobs that promise not to care get one unrelated to time.
 DELIVERIES = {
     "stream_relay": ("sensor_payloads", "payload_id"),
     "stream_enrich": ("raw_messages", "message_offset"),
@@ -110,7 +110,8 @@ def test_running_jobs_follow_tables_that_start_empty(spark, awkward_warehouse, t
     topic, store = FolderTopic(f"{tmp_path}/topic"), FolderFacts(spark, f"{tmp_path}/weather_data")
     quarantine, pace = Table(spark, f"{tmp_path}/bad", QUARANTINE), "100 milliseconds"
     loader = start_load(topic.subscribe(spark), store, quarantine, Run(f"{tmp_path}/load", pace))
-    follower = Run(f"{tmp_path}/follow", pace).append_to_folder(stream_table(spark, str(tmp_path), "weather_data"), f"{tmp_path}/copy")
+    facts = stream_table(spark, str(tmp_path), "weather_data")
+    follower = Run(f"{tmp_path}/follow", pace).append_to_folder(facts, f"{tmp_path}/copy")
     try:
         topic.publish(read_table(spark, awkward_warehouse, "enriched_messages"))
         loader.processAllAvailable()

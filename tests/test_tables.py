@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from swelter.schemas import LOCATIONS
 from swelter.sources.scratch import CHECKPOINT_SETTING, materialize, shared_root
 from swelter.sources.tables import Batch, Table, UpsertTable
 from swelter.sources.topics import RAW_TOPIC, FolderTopic, KafkaTopic, from_kafka_records, open_topic, to_kafka_records
@@ -35,7 +36,7 @@ def test_a_replayed_batch_is_ignored_but_another_writers_is_not(spark, table):
 def test_versions_keep_their_order_past_nine(spark, table):
     for number in range(11):
         table.replace(spark.range(number, number + 1, numPartitions=1))
-    assert ids(table) == [10]
+    assert ids(table) == [10] and len(table.superseded_folders()) == 10
 
 
 def test_replacing_leaves_earlier_readers_and_foreign_files_alone(spark, table, tmp_path):
@@ -61,9 +62,11 @@ def test_a_failed_write_changes_nothing(spark, table):
 def test_an_upsert_rewrites_only_the_segments_it_touches(spark, tmp_path):
     table = UpsertTable(spark, f"{tmp_path}/sums", "key string, total bigint")
 
+    def add_up(parts):
+        return parts.groupBy("key", "segment").agg(F.sum("total").alias("total"))
+
     def upsert(number, rows):
-        changes = frame(spark, rows, table.schema)
-        table.upsert(changes, lambda parts: parts.groupBy("key", "segment").agg(F.sum("total").alias("total")), Batch("w", number))
+        table.upsert(frame(spark, rows, table.schema), add_up, Batch("writer", number))
 
     upsert(0, [("a", 1, "2024"), ("b", 2, "2025-1"), ("c", 3, "2025-1")])
     upsert(1, [("b", 10, "2025-1"), ("d", 4, "2025-2")])
@@ -71,11 +74,14 @@ def test_an_upsert_rewrites_only_the_segments_it_touches(spark, tmp_path):
     upsert(2, [])
     assert {row.key: row.total for row in table.read().collect()} == {"a": 1, "b": 12, "c": 3, "d": 4}
     assert table.note().segments == {"2024": 1, "2025-1": 2, "2025-2": 2}
+    assert table.superseded_folders() == []
+    upsert(3, [("a", 1, "2024")])
+    assert [int(folder.rpartition("=")[2]) for folder in table.superseded_folders()] == [1, 3]
 
 
 @pytest.mark.parametrize("spelling", ["longitude", "longtitude"])
 def test_either_spelling_of_longitude_is_read(spark, tmp_path, spelling):
-    stored = frame(spark, [("A", "Name", 1.0, 2.0)], f"location_id string, location_name string, latitude double, {spelling} double")
+    stored = frame(spark, [("A", "Name", 1.0, 2.0)], LOCATIONS.replace("longitude", spelling))
     Table(spark, f"{tmp_path}/location_dimension").replace(stored)
     assert read_locations(spark, str(tmp_path)).first().longitude == 2.0
 
@@ -100,7 +106,8 @@ def test_topic_addresses():
 
 def test_kafka_records_map_to_messages_and_back(spark):
     records = spark.sql(
-        "SELECT X'6B' AS key, X'7B7D' AS value, 3 AS partition, 9L AS offset, TIMESTAMP '2025-03-09 02:30:00Z' AS timestamp"
+        "SELECT X'6B' AS key, X'7B7D' AS value, 3 AS partition, 9L AS offset, "
+        "TIMESTAMP '2025-03-09 02:30:00Z' AS timestamp"
     )
     messages = from_kafka_records(records)
     assert tuple(messages.first()) == (3, 9, datetime(2025, 3, 9, 2, 30), b"{}")

@@ -18,7 +18,8 @@ from tests.statements import assert_as_stated
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "rows"), [(build_date_dimension, "date_dimension", 2193), (build_time_dimension, "time_dimension", 1440)]
+    ("job", "table", "rows"),
+    [(build_date_dimension, "date_dimension", 2193), (build_time_dimension, "time_dimension", 1440)],
 )
 def test_a_merged_dimension_is_whole_and_needs_no_more_changes(spark, awkward_warehouse, tmp_path, job, table, rows):
     assert job(spark, awkward_warehouse, output=f"{tmp_path}/{table}").count() > 0
@@ -38,13 +39,15 @@ def test_repair_changes_only_the_listed_values(spark, medium_warehouse, tmp_path
 
 
 def test_a_delivery_is_merged_only_once(spark, awkward_warehouse, tmp_path):
-    merge_daily_rollup(spark, awkward_warehouse, str(tmp_path))
-    assert_as_stated("merge_daily_rollup", merge_daily_rollup(spark, awkward_warehouse, str(tmp_path)), awkward_warehouse)
+    for _ in range(2):
+        merged = merge_daily_rollup(spark, awkward_warehouse, str(tmp_path))
+        assert_as_stated("merge_daily_rollup", merged, awkward_warehouse)
 
 
 def test_backfill_adds_only_what_is_new(spark, tmp_path):
     source = deliver(tmp_path, "weather_data", [fact(40)])
-    deliver(tmp_path, "sensor_readings", [(5, NOON, "A", 1.0, 2.0), (9, NOON, "A", 1.0, 2.0), (7, None, "A", 1.0, 2.0)] * 2)
+    readings = [(5, NOON, "A", 1.0, 2.0), (9, NOON, "A", 1.0, 2.0), (7, None, "A", 1.0, 2.0)]
+    deliver(tmp_path, "sensor_readings", readings * 2)
 
     def run() -> dict[int, int]:
         return dict(backfill_facts(spark, source, f"{tmp_path}/out").select("id", "reading_id").collect())
