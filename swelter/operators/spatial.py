@@ -34,7 +34,7 @@ def sites_within(probes: DataFrame, targets: DataFrame, radius_km: float) -> Dat
     edge_km = 2 * radius_km
     placed = targets.withColumn("_cell", grid_cell("other", edge_km))
     shards = placed.groupBy("_cell").agg(F.ceil(F.count("*") / SITES_PER_SHARD).alias("_shards"))
-    placed = placed.join(shards, "_cell").withColumn("_shard", F.pmod(F.xxhash64("other"), "_shards"))
+    placed = placed.join(shards, "_cell").withColumn("_shard", F.pmod(F.xxhash64(*targets.columns), "_shards"))
 
     asking = probes
     for axis, value in position_km("site").items():
@@ -43,9 +43,9 @@ def sites_within(probes: DataFrame, targets: DataFrame, radius_km: float) -> Dat
     asking = asking.select(*probes.columns, F.struct("x", "y", "z").alias("_cell")).join(shards, "_cell")
     asking = asking.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
 
-    # A fixed width keeps adaptive execution from merging partitions that are small only before the join.
+    # Both sides can be small while their pairs are many, so neither a broadcast nor fewer partitions will do.
     meeting = ["_cell", "_shard"]
-    pairs = asking.repartition(shuffle_width(probes.sparkSession), *meeting).join(placed, meeting)
+    pairs = asking.repartition(shuffle_width(probes.sparkSession), *meeting).join(placed.hint("merge"), meeting)
     measured = pairs.select(*probes.columns, *targets.columns, distance_km("site", "other").alias("distance_km"))
     return measured.where(F.col("distance_km") <= radius_km)
 

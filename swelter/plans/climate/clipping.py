@@ -1,9 +1,10 @@
 """Monthly means that a sensor's error values can't distort.
 
 Each pass removes the values that lie too many standard deviations from the mean of those that
-remain, until a pass removes nothing. An ordinary location-month is small, and goes through all
-its passes inside one row. Larger ones are never gathered: they are narrowed together, with one
-distributed aggregation per pass. Both ways follow the same rule.
+remain, until a pass removes nothing. What remains is always a range of values, which a pass narrows.
+
+An ordinary location-month is small, and goes through all its passes inside one row. Larger ones
+are never gathered: they are narrowed together, by distributed aggregations.
 """
 
 import math
@@ -11,6 +12,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swelter.operators.evaluation import evaluate_once
 from swelter.operators.facts import dated_facts
 from swelter.session import shuffle_width
 from swelter.sources.scratch import materialize, materialize_measured
@@ -20,23 +22,27 @@ MAX_VALUES_IN_ROW = 100_000
 
 _GROUP = ["location_id", "month_start"]
 
-# Every pass but the last removes a value, so folding over the values allows enough passes.
+# Every pass but the last removes a value, so folding over the values allows enough passes. Spark
+# copies the state at each step, which is why it holds a range rather than the remaining values.
 # ``transform`` over an array of one element names a value that must be computed only once.
-_SURVIVORS = """
-aggregate(values, struct(values AS kept, 0 AS size_before), (state, _) ->
-    CASE WHEN size(state.kept) = state.size_before THEN state ELSE struct(
-        CASE WHEN array_min(state.kept) = array_max(state.kept) THEN state.kept ELSE
-            transform(array(aggregate(state.kept, 0d, (total, x) -> total + x) / size(state.kept)), mean ->
-                aggregate(state.kept, 0d, (total, x) -> total + pow(x - mean, 2), squares ->
-                    transform(array(deviations * sqrt(squares / (size(state.kept) - 1))), reach ->
-                        filter(state.kept, x -> abs(x - mean) <= reach)
-                    )[0]
-                )
-            )[0]
-        END AS kept,
-        size(state.kept) AS size_before
-    ) END
-).kept
+_LAST_PASS = """
+aggregate(
+    values,
+    struct(double('-inf') AS low, double('inf') AS high, 0 AS kept, 0d AS mean, true AS shrinks),
+    (state, _) -> CASE WHEN NOT state.shrinks THEN state ELSE
+        transform(array(filter(values, x -> x >= state.low AND x <= state.high)), rest ->
+        transform(array(aggregate(rest, 0d, (total, x) -> total + x) / size(rest)), mean ->
+        transform(array(aggregate(rest, 0d, (total, x) -> total + pow(x - mean, 2))), squares ->
+        transform(array(deviations * sqrt(squares / greatest(size(rest) - 1, 1))), reach -> struct(
+            greatest(state.low, mean - reach) AS low,
+            least(state.high, mean + reach) AS high,
+            size(rest) AS kept,
+            mean AS mean,
+            array_min(rest) < array_max(rest) AND reach < double('inf')
+                AND (array_min(rest) < mean - reach OR array_max(rest) > mean + reach) AS shrinks
+        ))[0])[0])[0])[0]
+    END
+)
 """
 
 
@@ -58,17 +64,13 @@ def _clip_in_rows(values: DataFrame, deviations: float) -> DataFrame:
     # The passes cost more than the values' few bytes suggest, so adaptive execution mustn't merge partitions.
     spread = values.repartition(shuffle_width(values.sparkSession), *_GROUP)
     groups = spread.groupBy(*_GROUP).agg(F.count("*").alias("facts"), F.collect_list("temperature").alias("values"))
-    clipped = groups.withColumn("deviations", F.lit(float(deviations))).withColumn("survivors", F.expr(_SURVIVORS))
-    return clipped.selectExpr(
-        *_GROUP,
-        "facts",
-        "bigint(size(survivors)) AS kept",
-        "aggregate(survivors, 0d, (total, value) -> total + value) / size(survivors) AS temperature",
-    )
+    last_pass = {"last": F.expr(_LAST_PASS)}
+    clipped = evaluate_once(groups.withColumn("deviations", F.lit(float(deviations))), last_pass)
+    return clipped.selectExpr(*_GROUP, "facts", "bigint(last.kept) AS kept", "last.mean AS temperature")
 
 
 def _clip_in_passes(values: DataFrame, groups: DataFrame, deviations: float) -> DataFrame:
-    """What remains of a group is always a range of values, so a pass stores only each group's new range."""
+    """Each pass reads only the groups' different values with their counts, and stores one row per group."""
     histogram = materialize(values.groupBy(*_GROUP, F.col("temperature").alias("value")).count())
     value, count, mean, low, high = map(F.col, ("value", "count", "temperature", "low", "high"))
     summary = [

@@ -7,10 +7,10 @@ date's graph however dense the network is. Pairs of locations are never listed.
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swelter.functions.geo import chord_km, distance_km, grid_cell
+from swelter.functions.geo import EARTH_RADIUS_KM, chord_km, distance_km, grid_cell
 from swelter.functions.heat import HOT_ABOVE
 from swelter.operators.components import connected_components
 from swelter.operators.facts import hot_days
@@ -24,7 +24,7 @@ def find_regions(
     facts: DataFrame, locations: DataFrame, above: float = HOT_ABOVE, radius_km: float = NEIGHBOUR_RADIUS_KM
 ) -> DataFrame:
     """Per date and hot location: its region's lowest code as ``region_id``, and the region's size."""
-    places = located(locations).withColumn("node", grid_cell("site", chord_km(radius_km) / math.sqrt(3)))
+    places = located(locations).withColumn("node", _cube_number(chord_km(radius_km) / math.sqrt(3)))
     hot = materialize(hot_days(facts, above).select("location_id", "date_id").join(places, "location_id"))
     roots = connected_components(_linked_cubes(hot, places, radius_km), ["date_id"])
     members = hot.join(roots, ["date_id", "node"], "left").withColumn("root", F.coalesce("root", "node"))
@@ -35,6 +35,15 @@ def find_regions(
     return named.select("date_id", "location_id", "region_id", "region_size")
 
 
+def _cube_number(edge_km: float) -> Column:
+    """One number for the cube that holds ``site``, which is cheaper to sort and compare than three."""
+    cubes_across = 2 * math.ceil(EARTH_RADIUS_KM / edge_km) + 2
+    if cubes_across**3 >= 2**63:
+        raise ValueError("the radius is too small to number the cubes")
+    cube = grid_cell("site", edge_km)
+    return (cube["x"] * cubes_across + cube["y"]) * cubes_across + cube["z"]
+
+
 def _linked_cubes(hot: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
     """The cubes ``node`` and ``other`` that hold two hot sites within the radius on ``date_id``."""
     # All of a cube is within the radius of any of its sites, so twice the radius finds every cube in reach.

@@ -9,42 +9,42 @@ from swelter.sources.scratch import materialize_measured, scratch_folder
 from swelter.sources.tables import Table
 from swelter.sources.warehouse import Source, read_facts
 
-FACTS_PER_FILE = 5_000_000
+MIN_FACTS_PER_FILE = 100_000
+MAX_FACTS_PER_FILE = 20_000_000
 
 
 class CompactionError(RuntimeError):
     """The rewritten files don't hold exactly the facts that were read."""
 
 
-def compact(facts: DataFrame, target: str, facts_per_file: int = FACTS_PER_FILE) -> Table:
+def compact(facts: DataFrame, target: str, facts_per_file: int | None = None) -> Table:
     """Make the facts the whole content of the table at ``target``, with a folder per date.
 
-    A date gets one file per ``facts_per_file``, so a small date has a single file and a busy one
-    is written by many tasks. Files are sorted by location, which lets a location's reports skip
-    most of each. The table switches to the new files only after they were read back and found
-    to hold the same facts; until then, and if the job dies, readers see the old ones.
+    A date gets one file per ``facts_per_file``, by default a quarter of one task's share of the
+    table. So a small date has a single file, and a busy one is written by many tasks. Files are
+    sorted by location, which lets a location's reports skip most of each.
+
+    The table switches to the new files only after they were read back and found to hold the same
+    facts. Until then, and if the job dies, readers see the old ones.
     """
-    spark = facts.sparkSession
+    width = shuffle_width(facts.sparkSession)
     fingerprint = [F.count("*").alias("facts"), F.bit_xor(F.xxhash64(*column_names(FACTS))).alias("checksum")]
     per_date = facts.groupBy(F.col("date_id").alias("planned_date")).agg(*fingerprint)
-    plan, expected = materialize_measured(
-        per_date.withColumn("files", F.ceil(F.col("facts") / facts_per_file)),
-        facts=F.sum("facts"),
-        checksum=F.bit_xor("checksum"),
-    )
+    sizes, expected = materialize_measured(per_date, facts=F.sum("facts"), checksum=F.bit_xor("checksum"))
     total = expected["facts"] or 0
+    facts_per_file = facts_per_file or min(max(total // (4 * width), MIN_FACTS_PER_FILE), MAX_FACTS_PER_FILE)
 
     def verify(written: DataFrame) -> None:
         found = written.agg(*fingerprint).first()
         if (found.facts, found.checksum) != (total, expected["checksum"]):
             raise CompactionError(f"the {found.facts} facts written differ from the {total} read")
 
-    split_dates = plan.where("files > 1").select("planned_date", "files")
-    planned = facts.join(split_dates, F.equal_null("date_id", "planned_date"), "left")
-    tasks = max(shuffle_width(spark), total // facts_per_file + 1)
+    plan = sizes.select("planned_date", F.ceil(F.col("facts") / facts_per_file).alias("files"))
+    planned = facts.join(plan.where("files > 1"), F.equal_null("date_id", "planned_date"), "left")
+    tasks = max(width, total // facts_per_file + 1)
     file_number = F.coalesce(F.pmod(F.xxhash64("id"), "files"), F.lit(0))
     spread = planned.repartitionById(tasks, F.pmod(F.hash("date_id") + file_number, F.lit(tasks)).cast("int"))
-    table = Table(spark, target, FACTS, partition_by=["date_id"])
+    table = Table(facts.sparkSession, target, FACTS, partition_by=["date_id"])
     table.replace(spread.sortWithinPartitions("date_id", "location_id", "id"), verify)
     return table
 
@@ -65,7 +65,7 @@ def describe_layout(table: Table) -> DataFrame:
 
 
 def compact_fact_table(
-    spark: SparkSession, source: Source, output: str | None = None, facts_per_file: int = FACTS_PER_FILE
+    spark: SparkSession, source: Source, output: str | None = None, facts_per_file: int | None = None
 ) -> DataFrame:
     """Rewrite the warehouse's facts as a table laid out by date, and describe that table."""
     target = output or scratch_folder(spark, "compact")

@@ -64,7 +64,7 @@ WHERE old_feels_like IS NULL OR isnan(old_feels_like) OR abs(old_feels_like - ne
 
 COMPACT_FACT_TABLE = """
 SELECT date_id, count(*) AS facts, count(DISTINCT location_id) AS locations,
-       min(id) AS first_id, max(id) AS last_id, ceil(count(*) / 5000000)::BIGINT AS files
+       min(id) AS first_id, max(id) AS last_id
 FROM weather_data
 GROUP BY date_id
 """

@@ -12,6 +12,7 @@ JOBS = find_jobs()
 
 # Columns whose values a job may choose. Other tests check the laws that they obey.
 OPEN_COLUMNS = {
+    "compact_fact_table": ["files"],
     "encode_readings": ["message"],
     "stream_enrich": ["message"],
     "stream_load": ["id"],
