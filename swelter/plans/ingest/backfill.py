@@ -29,7 +29,7 @@ def backfill(readings: DataFrame, facts: Table, quarantine: Table, after_id: int
     judged = readings.withColumn("reason", reason)
     quarantine.append(_new_to(quarantine, judged.where(F.isnotnull("reason"))))
 
-    if facts.note().version:
+    if facts.exists():
         after_id = facts.read().agg(F.greatest(F.max("id"), F.lit(after_id))).first()[0]
     usable = _new_to(facts, readings.where(F.isnull(reason)))
     ranked = Slices.of(readings, [], ["reading_id"]).with_row_number(usable, "rank")
@@ -40,7 +40,7 @@ def backfill(readings: DataFrame, facts: Table, quarantine: Table, after_id: int
 def _new_to(table: Table, readings: DataFrame) -> DataFrame:
     """One copy of each reading that the table lacks. Copies are equal in all columns."""
     distinct = readings.distinct()
-    return distinct.join(table.read(), "reading_id", "left_anti") if table.note().version else distinct
+    return distinct.join(table.read(), "reading_id", "left_anti") if table.exists() else distinct
 
 
 def backfill_facts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -21,6 +21,10 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def has_visible_entries(self, folder: str) -> bool:
+        """Whether the folder holds anything that Spark would read: names beginning with ``_`` or ``.`` are hidden."""
+        return bool(self._system.globStatus(self._path(f"{folder}/[^_.]*")))
+
     def partition_values(self, folder: str, column: str) -> list[str]:
         """The values of the ``column=value`` entries of a folder, which need not exist."""
         return [_partition_value(entry) for entry in self._partitions(folder, column)]

@@ -22,6 +22,9 @@ VERSION = "version"
 SEGMENT = "segment"
 HASH_SEGMENTS = 8
 
+# Marks the rows that took the place of earlier ones, so that a stream following the table doesn't get them twice.
+REWRITTEN = "_rewritten"
+
 _NOTE_FILE = "_note.json"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -65,19 +68,19 @@ class Table:
             return Note()
         return Note(**json.loads(self._files.read_text(f"{self._folder(int(newest))}/{_NOTE_FILE}")))
 
+    def exists(self) -> bool:
+        """Whether anything was ever written."""
+        return self._files.last_partition_value(self.path, VERSION) is not None
+
     def read(self) -> DataFrame:
         """The rows as of now. Later writes don't change the returned DataFrame."""
-        return self._scan(self.live_folders())
-
-    def live_folders(self) -> list[str]:
-        """The folders that hold the current rows."""
         note = self.note()
         if note.segments is not None:
-            return self._segment_folders(note.segments)
-        return [self._folder(version) for version in range(note.first_live, note.version + 1)]
+            return self._scan(self._segment_folders(note.segments))
+        return self._scan([self._folder(version) for version in range(note.first_live, note.version + 1)])
 
     def superseded_folders(self) -> list[str]:
-        """The versions that hold no current rows. They can be expired once no running job reads them."""
+        """The versions that hold no current rows. Only running jobs and streams that lag behind still read them."""
         note = self.note()
         live = range(note.first_live, note.version) if note.segments is None else set(note.segments.values())
         stored = map(int, self._files.partition_values(self.path, VERSION))
@@ -85,15 +88,15 @@ class Table:
 
     def append(self, rows: DataFrame, batch: Batch | None = None, last_id: int | None = None) -> None:
         """Add rows, unless ``batch`` was added before. ``last_id`` is the highest id handed out so far."""
-        note = self.note()
+        note = self._note_for_writing()
         if not note.holds(batch):
             note.last_id = last_id
             self._publish(self._stage(rows), note, batch)
 
     def replace(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> None:
         """Make ``rows`` the whole table. ``verify`` sees the written files first, and raises to refuse them."""
-        note = self.note()
-        staged = self._stage(rows)
+        note = self._note_for_writing()
+        staged = self._stage(rows, rewritten=note.version > 0)
         if verify:
             verify(self._scan([staged], base=staged))
         note.first_live, note.segments = note.version + 1, None
@@ -110,12 +113,21 @@ class Table:
         # Spark would otherwise start one task for each date folder that it lists.
         with default_settings(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
             rows = reader.load(folders, "parquet", self.schema)
-        return rows.select(*column_names(self.schema)) if self.schema else rows.drop(VERSION)
+        return rows.select(*column_names(self.schema)) if self.schema else rows.drop(VERSION, REWRITTEN)
+
+    def _note_for_writing(self) -> Note:
+        note = self.note()
+        if not note.version and self._files.has_visible_entries(self.path):
+            raise FileExistsError(f"{self.path} holds other data, which a table written there would hide")
+        return note
 
-    def _stage(self, rows: DataFrame) -> str:
+    def _stage(self, rows: DataFrame, rewritten: bool = False) -> str:
         staged = f"{self.path}/_staging/{uuid4().hex}"
-        columns = column_names(self.schema) if self.schema else ["*"]
-        rows.select(*columns).write.partitionBy(*self.partition_by).parquet(staged)
+        if self.schema:
+            rows = rows.select(*column_names(self.schema))
+        if rewritten:
+            rows = rows.withColumn(REWRITTEN, F.lit(True))
+        rows.write.partitionBy(*self.partition_by).parquet(staged)
         return staged
 
     def _publish(self, staged: str, note: Note, batch: Batch | None = None) -> None:
@@ -142,24 +154,26 @@ class UpsertTable(Table):
         ``combine`` reduces stored and changed rows to one row per key. ``changes`` must already
         have one row per key.
         """
-        note = self.note()
+        note = self._note_for_writing()
         if note.holds(batch):
             return
-        staged = self._stage_merged(changes, combine, note.segments) if note.segments else self._stage(changes)
+        if note.segments:
+            with cached(changes):
+                staged = self._stage_segments(combine(changes.unionByName(self._touched_by(changes, note.segments))))
+        else:
+            staged = self._stage_segments(changes)
         written = dict.fromkeys(self._files.partition_values(staged, SEGMENT), note.version + 1)
         note.segments = (note.segments or {}) | written
         self._publish(staged, note, batch)
 
-    def _stage_merged(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], segments: dict[str, int]
-    ) -> str:
-        with cached(changes):
-            touched = {row[SEGMENT] for row in changes.select(SEGMENT).distinct().collect()}
-            stored = self._scan(self._segment_folders({name: segments[name] for name in touched & segments.keys()}))
-            return self._stage(combine(changes.unionByName(stored)))
+    def _touched_by(self, changes: DataFrame, segments: dict[str, int]) -> DataFrame:
+        """The stored rows of the segments in ``changes``. Only their names are collected, which the calendar bounds."""
+        names = {row[SEGMENT] for row in changes.select(SEGMENT).distinct().collect()}
+        return self._scan(self._segment_folders({name: segments[name] for name in names & segments.keys()}))
 
-    def _stage(self, rows: DataFrame) -> str:
-        return super()._stage(rows.hint("rebalance", SEGMENT))
+    def _stage_segments(self, rows: DataFrame) -> str:
+        """Rebalancing gives a small segment one file, and splits a large one over many tasks."""
+        return self._stage(rows.hint("rebalance", SEGMENT))
 
 
 def hash_segment(key: str) -> Column:

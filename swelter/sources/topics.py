@@ -14,7 +14,7 @@ from swelter.functions.clock import utc_clock_of
 from swelter.operators.messages import payloads_as_messages
 from swelter.schemas import MESSAGES, PAYLOADS, TABLES, column_names, column_types
 from swelter.sources.files import Files
-from swelter.sources.tables import VERSION, Batch, Table
+from swelter.sources.tables import REWRITTEN, VERSION, Batch, Table
 from swelter.sources.warehouse import table_path
 
 LANDING_TOPIC = "SENSOR-PAYLOADS"
@@ -28,15 +28,15 @@ _KAFKA_SCHEME = "kafka://"
 
 
 def stream_folder(spark: SparkSession, path: str, schema: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """Follow a Parquet file, folder or appended table. ``options`` are those of Spark's file source."""
+    """Follow a Parquet file or folder, or what is appended to a table. ``options`` are for Spark's file source."""
     if Files(spark, path).is_file(path):
         # The file source takes only folders and patterns; this pattern matches just the one file.
         path = f"{path[:-1]}[{path[-1]}]"
     # Folder columns are declared last, where Spark puts them, so a table may be empty at the start.
-    types = column_types(schema) | {VERSION: "bigint"}
+    types = column_types(schema) | {REWRITTEN: "boolean", VERSION: "bigint"}
     declared = sorted(types, key=lambda name: name == "date_id")
     reader = spark.readStream.schema(", ".join(f"{name} {types[name]}" for name in declared))
-    return reader.options(**(options or {})).parquet(path).select(*column_names(schema))
+    return reader.options(**(options or {})).parquet(path).where(F.isnull(REWRITTEN)).select(*column_names(schema))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
@@ -77,10 +77,10 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything that the topic still retains."""
-        return from_kafka_records(spark.read.load(format="kafka", **self._subscription()))
+        return from_kafka_records(spark.read.load(format="kafka", **self._subscription(spark)))
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.readStream.load(format="kafka", **self._subscription()))
+        return from_kafka_records(spark.readStream.load(format="kafka", **self._subscription(spark)))
 
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
         to_kafka_records(messages).write.save(format="kafka", mode="append", topic=self.name, **self._connection())
@@ -88,8 +88,10 @@ class KafkaTopic:
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
-    def _subscription(self) -> dict[str, str]:
-        return {"subscribe": self.name, "startingOffsets": "earliest", **self._connection()}
+    def _subscription(self, spark: SparkSession) -> dict[str, str]:
+        """``minPartitions`` cuts a busy topic partition into ranges of offsets, so that all cores share it."""
+        tasks = str(spark.sparkContext.defaultParallelism)
+        return {"subscribe": self.name, "startingOffsets": "earliest", "minPartitions": tasks, **self._connection()}
 
 
 Topic = FolderTopic | KafkaTopic

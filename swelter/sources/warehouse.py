@@ -32,8 +32,11 @@ class FolderWarehouse:
         self._files = Files(spark, self.folder)
 
     def path(self, name: str) -> str:
-        bare = f"{self.folder}/{name}"
-        return bare if self._files.exists(bare) else f"{bare}.parquet"
+        candidates = [f"{self.folder}/{name}", f"{self.folder}/{name}.parquet"]
+        found = [path for path in candidates if self._files.exists(path)]
+        if len(found) != 1:
+            raise FileNotFoundError(f"expected exactly one of {' and '.join(candidates)}, but found {len(found)}")
+        return found[0]
 
     def discover(self, name: str) -> DataFrame:
         return self._read(name, schema=None)
@@ -53,7 +56,7 @@ class FolderWarehouse:
         path = self.path(name)
         if not self._files.is_file(path):
             versioned = Table(self.spark, path, schema)
-            if versioned.note().version:
+            if versioned.exists():
                 return versioned.read()
         return self.spark.read.load(path, format="parquet", schema=schema)
 

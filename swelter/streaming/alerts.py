@@ -77,7 +77,7 @@ def unusual_readings(readings: DataFrame, normals: DataFrame, deviations: float
 def stored_normals(spark: SparkSession, history: Source, path: str) -> DataFrame:
     """The monthly normals at ``path``, learned on first use, so that batches and restarts use the same ones."""
     normals = Table(spark, path, NORMALS)
-    if not normals.note().version:
+    if not normals.exists():
         normals.replace(monthly_normals(read_facts(spark, history)))
     return normals.read()
 

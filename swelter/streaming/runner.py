@@ -50,7 +50,7 @@ class Run:
     def _start(self, stream: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         paced = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
         with default_settings(stream.sparkSession, STATE_SETTINGS):
-            return paced.option("checkpointLocation", f"{self.progress}/checkpoint").start()
+            return paced.option("checkpointLocation", self.progress).start()
 
 
 def run_into_folder(

@@ -49,6 +49,14 @@ def test_a_half_written_batch_is_completed_with_the_same_ids(spark, store, tmp_p
     assert_same_rows(store.read().collect(), whole)
 
 
+def test_a_batch_that_comes_again_with_other_messages_is_refused(spark, store, tmp_path):
+    quarantine = Table(spark, f"{tmp_path}/bad", QUARANTINE)
+    first, grown = (frame(spark, messages([enriched_payload()] * count), MESSAGES) for count in (2, 3))
+    load_batch(first, Batch("loader", 0), store, quarantine)
+    with pytest.raises(ValueError, match="other messages"):
+        load_batch(grown, Batch("loader", 0), store, quarantine)
+
+
 def test_rows_committed_by_a_lost_task_are_not_inserted_twice(spark, store, monkeypatch):
     facts = frame(spark, [fact(n) for n in range(1, 41)])
     store.database.insert_once(facts.where("id <= 5"), store.table, above_id=0)

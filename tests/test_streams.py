@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from swelter.operators.messages import QUARANTINE
+from swelter.plans.upkeep.compaction import compact_fact_table
 from swelter.schemas import TABLES
 from swelter.sources.fact_stores import FolderFacts
 from swelter.sources.tables import Table
@@ -15,7 +16,7 @@ from swelter.sources.warehouse import read_table
 from swelter.streaming.load import start_load, stream_load
 from swelter.streaming.repeats import stream_drop_repeats
 from swelter.streaming.reports import stream_latest_conditions
-from swelter.streaming.runner import Run
+from swelter.streaming.runner import Run, run_into_folder
 from swelter.streaming.sessions import stream_reporting_sessions
 from swelter.streaming.windows import stream_closed_hours
 from tests.compare import assert_same_rows
@@ -124,6 +125,20 @@ def test_running_jobs_follow_tables_that_start_empty(spark, awkward_warehouse, t
     assert_same_rows(spark.read.parquet(f"{tmp_path}/copy").collect(), stored)
 
 
+def test_loading_and_following_go_on_across_compactions(spark, tmp_path):
+    """Old facts are compacted into a table, which is then loaded, compacted in place and loaded again."""
+    warehouse = f"{tmp_path}/warehouse"
+    store = FolderFacts(spark, f"{warehouse}/weather_data")
+    quarantine, run = Table(spark, f"{tmp_path}/bad", QUARANTINE), Run(f"{tmp_path}/progress")
+    for step, compacted in enumerate([deliver(tmp_path / "old", "weather_data", [fact(70)]), warehouse]):
+        compact_fact_table(spark, compacted, store.table.path)
+        feed = deliver(tmp_path / "feed", "enriched_messages", messages([enriched_payload()], first_offset=step))
+        start_load(stream_table(spark, feed, "enriched_messages"), store, quarantine, run).awaitTermination()
+        followed = run_into_folder(stream_table(spark, warehouse, "weather_data"), f"{tmp_path}/copy")
+    for facts in (followed, read_table(spark, warehouse, "weather_data")):
+        assert sorted(row.id for row in facts.collect()) == [70, 71, 72]
+
+
 def test_a_location_added_later_shows_up_in_the_live_conditions(spark, awkward_warehouse, tmp_path):
     copy_tables(awkward_warehouse, tmp_path, but=("weather_data",))
     source = deliver(tmp_path, "weather_data", [fact(1, "OW")])

@@ -49,6 +49,16 @@ def test_replacing_leaves_earlier_readers_and_foreign_files_alone(spark, table,
     assert (tmp_path / "table" / "notes.txt").exists()
 
 
+def test_a_table_never_hides_existing_data(spark, table, tmp_path):
+    spark.range(3).write.parquet(table.path)
+    with pytest.raises(FileExistsError, match="other data"):
+        table.append(spark.range(1))
+    for name in ("location_dimension", "location_dimension.parquet"):
+        (tmp_path / name).mkdir()
+    with pytest.raises(FileNotFoundError, match="found 2"):
+        read_locations(spark, str(tmp_path))
+
+
 def test_a_failed_write_changes_nothing(spark, table):
     table.append(spark.range(2))
     failing = spark.range(0, 100, numPartitions=4).selectExpr("if(id < 99, id, raise_error('lost')) AS id")
