@@ -27,9 +27,9 @@ def sum_of(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
-def is_present(*values: ColumnOrName) -> Column:
-    """True where none of the values is null."""
-    return all_of(F.isnotnull(value) for value in values)
+def is_present(*names: str) -> Column:
+    """True where none of the named columns is null."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
 def is_finite(*values: ColumnOrName) -> Column:

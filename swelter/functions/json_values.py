@@ -2,34 +2,63 @@
 
 Spark's own conversions are forgiving: they take ``"30"`` and ``true`` for numbers, and ignore
 whatever follows the first value. A sensor message gets neither benefit of the doubt.
+
+These expressions are large and streams build them for every batch, so most are written as SQL
+over named columns, which takes one call to the JVM instead of hundreds.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from swelter.functions.columns import is_finite
-
 JSON_WHITESPACE = " \t\r\n"
 
 _DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _SHORT_INTEGER_PATTERN = "-?(?:0|[1-9][0-9]{0,17})"
 
 
-def parse_strict(text: Column) -> Column:
-    """The variant that ``text`` spells, or null unless it is exactly one strict JSON value.
+@dataclass(frozen=True)
+class FieldType:
+    """What a field must hold.
+
+    ``condition`` is SQL over ``<json>``, the field's variant, and ``<value>``, its conversion to
+    ``sql_type``. ``plain_pattern`` matches the field's usual spelling, inside quotes if ``quoted``.
+    """
+
+    sql_type: str
+    condition: str
+    plain_pattern: str
+    quoted: bool = False
+
+
+# A string is the only JSON value that converts to binary.
+STRING = FieldType("string", "try_cast(<json> AS binary) IS NOT NULL", r'[^"\\\x00-\x1f]*+', quoted=True)
+DATE = FieldType("date", rf"string(<json>) RLIKE r'\A{_DATE_PATTERN}\z'", _DATE_PATTERN, quoted=True)
+# Only a 64-bit integer literal will do, which 2.0 and 2e0 are not.
+INTEGER = FieldType("bigint", "<value> IS NOT NULL AND schema_of_variant(<json>) = 'BIGINT'", _SHORT_INTEGER_PATTERN)
+NUMBER = FieldType(
+    "double",
+    "<value> > double('-inf') AND <value> < double('inf') AND schema_of_variant(<json>) NOT IN ('STRING', 'BOOLEAN')",
+    rf"{_SHORT_INTEGER_PATTERN}(?:\.[0-9]++)?",
+)
+
+Fields = Mapping[str, FieldType]
+
+
+def parse_strict(text: str) -> Column:
+    """The variant that the column ``text`` spells, or null unless it is exactly one strict JSON value.
 
     ``try_parse_json`` refuses NaN, single quotes, trailing commas and repeated keys, but stops
     reading after one value. Nothing can follow an object whose only ``}`` ends the text, which
     settles most messages. Other texts are also tried inside an array and inside an object:
     no trailing text is valid in both places.
     """
-    flat_object = text.startswith("{") & (F.instr(text, "}") == F.length(text))
-    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"":'), text, F.lit("}")))
-    return F.when(flat_object | (F.isnotnull(in_array) & F.isnotnull(in_object)), F.try_parse_json(text))
+    flat_object = f"startswith({text}, '{{') AND instr({text}, '}}') = length({text})"
+    fits_array = f"try_parse_json('[' || {text} || ']') IS NOT NULL"
+    fits_object = f"""try_parse_json('{{"":' || {text} || '}}') IS NOT NULL"""
+    return F.expr(f"CASE WHEN ({flat_object}) OR ({fits_array} AND {fits_object}) THEN try_parse_json({text}) END")
 
 
 def is_object(value: Column) -> Column:
@@ -48,77 +77,43 @@ def json_type(value: Column) -> Column:
     )
 
 
-def members(document: Column) -> Column:
+def members(document: str) -> Column:
     """An object's top-level members as a map from name to variant; null for any other value."""
     return F.try_variant_get(document, "$", "map<string,variant>")
 
 
-def _member(document: Column, key: str, as_type: str) -> Column:
-    return F.try_variant_get(document, f"$.{key}", as_type)
-
-
-def is_missing(document: Column, key: str) -> Column:
-    """True where the key is absent or holds JSON null."""
-    return F.isnull(_member(document, key, "string"))
-
+def lacks_any(document: str, fields: Fields) -> Column:
+    """True where one of the fields is absent or holds JSON null."""
+    return F.expr(" OR ".join(f"try_variant_get({document}, '$.{key}', 'string') IS NULL" for key in fields))
 
-def _string_at(document: Column, key: str) -> Column:
-    """The key's value if it is a JSON string, the only type that converts to binary."""
-    return _member(document, key, "binary").cast("string")
 
-
-def _number_at(document: Column, key: str) -> Column:
-    """The key's value if it is a JSON number that is finite as a double."""
-    number = _member(document, key, "double")
-    stored_type = F.schema_of_variant(_member(document, key, "variant"))
-    return F.when(is_finite(number) & ~stored_type.isin("STRING", "BOOLEAN"), number)
-
-
-def _integer_at(document: Column, key: str) -> Column:
-    """The key's value if it is a 64-bit integer literal, which ``2.0`` and ``2e0`` are not."""
-    integer = _member(document, key, "bigint")
-    stored_type = F.schema_of_variant(_member(document, key, "variant"))
-    return F.when(F.isnotnull(integer) & (stored_type == "BIGINT"), integer)
-
-
-def _date_at(document: Column, key: str) -> Column:
-    """The key's value if it is a string that spells a real date as ``YYYY-MM-DD``."""
-    return F.regexp_extract(_string_at(document, key), rf"\A{_DATE_PATTERN}\z", 0).try_cast("date")
-
-
-@dataclass(frozen=True)
-class FieldType:
-    """How a field is read from a parsed document, and how it is spelled in a plain object."""
-
-    sql_type: str
-    read: Callable[[Column, str], Column]
-    plain_pattern: str
-    quoted: bool = False
-
-
-STRING = FieldType("string", _string_at, r'[^"\\\x00-\x1f]*+', quoted=True)
-DATE = FieldType("date", _date_at, _DATE_PATTERN, quoted=True)
-INTEGER = FieldType("bigint", _integer_at, _SHORT_INTEGER_PATTERN)
-NUMBER = FieldType("double", _number_at, rf"{_SHORT_INTEGER_PATTERN}(?:\.[0-9]++)?")
-
-Fields = Mapping[str, FieldType]
+def document_values(document: str, fields: Fields) -> dict[str, Column]:
+    """The typed fields of a parsed document; each is null unless it holds what its type demands."""
+    values = {}
+    for key, kind in fields.items():
+        json = f"try_variant_get({document}, '$.{key}')"
+        value = f"try_variant_get({document}, '$.{key}', '{kind.sql_type}')"
+        condition = kind.condition.replace("<json>", json).replace("<value>", value)
+        values[key] = F.expr(f"CASE WHEN {condition} THEN {value} END")
+    return values
 
 
-def is_plain_object(text: Column, fields: Fields) -> Column:
+def is_plain_object(text: str, fields: Fields) -> Column:
     """True for an object with just these fields, in order, on one line, and without escapes or exponents.
 
     Such a text is strict JSON, and most senders write nothing else. Reading it with
     :func:`plain_values` is several times faster than parsing it.
     """
     values = {key: f'"{kind.plain_pattern}"' if kind.quoted else kind.plain_pattern for key, kind in fields.items()}
-    return text.rlike(r"\A\{" + ", ?".join(f'"{key}": ?{value}' for key, value in values.items()) + r"\}\z")
+    pattern = r"\A\{" + ", ?".join(f'"{key}": ?{value}' for key, value in values.items()) + r"\}\z"
+    return F.rlike(text, F.lit(pattern))
 
 
-def plain_values(pieces: Column, fields: Fields) -> dict[str, Column]:
-    """The typed fields of a plain object, from the ``pieces`` between its quotation marks."""
+def plain_values(pieces: str, fields: Fields) -> dict[str, Column]:
+    """The typed fields of a plain object, from the array of ``pieces`` between its quotation marks."""
     values, key_index = {}, 1
     for key, kind in fields.items():
-        spelled = F.get(pieces, key_index + 2) if kind.quoted else F.btrim(F.get(pieces, key_index + 1), F.lit(": ,}"))
-        values[key] = spelled.try_cast(kind.sql_type)
+        in_quotes, after_key = f"get({pieces}, {key_index + 2})", f"btrim(get({pieces}, {key_index + 1}), ': ,}}')"
+        values[key] = F.expr(f"try_cast({in_quotes if kind.quoted else after_key} AS {kind.sql_type})")
         key_index += 4 if kind.quoted else 2
     return values

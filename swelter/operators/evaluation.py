@@ -12,4 +12,5 @@ def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     Spark moves a filter below a projection by copying the projection's expressions into it, once
     per use. A filter can't move below a generator, so each row passes through one of a single element.
     """
-    return rows.withColumns(dict(columns)).select(*rows.columns, F.inline_outer(F.array(F.struct(*columns))))
+    passed_through = f"inline_outer(array(struct({', '.join(columns)})))"
+    return rows.withColumns(dict(columns)).selectExpr(*[f"`{name}`" for name in rows.columns], passed_through)

@@ -44,32 +44,31 @@ def parse_payloads(messages: DataFrame, fields: Fields = READING_FIELDS) -> Data
     ``plain`` marks the plain objects of just ``fields``, which need no parsing. Every other valid
     payload gets its ``document``, a variant.
     """
-    text = F.col("payload").cast("string")
-    is_text = F.is_valid_utf8(text)
-    marked = messages.withColumn("plain", is_text & js.is_plain_object(text, fields))
-    parsed = evaluate_once(marked, {"document": F.when(~F.col("plain") & is_text, js.parse_strict(text))})
+    texts = messages.withColumn("text", F.try_validate_utf8(F.col("payload").cast("string")))
+    marked = texts.withColumn("plain", js.is_plain_object("text", fields))
+    parsed = evaluate_once(marked, {"document": F.when(~F.col("plain"), js.parse_strict("text"))})
     reason = (
         F.when(F.col("plain") | F.isnotnull("document"), None)
         .when(F.isnull("payload") | (F.length("payload") == 0), "empty")
-        .when(~is_text, "bad_utf8")
+        .when(F.isnull("text"), "bad_utf8")
         .otherwise("bad_json")
     )
-    return parsed.withColumn("reason", reason)
+    return parsed.withColumn("reason", reason).drop("text")
 
 
 def decode(messages: DataFrame, fields: Fields = READING_FIELDS) -> DataFrame:
     """Add a typed column for each of ``fields``, and the first ``reason`` that makes the message unusable."""
-    plain, document = F.col("plain"), F.col("document")
+    plain = F.col("plain")
     pieces = F.when(plain, F.split(F.col("payload").cast("string"), '"'))
-    spelled = js.plain_values(F.col("pieces"), fields)
-    values = {key: F.when(plain, spelled[key]).otherwise(kind.read(document, key)) for key, kind in fields.items()}
+    spelled, parsed = js.plain_values("pieces", fields), js.document_values("document", fields)
+    values = {key: F.coalesce(spelled[key], parsed[key]) for key in fields}
     typed = evaluate_once(parse_payloads(messages, fields).withColumn("pieces", pieces), values)
     reason = (
         F.when(is_present(*fields), None)
         .when(F.isnotnull("reason"), F.col("reason"))
         .when(plain, "bad_value")
-        .when(~js.is_object(document), "not_object")
-        .when(any_of(js.is_missing(document, key) for key in fields), "missing_field")
+        .when(~js.is_object(F.col("document")), "not_object")
+        .when(js.lacks_any("document", fields), "missing_field")
         .otherwise("bad_value")
     )
     return typed.withColumn("reason", reason).drop("plain", "pieces")
@@ -118,7 +117,7 @@ def enriched_json() -> Column:
     The new members are spliced in before the closing brace, so the sender's own keep their exact
     spelling. Only an object that already has one of the keys is rebuilt, without it.
     """
-    stale = F.arrays_overlap(F.map_keys(js.members(F.col("document"))), F.lit(list(ADDED_FIELDS)))
+    stale = F.arrays_overlap(F.map_keys(js.members("document")), F.lit(list(ADDED_FIELDS)))
     own = F.when(stale, F.to_json(members_except(ADDED_FIELDS))).otherwise(
         F.btrim(F.col("payload").cast("string"), F.lit(js.JSON_WHITESPACE))
     )
@@ -128,4 +127,4 @@ def enriched_json() -> Column:
 
 def members_except(fields: Fields) -> Column:
     """The members of ``document`` other than ``fields``, as a map; null for a plain object, which has none."""
-    return F.map_filter(js.members(F.col("document")), lambda key, _: ~key.isin(*fields))
+    return F.map_filter(js.members("document"), lambda key, _: ~key.isin(*fields))

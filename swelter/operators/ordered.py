@@ -27,7 +27,7 @@ SAMPLES_PER_SLICE = 200
 
 @dataclass(frozen=True)
 class Slices:
-    """Cut points in the order of ``keys`` and then ``order``.
+    """Cut points in the order of ``keys`` and then ``order``, as the ``levels`` of a binary search tree.
 
     The cuts are fixed values, so a task that is run again sees the same rows in its slice.
     """
@@ -35,7 +35,7 @@ class Slices:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     count: int = 1
-    cuts: Column | None = None
+    levels: tuple[Column, ...] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None = None) -> "Slices":
@@ -56,10 +56,12 @@ class Slices:
         in_order = Window.orderBy("point")
         tiles = sample.withColumn("tile", F.ntile(count).over(in_order))
         starts = tiles.withColumn("starts", F.col("tile") > F.lag("tile").over(in_order)).where("starts")
-        # As JSON the cuts become one literal, whatever their number and types.
-        cuts = ",".join(row[0] for row in starts.select(F.to_json("point")).collect())
-        literal = F.from_json(F.lit(f"[{cuts}]"), ArrayType(points.schema["point"].dataType))
-        return cls(keys, order, count, F.sort_array(literal))
+        # As JSON, a level's cuts become one literal whatever their number and types.
+        cuts = [row[0] for row in starts.select(F.to_json("point")).collect()]
+        steps = [2**bit for bit in reversed(range(len(cuts).bit_length()))]
+        level_type = ArrayType(points.schema["point"].dataType)
+        levels = [F.from_json(F.lit(f"[{','.join(cuts[step - 1 :: 2 * step])}]"), level_type) for step in steps]
+        return cls(keys, order, len(cuts) + 1, tuple(levels))
 
     @property
     def window(self) -> WindowSpec:
@@ -69,11 +71,9 @@ class Slices:
     def label(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice: the number of cuts at or before it, found by binary search."""
         rows = rows.withColumn(SLICE, F.lit(0))
-        point, below = F.struct(*self.keys, *self.order), F.col(SLICE)
-        for bit in reversed(range((self.count - 1).bit_length())):
-            step = 2**bit
-            passed = F.get(self.cuts, below + (step - 1)) <= point
-            rows = rows.withColumn(SLICE, F.when(passed, below + step).otherwise(below))
+        point, node = F.struct(*self.keys, *self.order), F.col(SLICE)
+        for cuts in self.levels:
+            rows = rows.withColumn(SLICE, node * 2 + F.when(F.get(cuts, node) <= point, 1).otherwise(0))
         return rows
 
     def spread(self, rows: DataFrame) -> DataFrame:

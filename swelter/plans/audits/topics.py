@@ -19,7 +19,7 @@ ALLOWED_DRIFT_MINUTES = 1
 def count_keys(messages: DataFrame) -> DataFrame:
     """Per top-level key and JSON type: how many object messages have it, and when it was first and last sent."""
     plain_types = [(key, "string" if kind.quoted else "number") for key, kind in READING_FIELDS.items()]
-    parsed_types = F.transform_values(members(F.col("document")), lambda _, value: json_type(value))
+    parsed_types = F.transform_values(members("document"), lambda _, value: json_type(value))
     types = F.when(F.col("plain"), F.create_map(*map(F.lit, chain(*plain_types)))).otherwise(parsed_types)
     entries = parse_payloads(messages).select("sent_at", F.explode(types).alias("key_name", "json_type"))
     return entries.groupBy("key_name", "json_type").agg(
