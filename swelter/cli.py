@@ -2,6 +2,7 @@
 
 import inspect
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -145,4 +146,6 @@ def build_parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("swelter").setLevel(logging.INFO)
     args.run(spark or build_session(), args)

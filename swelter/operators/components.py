@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from swelter.sources.scratch import materialize_measured
+from swelter.scratch import materialize_measured
 
 
 def connected_components(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swelter.sources.scratch import materialize, materialize_measured
+from swelter.scratch import materialize, materialize_measured
 
 _STATE = ("degree", "value", "residual", "direction", "image")
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from swelter.functions.geo import distance_km, grid_cell, has_coordinates, position_km
 from swelter.operators.top_k import top_k_per_group
+from swelter.scratch import materialize
 from swelter.session import shuffle_width
-from swelter.sources.scratch import materialize
 
 SITES_PER_SHARD = 256
 SITES_PER_SEARCH_CELL = 128

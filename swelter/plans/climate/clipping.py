@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from swelter.operators.evaluation import evaluate_once
 from swelter.operators.facts import dated_facts
+from swelter.scratch import materialize, materialize_measured
 from swelter.session import shuffle_width
-from swelter.sources.scratch import materialize, materialize_measured
 from swelter.sources.warehouse import Source, read_facts
 
 MAX_VALUES_IN_ROW = 100_000

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from swelter.operators.facts import dated_facts, timed_facts
 from swelter.operators.messages import accepted, decode
 from swelter.operators.top_k import top_k_per_group
-from swelter.sources.scratch import scratch_folder
+from swelter.scratch import scratch_folder
 from swelter.sources.tables import Table
 from swelter.sources.warehouse import Source, read_facts, read_table
 

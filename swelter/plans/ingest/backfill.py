@@ -8,7 +8,7 @@ from swelter.operators.enrichment import as_fact_rows, enrich
 from swelter.operators.fact_ids import highest_id
 from swelter.operators.ordered import Slices
 from swelter.schemas import FACTS, READINGS
-from swelter.sources.scratch import scratch_folder
+from swelter.scratch import scratch_folder
 from swelter.sources.tables import Table
 from swelter.sources.warehouse import Source, read_facts, read_table
 

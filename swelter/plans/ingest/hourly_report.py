@@ -6,9 +6,9 @@ from swelter.operators import means, messages
 from swelter.operators.enrichment import as_fact_rows, enrich
 from swelter.operators.fact_ids import ARRIVAL_ORDER, IdBlock
 from swelter.operators.star import Star
+from swelter.scratch import scratch_folder
 from swelter.session import cached
 from swelter.sources.fact_stores import FolderFacts
-from swelter.sources.scratch import scratch_folder
 from swelter.sources.tables import Table
 from swelter.sources.warehouse import Source, read_star, read_table
 

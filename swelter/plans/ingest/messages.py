@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from swelter.operators import messages
 from swelter.operators.messages import QUARANTINE, READING_FIELDS, accepted, decode
 from swelter.schemas import MESSAGES
-from swelter.sources.scratch import scratch_folder
+from swelter.scratch import scratch_folder
 from swelter.sources.tables import Table
 from swelter.sources.topics import FolderTopic, Topic
 from swelter.sources.warehouse import Source, read_table

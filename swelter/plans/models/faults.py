@@ -28,7 +28,7 @@ from swelter.operators.ordered import Slices
 from swelter.operators.spatial import located, neighbourhoods, with_neighbour_median
 from swelter.plans.defaults import TODAY
 from swelter.plans.models.features import day_cycle, is_plausible, year_cycle
-from swelter.sources.scratch import materialize, materialize_measured
+from swelter.scratch import materialize, materialize_measured
 from swelter.sources.warehouse import Source, read_facts, read_locations
 
 # The least spread assumed for each sign, so that trifles don't stand out in a very uniform network.

@@ -19,7 +19,7 @@ from swelter.operators.least_squares import fit_shared_weights, predict
 from swelter.operators.star import trailing_period
 from swelter.plans.defaults import TODAY
 from swelter.plans.models.features import PLAUSIBLE_CELSIUS, day_cycle, days_before, is_plausible
-from swelter.sources.scratch import materialize, materialize_measured
+from swelter.scratch import materialize, materialize_measured
 from swelter.sources.warehouse import Source, read_facts, read_locations
 
 LOOK_BACK_DAYS = (3, 14)

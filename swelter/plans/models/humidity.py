@@ -7,7 +7,7 @@ from swelter.functions.columns import clamp
 from swelter.operators.facts import timed_facts
 from swelter.operators.least_squares import fit_least_squares, predict
 from swelter.plans.models.features import day_cycle, is_plausible, year_cycle
-from swelter.sources.scratch import materialize_measured
+from swelter.scratch import materialize_measured
 from swelter.sources.warehouse import Source, read_facts, read_locations
 
 # Facts of these days of the month are held out, to show how good the estimates are.

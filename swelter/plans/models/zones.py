@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swelter.functions.columns import is_finite, sample_sd
-from swelter.sources.scratch import materialize_measured
+from swelter.scratch import materialize_measured
 from swelter.sources.warehouse import Source, read_facts
 
 PROFILE = ("temperature", "temperature_sd", "humidity")

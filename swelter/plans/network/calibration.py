@@ -7,7 +7,7 @@ from swelter.operators.facts import daily_temperatures
 from swelter.operators.laplacian import fit_node_values
 from swelter.operators.spatial import located, sites_within
 from swelter.plans.defaults import NEIGHBOUR_RADIUS_KM
-from swelter.sources.scratch import materialize
+from swelter.scratch import materialize
 from swelter.sources.warehouse import Source, read_facts, read_locations
 
 

@@ -16,7 +16,7 @@ from swelter.operators.components import connected_components
 from swelter.operators.facts import hot_days
 from swelter.operators.spatial import located, sites_within
 from swelter.plans.defaults import NEIGHBOUR_RADIUS_KM
-from swelter.sources.scratch import materialize
+from swelter.scratch import materialize
 from swelter.sources.warehouse import Source, read_facts, read_locations
 
 

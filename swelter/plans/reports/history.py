@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from swelter.operators.ordered import Slices
 from swelter.operators.star import HISTORY_COLUMNS, Star, is_complete
 from swelter.plans.defaults import HOME_LOCATION
-from swelter.sources.scratch import scratch_folder
+from swelter.scratch import scratch_folder
 from swelter.sources.tables import Table
 from swelter.sources.warehouse import Source, read_star
 

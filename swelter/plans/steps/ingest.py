@@ -10,8 +10,8 @@ from swelter.operators.enrichment import as_fact_rows, enrich
 from swelter.operators.fact_ids import ARRIVAL_ORDER, highest_id
 from swelter.operators.messages import ENRICHED_FIELDS, READING_FIELDS, accepted, decode, reading_json
 from swelter.operators.ordered import Slices
+from swelter.scratch import scratch_folder
 from swelter.sources.fact_stores import FolderFacts
-from swelter.sources.scratch import scratch_folder
 from swelter.sources.tables import Batch
 from swelter.sources.topics import stream_table
 from swelter.sources.warehouse import Source, read_facts, read_table

@@ -13,7 +13,7 @@ from swelter.plans.defaults import HOME_LOCATION, TODAY
 from swelter.plans.reports.locations import resolve_names
 from swelter.plans.reports.means import mean_by_day
 from swelter.schemas import MEASURES
-from swelter.sources.scratch import scratch_folder
+from swelter.scratch import scratch_folder
 from swelter.sources.topics import stream_table
 from swelter.sources.warehouse import Source, open_warehouse, read_locations, read_star
 from swelter.streaming.reports import CalendarRollups, IntradayRollups

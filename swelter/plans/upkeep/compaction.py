@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swelter.schemas import FACTS, column_names
+from swelter.scratch import materialize_measured, scratch_folder
 from swelter.session import shuffle_width
-from swelter.sources.scratch import materialize_measured, scratch_folder
 from swelter.sources.tables import Table
 from swelter.sources.warehouse import Source, read_facts
 

@@ -8,7 +8,7 @@ from swelter.operators.enrichment import as_fact_rows
 from swelter.operators.facts import daily_sums
 from swelter.operators.means import SUMS, add_up, means_of_sums
 from swelter.operators.messages import ENRICHED_FIELDS, accepted, decode
-from swelter.sources.scratch import scratch_folder
+from swelter.scratch import scratch_folder
 from swelter.sources.tables import SEGMENT, Batch, UpsertTable
 from swelter.sources.warehouse import Source, read_facts, read_table
 

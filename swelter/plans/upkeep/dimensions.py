@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from swelter.functions.clock import MINUTES_PER_DAY, clock_of_minute, time_key
 from swelter.schemas import DATES, TIMES
-from swelter.sources.scratch import scratch_folder
+from swelter.scratch import scratch_folder
 from swelter.sources.tables import Table
 from swelter.sources.warehouse import Source, read_table
 

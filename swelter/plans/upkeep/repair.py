@@ -7,7 +7,7 @@ from swelter.functions.columns import is_finite
 from swelter.functions.heat import feels_like, level_of
 from swelter.operators.evaluation import evaluate_once
 from swelter.schemas import FACTS, column_names
-from swelter.sources.scratch import scratch_folder
+from swelter.scratch import scratch_folder
 from swelter.sources.tables import Table
 from swelter.sources.warehouse import Source, read_facts
 
@@ -28,7 +28,9 @@ def find_corrections(facts: DataFrame) -> DataFrame:
     unusable = F.isnull("old_feels_like") | F.isnan("old_feels_like") | F.isnull("old_level")
     wrong_value = F.abs(F.col("old_feels_like") - F.col("new_feels_like")) > FEELS_LIKE_TOLERANCE
     wrong_level = ~F.equal_null("old_level", "new_level")
-    return both.where(unusable | wrong_value | wrong_level).select(*column_names(CORRECTIONS))
+    # Where the formula overflows, two nulls are already right.
+    rightly_null = F.isnull(F.coalesce("old_feels_like", "old_level", "new_feels_like"))
+    return both.where((unusable | wrong_value | wrong_level) & ~rightly_null).select(*column_names(CORRECTIONS))
 
 
 def apply_corrections(facts: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -58,8 +58,9 @@ _MEASURED_FACTS = """(
 REPAIR_DERIVED_VALUES = f"""
 SELECT id, old_feels_like, old_level, feels_like_temperature AS new_feels_like, warning_level AS new_level
 FROM {enriched(_MEASURED_FACTS, "NULL::TIMESTAMP")}
-WHERE old_feels_like IS NULL OR isnan(old_feels_like) OR abs(old_feels_like - new_feels_like) > 0.01e0
-   OR old_level IS NULL OR old_level IS DISTINCT FROM new_level
+WHERE (old_feels_like IS NULL OR isnan(old_feels_like) OR abs(old_feels_like - new_feels_like) > 0.01e0
+       OR old_level IS NULL OR old_level IS DISTINCT FROM new_level)
+  AND (old_feels_like IS DISTINCT FROM new_feels_like OR old_level IS DISTINCT FROM new_level)
 """
 
 COMPACT_FACT_TABLE = """

@@ -1,5 +1,6 @@
 """Tables in a relational database, over JDBC."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -15,6 +16,8 @@ FETCH_ROWS = 10_000
 MAX_BROADCAST_ROWS = 100_000
 INSERT_ATTEMPTS = 3
 
+log = logging.getLogger(__name__)
+
 
 def is_database_url(address: str) -> bool:
     return address.startswith("jdbc:")
@@ -67,6 +70,7 @@ class Database:
             except (Py4JJavaError, PySparkException):
                 if attempt == INSERT_ATTEMPTS:
                     raise
+                log.warning("attempt %d to insert into %s failed; inserting what is missing", attempt, table)
 
     def execute(self, spark: SparkSession, statement: str) -> None:
         """Run one statement that Spark's JDBC source can't express, such as declaring a primary key."""

@@ -7,6 +7,7 @@ or removed. A table has one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -28,6 +29,8 @@ REWRITTEN = "_rewritten"
 _NOTE_FILE = "_note.json"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -136,6 +139,7 @@ class Table:
             note.batches[batch.writer] = batch.number
         self._files.create_text(f"{staged}/{_NOTE_FILE}", json.dumps(asdict(note)))
         self._files.rename(staged, self._folder(note.version))
+        log.info("%s is at version %d", self.path, note.version)
 
 
 class UpsertTable(Table):

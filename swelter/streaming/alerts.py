@@ -10,7 +10,7 @@ from swelter.operators.latest import keep_highest_id
 from swelter.operators.ordered import Slices
 from swelter.plans.climate.normals import monthly_normals
 from swelter.schemas import column_names
-from swelter.sources.scratch import scratch_folder
+from swelter.scratch import scratch_folder
 from swelter.sources.tables import SEGMENT, Batch, Table, UpsertTable, hash_segment
 from swelter.sources.topics import BOUNDED_BATCHES, stream_table
 from swelter.sources.warehouse import Source, read_facts

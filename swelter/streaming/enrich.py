@@ -8,8 +8,8 @@ from swelter.operators import messages
 from swelter.operators.enrichment import enrich
 from swelter.operators.messages import ENRICHED_FIELDS, QUARANTINE, decode
 from swelter.schemas import MESSAGES, column_names
+from swelter.scratch import scratch_folder
 from swelter.session import cached
-from swelter.sources.scratch import scratch_folder
 from swelter.sources.tables import Batch, Table
 from swelter.sources.topics import FolderTopic, Topic, stream_table
 from swelter.streaming.runner import Run

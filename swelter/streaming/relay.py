@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swelter.operators.messages import QUARANTINE, accepted, parse_payloads, rejected
+from swelter.scratch import scratch_folder
 from swelter.session import cached
-from swelter.sources.scratch import scratch_folder
 from swelter.sources.tables import Batch, Table
 from swelter.sources.topics import FolderTopic, Topic, subscribe_payloads
 from swelter.sources.warehouse import table_path

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swelter.functions.columns import is_present
-from swelter.sources.scratch import scratch_folder
+from swelter.scratch import scratch_folder
 from swelter.sources.tables import Batch, Table
 from swelter.sources.topics import BOUNDED_BATCHES, stream_table
 from swelter.streaming.runner import Run

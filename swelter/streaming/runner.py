@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from swelter.scratch import is_single_process
 from swelter.session import default_settings
 from swelter.sources.files import Files
 from swelter.sources.tables import Batch
@@ -49,7 +50,11 @@ class Run:
 
     def _start(self, stream: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         paced = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        with default_settings(stream.sparkSession, STATE_SETTINGS):
+        spark, settings = stream.sparkSession, dict(STATE_SETTINGS)
+        if is_single_process(spark):
+            # Every state partition writes files in every batch, and Spark's default of 200 swamps one machine.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with default_settings(spark, settings):
             return paced.option("checkpointLocation", self.progress).start()
 
 

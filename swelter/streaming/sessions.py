@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from swelter.functions.clock import MICROS_PER_SECOND, clock_of_micros, date_key, micros_of_clock
 from swelter.functions.columns import finite_or_null, floor_to, is_present
 from swelter.operators.means import add_up
-from swelter.sources.scratch import scratch_folder
+from swelter.scratch import scratch_folder
 from swelter.sources.tables import SEGMENT
 from swelter.sources.topics import BOUNDED_BATCHES, stream_table
 from swelter.streaming.views import LiveView

@@ -7,7 +7,7 @@ from swelter.functions.clock import date_key, instant_of, utc_clock_of
 from swelter.functions.columns import is_finite, is_present
 from swelter.operators.enrichment import with_heat
 from swelter.operators.means import add_up
-from swelter.sources.scratch import scratch_folder
+from swelter.scratch import scratch_folder
 from swelter.sources.tables import SEGMENT
 from swelter.sources.topics import BOUNDED_BATCHES, stream_table
 from swelter.streaming.runner import run_into_folder

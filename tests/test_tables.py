@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from swelter.schemas import LOCATIONS
-from swelter.sources.scratch import CHECKPOINT_SETTING, materialize, shared_root
+from swelter.scratch import CHECKPOINT_SETTING, materialize, shared_root
 from swelter.sources.tables import Batch, Table, UpsertTable
 from swelter.sources.topics import RAW_TOPIC, FolderTopic, KafkaTopic, from_kafka_records, open_topic, to_kafka_records
 from swelter.sources.warehouse import read_locations

@@ -38,6 +38,12 @@ def test_repair_changes_only_the_listed_values(spark, medium_warehouse, tmp_path
     assert corrections and repair_derived_values(spark, str(tmp_path)).count() == 0
 
 
+def test_a_fact_whose_heat_index_overflows_is_repaired_only_once(spark, tmp_path):
+    source = deliver(tmp_path, "weather_data", [fact(1, temperature=30.0, humidity=1e200)])
+    assert repair_derived_values(spark, source, f"{tmp_path}/out").collect() == [(1, 20.0, 0, None, None)]
+    assert repair_derived_values(spark, f"{tmp_path}/out").count() == 0
+
+
 def test_a_delivery_is_merged_only_once(spark, awkward_warehouse, tmp_path):
     for _ in range(2):
         merged = merge_daily_rollup(spark, awkward_warehouse, str(tmp_path))
