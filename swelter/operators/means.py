@@ -72,7 +72,7 @@ def named_sums(star: Star, fields: Sequence[str]) -> DataFrame:
     if "minute" in fields:
         own = {f"{measure}_sum": F.col(measure) for measure in MEASURES}
         return star.history().withColumns({"facts": F.lit(1), **own})
-    return star.join_locations(star.by_code().groupBy("location_id", *fields).agg(*sum_facts()))
+    return star.with_names(star.by_code().groupBy("location_id", *fields).agg(*sum_facts()))
 
 
 def add_up_by_grain(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swelter.functions import json_values as js
-from swelter.functions.columns import any_of, finite_or_null, is_present
+from swelter.functions.columns import finite_or_null, is_present
 from swelter.functions.json_values import Fields
 from swelter.operators.evaluation import evaluate_once
 from swelter.schemas import MESSAGES, column_names

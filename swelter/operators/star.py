@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swelter.functions.columns import any_of, is_present
+from swelter.operators.lookup import join_lookup
 from swelter.schemas import MEASURES
 
 TRAILING_DAYS = 30
@@ -49,10 +50,9 @@ def is_complete(rows: DataFrame) -> Column:
 class Star:
     """Facts with their dimensions. All joins are inner: a fact with a null or unknown key vanishes.
 
-    Filters narrow the tables before any join, so they reach the scans. No broadcast is forced on
-    a table of unknown size. The calendar, clock and warning tables always pass Spark's size
-    check; the locations grow with the network, and once they outgrow it they are shuffled, with
-    adaptive execution splitting the partition of a busy location.
+    Filters narrow the tables before any join, so they reach the scans. The calendar, clock and
+    warning tables don't grow, and Spark broadcasts them by their size. The locations grow with
+    the network, so they are joined last; ``few_locations`` says that they were counted and are few.
     """
 
     facts: DataFrame
@@ -60,6 +60,7 @@ class Star:
     times: DataFrame
     dates: DataFrame
     warnings: DataFrame
+    few_locations: bool = False
 
     def at(self, location_name: str) -> "Star":
         """Only the locations with exactly this name.
@@ -71,7 +72,8 @@ class Star:
         codes = [row.location_id for row in named.select("location_id").take(MAX_PUSHED_CODES + 1)]
         if len(codes) > MAX_PUSHED_CODES:
             return replace(self, locations=named)
-        return replace(self, facts=self.facts.where(F.col("location_id").isin(codes)), locations=F.broadcast(named))
+        facts = self.facts.where(F.col("location_id").isin(codes))
+        return replace(self, facts=facts, locations=named, few_locations=True)
 
     def between(self, start: date, end: date) -> "Star":
         """Only the facts from ``start`` through ``end``."""
@@ -83,10 +85,18 @@ class Star:
     def complete(self) -> "Star":
         """Only what joins into rows without null or NaN in any fact or dimension column."""
         dimensions = (table.dropna() for table in (self.locations, self.times, self.dates, self.warnings))
-        return Star(self.facts.dropna(subset=list(MEASURES)), *dimensions)
+        return Star(self.facts.dropna(subset=list(MEASURES)), *dimensions, self.few_locations)
 
     def join_locations(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.locations, "location_id")
+        """Join single facts, of which one location may have a large share."""
+        if self.few_locations:
+            return rows.join(F.broadcast(self.locations), "location_id")
+        return join_lookup(rows, self.locations, ["location_id"])
+
+    def with_names(self, summaries: DataFrame) -> DataFrame:
+        """Swap ``location_id`` for the non-null ``location_name``, in rows already reduced per code and period."""
+        names = self.locations.select("location_id", "location_name").where(F.isnotnull("location_name"))
+        return summaries.join(names, "location_id").drop("location_id")
 
     def join_times(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.times, "time_id")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from swelter.functions.columns import any_of
 from swelter.operators.enrichment import FACT_VALUES
 from swelter.operators.facts import timed_facts
+from swelter.operators.lookup import join_lookup
 from swelter.operators.ordered import Slices
 from swelter.operators.star import Star
 from swelter.sources.warehouse import Source, open_warehouse, read_facts, read_star
@@ -21,7 +22,7 @@ def find_orphans(star: Star) -> DataFrame:
     }
     facts = star.facts
     for flag, (dimension, key) in dimensions.items():
-        facts = facts.join(dimension.select(key, F.lit(False).alias(flag)), key, "left")
+        facts = join_lookup(facts, dimension.select(key, F.lit(False).alias(flag)), [key], "left")
     flagged = facts.select("id", *[key for _, key in dimensions.values()], *dimensions).fillna(True, list(dimensions))
     return flagged.where(any_of(map(F.col, dimensions)))
 

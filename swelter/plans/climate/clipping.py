@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from swelter.operators.evaluation import evaluate_once
 from swelter.operators.facts import dated_facts
+from swelter.operators.lookup import join_lookup
 from swelter.scratch import materialize, materialize_measured
 from swelter.session import shuffle_width
 from swelter.sources.warehouse import Source, read_facts
@@ -56,8 +57,8 @@ def clip_monthly(facts: DataFrame, deviations: float = 3.0, max_values_in_row: i
     large, seen = materialize_measured(sizes.where(F.col("facts") > max_values_in_row), groups=F.count("*"))
     if not seen["groups"]:
         return _clip_in_rows(values, deviations)
-    in_rows = _clip_in_rows(values.join(large, _GROUP, "left_anti"), deviations)
-    return in_rows.unionByName(_clip_in_passes(values.join(large, _GROUP, "left_semi"), large, deviations))
+    in_small, in_large = (join_lookup(values, large, _GROUP, how) for how in ("left_anti", "left_semi"))
+    return _clip_in_rows(in_small, deviations).unionByName(_clip_in_passes(in_large, large, deviations))
 
 
 def _clip_in_rows(values: DataFrame, deviations: float) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from swelter.functions.columns import clamp
 from swelter.operators.facts import timed_facts
 from swelter.operators.least_squares import fit_least_squares, predict
+from swelter.operators.lookup import join_lookup
 from swelter.plans.models.features import day_cycle, is_plausible, year_cycle
 from swelter.scratch import materialize_measured
 from swelter.sources.warehouse import Source, read_facts, read_locations
@@ -21,8 +22,7 @@ def estimate_humidity(facts: DataFrame, locations: DataFrame) -> DataFrame:
     """An ``estimate`` for each listed location's facts of ``kind`` ``missing`` or ``test``.
 
     Each location gets a ridge regression of its own, learned from its other facts. One that has
-    no such facts gets the network's mean. The models are stored before they are joined, so Spark
-    broadcasts them while they are few, and otherwise splits the busy locations' partitions.
+    no such facts gets the network's mean.
     """
     humidity = F.col("humidity")
     valid = F.coalesce(humidity.between(0, 100), F.lit(False))
@@ -45,7 +45,7 @@ def estimate_humidity(facts: DataFrame, locations: DataFrame) -> DataFrame:
         excess=F.try_divide(F.sum("total"), F.sum("cases")),
     )
     excess = F.coalesce(predict(list(features), F.col("weights")), F.lit(network["excess"] or 0.0))
-    wanted = cases.where(F.isnotnull("kind")).join(models.select("location_id", "weights"), "location_id")
+    wanted = join_lookup(cases.where(F.isnotnull("kind")), models.select("location_id", "weights"), ["location_id"])
     estimate = clamp(excess + NEUTRAL_HUMIDITY, 0.0, 100.0).alias("estimate")
     return wanted.select("id", "location_id", "kind", F.when(valid, humidity).alias("humidity"), estimate)
 

@@ -34,6 +34,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the optimizer's estimate of the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of ``settings`` that the session hasn't chosen itself."""

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from swelter.schemas import LEGACY_LONGITUDE, TABLES, column_types
+from swelter.scratch import materialize
 
 DEFAULT_INSERT_BATCH = 100
 FETCH_ROWS = 10_000
-MAX_BROADCAST_ROWS = 100_000
 INSERT_ATTEMPTS = 3
 
 log = logging.getLogger(__name__)
@@ -108,6 +108,5 @@ class DatabaseWarehouse:
         return stored.select(*[F.col(column).cast(kind).alias(column) for column, kind in types.items()])
 
     def dimension(self, name: str) -> DataFrame:
-        """Spark knows no size for a database table, so its rows are counted, up to the bound."""
-        rows = self.table(name)
-        return F.broadcast(rows) if rows.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS else rows
+        """A copy in shared storage, because Spark knows no size for a database table."""
+        return materialize(self.table(name))

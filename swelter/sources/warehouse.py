@@ -20,7 +20,7 @@ class Warehouse(Protocol):
         """A table with the columns and types of :mod:`swelter.schemas`."""
 
     def dimension(self, name: str) -> DataFrame:
-        """A table prepared for joining to the facts: broadcast only if it is found to be small."""
+        """A :meth:`table` whose size Spark knows, so that a join broadcasts it exactly while it is small."""
 
 
 class FolderWarehouse:
@@ -49,7 +49,6 @@ class FolderWarehouse:
         return stored.withColumn("longitude", F.coalesce("longitude", LEGACY_LONGITUDE)).drop(LEGACY_LONGITUDE)
 
     def dimension(self, name: str) -> DataFrame:
-        """No hint is needed: Spark checks the files' size against ``spark.sql.autoBroadcastJoinThreshold``."""
         return self.table(name)
 
     def _read(self, name: str, schema: str | None) -> DataFrame:
@@ -82,7 +81,7 @@ def read_facts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def read_locations(spark: SparkSession, source: Source) -> DataFrame:
-    return read_table(spark, source, "location_dimension")
+    return open_warehouse(spark, source).dimension("location_dimension")
 
 
 def read_star(spark: SparkSession, source: Source, facts: DataFrame | None = None) -> Star:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from swelter.functions.columns import is_finite
 from swelter.functions.heat import is_known_level
 from swelter.operators.latest import keep_highest_id
+from swelter.operators.lookup import join_lookup
 from swelter.operators.ordered import Slices
 from swelter.plans.climate.normals import monthly_normals
 from swelter.schemas import column_names
@@ -14,7 +15,7 @@ from swelter.scratch import scratch_folder
 from swelter.sources.tables import SEGMENT, Batch, Table, UpsertTable, hash_segment
 from swelter.sources.topics import BOUNDED_BATCHES, stream_table
 from swelter.sources.warehouse import Source, read_facts
-from swelter.streaming.runner import Run, run_into_folder
+from swelter.streaming.runner import Run
 
 LEVEL_CHANGES = (
     "id bigint, location_id string, date_id date, time_id string, "
@@ -22,6 +23,10 @@ LEVEL_CHANGES = (
 )
 LAST_LEVELS = "location_id string, id bigint, warning_level bigint"
 NORMALS = "location_id string, month int, normal_temperature double, normal_sd double"
+UNUSUAL_READINGS = (
+    "reading_id bigint, location string, read_at timestamp_ntz, temperature double, "
+    "normal_temperature double, normal_sd double"
+)
 
 
 def level_changes(facts: DataFrame, last_levels: DataFrame) -> DataFrame:
@@ -66,12 +71,22 @@ def stream_warning_changes(
 
 
 def unusual_readings(readings: DataFrame, normals: DataFrame, deviations: float = 3.0) -> DataFrame:
-    """The readings more than ``deviations`` from their location's normal for the month. Keeps no state."""
+    """The readings more than ``deviations`` from their location's normal for the month."""
     measured = readings.where(is_finite("temperature")).withColumn("month", F.month("read_at"))
-    matched = measured.join(normals.withColumnRenamed("location_id", "location"), ["location", "month"])
+    matched = join_lookup(measured, normals.withColumnRenamed("location_id", "location"), ["location", "month"])
     far = F.abs(F.col("temperature") - F.col("normal_temperature")) > deviations * F.col("normal_sd")
-    flagged = matched.where(far)
-    return flagged.select("reading_id", "location", "read_at", "temperature", "normal_temperature", "normal_sd")
+    return matched.where(far).select(*column_names(UNUSUAL_READINGS))
+
+
+def start_flagging(
+    readings: DataFrame, normals: DataFrame, flagged: Table, run: Run, deviations: float = 3.0
+) -> StreamingQuery:
+    """Append every unusual reading once. The job keeps no state, so the order of arrival doesn't matter."""
+
+    def flag(rows: DataFrame, batch: Batch) -> None:
+        flagged.append(unusual_readings(rows, normals, deviations), batch)
+
+    return run.for_each_batch(readings, flag)
 
 
 def stored_normals(spark: SparkSession, history: Source, path: str) -> DataFrame:
@@ -88,5 +103,7 @@ def stream_unusual_readings(
     """Flag the readings that lie far from their location's history for that month, and return all flagged."""
     output = output or scratch_folder(spark, "unusual")
     normals = stored_normals(spark, source, f"{output}/normals")
-    flagged = unusual_readings(stream_table(spark, source, "sensor_readings", BOUNDED_BATCHES), normals, deviations)
-    return run_into_folder(flagged, output, every)
+    flagged = Table(spark, f"{output}/flagged", UNUSUAL_READINGS)
+    readings = stream_table(spark, source, "sensor_readings", BOUNDED_BATCHES)
+    start_flagging(readings, normals, flagged, Run(f"{output}/progress", every), deviations).awaitTermination()
+    return flagged.read()

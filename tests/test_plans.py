@@ -1,19 +1,24 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from collections import Counter
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
+from swelter.operators.lookup import join_lookup
 from swelter.plans.reports.means import mean_by_hour
 from swelter.plans.upkeep.compaction import compact
 from swelter.schemas import STAR_TABLES
-from swelter.sources.warehouse import read_facts, read_star, read_table
+from swelter.sources.warehouse import read_facts, read_table
+from tests.compare import assert_same_rows
 from tests.statements import JOBS, assert_as_stated
 
 
 @contextmanager
-def settings(spark, values: dict[str, str]):
+def settings(spark, sql_settings: dict[str, str]):
+    values = {f"spark.sql.{key}": value for key, value in sql_settings.items()}
     earlier = {key: spark.conf.get(key) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
@@ -60,7 +65,8 @@ def test_scans_read_only_what_is_used(spark, small_warehouse, plan_of):
 
 def test_decoding_parses_each_payload_once_and_shuffles_nothing(spark, small_warehouse, plan_of):
     plan = plan_of(JOBS["decode_readings"](spark, small_warehouse))
-    assert plan.count("parseJson(cast(payload") == 1 and "Exchange" not in plan
+    # Once for the text, and once for each of the two wrappings that expose trailing text.
+    assert plan.count("parseJson(text") == 1 and plan.count("parseJson(") == 3 and "Exchange" not in plan
 
 
 def test_current_conditions_need_no_sort(spark, small_warehouse, plan_of):
@@ -71,24 +77,33 @@ def test_a_top_k_is_cut_before_the_shuffle(spark, small_warehouse, plan_of):
     assert "row_number(), 100, Partial" in plan_of(JOBS["sample_facts_per_location"](spark, small_warehouse))
 
 
-def test_a_busy_location_is_split_when_the_locations_are_too_many_to_broadcast(spark, awkward_warehouse, plan_of):
-    tiny_limits = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    }
-    with settings(spark, tiny_limits):
-        star = read_star(spark, awkward_warehouse)
-        joined = star.join_locations(star.facts)
-        joined.collect()
-        assert "skew=true" in plan_of(joined)
-
-
-@pytest.mark.parametrize("name", ["mean_by_day", "location_history", "hottest_locations", "heat_regions", "late_facts"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_busy_keys_are_split_when_a_lookup_table_is_too_large_to_broadcast(spark, how):
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 5000 END AS key"
+    rows, table = spark.range(0, 60_000, numPartitions=40).selectExpr("id", key), spark.range(4000).toDF("key")
+    shuffled = {"autoBroadcastJoinThreshold": "1k", "adaptive.enabled": "false", "shuffle.partitions": "32"}
+    with settings(spark, shuffled):
+        joined = join_lookup(rows, table, ["key"], how).withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in joined).values()) < 0.12 * 60_000
+    assert_same_rows([row[:-1] for row in joined], rows.join(table, "key", how).collect())
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "heat_regions",
+        "history_export",
+        "hottest_locations",
+        "late_facts",
+        "location_history",
+        "mean_by_day",
+        "orphan_facts",
+        "stream_unusual_readings",
+    ],
+)
 def test_results_hold_without_automatic_broadcasts_or_adaptive_execution(spark, awkward_warehouse, plan_of, name):
     bare = {"autoBroadcastJoinThreshold": "-1", "adaptive.enabled": "false", "ansi.enabled": "false"}
-    with settings(spark, {f"spark.sql.{key}": value for key, value in bare.items()}):
+    with settings(spark, bare):
         result = JOBS[name](spark, awkward_warehouse)
         assert not re.search("Cartesian|NestedLoop|Python", plan_of(result))
         assert_as_stated(name, result, awkward_warehouse)

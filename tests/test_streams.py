@@ -21,6 +21,7 @@ from swelter.streaming.sessions import stream_reporting_sessions
 from swelter.streaming.windows import stream_closed_hours
 from tests.compare import assert_same_rows
 from tests.rows import NOON, deliver, enriched_payload, fact, messages
+from tests.side_by_side import run_side_by_side
 from tests.statements import JOBS, assert_as_stated
 
 # Each job's table and the order of delivery. Jobs that promise not to care get one unrelated to time.
@@ -47,19 +48,32 @@ def copy_tables(warehouse: str, folder: Path, but: tuple[str, ...]) -> None:
         deliver(folder, name, pq.read_table(f"{warehouse}/{name}.parquet"))
 
 
+@pytest.fixture(scope="module")
+def crash_drills(request, spark, awkward_warehouse, tmp_path_factory):
+    folder, dying, publish = tmp_path_factory.mktemp("drills"), set(), Table._publish
+
+    def publish_and_perhaps_die(table: Table, *args) -> None:
+        publish(table, *args)
+        if table.path.startswith(tuple(dying)):
+            raise RuntimeError("died on purpose")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_publish", publish_and_perhaps_die)
+        yield from run_side_by_side(request, lambda name: drill(spark, awkward_warehouse, folder / name, dying, name))
+
+
 @pytest.mark.parametrize("name", DELIVERIES)
-def test_batches_and_crashes_change_nothing(spark, awkward_warehouse, tmp_path, monkeypatch, name):
+def test_batches_and_crashes_change_nothing(crash_drills, name):
+    crash_drills[(name,)].result()
+
+
+def drill(spark, awkward_warehouse: str, folder: Path, dying: set[str], name: str) -> None:
     """The input comes in three deliveries, and during the second the job dies after each write that it makes."""
     table, order = DELIVERIES[name]
-    source, output = tmp_path / "source", f"{tmp_path}/out"
+    source, output = folder / "source", f"{folder}/out"
     copy_tables(awkward_warehouse, source, but=(table,))
     rows = pq.read_table(f"{awkward_warehouse}/{table}.parquet").sort_by(order)
     size = rows.num_rows // 3 + 1
-    publish = Table._publish
-
-    def publish_and_die(*args):
-        publish(*args)
-        raise RuntimeError("died on purpose")
 
     def run_until_done():
         for _ in range(5):
@@ -71,8 +85,10 @@ def test_batches_and_crashes_change_nothing(spark, awkward_warehouse, tmp_path,
 
     for part in range(3):
         deliver(source, table, rows.slice(part * size, size))
-        monkeypatch.setattr(Table, "_publish", publish_and_die if part == 1 else publish)
+        if part == 1:
+            dying.add(output)
         result = run_until_done()
+        dying.discard(output)
     assert_as_stated(name, result, awkward_warehouse)
 
     if name in QUARANTINING:
