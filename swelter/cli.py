@@ -135,6 +135,7 @@ def _options_file(subject: str) -> dict:
 
 
 def build_parser() -> ArgumentParser:
+    """One subcommand per service and per job."""
     parser = ArgumentParser(prog="swelter", description="Heat analytics for temperature and humidity sensors.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for service in (relay, enrich, load, ingest):
@@ -145,6 +146,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or a new one."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("swelter").setLevel(logging.INFO)

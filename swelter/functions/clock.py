@@ -73,6 +73,7 @@ def micros_of_clock(clock: ColumnOrName) -> Column:
 
 
 def clock_of_micros(micros: ColumnOrName) -> Column:
+    """The clock at a number of microseconds since 1970."""
     return F.timestamp_add("MICROSECOND", micros, _epoch())
 
 

@@ -38,6 +38,7 @@ def is_finite(*values: ColumnOrName) -> Column:
 
 
 def finite_or_null(value: ColumnOrName) -> Column:
+    """The value, with NaN and the infinities turned into null."""
     return F.when(is_finite(value), as_column(value))
 
 

@@ -62,6 +62,7 @@ def parse_strict(text: str) -> Column:
 
 
 def is_object(value: Column) -> Column:
+    """True for a JSON object, the only value that converts to a struct; never null."""
     return F.isnotnull(F.try_variant_get(value, "$", "struct<>"))
 
 

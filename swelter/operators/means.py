@@ -32,6 +32,7 @@ def grain_fields(grain: str, allowed: Grains = GRAINS) -> tuple[str, ...]:
 
 
 def grain_label(grain: str, padded: bool = False) -> Column:
+    """A bucket's label: a time of day is joined by a colon, a date by hyphens."""
     return bucket_label(grain_fields(grain), ":" if grain in DAILY_GRAINS else "-", padded)
 
 
@@ -53,6 +54,7 @@ def add_up(columns: Sequence[str] = SUM_COLUMNS) -> list[Column]:
 
 
 def means_of_sums() -> list[Column]:
+    """The three means, each under its measure's name."""
     return [F.try_divide(f"{measure}_sum", "facts").alias(measure) for measure in MEASURES]
 
 

@@ -80,6 +80,7 @@ def outcomes(decoded: DataFrame) -> DataFrame:
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
+    """The usable messages."""
     return decoded.where(F.isnull("reason")).drop("reason")
 
 

@@ -10,7 +10,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swelter.functions.geo import EARTH_RADIUS_KM, chord_km, distance_km, grid_cell
+from swelter.functions.columns import sum_of
+from swelter.functions.geo import EARTH_RADIUS_KM, chord_km, distance_km, grid_cell, position_km
 from swelter.functions.heat import HOT_ABOVE
 from swelter.operators.components import connected_components
 from swelter.operators.facts import hot_days
@@ -44,14 +45,25 @@ def _cube_number(edge_km: float) -> Column:
     return (cube["x"] * cubes_across + cube["y"]) * cubes_across + cube["z"]
 
 
-def _linked_cubes(hot: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
-    """The cubes ``node`` and ``other`` that hold two hot sites within the radius on ``date_id``."""
+def _cubes_in_reach(places: DataFrame, radius_km: float) -> DataFrame:
+    """For each ``site``, the lower-numbered cubes ``near_node`` whose sites' bounding box lies within the radius."""
+    position = position_km("site")
+    box = [bound(at).alias(f"{bound.__name__}_{axis}") for axis, at in position.items() for bound in (F.min, F.max)]
+    cubes = places.groupBy(F.col("node").alias("near_node")).agg(F.min("site").alias("other"), *box)
     # All of a cube is within the radius of any of its sites, so twice the radius finds every cube in reach.
-    cubes = places.groupBy(F.col("node").alias("near_node")).agg(F.min("site").alias("other"))
-    in_reach = sites_within(places.select("site", "node").distinct(), cubes, 2 * radius_km).where("near_node < node")
+    nearby = sites_within(places.select("site", "node").distinct(), materialize(cubes), 2 * radius_km)
+    nearest = {axis: F.least(F.greatest(at, f"min_{axis}"), f"max_{axis}") for axis, at in position.items()}
+    close = sum_of(F.pow(nearest[axis] - at, 2) for axis, at in position.items()) <= radius_km**2
+    return nearby.where(close & (F.col("near_node") < F.col("node"))).select("site", "near_node")
+
+
+def _linked_cubes(hot: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
+    """The cubes ``node`` and ``other`` that hold two hot sites within the radius on ``date_id``.
 
+    A site asks each cube in reach for just one hot site near enough, so the join stops at the first.
+    """
     hot_sites = hot.select("date_id", "node", "site").distinct()
-    asking = hot_sites.join(materialize(in_reach.select("site", "near_node")), "site")
+    asking = hot_sites.join(materialize(_cubes_in_reach(places, radius_km)), "site")
     answering = hot_sites.toDF("their_date", "their_node", "their_site")
     same_cube_and_date = F.expr("date_id = their_date AND near_node = their_node")
     linked = asking.join(answering, same_cube_and_date & (distance_km("site", "their_site") <= radius_km), "left_semi")

@@ -96,6 +96,7 @@ def decoded(table: str) -> str:
 
 
 def usable(table: str) -> str:
+    """The :func:`decoded` rows that have all three fields."""
     return f"(SELECT * FROM {decoded(table)} WHERE COLUMNS(['location', 'temperature', 'humidity']) IS NOT NULL)"
 
 

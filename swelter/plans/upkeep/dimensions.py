@@ -28,6 +28,7 @@ def calendar(spark: SparkSession, start: date, end: date) -> DataFrame:
 
 
 def minutes_of_a_day(spark: SparkSession) -> DataFrame:
+    """One row per minute, from ``00:00:00`` to ``23:59:00``."""
     clock = clock_of_minute("id")
     columns = [time_key(clock).alias("time_id"), F.hour(clock).alias("hour"), F.minute(clock).alias("minute")]
     return spark.range(MINUTES_PER_DAY).select(*columns)

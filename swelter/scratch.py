@@ -10,6 +10,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def is_single_process(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode, where all tasks share one machine and one JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 

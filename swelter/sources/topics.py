@@ -98,6 +98,7 @@ Topic = FolderTopic | KafkaTopic
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
+    """The rows of Spark's Kafka source as messages."""
     return records.select(
         F.col("partition").cast("bigint").alias("topic_partition"),
         F.col("offset").alias("message_offset"),

@@ -13,6 +13,8 @@ from swelter.sources.tables import Table
 
 
 class Warehouse(Protocol):
+    """Tables by name, wherever they are stored."""
+
     def discover(self, name: str) -> DataFrame:
         """A table exactly as stored, with the schema that the storage reports."""
 
@@ -65,6 +67,7 @@ Source = str | Database
 
 
 def open_warehouse(spark: SparkSession, source: Source) -> Warehouse:
+    """The warehouse in a folder or a database."""
     if isinstance(source, Database):
         return DatabaseWarehouse(spark, source)
     if is_database_url(source):
@@ -73,14 +76,17 @@ def open_warehouse(spark: SparkSession, source: Source) -> Warehouse:
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """One table by name, with its standard columns and types."""
     return open_warehouse(spark, source).table(name)
 
 
 def read_facts(spark: SparkSession, source: Source) -> DataFrame:
+    """The stored facts."""
     return read_table(spark, source, "weather_data")
 
 
 def read_locations(spark: SparkSession, source: Source) -> DataFrame:
+    """The location dimension, ready for joining."""
     return open_warehouse(spark, source).dimension("location_dimension")
 
 
@@ -97,4 +103,5 @@ def read_star(spark: SparkSession, source: Source, facts: DataFrame | None = Non
 
 
 def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a warehouse folder keeps a table."""
     return FolderWarehouse(spark, folder).path(name)
