@@ -171,6 +171,8 @@ class Slices:
 
         Only one key can cross each cut, so the broadcast side has fewer rows than there are slices.
         """
+        if self.count == 1:
+            return inside.drop(SLICE)
         earlier = _all_before(Window.partitionBy(*self.keys).orderBy(SLICE))
         carries = summaries.withColumn("_carry", accumulate("_carry").over(earlier)).where(F.isnotnull("_carry"))
         joined = inside.join(F.broadcast(carries), [*self.keys, SLICE], "left")

@@ -31,20 +31,19 @@ def sites_within(probes: DataFrame, targets: DataFrame, radius_km: float) -> Dat
     The result has the columns of both sides and ``distance_km``. A target lies in one cube of a
     grid twice as wide as the radius, and a probe asks the at most eight cubes that it can reach.
     """
-    edge_km = 2 * radius_km
-    placed = targets.withColumn("_cell", grid_cell("other", edge_km))
-    shards = placed.groupBy("_cell").agg(F.ceil(F.count("*") / SITES_PER_SHARD).alias("_shards"))
-    placed = placed.join(shards, "_cell").withColumn("_shard", F.pmod(F.xxhash64(*targets.columns), "_shards"))
+    edge_km, cell = 2 * radius_km, ["x", "y", "z"]
+    placed = targets.withColumn("cell", grid_cell("other", edge_km)).select(*targets.columns, "cell.*")
+    shards = placed.groupBy(*cell).agg(F.ceil(F.count("*") / SITES_PER_SHARD).alias("shards"))
+    placed = placed.join(shards, cell).withColumn("shard", F.pmod(F.xxhash64(*targets.columns), "shards"))
 
     asking = probes
     for axis, value in position_km("site").items():
         reach = F.sequence(F.floor((value - radius_km) / edge_km), F.floor((value + radius_km) / edge_km))
         asking = asking.withColumn(axis, F.explode(reach))
-    asking = asking.select(*probes.columns, F.struct("x", "y", "z").alias("_cell")).join(shards, "_cell")
-    asking = asking.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
+    asking = asking.join(shards, cell).withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
 
     # Both sides can be small while their pairs are many, so neither a broadcast nor fewer partitions will do.
-    meeting = ["_cell", "_shard"]
+    meeting = [*cell, "shard"]
     pairs = asking.repartition(shuffle_width(probes.sparkSession), *meeting).join(placed.hint("merge"), meeting)
     measured = pairs.select(*probes.columns, *targets.columns, distance_km("site", "other").alias("distance_km"))
     return measured.where(F.col("distance_km") <= radius_km)

@@ -5,9 +5,11 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from swelter.operators.components import connected_components
 from swelter.operators.laplacian import fit_node_values
+from swelter.operators.spatial import sites_within
 from swelter.plans.network.calibration import sensor_offsets
 from swelter.plans.network.sql import PAIR_DIFFERENCES
 from tests.compare import run_sql
@@ -40,6 +42,13 @@ def test_crowded_layouts_give_the_brute_force_result(spark, crowded_warehouse, n
     assert_as_stated(name, JOBS[name](spark, crowded_warehouse), crowded_warehouse)
 
 
+def test_the_pairs_of_one_crowded_cell_are_shared_among_tasks(spark):
+    sites = spark.range(3000).selectExpr("named_struct('latitude', 10 + id / 1e7, 'longitude', 20d) AS site")
+    pairs = sites_within(sites, sites.toDF("other"), 25.0)
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3000**2 and max(per_task) < 0.4 * sum(per_task)
+
+
 def test_components_of_long_chains_and_random_graphs(spark):
     rng = random.Random(2)
     shuffled = rng.sample(range(300), 300)
