@@ -1,11 +1,15 @@
 import csv
-from datetime import date
+import json
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 
 from swelter.cli import build_parser, main
 from swelter.jobs import summary
-from swelter.sources.fact_stores import FolderFacts
+from swelter.plans.ingest.database import embedded_database
+from swelter.sources.fact_stores import DatabaseFacts, FolderFacts
+from swelter.sources.topics import FolderTopic
+from tests.rows import deliver, enriched_payload, fact, messages, raw_payload
 from tests.statements import JOBS, assert_as_stated
 
 
@@ -30,6 +34,29 @@ def test_the_combined_service_stores_the_same_facts(spark, small_warehouse, tmp_
     assert_all_payloads_became_facts(spark, f"{tmp_path}/facts", small_warehouse)
 
 
+def test_the_loader_streams_into_a_database_and_continues_another_warehouses_ids(spark, tmp_path):
+    old = deliver(tmp_path / "old", "weather_data", [fact(900)])
+    (tmp_path / "options.json").write_text('{"isolationLevel": "READ_COMMITTED"}')
+    with embedded_database(spark) as database:
+        store = DatabaseFacts(spark, database, f"{tmp_path}/unused")
+        store.create(text_type="VARCHAR(20)")
+        paths = ["--source", f"{tmp_path}/enriched_messages.parquet", "--progress", f"{tmp_path}/progress"]
+        target = ["--target", database.url, "--target-options", f"{tmp_path}/options.json", "--batch-size", "2"]
+        for first_offset in (0, 3):
+            deliver(tmp_path, "enriched_messages", messages([enriched_payload()] * 3, first_offset))
+            main(["load", *paths, *target, "--ids-after", old], spark)
+        assert sorted(row.id for row in store.read().collect()) == list(range(901, 907))
+
+
+def test_enrichment_can_use_the_processing_clock_of_another_zone(spark, tmp_path):
+    deliver(tmp_path, "raw_messages", messages([raw_payload()]))
+    paths = ["--source", f"{tmp_path}/raw_messages.parquet", "--target", f"{tmp_path}/enriched"]
+    main(["enrich", *paths, "--progress", f"{tmp_path}/progress", "--processing-clock", "--zone", "+09:00"], spark)
+    published = json.loads(FolderTopic(f"{tmp_path}/enriched").read(spark).first().payload)
+    keyed = datetime.fromisoformat(f"{published['date_id']} {published['time_id']}+09:00")
+    assert timedelta(0) <= datetime.now(timezone.utc) - keyed < timedelta(minutes=3)
+
+
 def test_a_job_takes_its_parameters_as_options(spark, small_warehouse, tmp_path):
     choices = ["--today", "2025-10-19", "--period-grain", "month", "--period-measures", "humidity", "--daily-measures"]
     saving = ["--save", f"{tmp_path}/page", "--format", "csv"]

@@ -7,12 +7,13 @@ import random
 import pytest
 
 from swelter.operators.messages import ENRICHED_FIELDS, QUARANTINE, READING_FIELDS, RejectedMessageError, decode
+from swelter.plans.audits.topics import payload_key_census
 from swelter.plans.ingest.messages import encode_readings, quarantine_messages
 from swelter.plans.steps.ingest import sink_json_stream
 from swelter.schemas import MESSAGES
 from swelter.sources.tables import Table
 from swelter.sources.topics import FolderTopic
-from swelter.streaming.enrich import enrich_messages
+from swelter.streaming.enrich import enrich_messages, stream_enrich
 from tests.awkward import ENRICHED_PAYLOADS, RAW_PAYLOADS
 from tests.rows import deliver, frame, messages, raw_payload
 
@@ -75,6 +76,21 @@ def test_enrichment_sets_four_keys_and_keeps_all_others(spark):
         assert decode_in_python(row.payload) == decode_in_python(payload)
 
 
+def test_whole_surrogate_pairs_and_escaped_backslashes_are_resolved(spark):
+    codes = ["\U0001f321", "\\ud800", "\\\U0001f321\\", "퟿"]
+    decoded = decode(frame(spark, messages(raw_payload(location=code) for code in codes), MESSAGES))
+    assert [row.location for row in decoded.select("location").collect()] == codes
+
+
+def test_keys_that_are_half_a_surrogate_pair_stop_no_job(spark, tmp_path):
+    halves = b', "\\ud800": 1, "\\ud801": {"\\ud800": 1, "\\ud801": 2}'
+    payloads = [raw_payload()[:-1] + halves + b"}", raw_payload(time_id=1)[:-1] + halves + b"}"]
+    payloads.append(b'{"location": "A", "humidity": 1, "temperature": {"a": 1' + halves + b"}}")
+    source = deliver(tmp_path, "raw_messages", messages(payloads))
+    assert len(stream_enrich(spark, source).collect()) == 2
+    assert {row.json_type for row in payload_key_census(spark, source).collect()} == {"string", "number", "object"}
+
+
 def test_quarantine_keeps_the_original_bytes(spark, tmp_path):
     source = deliver(tmp_path, "raw_messages", messages(payload for payload, _ in RAW_PAYLOADS))
     quarantine_messages(spark, source, f"{tmp_path}/out")

@@ -66,7 +66,7 @@ def test_scans_read_only_what_is_used(spark, small_warehouse, plan_of):
 def test_decoding_parses_each_payload_once_and_shuffles_nothing(spark, small_warehouse, plan_of):
     plan = plan_of(JOBS["decode_readings"](spark, small_warehouse))
     # Once for the text, and once for each of the two wrappings that expose trailing text.
-    assert plan.count("parseJson(text") == 1 and plan.count("parseJson(") == 3 and "Exchange" not in plan
+    assert plan.count("parseJson(concat") == 2 and plan.count("parseJson(") == 3 and "Exchange" not in plan
 
 
 def test_current_conditions_need_no_sort(spark, small_warehouse, plan_of):
