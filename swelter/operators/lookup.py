@@ -1,4 +1,4 @@
-"""Joining many rows to a table that has one row per key, when a few keys may hold most of the rows."""
+"""Joining many rows to a table with a row or a few per key, when a few keys may hold most of the rows."""
 
 from collections.abc import Sequence
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swelter.functions.geo import distance_km, grid_cell, has_coordinates, position_km
+from swelter.operators.lookup import join_lookup
 from swelter.operators.top_k import top_k_per_group
 from swelter.scratch import materialize
 from swelter.session import shuffle_width
@@ -33,14 +34,17 @@ def sites_within(probes: DataFrame, targets: DataFrame, radius_km: float) -> Dat
     """
     edge_km, cell = 2 * radius_km, ["x", "y", "z"]
     placed = targets.withColumn("cell", grid_cell("other", edge_km)).select(*targets.columns, "cell.*")
-    shards = placed.groupBy(*cell).agg(F.ceil(F.count("*") / SITES_PER_SHARD).alias("shards"))
-    placed = placed.join(shards, cell).withColumn("shard", F.pmod(F.xxhash64(*targets.columns), "shards"))
+    sizes = placed.groupBy(*cell).agg(F.ceil(F.count("*") / SITES_PER_SHARD).alias("shards"))
+    crowded, shards = materialize(sizes.where("shards > 1")), F.coalesce("shards", F.lit(1))
+    own_shard = F.pmod(F.xxhash64(*targets.columns), shards)
+    placed = join_lookup(placed, crowded, cell, "left").withColumn("shard", own_shard)
 
     asking = probes
     for axis, value in position_km("site").items():
         reach = F.sequence(F.floor((value - radius_km) / edge_km), F.floor((value + radius_km) / edge_km))
         asking = asking.withColumn(axis, F.explode(reach))
-    asking = asking.join(shards, cell).withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
+    asking = join_lookup(asking, crowded, cell, "left").withColumn("shard", every_shard)
 
     # Both sides can be small while their pairs are many, so neither a broadcast nor fewer partitions will do.
     meeting = [*cell, "shard"]
@@ -106,7 +110,7 @@ def nearest_neighbours(places: DataFrame, k: int, radius_km: float) -> DataFrame
     for part in settled:
         ranked = ranked.unionByName(part)
 
-    others = places.join(ranked, "site").where(F.col("neighbour_id") != F.col("location_id"))
+    others = join_lookup(places, materialize(ranked), ["site"]).where("neighbour_id <> location_id")
     place = F.row_number().over(Window.partitionBy("location_id").orderBy("place"))
     return others.select("location_id", place.alias("place"), "neighbour_id", "distance_km").where(F.col("place") <= k)
 

@@ -97,6 +97,7 @@ def test_busy_keys_are_split_when_a_lookup_table_is_too_large_to_broadcast(spark
         "late_facts",
         "location_history",
         "mean_by_day",
+        "nearest_locations",
         "orphan_facts",
         "stream_unusual_readings",
     ],
