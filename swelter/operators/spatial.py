@@ -32,6 +32,8 @@ def sites_within(probes: DataFrame, targets: DataFrame, radius_km: float) -> Dat
     The result has the columns of both sides and ``distance_km``. A target lies in one cube of a
     grid twice as wide as the radius, and a probe asks the at most eight cubes that it can reach.
     """
+    if radius_km <= 0:
+        raise ValueError("the radius must be positive")
     edge_km, cell = 2 * radius_km, ["x", "y", "z"]
     placed = targets.withColumn("cell", grid_cell("other", edge_km)).select(*targets.columns, "cell.*")
     sizes = placed.groupBy(*cell).agg(F.ceil(F.count("*") / SITES_PER_SHARD).alias("shards"))
