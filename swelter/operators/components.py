@@ -1,31 +1,40 @@
-"""Connected components, by the alternating algorithm of Kiveris et al. (2014)."""
+"""Connected components, by hooking and shortcutting after Liu and Tarjan (2019)."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swelter.scratch import materialize_measured
+from swelter.operators.lookup import join_lookup
+from swelter.scratch import Workspace
 
 
-def connected_components(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Each node that has an edge to a lower one in its component, with that component's lowest node as ``root``.
+def connected_components(edges: DataFrame, work: Workspace, keys: Sequence[str] = ()) -> DataFrame:
+    """Each node that has a lower one in its component, with that component's lowest node as ``root``.
 
     ``edges`` links ``node`` and ``other`` in either direction, in a separate graph per ``keys``.
     A node that isn't returned is its own root. Every pass shortens all paths, so the number of
-    passes grows with the logarithm of the longest chain. Each pass is stored, which ends the lineage.
+    passes grows with the logarithm of the longest chain. Each pass is stored in ``work``, which ends
+    the lineage. No task gets all edges of a node, so one component may hold most of the graph.
     """
-    lowest = F.least(F.min("other").over(Window.partitionBy(*keys, "node")), "node")
+    edges = work.materialize(_downward(edges).select(*keys, "node", "other"))
     while True:
-        ends = edges.selectExpr(*keys, "stack(2, node, other, other, node) AS (node, other)")
-        # Large star: a node's higher neighbours attach to its lowest one.
-        higher = ends.withColumn("lowest", lowest).where("other > node")
-        attached = higher.selectExpr(*keys, "other AS node", "lowest AS other", "lowest < node AS moved")
-        # Small star: a node and all of its lower neighbours attach to the lowest of them.
-        gathered = attached.withColumn("lowest", lowest).selectExpr(
-            *keys, "if(other = lowest, node, other) AS node", "lowest AS other", "moved OR other > lowest AS moved"
+        parents = work.materialize(edges.groupBy(*keys, "node").agg(F.min("other").alias("parent")))
+        others_parents = parents.withColumnsRenamed({"node": "other", "parent": "others_parent"})
+        hooked = join_lookup(edges, parents, [*keys, "node"])
+        # The edge to a node's parent skips to the grandparent. Any other edge moves to the parents of its ends.
+        moved = join_lookup(hooked, others_parents, [*keys, "other"], "left").selectExpr(
+            *keys,
+            "if(other = parent, node, parent) AS node",
+            "coalesce(others_parent, other) AS other",
+            "other != parent OR others_parent IS NOT NULL AS moved",
         )
-        distinct = gathered.groupBy(*keys, "node", "other").agg(F.max("moved").alias("moved"))
-        edges, seen = materialize_measured(distinct, moved=F.count_if("moved"))
+        distinct = _downward(moved).groupBy(*keys, "node", "other").agg(F.max("moved").alias("moved"))
+        edges, seen = work.materialize_measured(distinct, moved=F.count_if("moved"))
         if not seen["moved"]:
             return edges.selectExpr(*keys, "node", "other AS root")
+
+
+def _downward(edges: DataFrame) -> DataFrame:
+    ends = {"node": F.greatest("node", "other"), "other": F.least("node", "other")}
+    return edges.where("node != other").withColumns(ends)

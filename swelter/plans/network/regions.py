@@ -17,7 +17,7 @@ from swelter.operators.components import connected_components
 from swelter.operators.facts import hot_days
 from swelter.operators.spatial import located, sites_within
 from swelter.plans.defaults import NEIGHBOUR_RADIUS_KM
-from swelter.scratch import materialize
+from swelter.scratch import materialize, workspace
 from swelter.sources.warehouse import Source, read_facts, read_locations
 
 
@@ -27,7 +27,8 @@ def find_regions(
     """Per date and hot location: its region's lowest code as ``region_id``, and the region's size."""
     places = located(locations).withColumn("node", _cube_number(chord_km(radius_km) / math.sqrt(3)))
     hot = materialize(hot_days(facts, above).select("location_id", "date_id").join(places, "location_id"))
-    roots = connected_components(_linked_cubes(hot, places, radius_km), ["date_id"])
+    with workspace(facts.sparkSession) as work:
+        roots = materialize(connected_components(_linked_cubes(hot, places, radius_km), work, ["date_id"]))
     members = hot.join(roots, ["date_id", "node"], "left").withColumn("root", F.coalesce("root", "node"))
     regions = members.groupBy("date_id", "root").agg(
         F.min("location_id").alias("region_id"), F.count("*").alias("region_size")

@@ -1,13 +1,22 @@
 """Working space on the storage that the whole cluster shares."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from swelter.session import default_settings
+from swelter.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a result is written, nothing reads the shuffles that led to it.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether the session runs in local mode, where all tasks share one machine and one JVM."""
@@ -16,14 +25,17 @@ def is_single_process(spark: SparkSession) -> bool:
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may do without."""
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not is_single_process(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="swelter-")).as_uri())
-    return context.getCheckpointDir()
+    return _single_process_root()
+
+
+@cache
+def _single_process_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="swelter-")).as_uri()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -31,20 +43,44 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/swelter/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage, and return a scan of the result.
+class Workspace:
+    """A new scratch folder for intermediate tables."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folder = scratch_folder(spark, "step")
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into shared storage, and return a scan of the result.
 
-    Unlike a cache this outlives the loss of executors, ends the lineage, and tells the
-    optimizer the true size, by which it chooses between broadcast and shuffled joins.
-    """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        Unlike a cache this outlives the loss of executors, ends the lineage, and tells the
+        optimizer the true size, by which it chooses between broadcast and shuffled joins.
+        """
+        path = f"{self.folder}/{uuid4().hex}"
+        with default_settings(rows.sparkSession, _FREE_SHUFFLES):
+            rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def materialize_measured(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+        """:meth:`materialize`, taking the named aggregates over all rows during the same pass."""
+        observation = Observation()
+        observed = rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()])
+        return self.materialize(observed), observation.get
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """A workspace that is removed when the block ends. What must last longer needs :func:`materialize`."""
+    own = Workspace(spark)
+    with Files(spark, own.folder).temporary_folder(own.folder):
+        yield own
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """:meth:`Workspace.materialize` into a folder that stays."""
+    return Workspace(rows.sparkSession).materialize(rows)
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """:func:`materialize`, taking the named aggregates over all rows during the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
-    return stored, observation.get
+    """:meth:`Workspace.materialize_measured` into a folder that stays."""
+    return Workspace(rows.sparkSession).materialize_measured(rows, **aggregates)

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -18,6 +19,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its scheme."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
@@ -65,6 +70,17 @@ class Files:
         self.rename(draft, path)
         return text
 
+    @contextmanager
+    def temporary_folder(self, path: str) -> Iterator[None]:
+        """Make a folder that didn't exist, and remove it again when the block ends."""
+        if self.exists(path):
+            raise FileExistsError(f"{path} exists, so it can't serve as a temporary folder")
+        self._system.mkdirs(self._path(path))
+        try:
+            yield
+        finally:
+            self._system.delete(self._path(path), True)
+
     def _partitions(self, folder: str, column: str) -> Sequence[JavaObject]:
         """Hadoop returns the matches of a pattern sorted by name."""
         return self._system.globStatus(self._path(f"{folder}/{column}=*")) or []
