@@ -7,16 +7,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from swelter.schemas import TABLES
-
 
 def run_sql(statement: str, folder: str | Path) -> pa.Table:
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(folder) / f"{name}.parquet"
-        if path.exists():
+    for path in Path(folder).glob("*.parquet"):
+        if path.stem in statement:
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE TABLE {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection.sql(statement).to_arrow_table()
 
 

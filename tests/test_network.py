@@ -12,6 +12,7 @@ from swelter.operators.laplacian import fit_node_values
 from swelter.operators.spatial import sites_within
 from swelter.plans.network.calibration import sensor_offsets
 from swelter.plans.network.sql import PAIR_DIFFERENCES
+from swelter.scratch import workspace
 from tests.compare import run_sql
 from tests.rows import DAY, deliver, fact, frame
 from tests.statements import JOBS, assert_as_stated
@@ -67,7 +68,8 @@ def test_components_of_long_chains_and_random_graphs(spark):
         expected |= {(name, node, min(group)) for node, group in members.items() if node != min(group)}
     rows = [(name, *edge) for name in graphs for edge in graphs[name]]
     edges = frame(spark, rows, "graph string, node int, other int")
-    assert sorted(map(tuple, connected_components(edges, ["graph"]).collect())) == sorted(expected)
+    with workspace(spark) as work:
+        assert sorted(map(tuple, connected_components(edges, work, ["graph"]).collect())) == sorted(expected)
 
 
 def solve_densely(edges: list[tuple], ridge: float) -> dict[str, tuple[int, float]]:

@@ -2,7 +2,6 @@
 
 import re
 from collections import Counter
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,22 +12,10 @@ from swelter.plans.upkeep.compaction import compact
 from swelter.schemas import STAR_TABLES
 from swelter.sources.warehouse import read_facts, read_table
 from tests.compare import assert_same_rows
+from tests.settings import sql_settings
 from tests.statements import JOBS, assert_as_stated
 
 
-@contextmanager
-def settings(spark, sql_settings: dict[str, str]):
-    values = {f"spark.sql.{key}": value for key, value in sql_settings.items()}
-    earlier = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            spark.conf.set(key, value)
-
-
 @pytest.fixture
 def plan_of(capsys):
     def explained(result) -> str:
@@ -82,7 +69,7 @@ def test_busy_keys_are_split_when_a_lookup_table_is_too_large_to_broadcast(spark
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 5000 END AS key"
     rows, table = spark.range(0, 60_000, numPartitions=40).selectExpr("id", key), spark.range(4000).toDF("key")
     shuffled = {"autoBroadcastJoinThreshold": "1k", "adaptive.enabled": "false", "shuffle.partitions": "32"}
-    with settings(spark, shuffled):
+    with sql_settings(spark, shuffled):
         joined = join_lookup(rows, table, ["key"], how).withColumn("task", F.spark_partition_id()).collect()
     assert max(Counter(row.task for row in joined).values()) < 0.12 * 60_000
     assert_same_rows([row[:-1] for row in joined], rows.join(table, "key", how).collect())
@@ -104,7 +91,7 @@ def test_busy_keys_are_split_when_a_lookup_table_is_too_large_to_broadcast(spark
 )
 def test_results_hold_without_automatic_broadcasts_or_adaptive_execution(spark, awkward_warehouse, plan_of, name):
     bare = {"autoBroadcastJoinThreshold": "-1", "adaptive.enabled": "false", "ansi.enabled": "false"}
-    with settings(spark, bare):
+    with sql_settings(spark, bare):
         result = JOBS[name](spark, awkward_warehouse)
         assert not re.search("Cartesian|NestedLoop|Python", plan_of(result))
         assert_as_stated(name, result, awkward_warehouse)
