@@ -32,27 +32,27 @@ Service = Callable[[SparkSession, Namespace, Table, Run], StreamingQuery]
 
 def relay(spark: SparkSession, args: Namespace, quarantine: Table, run: Run) -> StreamingQuery:
     """Forward the valid JSON among landed payloads to the raw topic."""
-    payloads = subscribe_payloads(spark, args.source, args.source_options)
+    payloads = subscribe_payloads(spark, args.source, run.progress, args.source_options)
     return start_relay(payloads, open_topic(args.target, RAW_TOPIC, args.target_options), quarantine, run)
 
 
 def enrich(spark: SparkSession, args: Namespace, quarantine: Table, run: Run) -> StreamingQuery:
     """Publish the raw topic's readings, with their derived values, to the enriched topic."""
-    raw = open_topic(args.source, RAW_TOPIC, args.source_options).subscribe(spark)
+    raw = open_topic(args.source, RAW_TOPIC, args.source_options).subscribe(spark, run.progress)
     target = open_topic(args.target, ENRICHED_TOPIC, args.target_options)
     return start_enrichment(raw, target, quarantine, run, args.processing_clock, args.zone)
 
 
 def load(spark: SparkSession, args: Namespace, quarantine: Table, run: Run) -> StreamingQuery:
     """Append the enriched topic's messages to the fact table."""
-    enriched = open_topic(args.source, ENRICHED_TOPIC, args.source_options).subscribe(spark)
+    enriched = open_topic(args.source, ENRICHED_TOPIC, args.source_options).subscribe(spark, run.progress)
     after_id = highest_id(read_facts(spark, args.ids_after)) if args.ids_after else 0
     return start_load(enriched, _fact_store(spark, args), quarantine, run, after_id)
 
 
 def ingest(spark: SparkSession, args: Namespace, quarantine: Table, run: Run) -> StreamingQuery:
     """Relay, enrich and load in one job, from landed payloads to the fact table."""
-    payloads = subscribe_payloads(spark, args.source, args.source_options)
+    payloads = subscribe_payloads(spark, args.source, run.progress, args.source_options)
     return start_ingest(payloads, _fact_store(spark, args), quarantine, run, args.zone)
 
 
@@ -70,7 +70,9 @@ def _run_service(service: Service, spark: SparkSession, args: Namespace) -> None
 
 def _run_job(job: Job, spark: SparkSession, args: Namespace) -> None:
     def connected(value: object) -> object:
-        return Database(value, args.database_options) if isinstance(value, str) and is_database_url(value) else value
+        if isinstance(value, str) and is_database_url(value):
+            return Database(value, args.database_options, settle_seconds=args.settle_seconds)
+        return value
 
     parameters = list(inspect.signature(job).parameters)[1:]
     result = job(spark, **{name: connected(getattr(args, name)) for name in parameters})
@@ -109,6 +111,9 @@ def _add_job_options(parser: ArgumentParser, job: Job) -> None:
         flag = f"--{parameter.name.replace('_', '-')}"
         parser.add_argument(flag, default=default, help=f"(default: {default})", **_option_type(parameter))
     parser.add_argument("--database-options", **_options_file("a database"))
+    parser.add_argument(
+        "--settle-seconds", type=float, default=60.0, help="the wait for a followed database's open transactions"
+    )
     parser.add_argument("--save", metavar="FOLDER", help="write the result to this new folder instead of showing it")
     parser.add_argument("--format", default="parquet", help="the file format for --save (default: parquet)")
     parser.add_argument("--show", type=int, default=200, metavar="ROWS", help="how many rows to print (default: 200)")

@@ -77,11 +77,6 @@ def clock_of_micros(micros: ColumnOrName) -> Column:
     return F.timestamp_add("MICROSECOND", micros, _epoch())
 
 
-def instant_of(utc_clock: ColumnOrName) -> Column:
-    """A UTC clock as a zoned timestamp, the only type that watermarks accept."""
-    return F.timestamp_micros(micros_of_clock(utc_clock))
-
-
 def utc_clock_of(instant: ColumnOrName) -> Column:
     """A zoned timestamp as a UTC clock."""
     return clock_of_micros(F.unix_micros(instant))

@@ -56,3 +56,8 @@ def floor_to(value: ColumnOrName, step: int) -> Column:
 def sample_sd(value: ColumnOrName) -> Column:
     """Aggregate: the sample standard deviation; null for one value and exactly 0 for equal ones."""
     return F.when(F.min(value) < F.max(value), F.stddev_samp(value)).when(F.count(value) > 1, 0.0)
+
+
+def place_in_partition() -> Column:
+    """A row's number within its partition, from 0: the low 33 bits of ``monotonically_increasing_id``."""
+    return F.monotonically_increasing_id() % 2**33

@@ -17,8 +17,12 @@ JSON_WHITESPACE = " \t\r\n"
 
 _DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _SHORT_INTEGER_PATTERN = "-?(?:0|[1-9][0-9]{0,17})"
-# Either an escape to leave alone, that is a backslash or a surrogate pair, or one half of such a pair.
-_HALF_SURROGATE_PATTERN = r"(\\\\|\\u[dD][89abAB]..\\u[dD][c-fC-F])|(\\)(u[dD][89a-fA-F][0-9a-fA-F]{2})"
+# A first half without its second, a second without its first, or either after a backslash, where it is hard to tell.
+_HALF_SURROGATE_PATTERN = (
+    r"\\u[dD][89abAB]..(?!\\u[dD][c-fC-F])|\\(?<!\\u[dD][89abAB]..\\)u[dD][c-fC-F]|\\\\u[dD][89abAB]"
+)
+# No shorter text can reach a limit of Spark's parser.
+_SURELY_WITHIN_LIMITS = 900
 
 
 @dataclass(frozen=True)
@@ -56,15 +60,17 @@ def parse_strict(text: str) -> Column:
     reading after one value. Nothing can follow an object whose only ``}`` ends the text, which
     settles most messages. Other texts are also tried inside an array and inside an object:
     no trailing text is valid in both places.
-
-    Half a surrogate pair is no character, so its escape is kept as spelled. Spark would make it
-    ``?``, and later fail on an object in which two keys have become equal that way.
     """
     flat_object = f"startswith({text}, '{{') AND instr({text}, '}}') = length({text})"
     fits_array = f"try_parse_json('[' || {text} || ']') IS NOT NULL"
     fits_object = f"""try_parse_json('{{"":' || {text} || '}}') IS NOT NULL"""
-    parsed = f"try_parse_json(regexp_replace({text}, r'{_HALF_SURROGATE_PATTERN}', '$1$2$2$3'))"
-    return F.expr(f"CASE WHEN ({flat_object}) OR ({fits_array} AND {fits_object}) THEN {parsed} END")
+    return F.expr(f"CASE WHEN ({flat_object}) OR ({fits_array} AND {fits_object}) THEN try_parse_json({text}) END")
+
+
+def needs_second_look(text: str, document: str) -> Column:
+    """True where :func:`parse_strict` may be wrong: it refused a long text, or met half a surrogate pair."""
+    too_much = f"{document} IS NULL AND length({text}) > {_SURELY_WITHIN_LIMITS}"
+    return F.expr(rf"({too_much}) OR (contains({text}, r'\u') AND {text} RLIKE r'{_HALF_SURROGATE_PATTERN}')")
 
 
 def is_object(value: Column) -> Column:

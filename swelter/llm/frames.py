@@ -10,6 +10,8 @@ from pyspark.sql.types import ArrayType
 
 from swelter.scratch import Workspace
 
+MAX_FILTER_WORDS = 1 << 20
+
 
 def row_key(*more: str) -> Column:
     """A short ``key`` by which a decision made without the text finds its row again.
@@ -31,6 +33,26 @@ def pick_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return keyed_rows(docs).join(wanted.select("key"), "key", "left_semi").select("row.*")
 
 
+def likely_among(docs: DataFrame, wanted: DataFrame, n_wanted: int) -> DataFrame:
+    """All rows whose :func:`row_key` is a ``key`` of ``wanted``, and a few others, found without shuffling them.
+
+    The keys are hashed into a bitmap of at most :data:`MAX_FILTER_WORDS`, which is broadcast.
+    """
+    n_words = min(n_wanted // 2 + 1, MAX_FILTER_WORDS)
+
+    def word(key: Column) -> Column:
+        return F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(n_words))
+
+    def bit(key: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.xxhash64(key).bitwiseAND(63).cast("int"))
+
+    key = F.col("key")
+    bitmap = wanted.groupBy(word(key).alias("word")).agg(F.bit_or(bit(key)).alias("bits"))
+    is_set = (word(key) == F.col("word")) & (bit(key).bitwiseAND(F.col("bits")) != 0)
+    keyed = docs.select(row_key(), F.struct("*").alias("row"))
+    return keyed.join(F.broadcast(bitmap), is_set, "left_semi").select("row.*")
+
+
 def with_prefix_sums(rows: DataFrame, work: Workspace, order: Sequence[Column | str], **amounts: Column) -> DataFrame:
     """Add, under each given name, the sum of that amount over all earlier rows in ``order``.
 

@@ -3,11 +3,10 @@
 The bitmaps of one tree over a whole corpus would be all ones, so Spark first deals the sets out to
 many small trees, in a way that loses no link:
 
-1. Equal sets are joined once. A set with too many shingles of its own can't link, and is done.
-2. Two linked sets share one of their rarest shingles. Each shingle names a *canopy*, that of the
-   first set that has it, and a set enters the few canopies that its rarest shingles name.
-3. A canopy is one tree, or if it is large several, which overlap so that near copies connect at once.
-4. Where a large canopy still holds several components, the trees of different ones meet in pairs.
+1. Each text enters the few canopies that its rarest shared shingles name (:mod:`swelter.llm.canopies`).
+   Most enter none and are done, and equal sets go on as one.
+2. A canopy is one tree, or if it is large several, which overlap so that near copies connect at once.
+3. Where a large canopy still holds several components, the trees of different ones meet in pairs.
 
 Pairs inside a component are never listed, so a group of n near copies costs about n comparisons.
 """
@@ -21,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swelter.llm.arrays import Batches, groups, unpacked
-from swelter.llm.frames import pick_rows, row_key
-from swelter.llm.shingles import count_own_shingles, with_shingles
+from swelter.llm.canopies import assign_canopies
+from swelter.llm.frames import keyed_rows, likely_among, pick_rows
+from swelter.llm.shingles import packed_shingles
 from swelter.llm.signature_tree import Traversal, build_tree, leaves
 from swelter.operators.components import connected_components
 from swelter.operators.lookup import join_lookup
@@ -47,13 +47,12 @@ def near_copy_groups(
         raise ValueError("the width must be positive, and the threshold above 0 and at most 1")
     with workspace(docs.sparkSession) as work:
         join = _Join(work, Fraction(threshold).limit_denominator(1_000_000), tree_shingles)
-        measured = with_shingles(docs.select(row_key(), "text"), width, keep_shingles=False)
-        rows, total = work.materialize_measured(measured, size=F.coalesce(F.sum("size"), F.lit(0)))
-        distinct = rows.where("size > 0").groupBy("set_id", "size")
-        distinct = work.materialize(distinct.agg(F.min("key.doc_id").alias("first_id"), F.min("key").alias("key")))
-        sets = join.linkable_sets(docs, distinct, count_own_shingles(docs, width, total["size"]), width)
-        names = _component_names(distinct, sets, join.components(sets), work)
-        named = join_lookup(rows, names, ["set_id"], "left")
+        rows = work.materialize(assign_canopies(docs, width, join.threshold))
+        equal = rows.where(F.size("canopies") > 0).groupBy("set_id", "size", "canopies")
+        nodes = equal.agg(F.min("key.doc_id").alias("first_id"), F.min("key").alias("key"))
+        nodes = work.materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
+        names = work.materialize(_component_names(nodes, join.components(nodes, docs, width), work))
+        named = join_lookup(rows.drop("canopies"), names, ["set_id"], "left")
         component = F.coalesce("component_id", "key.doc_id").alias("component_id")
         return materialize(named.select("key", "key.doc_id", F.col("size").alias("n_shingles"), component))
 
@@ -69,43 +68,33 @@ class _Join:
     def __init__(self, work: Workspace, threshold: Fraction, tree_shingles: int):
         self.work, self.threshold, self.tree_shingles = work, threshold, tree_shingles
 
-    def linkable_sets(self, docs: DataFrame, distinct: DataFrame, own: DataFrame, width: int) -> DataFrame:
-        """The ``shingles`` of the distinct sets that share enough with the rest of the corpus."""
-        counted = distinct.join(own.where("own > 0"), "set_id", "left").fillna(0, "own")
-        wanted = counted.where(self._reaches(F.col("size") - F.col("own"), F.col("size"))).select("key")
-        texts = pick_rows(docs.select("doc_id", "text"), self.work.materialize(wanted)).select("text")
-        sets = with_shingles(texts, width, keep_shingles=True)
-        return self.work.materialize(sets.withColumn("node", F.monotonically_increasing_id()))
-
-    def components(self, sets: DataFrame) -> DataFrame:
+    def components(self, nodes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
         """The ``root`` of every ``node`` that isn't the lowest of its component."""
-        members = self.work.materialize(self._canopy_members(sets))
-        large, n_large = self._large_groups(members, ["canopy"])
-        members = join_lookup(members, large, ["canopy"], "left").fillna(1, "trees")
-        # Each member stands in two trees of its canopy, which ties all trees of a group of near copies together.
-        choices = F.array_distinct(F.array(_tree_of_node(0), _tree_of_node(1)))
-        dealt = members.select("canopy", "node", F.explode(choices).alias("tree"))
-        seats = dealt.selectExpr("node", "xxhash64(canopy, tree) AS meeting", "0 AS side", "node AS class")
-        roots = connected_components(self._links(seats.join(sets, "node")), self.work)
-        if not n_large:
+        members = nodes.select("node", "key", "size", F.inline("canopies"))
+        canopies = members.groupBy("canopy").agg(self._trees_needed(), F.count("*").alias("members"))
+        canopies, seen = self.work.materialize_measured(canopies.where("members > 1"), trees=F.max("trees"))
+        members = self.work.materialize(join_lookup(members, canopies.drop("members"), ["canopy"]))
+        sets = self.work.materialize(self._seated_sets(members, docs, width))
+        seats = sets.selectExpr("explode(meetings) AS meeting", "0 AS side", "node AS class", "shingles")
+        roots = connected_components(self._links(seats), self.work)
+        if (seen["trees"] or 1) == 1:
             return roots
-        classed = members.where("trees > 1").drop("trees").join(roots, "node", "left")
+        classed = members.where("trees > 1").drop("trees", "key").join(roots, "node", "left")
         classed = self.work.materialize(classed.withColumn("class", F.coalesce("root", "node")))
         missed, found = self.work.materialize_measured(self._links(self._meetings(classed, sets)), links=F.count("*"))
         return connected_components(missed.union(roots), self.work) if found["links"] else roots
 
-    def _canopy_members(self, sets: DataFrame) -> DataFrame:
-        """The ``canopy`` of each shingle that could be the rarest one that a set shares with a partner.
+    def _seated_sets(self, members: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+        """The ``shingles`` of each node that shares a canopy, and the ``meetings`` of the trees that it stands in.
 
-        ``reach`` is the greatest overlap that the set can then have: that shingle and all commoner ones.
+        A member of a large canopy stands in two of twice as many trees, which ties these together.
         """
-        postings = sets.select("node", "size", F.explode(_as_numbers("shingles")).alias("shingle"))
-        counts = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("canopy"))
-        shared = join_lookup(postings, self.work.materialize(counts.where("holders > 1")), ["shingle"])
-        bundles = shared.groupBy("node", "size", "holders", "canopy").count()
-        reach = F.expr("sum(count) OVER (PARTITION BY node ORDER BY holders DESC, canopy DESC)")
-        prefixes = bundles.withColumn("reach", reach).where(self._reaches(F.col("reach"), F.col("size")))
-        return prefixes.groupBy("node", "size", "canopy").agg(F.max("reach").alias("reach"))
+        spread = members.withColumn("trees", F.when(F.col("trees") > 1, 2 * F.col("trees")).otherwise(1))
+        choices = F.array(*[F.xxhash64("canopy", _tree_of_node(seed)) for seed in (0, 1)])
+        meetings = F.array_distinct(F.flatten(F.collect_list(choices))).alias("meetings")
+        wanted, seen = self.work.materialize_measured(spread.groupBy("node", "key").agg(meetings), nodes=F.count("*"))
+        texts = keyed_rows(likely_among(docs.select("doc_id", "text"), wanted, seen["nodes"])).join(wanted, "key")
+        return texts.select("node", "meetings", packed_shingles("row.text", width).alias("shingles"))
 
     def _meetings(self, members: DataFrame, sets: DataFrame) -> DataFrame:
         """Seats in meetings of two trees, for all pairs in large canopies that may link and aren't connected yet.
@@ -113,7 +102,7 @@ class _Join:
         This is the top of the dual traversal. A canopy's members form *lots*: each large component, and
         the rest by size and reach. Lots that can't link are dismissed before any set moves.
         """
-        large, _ = self._large_groups(members, ["canopy", "class"])
+        large = self.work.materialize(members.groupBy("canopy", "class").agg(self._trees_needed()).where("trees > 1"))
         members = join_lookup(members, large, ["canopy", "class"], "left")
         links_with_equals = self._reaches(F.col("reach"), 2 * F.col("size") - F.col("reach"))
         band = F.xxhash64(F.floor(F.log2("size") * 4), links_with_equals)
@@ -129,7 +118,7 @@ class _Join:
         pairs = pairs.where("(one.class = other.class) IS NOT TRUE").selectExpr(
             "one.lot", "one.trees", "other.lot AS other_lot", "other.trees AS other_trees"
         )
-        paired = join_lookup(members, self.work.materialize(pairs), ["lot"]).join(sets, "node")
+        paired = join_lookup(members, self.work.materialize(pairs), ["lot"]).join(sets.drop("meetings"), "node")
         paired = paired.withColumn("other_tree", F.explode(F.sequence(F.lit(0), F.col("other_trees") - 1)))
         own, other = F.xxhash64("lot", _tree_of_node(0)), F.xxhash64("other_lot", "other_tree")
         meeting = F.xxhash64(F.least(own, other), F.greatest(own, other))
@@ -147,12 +136,6 @@ class _Join:
         seats = seats.select("meeting", "side", "class", "shingles").repartition("meeting")
         return seats.sortWithinPartitions("meeting").mapInArrow(traverse, "node bigint, other bigint")
 
-    def _large_groups(self, members: DataFrame, keys: list[str]) -> tuple[DataFrame, int]:
-        """The groups that need several ``trees``, and their number."""
-        large = members.groupBy(keys).agg(self._trees_needed()).where("trees > 1").hint("rebalance", *keys)
-        stored, found = self.work.materialize_measured(large, groups=F.count("*"))
-        return stored, found["groups"]
-
     def _trees_needed(self) -> Column:
         return F.least(F.ceil(F.sum(F.col("size") + SET_OVERHEAD) / self.tree_shingles), F.count("*")).alias("trees")
 
@@ -178,19 +161,8 @@ def _tree_of_node(seed: int) -> Column:
     return F.pmod(F.xxhash64("node", F.lit(seed)), F.col("trees"))
 
 
-def _as_numbers(shingles: str) -> Column:
-    def unpack(column: pa.Array) -> pa.Array:
-        values, lengths = unpacked(column, "<i8")
-        return pa.ListArray.from_arrays([0, *lengths.cumsum().tolist()], values)
-
-    return F.arrow_udf(unpack, "array<bigint>")(shingles)
-
-
-def _component_names(distinct: DataFrame, sets: DataFrame, roots: DataFrame, work: Workspace) -> DataFrame:
-    """The ``component_id`` of every ``set_id`` that isn't empty."""
-    nodes = sets.select("set_id", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    nodes = work.materialize(distinct.join(nodes, "set_id", "left").select("set_id", "first_id", "root"))
-    linked = nodes.where("root IS NOT NULL")
-    names = work.materialize(linked.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    named = join_lookup(linked, names, ["root"]).select("set_id", "component_id")
-    return named.union(nodes.where("root IS NULL").select("set_id", "first_id"))
+def _component_names(nodes: DataFrame, roots: DataFrame, work: Workspace) -> DataFrame:
+    """The ``component_id`` of each node's ``set_id``."""
+    rooted = nodes.join(roots, "node", "left").select("set_id", "first_id", F.coalesce("root", "node").alias("root"))
+    names = work.materialize(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
+    return join_lookup(rooted, names, ["root"]).select("set_id", "component_id")

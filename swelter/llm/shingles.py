@@ -1,18 +1,13 @@
-"""Texts as sets of hashed word shingles, and how many of a set's shingles no other text has."""
-
-from collections.abc import Iterator
+"""Texts as sets of hashed word shingles."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from swelter.llm.arrays import (
-    Batches,
     gram_hashes,
-    groups,
     owners_of,
     packed,
     ranges,
@@ -21,15 +16,7 @@ from swelter.llm.arrays import (
     split_words,
     starts_run,
     string_hashes,
-    unpacked,
 )
-from swelter.session import shuffle_width
-
-SHINGLES_PER_BUCKET = 2_000_000
-
-# A slice has at most 4,096 rows, so that 16 bits name a row in it and leave a value for "several".
-_CHUNK_BYTES = 4 << 20
-_SEVERAL = 0xFFFF
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -51,89 +38,14 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
-def with_shingles(docs: DataFrame, width: int, keep_shingles: bool) -> DataFrame:
-    """Replace ``text`` by its set's 128-bit digest ``set_id``, its ``size`` and, if asked, the packed ``shingles``."""
-
-    def shingle(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            sets = shingle_sets(batch["text"], width)
-            sizes = np.fromiter(map(len, sets), np.int64)
-            rows = batch.drop_columns("text").append_column("set_id", _set_ids(sets))
-            rows = rows.append_column("size", pa.array(sizes))
-            yield rows.append_column("shingles", packed(np.concatenate(sets), sizes)) if keep_shingles else rows
-
-    schema = docs.drop("text").schema.add("set_id", "binary").add("size", "long")
-    return docs.mapInArrow(shingle, schema.add("shingles", "binary") if keep_shingles else schema)
-
-
-def count_own_shingles(docs: DataFrame, width: int, n_shingles: int) -> DataFrame:
-    """Per ``set_id``, a lower bound ``own`` on the shingles that no other row has. Sets may be absent if it is 0.
-
-    A row per shingle would shuffle several times the size of the text. Instead each chunk of texts
-    sends one parcel to each bucket of the hash space: 32 bits per distinct shingle, and 16 for the row
-    that alone has it. A common shingle thus counts once per chunk. Clashes of the short keys can only
-    lower the count, and so can a retried task that cuts its chunks otherwise.
-    """
-    n_buckets = max(2 * shuffle_width(docs.sparkSession), n_shingles // SHINGLES_PER_BUCKET)
-
-    def send(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=_CHUNK_BYTES):
-            yield from _parcels(shingle_sets(batch["text"], width), n_buckets)
-
-    parcels = docs.select("text").mapInArrow(send, "bucket bigint, chunk bigint, keys binary, rows binary")
-    sorted_parcels = parcels.repartition("bucket").sortWithinPartitions("bucket")
-    replies = sorted_parcels.mapInArrow(_find_singles, "chunk bigint, roster binary, rows binary")
-    sorted_replies = replies.repartition("chunk").sortWithinPartitions("chunk", F.isnull("roster"))
-    return sorted_replies.mapInArrow(_tally, "set_id binary, own bigint")
-
-
-def _set_ids(sets: list[np.ndarray]) -> pa.Array:
-    return pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary())
-
-
-def _parcels(sets: list[np.ndarray], n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """A chunk's roster of set ids, under a negative bucket of its own, and its parcels."""
-    roster = b"".join(map(xxhash.xxh3_128_digest, sets))
-    chunk = xxhash.xxh3_64_intdigest(roster) >> 1
-    yield pa.record_batch({"bucket": [~chunk], "chunk": [chunk], "keys": [roster], "rows": [b""]})
-
-    hashes, rows = np.concatenate(sets), owners_of(np.fromiter(map(len, sets), np.int64)).astype("<u2")
-    order = np.argsort(hashes)
-    hashes, rows = hashes[order], rows[order]
-    is_first = starts_run(hashes)
-    rows[~_stands_alone(is_first)] = _SEVERAL
-    hashes, rows = hashes[is_first], rows[is_first]
-    lengths = np.bincount(((hashes >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int64))
-    buckets = np.flatnonzero(lengths)
-    keys, rows = packed(hashes.astype("<u4"), lengths[buckets]), packed(rows, lengths[buckets])
-    yield pa.record_batch({"bucket": buckets, "chunk": np.full(len(buckets), chunk), "keys": keys, "rows": rows})
-
-
-def _find_singles(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Answer each parcel with the rows of those keys that occur once in the bucket. Rosters are passed on."""
-    for group in groups(batches, ["bucket"]):
-        parcels = pa.concat_batches(group)
-        rosters, singles = parcels["keys"], parcels["rows"]
-        if parcels["bucket"][0].as_py() >= 0:
-            (keys, lengths), (rows, _) = unpacked(parcels["keys"], "<u4"), unpacked(parcels["rows"], "<u2")
-            order, is_single = np.argsort(keys), np.empty(len(keys), bool)
-            is_single[order] = _stands_alone(starts_run(keys[order]))
-            is_single &= rows != _SEVERAL
-            rosters = pa.nulls(len(parcels), pa.binary())
-            singles = packed(rows[is_single], np.bincount(owners_of(lengths)[is_single], minlength=len(parcels)))
-        columns = {"chunk": parcels["chunk"], "roster": rosters.cast(pa.binary()), "rows": singles.cast(pa.binary())}
-        yield pa.record_batch(columns)
-
-
-def _tally(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for group in groups(batches, ["chunk"]):
-        replies = pa.concat_batches(group)
-        rosters = replies["roster"].drop_null()
-        if len(rosters) == 1:
-            roster = np.frombuffer(rosters[0].as_py(), "V16")
-            own = np.bincount(unpacked(replies["rows"], "<u2")[0], minlength=len(roster))
-            yield pa.record_batch({"set_id": pa.array(roster.tolist(), pa.binary()), "own": own})
+def packed_shingles(text: Column | str, width: int) -> Column:
+    """A text's :func:`shingle_sets` as one binary value."""
 
+    def shingle(texts: pa.Array) -> pa.Array:
+        parts = [pa.array([], pa.binary())]
+        for part in slices([pa.record_batch({"text": texts})]):
+            sets = shingle_sets(part["text"], width)
+            parts.append(packed(np.concatenate(sets), np.fromiter(map(len, sets), np.int64)))
+        return pa.concat_arrays(parts)
 
-def _stands_alone(starts: np.ndarray) -> np.ndarray:
-    return starts & np.roll(starts, -1)
+    return F.arrow_udf(shingle, "binary")(text)

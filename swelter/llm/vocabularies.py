@@ -1,18 +1,23 @@
 """Tokenizer files, and fast encoding with those that ignore white space."""
 
 import os
+import re
+from array import array
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from swelter.llm.arrays import ranges, split_words
 
 MAX_CACHED_WORDS = 1_000_000
-WORDS_PER_CALL = 256
+
+_PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_PLAIN_WORD = f"^{_PLAIN_LETTER}+[.,]?$"
 
 
 def read_vocabulary(file: str) -> str:
@@ -35,7 +40,7 @@ class Encoder:
         probe = " Of the 12\n\nwords,\tit's  é . "
         self._by_word = self._ids(probe) == [number for word in probe.split() for number in self._ids(word)]
         if self._by_word:
-            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+            self._plain_ids = _plain_word_encoder(self._tokenizer) or self._ids
             self._forget_words()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -63,11 +68,35 @@ class Encoder:
         places = pc.index_in(vocabulary, self._words).fill_null(-1).to_numpy().copy()
         fresh = vocabulary.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(fresh))
-        spelt = fresh.to_numpy(zero_copy_only=False)
-        lines = ("\n".join(spelt[at : at + WORDS_PER_CALL]) + "\n" for at in range(0, len(spelt), WORDS_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(map(self._ids, lines)), "<u4")
-        is_break = ids == self._tokenizer.token_to_id("\n")
+        is_plain = pc.match_substring_regex(fresh, _PLAIN_WORD).to_numpy(zero_copy_only=False).tolist()
+        ids, counts = array("I"), array("q")
+        for word, plain in zip(fresh.to_numpy(zero_copy_only=False), is_plain):
+            own = self._plain_ids(word) if plain else self._ids(word)
+            ids.extend(own)
+            counts.append(len(own))
         self._words = pa.concat_arrays([self._words, fresh])
-        self._counts = np.concatenate([self._counts, np.diff(np.flatnonzero(is_break), prepend=-1) - 1])
-        self._word_ids = np.concatenate([self._word_ids, ids[~is_break]])
+        self._counts, self._word_ids = np.concatenate([self._counts, counts]), np.concatenate([self._word_ids, ids])
         return places
+
+
+def _plain_word_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]] | None:
+    """A short cut to the model for words of Latin letters, perhaps with a stop or a comma; None if it doesn't apply.
+
+    Normalising and splitting cost more than the model itself, and only respell such a word letter by letter.
+    """
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return None
+
+    def respelt(letter: str) -> str:
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))
+        return "".join(piece for piece, _ in pieces)
+
+    letters, tokenize = "".join(re.findall(_PLAIN_LETTER, "".join(map(chr, range(256))))), tokenizer.model.tokenize
+    spelling = str.maketrans({letter: respelt(letter) for letter in letters} | {".": " .", ",": " ,"})
+
+    def encode(word: str) -> list[int]:
+        return [token.id for piece in word.translate(spelling).split(" ") for token in tokenize(piece)]
+
+    probes = [letters, letters[::-1], "A", "It,", "é."]
+    agrees = all(encode(word) == tokenizer.encode(word, add_special_tokens=False).ids for word in probes)
+    return encode if agrees else None

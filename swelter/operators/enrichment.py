@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from swelter.functions.clock import date_key, local_clock, time_key, utc_clock_of
 from swelter.functions.heat import feels_like, level_of
+from swelter.operators.messages import RELAY_REASONS, decode, outcomes
 from swelter.schemas import FACTS, column_names
 
 FACT_VALUES = [name for name in column_names(FACTS) if name != "id"]
@@ -32,6 +33,17 @@ def enrich(readings: DataFrame, clock: str | None, zone: str = "UTC") -> DataFra
     return with_calendar_keys(with_heat(readings), clock, zone)
 
 
+def through_all_stages(payloads: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Landed payloads as enriched readings, or with the ``stage`` that would refuse them and its ``reason``.
+
+    Where the heat index overflows, the enriched message lacks it, so the loader would refuse that.
+    """
+    enriched = enrich(decode(payloads), "sent_at", zone)
+    stage = F.when(F.col("reason").isin(*RELAY_REASONS), "relay").when(F.isnull("reason"), "load").otherwise("enrich")
+    reason = F.coalesce("reason", F.when(F.isnull("feels_like_temperature"), "missing_field"))
+    return outcomes(enriched.withColumns({"stage": stage, "reason": reason}))
+
+
 def as_fact_rows(enriched: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The columns in ``keep`` and the seven values of a fact, with ``location`` as ``location_id``."""
     return enriched.withColumnRenamed("location", "location_id").select(*keep, *FACT_VALUES)

@@ -9,6 +9,8 @@ from swelter.operators.means import sum_facts
 from swelter.operators.ordered import Slices
 from swelter.schemas import MEASURES
 
+DAYS_PER_BLOCK = 128
+
 
 def dated_facts(facts: DataFrame, *finite: str) -> DataFrame:
     """The facts that have a location and a date, and finite values in the columns ``finite``."""
@@ -57,3 +59,12 @@ def daily_peaks(facts: DataFrame) -> DataFrame:
 def hot_days(facts: DataFrame, above: float) -> DataFrame:
     """The :func:`daily_peaks` over ``above``. Cooler facts are left out already by the scan."""
     return daily_peaks(facts.where(F.col("feels_like_temperature") > above))
+
+
+def in_blocks(daily: DataFrame) -> DataFrame:
+    """:func:`daily_temperatures` as one row per location and ``block`` of dates, with its ``days`` in an array.
+
+    Comparing locations then takes one row per pair and block, instead of one per pair and date.
+    """
+    block = F.floor(F.unix_date("date_id") / DAYS_PER_BLOCK).alias("block")
+    return daily.groupBy("location_id", block).agg(F.collect_list(F.struct("date_id", "temperature")).alias("days"))

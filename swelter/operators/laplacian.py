@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swelter.scratch import materialize, materialize_measured
+from swelter.scratch import Workspace, materialize, workspace
 
 _STATE = ("degree", "value", "residual", "direction", "image")
 
@@ -19,8 +19,13 @@ def fit_node_values(edges: DataFrame, ridge: float, tolerance: float) -> DataFra
     """
     if ridge <= 0:
         raise ValueError("ridge must be positive, or the values aren't unique")
+    with workspace(edges.sparkSession) as work:
+        return materialize(_solve(edges, ridge, tolerance, work))
+
+
+def _solve(edges: DataFrame, ridge: float, tolerance: float, work: Workspace) -> DataFrame:
     both_ways = "stack(2, node, other, difference, other, node, -difference) AS (node, other, difference)"
-    links = materialize(edges.selectExpr(both_ways))
+    links = work.materialize(edges.selectExpr(both_ways))
     totals = links.groupBy("node").agg(F.count("*").alias("degree"), F.sum("difference").alias("residual"))
     nodes = totals.withColumns(dict.fromkeys(("value", "direction", "image"), F.lit(0.0)))
 
@@ -35,7 +40,7 @@ def fit_node_values(edges: DataFrame, ridge: float, tolerance: float) -> DataFra
     while True:
         sent = links.join(nodes.select(F.col("node").alias("other"), scaled.alias("received")), "other")
         inbox = nodes.unionByName(sent.select("node", "received"), allowMissingColumns=True)
-        nodes, seen = materialize_measured(inbox.groupBy("node").agg(*gathered), **measures)
+        nodes, seen = work.materialize_measured(inbox.groupBy("node").agg(*gathered), **measures)
         if not (seen["worst"] or 0.0) > ridge * tolerance:
             return nodes.select("node", "degree", "value")
         memory, size = seen["size"] / size, seen["size"]

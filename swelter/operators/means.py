@@ -4,7 +4,8 @@ Means travel as *sums*: a count ``facts`` and one ``<measure>_sum`` each. Sums a
 locations, grains and stream batches, so every fact weighs the same and no mean is a mean of means.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,17 +13,23 @@ from pyspark.sql import functions as F
 from swelter.functions.columns import is_present
 from swelter.functions.display import bucket_label
 from swelter.operators.star import Star
-from swelter.schemas import MEASURES
+from swelter.schemas import MEASURES, column_names
 
 Grains = dict[str, tuple[str, ...]]
 
 DAILY_GRAINS = {"hour": ("hour",), "minute": ("hour", "minute")}
 PERIOD_GRAINS = {"year": ("year",), "month": ("year", "month"), "day": ("year", "month", "day")}
 GRAINS = PERIOD_GRAINS | DAILY_GRAINS
+# The grains of the stored rollups, in which an hour or a minute belongs to one date.
+DATED_GRAINS = PERIOD_GRAINS | {grain: PERIOD_GRAINS["day"] + fields for grain, fields in DAILY_GRAINS.items()}
 
 SUM_COLUMNS = ("facts", *(f"{measure}_sum" for measure in MEASURES))
 SUMS = "facts bigint, " + ", ".join(f"{measure}_sum double" for measure in MEASURES)
 
+# Where incomplete rows count too, each measure has its own count and total of the values that aren't null or NaN.
+LENIENT_SUMS = ", ".join(f"{measure}_count bigint, {measure}_total double" for measure in MEASURES)
+LENIENT_COLUMNS = tuple(column_names(LENIENT_SUMS))
+
 
 def grain_fields(grain: str, allowed: Grains = GRAINS) -> tuple[str, ...]:
     """The dimension columns that identify a bucket of this grain."""
@@ -58,6 +65,18 @@ def means_of_sums() -> list[Column]:
     return [F.try_divide(f"{measure}_sum", "facts").alias(measure) for measure in MEASURES]
 
 
+def sum_leniently() -> list[Column]:
+    """Aggregates that turn facts into :data:`LENIENT_SUMS`."""
+    values = {measure: F.when(~F.isnan(measure), F.col(measure)) for measure in MEASURES}
+    kinds = {"count": F.count, "total": F.sum}
+    return [kinds[kind](value).alias(f"{measure}_{kind}") for measure, value in values.items() for kind in kinds]
+
+
+def lenient_means() -> list[Column]:
+    """The three means of :data:`LENIENT_SUMS`, each under its measure's name."""
+    return [F.try_divide(f"{measure}_total", f"{measure}_count").alias(measure) for measure in MEASURES]
+
+
 def to_means(sums: DataFrame, *columns: str) -> DataFrame:
     """The given columns and the three means. A bucket with a NaN mean has no row."""
     return sums.select(*columns, *means_of_sums()).dropna(subset=list(MEASURES))
@@ -78,9 +97,9 @@ def named_sums(star: Star, fields: Sequence[str]) -> DataFrame:
 
 
 def add_up_by_grain(
-    sums: DataFrame, keys: Sequence[str], grains: Grains, separator: str = "-", totals: Sequence[str] = SUM_COLUMNS
+    sums: DataFrame, keys: Sequence[str], grains: Grains, totals: Sequence[str] = SUM_COLUMNS
 ) -> DataFrame:
-    """Add up ``totals`` per ``keys``, ``grain`` and ``label``, for nested grains in one shuffle.
+    """Add up ``totals`` per ``keys``, ``grain`` and its fields, for nested grains in one shuffle.
 
     A row with a null calendar field is left out of the grains that use the field.
     """
@@ -91,21 +110,51 @@ def add_up_by_grain(
         F.when((F.col("unused_fields") == len(fields) - len(used)) & is_present(*used), grain)
         for grain, used in grains.items()
     ]
-    labelled = added.withColumns({"grain": F.coalesce(*names), "label": bucket_label(fields, separator)})
-    return labelled.where(F.isnotnull("grain")).drop("unused_fields")
+    return added.withColumn("grain", F.coalesce(*names)).where(F.isnotnull("grain")).drop("unused_fields")
+
+
+def roll_up(star: Star, grains: Collection[str]) -> DataFrame:
+    """The sums of complete rows per name and bucket of the :data:`DATED_GRAINS`; unused fields are null.
+
+    Facts are summed to minutes once. Hours come from those sums, and the calendar grains from the
+    hours, so no single fact is ever repeated per grain. Hours and minutes also have their ``date_id``.
+    """
+    parts = []
+    if DAILY_GRAINS.keys().isdisjoint(grains):
+        sums = named_sums(star, PERIOD_GRAINS["day"])
+    else:
+        sums = named_sums(star, DATED_GRAINS["minute"])
+        for grain in ("minute", "hour"):
+            sums = sums.groupBy("location_name", "date_id", *DATED_GRAINS[grain]).agg(*add_up())
+            parts += [sums.withColumn("grain", F.lit(grain))] if grain in grains else []
+    if calendar := {grain: fields for grain, fields in PERIOD_GRAINS.items() if grain in grains}:
+        unused = {"date_id": F.lit(None).cast("date"), **dict.fromkeys(("hour", "minute"), F.lit(None).cast("int"))}
+        parts.append(add_up_by_grain(sums, ["location_name"], calendar).withColumns(unused))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def bucket_means(star: Star, grain: str, padded: bool = False) -> DataFrame:
-    """The means of complete rows per ``location_name`` and bucket.
+    """The means of complete rows per ``location_name`` and bucket, as a :func:`series`."""
+    return series(named_sums(star, grain_fields(grain)), grain, padded)
+
+
+def series(sums: DataFrame, grain: str, padded: bool = False, lenient: bool = False) -> DataFrame:
+    """Partial sums, or ``lenient`` ones, as means per ``location_name`` and bucket.
 
     ``position`` orders a name's buckets by their numbers; an unpadded ``label`` would sort 10 before 9.
+    A bucket with a null field, or with a missing or NaN mean, has no row.
     """
     fields = grain_fields(grain)
-    sums = named_sums(star, fields).groupBy("location_name", *fields).agg(*add_up())
-    means = to_means(sums, "location_name", *fields)
-    position = F.row_number().over(Window.partitionBy("location_name").orderBy(*fields))
-    label = grain_label(grain, padded)
-    return means.select("location_name", *fields, label.alias("label"), position.alias("position"), *MEASURES)
+    totals, averages = (LENIENT_COLUMNS, lenient_means()) if lenient else (SUM_COLUMNS, means_of_sums())
+    means = sums.groupBy("location_name", *fields).agg(*add_up(totals)).select("location_name", *fields, *averages)
+    position = F.row_number().over(Window.partitionBy("location_name").orderBy(*fields)).alias("position")
+    label = grain_label(grain, padded).alias("label")
+    return means.dropna().select("location_name", *fields, label, position, *MEASURES)
+
+
+def lenient_daily_sums(star: Star) -> DataFrame:
+    """Partial :data:`LENIENT_SUMS` of all joined facts, with ``location_name`` and the fields of a day."""
+    return star.with_names(star.by_code().groupBy("location_id", *PERIOD_GRAINS["day"]).agg(*sum_leniently()))
 
 
 def keep_measures(means: DataFrame, measures: Sequence[str]) -> DataFrame:

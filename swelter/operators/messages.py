@@ -4,10 +4,13 @@ Decoders keep every input row and add a ``reason``, which is null for a usable m
 payload therefore stops nothing, and :func:`accepted` and :func:`rejected` split the input exactly.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swelter.functions import json_values as js
+from swelter.functions import unusual_json
 from swelter.functions.columns import finite_or_null, is_present
 from swelter.functions.json_values import Fields
 from swelter.operators.evaluation import evaluate_once
@@ -38,31 +41,41 @@ def payloads_as_messages(payloads: DataFrame) -> DataFrame:
     )
 
 
-def parse_payloads(messages: DataFrame, fields: Fields = READING_FIELDS) -> DataFrame:
+def parse_payloads(messages: DataFrame, fields: Fields = READING_FIELDS, without: Collection[str] = ()) -> DataFrame:
     """Check that each payload is strict UTF-8 JSON, and add the ``reason`` if it isn't.
 
     ``plain`` marks the plain objects of just ``fields``, which need no parsing. Every other valid
-    payload gets its ``document``, a variant.
+    payload gets its ``document``, a variant. If keys are named in ``without``, an object that has
+    any of them gets ``rest``, its text without these. Only such objects, and the texts that Spark's
+    parser can't judge, are passed to Python.
     """
     texts = messages.withColumn("text", F.try_validate_utf8(F.col("payload").cast("string")))
     marked = texts.withColumn("plain", js.is_plain_object("text", fields))
     parsed = evaluate_once(marked, {"document": F.when(~F.col("plain"), js.parse_strict("text"))})
+    unusual = js.needs_second_look("text", "document")
+    if without:
+        unusual |= F.arrays_overlap(F.map_keys(js.members("document")), F.lit(list(without)))
+    chosen = parsed.withColumn("unusual", F.when(~F.col("plain") & unusual, F.col("text")))
+    reread = evaluate_once(chosen, {"exact": unusual_json.read_exactly(F.col("unusual"), without)})
+    document = F.when(F.isnull("unusual"), F.col("first")).otherwise(unusual_json.as_document("exact"))
+    parsed = evaluate_once(reread.withColumnRenamed("document", "first"), {"document": document})
     reason = (
         F.when(F.col("plain") | F.isnotnull("document"), None)
         .when(F.isnull("payload") | (F.length("payload") == 0), "empty")
         .when(F.isnull("text"), "bad_utf8")
         .otherwise("bad_json")
     )
-    return parsed.withColumn("reason", reason).drop("text")
+    added = {"reason": reason, "rest": F.col("exact.rest")} if without else {"reason": reason}
+    return parsed.withColumns(added).drop("text", "first", "unusual", "exact")
 
 
-def decode(messages: DataFrame, fields: Fields = READING_FIELDS) -> DataFrame:
+def decode(messages: DataFrame, fields: Fields = READING_FIELDS, without: Collection[str] = ()) -> DataFrame:
     """Add a typed column for each of ``fields``, and the first ``reason`` that makes the message unusable."""
     plain = F.col("plain")
     pieces = F.when(plain, F.split(F.col("payload").cast("string"), '"'))
     spelled, parsed = js.plain_values("pieces", fields), js.document_values("document", fields)
     values = {key: F.coalesce(spelled[key], parsed[key]) for key in fields}
-    typed = evaluate_once(parse_payloads(messages, fields).withColumn("pieces", pieces), values)
+    typed = evaluate_once(parse_payloads(messages, fields, without).withColumn("pieces", pieces), values)
     reason = (
         F.when(is_present(*fields), None)
         .when(F.isnotnull("reason"), F.col("reason"))
@@ -89,11 +102,6 @@ def rejected(decoded: DataFrame, stage: str | Column) -> DataFrame:
     return decoded.where(F.isnotnull("reason")).withColumn("stage", F.lit(stage)).select(*column_names(QUARANTINE))
 
 
-def stage_of_reason() -> Column:
-    """Which job would refuse the payload, for a job that does the work of relay and enrichment at once."""
-    return F.when(F.col("reason").isin(*RELAY_REASONS), "relay").otherwise("enrich")
-
-
 class RejectedMessageError(ValueError):
     """A job that was told to be strict met an unusable message."""
 
@@ -115,13 +123,10 @@ def reading_json() -> Column:
 def enriched_json() -> Column:
     """A decoded message's JSON object with the :data:`ADDED_FIELDS` set from the columns of those names.
 
-    The new members are spliced in before the closing brace, so the sender's own keep their exact
-    spelling. Only an object that already has one of the keys is rebuilt, without it.
+    The message must have been decoded ``without`` these fields. The new members are spliced in before
+    the closing brace, so the sender's own keep their exact spelling.
     """
-    stale = F.arrays_overlap(F.map_keys(js.members("document")), F.lit(list(ADDED_FIELDS)))
-    own = F.when(stale, F.to_json(members_except(ADDED_FIELDS))).otherwise(
-        F.btrim(F.col("payload").cast("string"), F.lit(js.JSON_WHITESPACE))
-    )
+    own = F.coalesce("rest", F.btrim(F.col("payload").cast("string"), F.lit(js.JSON_WHITESPACE)))
     added = F.to_json(F.struct(*ADDED_FIELDS), {"ignoreNullFields": "false"})
     return F.concat(F.regexp_replace(own, r"\}\z", ","), F.substr(added, F.lit(2)))
 

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from swelter.session import shuffle_width
+from swelter.functions.columns import place_in_partition
+from swelter.session import cached, shuffle_width
 
 SLICE = "_slice"
 
@@ -23,6 +24,8 @@ MIN_ROWS_PER_SLICE = 1_000
 MAX_ROWS_PER_SLICE = 20_000_000
 MAX_SLICES = 50_000
 SAMPLES_PER_SLICE = 200
+MAX_SAMPLES = 1_000_000
+FULLY_SAMPLED_ROWS = 1_000
 
 
 @dataclass(frozen=True)
@@ -46,18 +49,7 @@ class Slices:
         """
         keys, order = tuple(keys), tuple(order)
         points = rows.select(F.struct(*keys, *order).alias("point"))
-        total = points.count()
-        if count is None:
-            wanted = max(shuffle_width(rows.sparkSession), total // MAX_ROWS_PER_SLICE)
-            count = min(wanted, total // MIN_ROWS_PER_SLICE, MAX_SLICES)
-        if count <= 1 or total == 0:
-            return cls(keys, order)
-        sample = points.sample(min(1.0, count * SAMPLES_PER_SLICE / total), seed=0)
-        in_order = Window.orderBy("point")
-        tiles = sample.withColumn("tile", F.ntile(count).over(in_order))
-        starts = tiles.withColumn("starts", F.col("tile") > F.lag("tile").over(in_order)).where("starts")
-        # As JSON, a level's cuts become one literal whatever their number and types.
-        cuts = [row[0] for row in starts.select(F.to_json("point")).collect()]
+        cuts = [] if count == 1 else _even_cuts(points, count)
         steps = [2**bit for bit in reversed(range(len(cuts).bit_length()))]
         level_type = ArrayType(points.schema["point"].dataType)
         levels = [F.from_json(F.lit(f"[{','.join(cuts[step - 1 :: 2 * step])}]"), level_type) for step in steps]
@@ -82,21 +74,22 @@ class Slices:
 
     def with_row_number(self, rows: DataFrame, name: str) -> DataFrame:
         """Number each key's rows from 1, as a bigint. The result comes in sort order."""
-        sizes = self._summaries(rows, F.count("*"))
-        inside = self.spread(rows).withColumn(name, F.row_number().over(self.window).cast("bigint"))
+        spread = self.spread(rows)
+        inside = spread.withColumn(name, F.row_number().over(self.window).cast("bigint"))
+        sizes = self._summaries(spread, F.count("*"))
         return self._carry(inside, sizes, F.sum, name, lambda own, before: own + F.coalesce(before, F.lit(0)))
 
     def with_previous(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """Add the non-null ``value`` of the key's row just before; null for its first row."""
-        finals = self._summaries(rows, F.max_by(value, F.struct(*self.order) if self.order[1:] else self.order[0]))
-        inside = self.spread(rows).withColumn(name, F.lag(value).over(self.window))
-        return self._carry(inside, finals, F.last, name, F.coalesce)
+        spread = self.spread(rows)
+        finals = self._summaries(spread, F.max_by(value, F.struct(*self.order) if self.order[1:] else self.order[0]))
+        return self._carry(spread.withColumn(name, F.lag(value).over(self.window)), finals, F.last, name, F.coalesce)
 
     def with_prior_max(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """Add the greatest ``value`` among all earlier rows of the key; null for its first row."""
-        peaks = self._summaries(rows, F.max(value))
-        inside = self.spread(rows).withColumn(name, F.max(value).over(_all_before(self.window)))
-        return self._carry(inside, peaks, F.max, name, F.greatest)
+        spread = self.spread(rows)
+        inside = spread.withColumn(name, F.max(value).over(_all_before(self.window)))
+        return self._carry(inside, self._summaries(spread, F.max(value)), F.max, name, F.greatest)
 
     def with_neighbours(self, rows: DataFrame, values: Sequence[str], keep: Column) -> DataFrame:
         """The rows that pass ``keep``, a test that can read the adjacent rows' ``values``.
@@ -156,8 +149,10 @@ class Slices:
             }
         )
 
-    def _summaries(self, rows: DataFrame, summary: Column) -> DataFrame:
-        return self.label(rows).groupBy(*self.keys, SLICE).agg(summary.alias("_carry"))
+    def _summaries(self, spread: DataFrame, summary: Column) -> DataFrame:
+        """Asking for whole rows makes this the same shuffle as the window's, which Spark then runs only once."""
+        whole_rows = spread.selectExpr("inline_outer(array(struct(*)))")
+        return whole_rows.groupBy(*self.keys, SLICE).agg(summary.alias("_carry"))
 
     def _carry(
         self,
@@ -179,6 +174,28 @@ class Slices:
         return joined.withColumn(name, combine(F.col(name), F.col("_carry"))).drop(SLICE, "_carry")
 
 
+def _even_cuts(points: DataFrame, count: int | None) -> list[str]:
+    """Up to ``count - 1`` points that cut the order evenly, from one pass over the rows.
+
+    Each task keeps its first rows and then ever fewer, weighted by how many they stand for. The cuts
+    are returned as JSON, so that many of them become one literal whatever their types.
+    """
+    width, weight = shuffle_width(points.sparkSession), F.col("weight")
+    weighted = points.withColumn("weight", F.greatest(place_in_partition() / FULLY_SAMPLED_ROWS, F.lit(1.0)))
+    with cached(weighted.where(F.rand(0) * weight < 1)) as kept:
+        total = int(kept.agg(F.sum(weight)).first()[0] or 0)
+        count = count or min(max(width, total // MAX_ROWS_PER_SLICE), total // MIN_ROWS_PER_SLICE, MAX_SLICES)
+        if count <= 1 or total == 0:
+            return []
+        least_weight = total / min(count * SAMPLES_PER_SLICE, MAX_SAMPLES)
+        sample = kept.where(F.rand(1 << 40) * least_weight < weight)
+        sample = sample.withColumn("weight", F.greatest(weight, F.lit(least_weight)))
+        reached = F.sum(weight).over(Window.orderBy("point").rowsBetween(Window.unboundedPreceding, 0))
+        tiles = sample.withColumn("tile", F.floor((reached - weight) * count / F.sum(weight).over(Window.orderBy())))
+        starts = tiles.withColumn("starts", F.col("tile") > F.lag("tile").over(Window.orderBy("point")))
+        return [row[0] for row in starts.where("starts").select(F.to_json("point")).collect()]
+
+
 def _at_edge() -> Column:
     return F.col("_opens") | F.col("_closes")
 

@@ -11,20 +11,20 @@ from swelter.operators.ordered import Slices
 from swelter.operators.star import Star
 from swelter.sources.warehouse import Source, open_warehouse, read_facts, read_star
 
+MISSES = {"no_location": "location_id", "no_date": "date_id", "no_time": "time_id", "no_warning": "warning_level"}
 
-def find_orphans(star: Star) -> DataFrame:
-    """The facts that miss at least one dimension, with their four keys and a flag for each."""
-    dimensions = {
-        "no_location": (star.locations, "location_id"),
-        "no_date": (star.dates, "date_id"),
-        "no_time": (star.times, "time_id"),
-        "no_warning": (star.warnings, "warning_level"),
-    }
+
+def with_misses(star: Star) -> DataFrame:
+    """Every fact with the flags of :data:`MISSES`, which tell the dimensions that lack its key."""
     facts = star.facts
-    for flag, (dimension, key) in dimensions.items():
+    for (flag, key), dimension in zip(MISSES.items(), (star.locations, star.dates, star.times, star.warnings)):
         facts = join_lookup(facts, dimension.select(key, F.lit(False).alias(flag)), [key], "left")
-    flagged = facts.select("id", *[key for _, key in dimensions.values()], *dimensions).fillna(True, list(dimensions))
-    return flagged.where(any_of(map(F.col, dimensions)))
+    return facts.fillna(True, list(MISSES))
+
+
+def find_orphans(star: Star) -> DataFrame:
+    """The facts that miss at least one dimension, with their four keys and a flag for each."""
+    return with_misses(star).select("id", *MISSES.values(), *MISSES).where(any_of(map(F.col, MISSES)))
 
 
 def orphan_facts(spark: SparkSession, source: Source) -> DataFrame:

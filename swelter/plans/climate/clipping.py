@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from swelter.operators.evaluation import evaluate_once
 from swelter.operators.facts import dated_facts
 from swelter.operators.lookup import join_lookup
-from swelter.scratch import materialize, materialize_measured
+from swelter.scratch import Workspace, materialize, materialize_measured, workspace
 from swelter.session import shuffle_width
 from swelter.sources.warehouse import Source, read_facts
 
@@ -58,7 +58,9 @@ def clip_monthly(facts: DataFrame, deviations: float = 3.0, max_values_in_row: i
     if not seen["groups"]:
         return _clip_in_rows(values, deviations)
     in_small, in_large = (join_lookup(values, large, _GROUP, how) for how in ("left_anti", "left_semi"))
-    return _clip_in_rows(in_small, deviations).unionByName(_clip_in_passes(in_large, large, deviations))
+    with workspace(facts.sparkSession) as work:
+        clipped = materialize(_clip_in_passes(in_large, large, deviations, work))
+    return _clip_in_rows(in_small, deviations).unionByName(clipped)
 
 
 def _clip_in_rows(values: DataFrame, deviations: float) -> DataFrame:
@@ -70,9 +72,9 @@ def _clip_in_rows(values: DataFrame, deviations: float) -> DataFrame:
     return clipped.selectExpr(*_GROUP, "facts", "bigint(last.kept) AS kept", "last.mean AS temperature")
 
 
-def _clip_in_passes(values: DataFrame, groups: DataFrame, deviations: float) -> DataFrame:
+def _clip_in_passes(values: DataFrame, groups: DataFrame, deviations: float, work: Workspace) -> DataFrame:
     """Each pass reads only the groups' different values with their counts, and stores one row per group."""
-    histogram = materialize(values.groupBy(*_GROUP, F.col("temperature").alias("value")).count())
+    histogram = work.materialize(values.groupBy(*_GROUP, F.col("temperature").alias("value")).count())
     value, count, mean, low, high = map(F.col, ("value", "count", "temperature", "low", "high"))
     summary = [
         F.sum(count).alias("kept"),
@@ -88,8 +90,8 @@ def _clip_in_passes(values: DataFrame, groups: DataFrame, deviations: float) ->
     while True:
         inside = histogram.join(ranges.select(*_GROUP, "facts", low, high), _GROUP).where(value.between(low, high))
         means = inside.groupBy(*_GROUP).agg((F.sum(value * count) / F.sum(count)).alias("temperature"))
-        spreads = inside.join(materialize(means), _GROUP).groupBy(*_GROUP, "facts", mean).agg(*summary)
-        ranges, seen = materialize_measured(spreads.withColumns(narrowed), shrinking=F.count_if("shrinks"))
+        spreads = inside.join(work.materialize(means), _GROUP).groupBy(*_GROUP, "facts", mean).agg(*summary)
+        ranges, seen = work.materialize_measured(spreads.withColumns(narrowed), shrinking=F.count_if("shrinks"))
         if not seen["shrinking"]:
             return ranges.select(*_GROUP, "facts", "kept", "temperature")
 

@@ -34,7 +34,7 @@ def backfill(readings: DataFrame, facts: Table, quarantine: Table, after_id: int
     usable = _new_to(facts, readings.where(F.isnull(reason)))
     ranked = Slices.of(readings, [], ["reading_id"]).with_row_number(usable, "rank")
     numbered = ranked.withColumn("id", F.col("rank") + after_id)
-    facts.append(as_fact_rows(enrich(numbered, "read_at"), keep=["reading_id", "id"]))
+    facts.append(as_fact_rows(enrich(numbered, "read_at"), keep=["reading_id", "id"]).hint("rebalance", "date_id"))
 
 
 def _new_to(table: Table, readings: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
 """The whole path in one batch run: sensor bytes, facts, star join and hourly means."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swelter.operators import means, messages
-from swelter.operators.enrichment import as_fact_rows, enrich
-from swelter.operators.fact_ids import ARRIVAL_ORDER, IdBlock
+from swelter.operators.enrichment import as_fact_rows, through_all_stages
+from swelter.operators.fact_ids import MESSAGE_KEY, IdBlock
 from swelter.operators.star import Star
-from swelter.scratch import scratch_folder
-from swelter.session import cached
+from swelter.scratch import scratch_folder, workspace
 from swelter.sources.fact_stores import FolderFacts
 from swelter.sources.tables import Table
 from swelter.sources.warehouse import Source, read_star, read_table
@@ -15,12 +15,11 @@ from swelter.sources.warehouse import Source, read_star, read_table
 
 def rebuild_facts(payloads: DataFrame, facts: Table, quarantine: Table) -> None:
     """Replace both tables: every payload becomes either one fact or one quarantined row."""
-    landed = messages.payloads_as_messages(payloads)
-    ids = IdBlock.reserve(landed, after=0)
-    with cached(messages.outcomes(messages.decode(landed))) as decoded:
-        quarantine.replace(messages.rejected(decoded, messages.stage_of_reason()))
-        rows = as_fact_rows(enrich(messages.accepted(decoded), "sent_at"), keep=ARRIVAL_ORDER)
-        facts.replace(ids.assign(rows).hint("rebalance", "date_id"))
+    with workspace(payloads.sparkSession) as work:
+        judged = work.materialize(through_all_stages(messages.payloads_as_messages(payloads)))
+        quarantine.replace(messages.rejected(judged, F.col("stage")))
+        rows = as_fact_rows(messages.accepted(judged), keep=MESSAGE_KEY)
+        facts.replace(IdBlock.reserve(rows, after=0).assign(rows).hint("rebalance", "date_id"))
 
 
 def hourly_means(star: Star) -> DataFrame:

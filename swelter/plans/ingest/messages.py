@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swelter.functions.columns import place_in_partition
 from swelter.operators import messages
 from swelter.operators.messages import QUARANTINE, READING_FIELDS, accepted, decode
 from swelter.schemas import MESSAGES
@@ -13,9 +14,6 @@ from swelter.sources.warehouse import Source, read_table
 
 READING_JSON = "location string, temperature double, humidity double"
 
-# monotonically_increasing_id() keeps a row's place within its partition in this many low bits.
-_ROW_NUMBER_BITS = 33
-
 
 def decode_readings(spark: SparkSession, source: Source) -> DataFrame:
     """The raw messages that are usable readings, with their three fields typed."""
@@ -44,7 +42,7 @@ def replay_readings(readings: DataFrame, topic: Topic) -> None:
     topic.publish(
         readings.select(
             F.spark_partition_id().cast("bigint").alias("topic_partition"),
-            (F.monotonically_increasing_id() % 2**_ROW_NUMBER_BITS).alias("message_offset"),
+            place_in_partition().alias("message_offset"),
             F.col("read_at").alias("sent_at"),
             messages.reading_json().cast("binary").alias("payload"),
             "reading_id",

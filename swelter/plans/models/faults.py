@@ -1,6 +1,6 @@
 """Ranking sensors for maintenance visits.
 
-Each location is measured for six signs of trouble. The first three compare it with its
+Each location is measured for seven signs of trouble. The first three compare it with its
 neighbours, so that shared weather cancels out. What is healthy is learned from the network
 itself, as each sign's median and spread, which a minority of broken sensors can't shift.
 
@@ -10,100 +10,114 @@ itself, as each sign's median and spread, which a minority of broken sensors can
 ``sun``      °C by which its daily swing exceeds theirs, as when the sun heats it
 ``errors``   the share of its temperatures that are missing or impossible
 ``stuck``    the share of its facts from hours in which its temperature never moved
-``silence``  the days since it last reported
+``clock``    the share of its facts with a missing, malformed or impossible time
+``silence``  the days since it last reported with a sound time
 ===========  ======================================================================
 """
 
 import math
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from swelter.functions.clock import MINUTES_PER_HOUR
-from swelter.functions.columns import floor_to
-from swelter.operators.facts import timed_facts
+from swelter.functions.clock import MINUTES_PER_HOUR, is_time_key, minute_of_keys
+from swelter.functions.columns import floor_to, is_present
+from swelter.operators.areas import with_area_gap
 from swelter.operators.least_squares import fit_least_squares
 from swelter.operators.ordered import Slices
-from swelter.operators.spatial import located, neighbourhoods, with_neighbour_median
+from swelter.operators.spatial import located
 from swelter.plans.defaults import TODAY
 from swelter.plans.models.features import day_cycle, is_plausible, year_cycle
 from swelter.scratch import materialize, materialize_measured
 from swelter.sources.warehouse import Source, read_facts, read_locations
 
 # The least spread assumed for each sign, so that trifles don't stand out in a very uniform network.
-MIN_SPREADS = {"drift": 0.6, "noise": 0.4, "sun": 0.4, "errors": 0.01, "stuck": 0.02, "silence": 5.0}
+MIN_SPREADS = {"drift": 0.6, "noise": 0.4, "sun": 0.4, "errors": 0.01, "stuck": 0.02, "clock": 0.02, "silence": 5.0}
 
-HISTORY = timedelta(days=3 * 365)
 SHARED_WEATHER_KM = 60.0
+# With less than this to go on, a sign is unknown, and the location's status says so.
 MIN_HOURS_FOR_SWING = 50
 MIN_DAYS_COMPARED = 20
+# A clock that was never set starts in this year.
+UNSET_CLOCK_YEAR = 1970
 
 SUSPECT_SCORE = 4.0
 # Silence alone makes a suspect, but a long retired sensor shouldn't outrank one that reports wrong values.
 MAX_SILENCE_SCORE = SUSPECT_SCORE
+# No network is so broken that a sensor with this much of a sign is healthy.
+FAILURE_LEVELS = {"errors": 0.5, "stuck": 0.5, "clock": 0.5, "silence": 365}
 
 _IQR_PER_SD = 1.349
 
 
 def measure_signs(facts: DataFrame, locations: DataFrame, today: date) -> DataFrame:
-    """The name, ``facts`` and six signs of each listed location. A sign without enough to go on is null."""
-    hours = materialize(_summarize_hours(facts.where(F.col("date_id").between(today - HISTORY, today))))
+    """The name, all ``facts`` and seven signs of each listed location. A sign without enough to go on is null."""
+    hours = materialize(_summarize_hours(facts, today))
+
+    def share(condition: Column) -> Column:
+        return F.sum(F.col("facts") * condition.cast("int")) / F.sum("facts")
+
     failures = hours.groupBy("location_id").agg(
         F.sum("facts").alias("facts"),
         (F.sum("errors") / F.sum("facts")).alias("errors"),
-        (F.sum(F.col("facts") * F.col("frozen").cast("int")) / F.sum("facts")).alias("stuck"),
+        share(F.col("frozen")).alias("stuck"),
+        share(F.isnull("start")).alias("clock"),
         F.datediff(F.lit(today), F.max("date_id")).alias("silence"),
     )
     terms = {"level": F.lit(100.0), **year_cycle(), **day_cycle(F.col("start") + MINUTES_PER_HOUR // 2)}
-    sound = hours.where(F.isnotnull("temperature") & ~F.col("frozen")).withColumns(terms)
+    sound = hours.where(is_present("start", "temperature") & ~F.col("frozen")).withColumns(terms)
     fits = fit_least_squares(sound, ["location_id"], list(terms), "temperature", ridge=1.0)
-    cycles = materialize(fits.where(F.col("cases") >= MIN_HOURS_FOR_SWING).select("location_id", "weights"))
+    cycles = fits.where(F.col("cases") >= MIN_HOURS_FOR_SWING).select("location_id", "weights")
+    cycles = materialize(cycles.join(located(locations), "location_id"))
 
-    near = neighbourhoods(located(locations), SHARED_WEATHER_KM)
-    signs = locations.select("location_id", "location_name").join(failures, "location_id")
-    for compared in (_drift_and_noise(sound, cycles, near), _excess_swing(cycles, near)):
-        signs = signs.join(compared, "location_id", "left")
-    return signs.select("location_id", "location_name", "facts", *MIN_SPREADS)
+    signs = locations.select("location_id", "location_name")
+    for measured in (failures, _drift_and_noise(sound, cycles), _excess_swing(cycles)):
+        signs = signs.join(measured, "location_id", "left")
+    return signs.fillna(0, "facts").select("location_id", "location_name", "facts", *MIN_SPREADS)
 
 
-def _summarize_hours(facts: DataFrame) -> DataFrame:
-    """One row per location and hour, so the facts are read once. ``frozen`` takes three equal values or two hours."""
+def _summarize_hours(facts: DataFrame, today: date) -> DataFrame:
+    """One row per location and hour, so the facts are read once. ``frozen`` takes three equal values or two hours.
+
+    A location's facts with missing, malformed or impossible keys form one more row, without date and ``start``.
+    """
     plausible = F.when(is_plausible(), F.col("temperature"))
-    by_hour = timed_facts(facts).groupBy("location_id", "date_id", floor_to("minute", MINUTES_PER_HOUR).alias("start"))
-    hours = by_hour.agg(
+    is_timed = is_time_key() & (F.year("date_id") > UNSET_CLOCK_YEAR) & (F.col("date_id") <= today)
+    keys = {"date_id": F.col("date_id"), "start": floor_to(minute_of_keys(), MINUTES_PER_HOUR)}
+    hours = facts.groupBy("location_id", *[F.when(is_timed, key).alias(name) for name, key in keys.items()]).agg(
         F.count("*").alias("facts"),
         F.count_if(F.isnull(plausible)).alias("errors"),
         F.avg(plausible).alias("temperature"),
         F.when(F.min(plausible) == F.max(plausible), F.min(plausible)).alias("only_value"),
     )
-    held_over = F.col("only_value") == F.lag("only_value").over(Window.partitionBy("location_id").orderBy("start"))
-    repeated = F.isnotnull("only_value") & (F.col("facts") - F.col("errors") >= 3)
+    only_value = F.when(F.isnotnull("start"), F.col("only_value"))
+    held_over = only_value == F.lag(only_value).over(Window.partitionBy("location_id").orderBy("start"))
+    repeated = F.isnotnull(only_value) & (F.col("facts") - F.col("errors") >= 3)
     return hours.withColumn("frozen", F.coalesce(held_over | repeated, F.lit(False))).drop("only_value")
 
 
-def _drift_and_noise(hours: DataFrame, cycles: DataFrame, near: DataFrame) -> DataFrame:
+def _drift_and_noise(hours: DataFrame, cycles: DataFrame) -> DataFrame:
     """Daily means are first freed of the daily cycle, since neighbours report at different times of day."""
     averaged = ("temperature", "day_sin", "day_cos")
     days = hours.groupBy("location_id", "date_id").agg(*[F.avg(name).alias(name) for name in averaged])
     level = "temperature - weights.day_sin * day_sin - weights.day_cos * day_cos AS level"
-    levels = days.join(cycles, "location_id").selectExpr("location_id", "unix_date(date_id) AS day", level)
-    compared = with_neighbour_median(levels, near, "level", per=["day"]).where("neighbours > 0")
+    levels = days.join(cycles, "location_id").selectExpr("location_id", "site", "unix_date(date_id) AS day", level)
+    compared = with_area_gap(materialize(levels), "level", SHARED_WEATHER_KM, per=["day"])
 
-    gap = F.col("level") - F.col("neighbour_median")
-    trend_sd = F.regr_slope(gap, "day") * F.stddev_pop("day")
+    trend_sd = F.regr_slope("gap", "day") * F.stddev_pop("day")
     # A steady climb covers √12 of its own standard deviations.
     trends = compared.groupBy("location_id").agg(
         F.count("*").alias("days"),
         (trend_sd * math.sqrt(12)).alias("drift"),
-        F.sqrt(F.greatest(F.var_pop(gap) - trend_sd * trend_sd, F.lit(0.0))).alias("noise"),
+        F.sqrt(F.greatest(F.var_pop("gap") - trend_sd * trend_sd, F.lit(0.0))).alias("noise"),
     )
     return trends.where(F.col("days") >= MIN_DAYS_COMPARED).drop("days")
 
 
-def _excess_swing(cycles: DataFrame, near: DataFrame) -> DataFrame:
-    swings = cycles.select("location_id", F.hypot("weights.day_sin", "weights.day_cos").alias("swing"))
-    return with_neighbour_median(swings, near, "swing").selectExpr("location_id", "swing - neighbour_median AS sun")
+def _excess_swing(cycles: DataFrame) -> DataFrame:
+    swings = cycles.select("location_id", "site", F.hypot("weights.day_sin", "weights.day_cos").alias("swing"))
+    return with_area_gap(swings, "swing", SHARED_WEATHER_KM).selectExpr("location_id", "gap AS sun")
 
 
 def _score(sign: str, quartiles: list[float] | None) -> Column:
@@ -111,18 +125,28 @@ def _score(sign: str, quartiles: list[float] | None) -> Column:
     low, healthy, high = quartiles or (0.0, 0.0, 0.0)
     departure = (F.col(sign) - healthy) / max((high - low) / _IQR_PER_SD, MIN_SPREADS[sign])
     if sign == "silence":
+        # A location that never reported has no figure, and so gets the most.
         departure = F.least(departure, F.lit(MAX_SILENCE_SCORE))
-    return F.greatest(F.abs(departure) if sign == "drift" else departure, F.lit(0.0))
+    least = F.when(F.col(sign) >= FAILURE_LEVELS.get(sign, math.inf), SUSPECT_SCORE).otherwise(0.0)
+    return F.greatest(F.abs(departure) if sign == "drift" else departure, least)
 
 
 def rank_sensors(facts: DataFrame, locations: DataFrame, today: date) -> DataFrame:
-    """Every listed location with facts, worst first: its signs, its ``main_sign``, and that sign's ``score``."""
+    """Every listed location, worst first: its signs, its ``main_sign``, that sign's ``score``, and a ``status``.
+
+    The status is ``suspect``, or else ``too little data`` if any sign is unknown, or else ``healthy``.
+    """
     quartiles = {sign: F.percentile_approx(sign, [0.25, 0.5, 0.75]) for sign in MIN_SPREADS}
     signs, healthy = materialize_measured(measure_signs(facts, locations, today), **quartiles)
-    scores = [F.struct(_score(sign, healthy[sign]).alias("score"), F.lit(sign).alias("main_sign")) for sign in healthy]
-    scored = signs.withColumn("worst", F.greatest(*scores)).withColumn("health", -F.col("worst.score"))
-    ranked = Slices.of(scored, [], ["health", "location_id"]).with_row_number(scored, "rank")
-    return ranked.select("rank", *signs.columns, "worst.*", (F.col("worst.score") >= SUSPECT_SCORE).alias("suspect"))
+    scored = signs.withColumn("scores", F.array(*[_score(sign, healthy[sign]) for sign in MIN_SPREADS]))
+    score = F.array_max("scores")
+    main_sign = F.element_at(F.lit(list(MIN_SPREADS)), F.array_position("scores", score).cast("int"))
+    suspect = score >= SUSPECT_SCORE
+    status = F.when(suspect, "suspect").when(is_present(*MIN_SPREADS), "healthy").otherwise("too little data")
+    verdict = {"score": score, "main_sign": F.when(score > 0, main_sign), "suspect": suspect, "status": status}
+    judged = scored.withColumns({**verdict, "health": -score}).drop("scores")
+    ranked = Slices.of(judged, [], ["health", "location_id"]).with_row_number(judged, "rank")
+    return ranked.select("rank", *signs.columns, *verdict)
 
 
 def detect_faulty_sensors(spark: SparkSession, source: Source, today: date = TODAY) -> DataFrame:

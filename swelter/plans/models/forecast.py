@@ -104,7 +104,7 @@ def predict_warnings(facts: DataFrame, locations: DataFrame, start: date, end: d
     )
     if 0 < seen["warned"] < seen["cases"]:
         labelled = {"features": array_to_vector(F.col("inputs")), "label": F.col("warned").cast("double")}
-        learner = LogisticRegression(regParam=WARNING_RIDGE / seen["cases"], maxIter=25, tol=1e-4)
+        learner = LogisticRegression(regParam=WARNING_RIDGE / seen["cases"], maxIter=2**31 - 1, tol=1e-5)
         model = learner.fit(cases.where(is_training).withColumns(labelled))
         odds = F.exp(sum(F.col("inputs")[i] * float(w) for i, w in enumerate(model.coefficients)) + model.intercept)
     else:

@@ -1,18 +1,20 @@
 """Zones of similar climate."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swelter.functions.columns import is_finite, sample_sd
+from swelter.functions.columns import is_finite, sample_sd, sum_of
 from swelter.scratch import materialize_measured
 from swelter.sources.warehouse import Source, read_facts
 
 PROFILE = ("temperature", "temperature_sd", "humidity")
 
-MAX_ITERATIONS = 200
-MAX_STARTS = 5
+# The fit ends when no centre moves further than this, in standard deviations.
+TOLERANCE = 1e-3
 # A spread this small beside the values themselves is only the noise of floating-point sums.
 NEGLIGIBLE_SPREAD = 1e-12
 
@@ -32,7 +34,7 @@ def climate_profiles(facts: DataFrame, min_facts: int = 30) -> DataFrame:
 def assign_zones(profiles: DataFrame, zones: int = 4, seed: int = 0) -> DataFrame:
     """Add ``zone``, by k-means on the profiles scaled to mean 0 and variance 1.
 
-    Now and then k-means leaves a zone empty; it is then started again from other centres.
+    The fit runs until it has settled. No zone stays empty while a profile lies off its own zone's centre.
     """
     statistics = {f"{name}_{f.__name__}": f(name) for name in PROFILE for f in (F.avg, F.stddev_pop)}
     stored, seen = materialize_measured(profiles, locations=F.count("*"), **statistics)
@@ -43,12 +45,38 @@ def assign_zones(profiles: DataFrame, zones: int = 4, seed: int = 0) -> DataFram
         centre, spread = seen[f"{name}_avg"], seen[f"{name}_stddev_pop"]
         return (F.col(name) - centre) / spread if spread > NEGLIGIBLE_SPREAD * abs(centre) else F.lit(0.0)
 
-    points = stored.withColumn("features", array_to_vector(F.array(*map(scaled, PROFILE))))
-    for start in range(MAX_STARTS):
-        model = KMeans(k=zones, seed=seed + start, maxIter=MAX_ITERATIONS, tol=1e-3, predictionCol="zone").fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == min(zones, seen["locations"]):
-            break
-    return model.transform(points).drop("features")
+    points = stored.withColumn("point", F.array(*map(scaled, PROFILE)))
+    learner = KMeans(k=zones, seed=seed, maxIter=2**31 - 1, tol=TOLERANCE)
+    model = learner.fit(points.select(array_to_vector(F.col("point")).alias("features")))
+    centres = settle(points, {zone: centre.tolist() for zone, centre in enumerate(model.clusterCenters())}, zones)
+    return points.withColumn("zone", _nearest(centres)["zone"]).drop("point")
+
+
+def settle(points: DataFrame, centres: dict[int, list[float]], zones: int) -> dict[int, list[float]]:
+    """Go on with k-means on ``point`` from the given centres, giving an empty zone the point that lies farthest out."""
+    while True:
+        assigned = points.select("point", _nearest(centres).alias("nearest")).select("point", "nearest.*")
+        found = assigned.groupBy("zone").agg(
+            F.array(*[F.avg(F.col("point")[axis]) for axis in range(len(PROFILE))]).alias("centre"),
+            F.when(F.min("point") < F.max("point"), F.max(F.struct("distance", "point"))).alias("farthest"),
+        )
+        rows = found.collect()
+        moved, outliers = {row.zone: row.centre for row in rows}, [row.farthest for row in rows if row.farthest]
+        if outliers and len(moved) < zones:
+            moved[min(set(range(zones)) - moved.keys())] = max(outliers).point
+        elif all(math.dist(centre, centres[zone]) <= TOLERANCE for zone, centre in moved.items()):
+            return centres
+        if moved == centres:
+            return centres
+        centres = moved
+
+
+def _nearest(centres: dict[int, list[float]]) -> Column:
+    def to(zone: int) -> Column:
+        distance = sum_of(F.pow(F.col("point")[axis] - at, 2) for axis, at in enumerate(centres[zone]))
+        return F.struct(distance.alias("distance"), F.lit(zone).alias("zone"))
+
+    return F.array_min(F.array(*map(to, centres)))
 
 
 def climate_zones(spark: SparkSession, source: Source, zones: int = 4, seed: int = 0) -> DataFrame:

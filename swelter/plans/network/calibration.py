@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swelter.operators.facts import daily_temperatures
+from swelter.operators.evaluation import evaluate_once
+from swelter.operators.facts import daily_temperatures, in_blocks
 from swelter.operators.laplacian import fit_node_values
 from swelter.operators.spatial import located, sites_within
 from swelter.plans.defaults import NEIGHBOUR_RADIUS_KM
@@ -18,13 +19,16 @@ def pair_differences(
     places = located(locations)
     near = sites_within(places, places.toDF("neighbour_id", "other"), radius_km).where("location_id < neighbour_id")
     pairs = materialize(near.select("location_id", "neighbour_id"))
-    daily = materialize(daily_temperatures(facts))
-    theirs = daily.toDF("neighbour_id", "date_id", "their_temperature")
-    common = daily.join(pairs, "location_id").join(theirs, ["neighbour_id", "date_id"])
-    compared = common.groupBy(F.col("location_id").alias("node"), F.col("neighbour_id").alias("other")).agg(
-        F.avg(F.col("temperature") - F.col("their_temperature")).alias("difference"), F.count("*").alias("days")
-    )
-    return compared.where(F.col("days") >= min_days).drop("days")
+    by_date = F.map_from_entries("days").alias("ours")
+    blocks = materialize(in_blocks(daily_temperatures(facts)).select("location_id", "block", by_date))
+    theirs = blocks.toDF("neighbour_id", "block", "theirs")
+    both = blocks.join(pairs, "location_id").join(theirs, ["neighbour_id", "block"])
+    gaps = F.array_compact(F.map_values(F.map_zip_with("ours", "theirs", lambda _, ours, other: ours - other)))
+    total = F.aggregate("gaps", F.lit(0.0), lambda so_far, gap: so_far + gap)
+    compared = evaluate_once(both, {"gaps": gaps}).groupBy("location_id", "neighbour_id")
+    sums = compared.agg(F.sum(total).alias("total"), F.sum(F.size("gaps")).alias("days"))
+    enough = sums.where(F.col("days") >= max(min_days, 1))
+    return enough.selectExpr("location_id AS node", "neighbour_id AS other", "total / days AS difference")
 
 
 def sensor_offsets(

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swelter.operators.facts import daily_temperatures
-from swelter.operators.spatial import located, nearest_neighbours, neighbourhoods, with_neighbour_median
+from swelter.operators.facts import daily_temperatures, in_blocks
+from swelter.operators.neighbour_medians import with_neighbour_median
+from swelter.operators.spatial import located, nearest_neighbours, neighbourhoods
 from swelter.plans.defaults import NEIGHBOUR_RADIUS_KM
 from swelter.sources.warehouse import Source, read_facts, read_locations
 
@@ -16,7 +17,7 @@ def nearest_locations(spark: SparkSession, source: Source, places: int = 3, radi
 def beside_neighbours(facts: DataFrame, locations: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -> DataFrame:
     """Each location's daily mean ``temperature``, how many ``neighbours`` have one that day, and their median."""
     near = neighbourhoods(located(locations), radius_km)
-    compared = with_neighbour_median(daily_temperatures(facts), near, "temperature", per=["date_id"])
+    compared = with_neighbour_median(in_blocks(daily_temperatures(facts)), near)
     return compared.withColumnRenamed("neighbour_median", "neighbour_temperature")
 
 

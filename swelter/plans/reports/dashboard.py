@@ -1,87 +1,48 @@
-"""Everything on the report page of one location, from a single scan of its facts."""
+"""Everything on the report page of one location, from a single scan of its facts or from the live pages."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swelter.functions.columns import any_of
+from swelter.functions.columns import is_present
 from swelter.operators import means
-from swelter.operators.latest import condition_texts
 from swelter.operators.star import Star, is_complete, trailing_period
 from swelter.plans.defaults import HOME_LOCATION, TODAY
-from swelter.plans.reports.locations import resolve_names
+from swelter.plans.reports.page import Page
 from swelter.schemas import MEASURES
 from swelter.sources.warehouse import Source, read_star
+from swelter.streaming.pages import LivePages
 
 _LATEST = ("id", *MEASURES, "warning_level")
 
 
-@dataclass(frozen=True)
-class Page:
-    """The choices that a visitor makes on the page."""
-
-    location_name: str
-    day: date
-    period: tuple[date, date]
-    daily_grain: str = "hour"
-    period_grain: str = "day"
-    daily_measures: Sequence[str] = MEASURES
-    period_measures: Sequence[str] = MEASURES
-
-    def __post_init__(self) -> None:
-        means.grain_fields(self.daily_grain, means.DAILY_GRAINS)
-        means.grain_fields(self.period_grain, means.PERIOD_GRAINS)
-        means.chosen_measures([*self.daily_measures, *self.period_measures])
-
-
 def page_values(star: Star, page: Page) -> DataFrame:
-    """One row per value on the page: ``panel``, ``label``, ``measure``, ``amount`` and the text ``shown``.
-
-    The panels are ``location``, ``current``, ``daily`` and ``period``. The facts are read once
-    for all of them, so the panels agree even while the loader appends.
-    """
+    """Every value on the page. The facts are read once for all panels, so these agree even while the loader appends."""
     here = star.at(page.location_name)
-    coordinates = F.array(*[_value(name, F.col(name)) for name in ("latitude", "longitude")])
-    heading = resolve_names(here.locations).select(
-        F.lit("location").alias("panel"), F.lit("").alias("label"), F.inline(coordinates)
-    )
-
-    texts = dict(zip(MEASURES, condition_texts().values())) | {"warning_level": F.col("warning_text")}
-    current = F.array(*[_value(name, F.col(name), text) for name, text in texts.items()])
-    averages = dict(zip(MEASURES, means.means_of_sums()))
-    drawn = F.array(*[_value(name, mean) for name, mean in averages.items()])
-    panel = F.col("panel")
-    values = F.when(panel == "current", current).when(~any_of(map(F.isnan, averages.values())), drawn)
-    chosen = (
-        F.when(panel == "daily", F.col("measure").isin(*page.daily_measures))
-        .when(panel == "period", F.col("measure").isin(*page.period_measures))
-        .otherwise(True)
-    )
-    buckets = _panel_buckets(here, page).join(here.warnings, "warning_level")
-    return heading.unionByName(buckets.select("panel", "label", F.inline(values)).where(chosen))
+    shown = {
+        measure: F.when(F.col("panel") == "current", F.col(measure)).otherwise(mean)
+        for measure, mean in zip(MEASURES, means.lenient_means())
+    }
+    panels = _panel_buckets(here, page).withColumns(shown).join(here.warnings, "warning_level")
+    return page.lay_out(panels, here.locations)
 
 
 def _panel_buckets(star: Star, page: Page) -> DataFrame:
     """The sums and the latest fact of each chart bucket, and of the whole history as panel ``current``."""
     history = star.history()
     complete, day = is_complete(history), F.col("date_id")
+    in_period = day.between(*page.period) & complete if page.period else is_present(*means.GRAINS[page.period_grain])
     labels = {
         "current": F.lit(""),
         "daily": F.when((day == page.day) & complete, means.grain_label(page.daily_grain)),
-        "period": F.when(day.between(*page.period) & complete, means.grain_label(page.period_grain)),
+        "period": F.when(in_period, means.grain_label(page.period_grain)),
     }
-    latest = [F.max_by(name, "id").alias(name) for name in _LATEST]
-    cells = history.withColumns(labels).groupBy(*labels).agg(*means.sum_facts(), *latest)
-    by_panel = cells.unpivot([*means.SUM_COLUMNS, *_LATEST], list(labels), "panel", "label")
-    return by_panel.where(F.isnotnull("label")).groupBy("panel", "label").agg(*means.add_up(), *latest)
-
-
-def _value(measure: str, amount: Column, shown: Column | None = None) -> Column:
-    text = F.lit(shown).cast("string")
-    return F.struct(F.lit(measure).alias("measure"), amount.cast("double").alias("amount"), text.alias("shown"))
+    latest, totals = [F.max_by(name, "id").alias(name) for name in _LATEST], means.LENIENT_COLUMNS
+    cells = history.withColumns(labels).groupBy(*labels).agg(*means.sum_leniently(), *latest)
+    by_panel = cells.unpivot([*totals, *_LATEST], list(labels), "panel", "label")
+    return by_panel.where(F.isnotnull("label")).groupBy("panel", "label").agg(*means.add_up(totals), *latest)
 
 
 def dashboard_refresh(
@@ -96,12 +57,16 @@ def dashboard_refresh(
     period_grain: str = "day",
     daily_measures: Sequence[str] = MEASURES,
     period_measures: Sequence[str] = MEASURES,
+    all_history: bool = False,
+    pages: str | None = None,
 ) -> DataFrame:
     """One refresh of a location's page: coordinates, current conditions, a day's chart and a period's chart.
 
-    The day defaults to ``today``, and the period to the 31 dates that end on it.
+    The day defaults to ``today``, and the period to the 31 dates that end on it. With ``all_history``
+    the period chart covers everything, incomplete rows included. With ``pages``, the output of
+    :func:`~swelter.streaming.pages.stream_pages`, the page is served from there and no fact is read.
     """
     first, last = trailing_period(today)
-    period = (start or first, end or last)
+    period = None if all_history else (start or first, end or last)
     page = Page(location_name, day or today, period, daily_grain, period_grain, daily_measures, period_measures)
-    return page_values(read_star(spark, source), page)
+    return LivePages(spark, pages, source).serve(page) if pages else page_values(read_star(spark, source), page)

@@ -7,7 +7,7 @@ from swelter.operators.ordered import Slices
 from swelter.operators.star import HISTORY_COLUMNS, Star, is_complete
 from swelter.plans.defaults import HOME_LOCATION
 from swelter.scratch import scratch_folder
-from swelter.sources.tables import Table
+from swelter.sources.fact_stores import store_by_date
 from swelter.sources.warehouse import Source, read_star
 
 
@@ -35,6 +35,5 @@ def location_history(spark: SparkSession, source: Source, location_name: str = H
 
 def history_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Replace the analysts' wide table of all joined facts, and report per date what it now holds."""
-    export = Table(spark, output or scratch_folder(spark, "history"))
-    export.replace(read_star(spark, source).history())
+    export = store_by_date(read_star(spark, source).history(), output or scratch_folder(spark, "history"))
     return summarize_history(export.read())

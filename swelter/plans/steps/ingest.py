@@ -7,13 +7,14 @@ from swelter.functions import clock
 from swelter.functions.heat import level_of
 from swelter.functions.json_values import Fields
 from swelter.operators.enrichment import as_fact_rows, enrich
-from swelter.operators.fact_ids import ARRIVAL_ORDER, highest_id
-from swelter.operators.messages import ENRICHED_FIELDS, READING_FIELDS, accepted, decode, reading_json
+from swelter.operators.fact_ids import MESSAGE_KEY, highest_id
+from swelter.operators.messages import ENRICHED_FIELDS, READING_FIELDS, accepted, decode, outcomes, reading_json
 from swelter.operators.ordered import Slices
 from swelter.scratch import scratch_folder
+from swelter.session import cached
 from swelter.sources.fact_stores import FolderFacts
-from swelter.sources.tables import Batch
-from swelter.sources.topics import stream_table
+from swelter.sources.ledger import new_messages
+from swelter.sources.topics import BOUNDED_BATCHES, stream_table
 from swelter.sources.warehouse import Source, read_facts, read_table
 from swelter.streaming.load import append_facts, count_stored, stream_load
 from swelter.streaming.runner import run_into_folder
@@ -30,14 +31,16 @@ def source_enriched_stream(spark: SparkSession, source: str, output: str | None
 
 
 def _received(spark: SparkSession, source: str, topic: str, fields: Fields, output: str | None) -> DataFrame:
-    readings = accepted(decode(stream_table(spark, source, topic), fields)).select(*ARRIVAL_ORDER, *fields)
-    return run_into_folder(readings, output or scratch_folder(spark, "received"))
+    output = output or scratch_folder(spark, "received")
+    sent = stream_table(spark, source, topic, f"{output}/progress", BOUNDED_BATCHES)
+    return run_into_folder(accepted(decode(sent, fields)).select(*MESSAGE_KEY, *fields), output)
 
 
 def sink_json_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The archive streamed out as one unkeyed JSON ``message`` per reading, in a folder of JSON lines."""
-    lines = stream_table(spark, source, "sensor_readings").select(reading_json().alias("message"))
-    return run_into_folder(lines, output or scratch_folder(spark, "json-lines"), file_format="text")
+    output = output or scratch_folder(spark, "json-lines")
+    readings = stream_table(spark, source, "sensor_readings", f"{output}/progress", BOUNDED_BATCHES)
+    return run_into_folder(readings.select(reading_json().alias("message")), output, file_format="text")
 
 
 def warning_level(spark: SparkSession, source: Source) -> DataFrame:
@@ -63,21 +66,23 @@ def enrich_readings(spark: SparkSession, source: Source) -> DataFrame:
 
 def project_fact_row(spark: SparkSession, source: Source) -> DataFrame:
     """Each loadable message cut down to the seven values of a fact."""
-    return as_fact_rows(_loadable(spark, source), keep=ARRIVAL_ORDER)
+    return as_fact_rows(_loadable(spark, source), keep=MESSAGE_KEY)
 
 
 def assign_fact_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Consecutive ids for the loadable messages in order of sending, continuing the stored facts."""
-    order = ["sent_at", *ARRIVAL_ORDER]
+    order = ["sent_at", *MESSAGE_KEY]
     by_sending = Slices.of(read_table(spark, source, "enriched_messages"), [], order)
     ranked = by_sending.with_row_number(_loadable(spark, source).select(*order), "id")
     return ranked.withColumn("id", F.col("id") + highest_id(read_facts(spark, source)))
 
 
 def sink_fact_append(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Append the loadable messages to a fact table in one batch, and return its rows without their ids."""
+    """Append the loadable messages that a fact table lacks, and return its rows without their ids."""
     store = FolderFacts(spark, output or scratch_folder(spark, "facts"))
-    append_facts(_loadable(spark, source), Batch("enriched_messages", 0), store)
+    for fresh, batch in new_messages(read_table(spark, source, "enriched_messages"), f"{store.table.path}/_offsets"):
+        with cached(accepted(outcomes(decode(fresh, ENRICHED_FIELDS)))) as loadable:
+            append_facts(loadable, batch, store)
     return store.read().drop("id")
 
 

@@ -13,10 +13,7 @@ from swelter.plans.defaults import HOME_LOCATION, TODAY
 from swelter.plans.reports.locations import resolve_names
 from swelter.plans.reports.means import mean_by_day
 from swelter.schemas import MEASURES
-from swelter.scratch import scratch_folder
-from swelter.sources.topics import stream_table
 from swelter.sources.warehouse import Source, open_warehouse, read_locations, read_star
-from swelter.streaming.reports import CalendarRollups, IntradayRollups
 
 
 def scan_warehouse_table(spark: SparkSession, source: Source, table: str = "weather_data") -> DataFrame:
@@ -122,13 +119,3 @@ def select_measures(spark: SparkSession, source: Source, measures: tuple[str, ..
 def display_column_names(spark: SparkSession, source: Source) -> DataFrame:
     """The trailing period's daily means, with the measures named as in a chart's legend."""
     return means.with_display_names(mean_by_day(spark, source))
-
-
-def stream_rollups(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Bring all five grains up to date side by side. ``date_id`` is set for hours and minutes only."""
-    output = output or scratch_folder(spark, "rollups")
-    intraday = IntradayRollups(spark, f"{output}/intraday", source)
-    calendar = CalendarRollups(spark, f"{output}/calendar", source)
-    for query in [view.start(stream_table(spark, source, "weather_data")) for view in (intraday, calendar)]:
-        query.awaitTermination()
-    return intraday.read().unionByName(calendar.read(), allowMissingColumns=True)

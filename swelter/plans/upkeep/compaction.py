@@ -1,13 +1,12 @@
 """Rewriting the loader's many small files as a few large ones per date."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from swelter.schemas import FACTS, column_names
-from swelter.scratch import materialize_measured, scratch_folder
+from swelter.scratch import materialize, scratch_folder
 from swelter.session import shuffle_width
 from swelter.sources.tables import Table
-from swelter.sources.warehouse import Source, read_facts
+from swelter.sources.warehouse import Source, read_whole_facts
 
 MIN_FACTS_PER_FILE = 100_000
 MAX_FACTS_PER_FILE = 20_000_000
@@ -24,31 +23,37 @@ def compact(facts: DataFrame, target: str, facts_per_file: int | None = None) ->
     table. So a small date has a single file, and a busy one is written by many tasks. Files are
     sorted by location, which lets a location's reports skip most of each.
 
-    The table switches to the new files only after they were read back and found to hold the same
-    facts. Until then, and if the job dies, readers see the old ones.
+    Compaction never changes what a table holds: if ``target`` exists, the facts must be its rows.
+    The table switches to the new files only after they were read back and found equal in every
+    column, and only if nothing was appended meanwhile. Until then readers see the old ones.
     """
-    width = shuffle_width(facts.sparkSession)
-    fingerprint = [F.count("*").alias("facts"), F.bit_xor(F.xxhash64(*column_names(FACTS))).alias("checksum")]
-    per_date = facts.groupBy(F.col("date_id").alias("planned_date")).agg(*fingerprint)
-    sizes, expected = materialize_measured(per_date, facts=F.sum("facts"), checksum=F.bit_xor("checksum"))
-    total = expected["facts"] or 0
+    table, width = Table(facts.sparkSession, target, partition_by=["date_id"]), shuffle_width(facts.sparkSession)
+    note = table.note()
+    expected = _fingerprint(table.read() if note.version else facts)
+    per_date = facts.groupBy(F.col("date_id").alias("planned_date")).agg(F.count("*").alias("facts"))
+    sizes, total = materialize(per_date), expected.facts
     facts_per_file = facts_per_file or min(max(total // (4 * width), MIN_FACTS_PER_FILE), MAX_FACTS_PER_FILE)
 
     def verify(written: DataFrame) -> None:
-        found = written.agg(*fingerprint).first()
-        if (found.facts, found.checksum) != (total, expected["checksum"]):
-            raise CompactionError(f"the {found.facts} facts written differ from the {total} read")
+        if (found := _fingerprint(written)) != expected:
+            raise CompactionError(f"the {found.facts} facts written differ from the {total} that they would replace")
+        if table.note().version != note.version:
+            raise CompactionError(f"{target} was written to meanwhile: stop the loader, and compact again")
 
     plan = sizes.select("planned_date", F.ceil(F.col("facts") / facts_per_file).alias("files"))
     planned = facts.join(plan.where("files > 1"), F.equal_null("date_id", "planned_date"), "left")
     tasks = max(width, total // facts_per_file + 1)
     file_number = F.coalesce(F.pmod(F.xxhash64("id"), "files"), F.lit(0))
     spread = planned.repartitionById(tasks, F.pmod(F.hash("date_id") + file_number, F.lit(tasks)).cast("int"))
-    table = Table(facts.sparkSession, target, FACTS, partition_by=["date_id"])
-    table.replace(spread.sortWithinPartitions("date_id", "location_id", "id"), verify)
+    table.rewrite(spread.select(facts.columns).sortWithinPartitions("date_id", "location_id", "id"), note, verify)
     return table
 
 
+def _fingerprint(facts: DataFrame) -> Row:
+    checksum = F.bit_xor(F.xxhash64(*sorted(facts.columns)))
+    return facts.agg(F.count("*").alias("facts"), checksum.alias("checksum")).first()
+
+
 def describe_layout(table: Table) -> DataFrame:
     """Per date of a stored fact table: its facts, its location codes, its range of ids and its files."""
     stored = table.read().withColumn("file", F.input_file_name())
@@ -69,4 +74,4 @@ def compact_fact_table(
 ) -> DataFrame:
     """Rewrite the warehouse's facts as a table laid out by date, and describe that table."""
     target = output or scratch_folder(spark, "compact")
-    return describe_layout(compact(read_facts(spark, source), target, facts_per_file))
+    return describe_layout(compact(read_whole_facts(spark, source), target, facts_per_file))

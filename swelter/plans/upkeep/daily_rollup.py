@@ -9,6 +9,7 @@ from swelter.operators.facts import daily_sums
 from swelter.operators.means import SUMS, add_up, means_of_sums
 from swelter.operators.messages import ENRICHED_FIELDS, accepted, decode
 from swelter.scratch import scratch_folder
+from swelter.sources.ledger import new_messages
 from swelter.sources.tables import SEGMENT, Batch, UpsertTable
 from swelter.sources.warehouse import Source, read_facts, read_table
 
@@ -47,9 +48,11 @@ def _combine(sums: DataFrame) -> DataFrame:
     )
 
 
-def merge_daily_rollup(spark: SparkSession, source: Source, output: str | None = None, delivery: int = 1) -> DataFrame:
-    """Merge the enriched messages into the daily rollup, which is first built from the facts if it is new."""
+def merge_daily_rollup(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Merge the enriched messages that it lacks into the daily rollup, which is first built from the facts."""
     rollup = DailyRollup(spark, output or scratch_folder(spark, "daily-rollup"))
-    rollup.add_facts(read_facts(spark, source), delivery=0)
-    rollup.add_messages(read_table(spark, source, "enriched_messages"), delivery)
-    return rollup.means(since=delivery)
+    if not rollup.table.exists():
+        rollup.add_facts(read_facts(spark, source), delivery=0)
+    for fresh, batch in new_messages(read_table(spark, source, "enriched_messages"), f"{rollup.table.path}/_offsets"):
+        rollup.add_messages(fresh, batch.number)
+    return rollup.means(since=1)

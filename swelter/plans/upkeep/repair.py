@@ -1,52 +1,56 @@
 """Correcting stored feels-like values and warning levels that disagree with the formulas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swelter.functions.columns import is_finite
 from swelter.functions.heat import feels_like, level_of
 from swelter.operators.evaluation import evaluate_once
-from swelter.schemas import FACTS, column_names
+from swelter.schemas import column_names
 from swelter.scratch import scratch_folder
+from swelter.sources.fact_stores import store_by_date
 from swelter.sources.tables import Table
-from swelter.sources.warehouse import Source, read_facts
+from swelter.sources.warehouse import Source, read_whole_facts
 
 CORRECTIONS = "id bigint, old_feels_like double, old_level bigint, new_feels_like double, new_level bigint"
 
 # Stored values keep two decimals, so a smaller difference is no fault.
 FEELS_LIKE_TOLERANCE = 0.01
 
-_DERIVED = {"feels_like_temperature": "feels_like", "warning_level": "level"}
-
 
 def find_corrections(facts: DataFrame) -> DataFrame:
     """The old and new derived values of every fact with finite measures that needs repair."""
-    measured = facts.where(is_finite("temperature", "humidity"))
-    old = measured.withColumnsRenamed({name: f"old_{short}" for name, short in _DERIVED.items()})
-    felt = evaluate_once(old, {"new_feels_like": feels_like("temperature", "humidity")})
-    both = felt.withColumn("new_level", level_of("new_feels_like"))
-    unusable = F.isnull("old_feels_like") | F.isnan("old_feels_like") | F.isnull("old_level")
-    wrong_value = F.abs(F.col("old_feels_like") - F.col("new_feels_like")) > FEELS_LIKE_TOLERANCE
-    wrong_level = ~F.equal_null("old_level", "new_level")
-    # Where the formula overflows, two nulls are already right.
-    rightly_null = F.isnull(F.coalesce("old_feels_like", "old_level", "new_feels_like"))
-    return both.where((unusable | wrong_value | wrong_level) & ~rightly_null).select(*column_names(CORRECTIONS))
+    old = {"feels_like_temperature": "old_feels_like", "warning_level": "old_level"}
+    return _recomputed(facts).where(_needs_repair()).withColumnsRenamed(old).select(*column_names(CORRECTIONS))
+
+
+def repaired(facts: DataFrame) -> DataFrame:
+    """All facts, with the new values set on those that :func:`find_corrections` lists."""
+    new = {"feels_like_temperature": "new_feels_like", "warning_level": "new_level"}
+    values = {name: F.when(_needs_repair(), F.col(new[name])).otherwise(F.col(name)) for name in new}
+    return _recomputed(facts).withColumns(values).select(facts.columns)
 
 
-def apply_corrections(facts: DataFrame, corrections: DataFrame) -> DataFrame:
-    """All facts, with the new values set on those whose ``id`` has a correction."""
-    new_values = F.struct(*[F.col(f"new_{short}").alias(name) for name, short in _DERIVED.items()])
-    merged = facts.join(corrections.select("id", new_values.alias("new")), "id", "left")
-    repaired = {name: F.when(F.isnull("new"), F.col(name)).otherwise(F.col("new")[name]) for name in _DERIVED}
-    return merged.withColumns(repaired).select(*facts.columns)
+def _recomputed(facts: DataFrame) -> DataFrame:
+    felt = evaluate_once(facts, {"new_feels_like": feels_like("temperature", "humidity")})
+    return felt.withColumn("new_level", level_of("new_feels_like"))
+
+
+def _needs_repair() -> Column:
+    stored = F.col("feels_like_temperature")
+    unusable = F.isnull(stored) | F.isnan(stored) | F.isnull("warning_level")
+    wrong_value = F.abs(stored - F.col("new_feels_like")) > FEELS_LIKE_TOLERANCE
+    wrong_level = ~F.equal_null("warning_level", "new_level")
+    # Where the formula overflows, two nulls are already right.
+    rightly_null = F.isnull(F.coalesce(stored, "warning_level", "new_feels_like"))
+    return is_finite("temperature", "humidity") & (unusable | wrong_value | wrong_level) & ~rightly_null
 
 
 def repair_derived_values(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write the corrections and a repaired copy of the fact table under ``output``, and return the corrections."""
     output = output or scratch_folder(spark, "repair")
-    facts = read_facts(spark, source)
-    log = Table(spark, f"{output}/corrections", CORRECTIONS)
-    log.replace(find_corrections(facts))
-    corrections = log.read()
-    Table(spark, f"{output}/weather_data", FACTS).replace(apply_corrections(facts, corrections))
-    return corrections
+    facts = read_whole_facts(spark, source)
+    corrections = Table(spark, f"{output}/corrections", CORRECTIONS)
+    corrections.replace(find_corrections(facts))
+    store_by_date(repaired(facts), f"{output}/weather_data")
+    return corrections.read()

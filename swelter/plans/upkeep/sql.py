@@ -1,5 +1,6 @@
 """What the upkeep jobs return, in DuckDB's SQL."""
 
+from swelter.plans.audits.sql import ORPHAN_FACTS
 from swelter.plans.sql import ALL_FINITE, DATED_FACTS, FACT_VALUES, LOADABLE_MESSAGES, MEANS, enriched
 
 BUILD_DATE_DIMENSION = """
@@ -69,3 +70,35 @@ SELECT date_id, count(*) AS facts, count(DISTINCT location_id) AS locations,
 FROM weather_data
 GROUP BY date_id
 """
+
+RECOVER_ORPHAN_FACTS = f"""
+WITH mended AS (
+    SELECT id, no_date, no_warning,
+           CASE WHEN no_location AND trim(location_id, ' ') <> ''
+                THEN translate(trim(location_id, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+                ELSE location_id END AS location_id,
+           CASE WHEN no_time AND regexp_full_match(time_id, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+                THEN time_id[:6] || '00' ELSE time_id END AS time_id
+    FROM ({ORPHAN_FACTS})
+),
+looked_up AS (
+    SELECT *, (location_id IN (SELECT location_id FROM location_dimension)) IS TRUE AS listed,
+           (time_id IN (SELECT time_id FROM time_dimension)) IS TRUE AS timed
+    FROM mended
+)
+SELECT id, location_id, time_id, (NOT listed AND trim(location_id, ' ') <> '') IS TRUE AS placeholder,
+       (listed OR placeholder) AND timed AND NOT no_date AND NOT no_warning AS recovered
+FROM looked_up
+"""
+
+# What expiry must report, stated over the facts as they were before any expired.
+MEANS_OF_KEPT_AND_EXPIRED = """
+SELECT location_id, date_trunc('month', date_id)::DATE AS month_start,
+       count(*) FILTER (date_id IS NULL OR date_id >= DATE '2025-10-19' - 365) AS kept_facts,
+       count(*) FILTER (date_id < DATE '2025-10-19' - 365) AS expired_facts,
+       avg(temperature) FILTER (isfinite(temperature)) AS temperature,
+       avg(feels_like_temperature) FILTER (isfinite(feels_like_temperature)) AS feels_like_temperature,
+       avg(humidity) FILTER (isfinite(humidity)) AS humidity
+FROM weather_data
+GROUP BY ALL
+"""

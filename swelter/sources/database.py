@@ -1,8 +1,11 @@
 """Tables in a relational database, over JDBC."""
 
 import logging
-from collections.abc import Mapping
+import math
+import time
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -10,7 +13,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from swelter.schemas import LEGACY_LONGITUDE, TABLES, column_types
-from swelter.scratch import materialize
+from swelter.scratch import materialize, workspace
+from swelter.sources.ledger import Ledger, rows_per_step
+from swelter.sources.tables import Batch
 
 DEFAULT_INSERT_BATCH = 100
 FETCH_ROWS = 10_000
@@ -25,13 +30,21 @@ def is_database_url(address: str) -> bool:
 
 @dataclass(frozen=True)
 class Database:
-    """Connection settings. ``options`` are Spark's JDBC options, such as ``user`` and ``password``."""
+    """Connection settings. ``options`` are Spark's JDBC options, such as ``user`` and ``password``.
+
+    Writers that commit side by side make higher ids visible before lower ones. A follower therefore
+    waits ``settle_seconds`` before it fetches up to the highest id it saw; let this exceed the time
+    that a loader's batch takes.
+    """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    settle_seconds: float = 0.0
 
-    def read(self, spark: SparkSession, table: str, above_id: int | None = None) -> DataFrame:
+    def read(
+        self, spark: SparkSession, table: str, above_id: int | None = None, until_id: int | None = None
+    ) -> DataFrame:
         """A table with its discovered schema. One with an ``id`` is read in parallel ranges of ids."""
         reader = self._reader(spark).option("dbtable", table)
         rows = reader.load()
@@ -39,15 +52,20 @@ class Database:
             return rows
         lowest, highest = self.id_range(spark, table)
         if lowest is not None:
-            lowest = lowest if above_id is None else min(above_id, highest)
+            highest = highest if until_id is None else until_id
+            lowest = min(lowest if above_id is None else above_id, highest)
             ranges = {"lowerBound": lowest, "upperBound": highest, "numPartitions": self.connections}
             rows = reader.options(partitionColumn="id", **ranges).load()
-        return rows if above_id is None else rows.where(F.col("id") > above_id)
+        rows = rows if above_id is None else rows.where(F.col("id") > above_id)
+        return rows if until_id is None else rows.where(F.col("id") <= until_id)
 
     def id_range(self, spark: SparkSession, table: str) -> tuple[int | None, int | None]:
         """A table's lowest and highest ``id``, found by the database itself."""
-        query = f'SELECT MIN("id") AS lowest, MAX("id") AS highest FROM {table}'
-        return tuple(self._reader(spark).option("query", query).load().first())
+        return self._ask(spark, f'SELECT MIN("id") AS lowest, MAX("id") AS highest FROM {table}')
+
+    def count_above(self, spark: SparkSession, table: str, above_id: int) -> int:
+        """How many of a table's rows have a higher ``id``, counted by the database itself."""
+        return self._ask(spark, f'SELECT COUNT(*) AS total FROM {table} WHERE "id" > {above_id:d}')[0]
 
     def insert_once(self, rows: DataFrame, table: str, above_id: int, batch_size: int = DEFAULT_INSERT_BATCH) -> None:
         """Insert those of ``rows``, all with an ``id`` over ``above_id``, that the table still lacks.
@@ -83,6 +101,10 @@ class Database:
         finally:
             connection.close()
 
+    def _ask(self, spark: SparkSession, query: str) -> tuple:
+        answer = self._reader(spark).option("query", query).load().first()
+        return tuple(None if number is None else int(number) for number in answer)
+
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         settings = {"url": self.url, "fetchsize": FETCH_ROWS, "preferTimestampNTZ": True, **self.options}
         return spark.read.format("jdbc").options(**settings)
@@ -99,14 +121,35 @@ class DatabaseWarehouse:
         return self.database.read(self.spark, name)
 
     def table(self, name: str) -> DataFrame:
-        """Casting makes ``NUMERIC`` measures doubles and ``INTEGER`` ids bigints."""
-        stored = self.discover(name).withColumnRenamed(LEGACY_LONGITUDE, "longitude")
-        if dict(stored.dtypes).get("time_id", "").startswith("timestamp"):
-            # Spark reads a TIME column as that time of day on 1970-01-01.
-            stored = stored.withColumn("time_id", F.substring(F.col("time_id").cast("string"), 12, 8))
-        types = column_types(TABLES[name])
-        return stored.select(*[F.col(column).cast(kind).alias(column) for column, kind in types.items()])
+        return _standardized(self.discover(name), name)
 
     def dimension(self, name: str) -> DataFrame:
         """A copy in shared storage, because Spark knows no size for a database table."""
         return materialize(self.table(name))
+
+    def new_rows(self, name: str, ledger: str) -> Iterator[tuple[DataFrame, Batch]]:
+        """A table's rows with ids above those that the ``ledger`` folder has seen, in steps fetched once each."""
+
+        def plan(last: dict) -> list[dict]:
+            lowest, highest = self.database.id_range(self.spark, name)
+            if highest is None or highest <= (after := last.get("until", lowest - 1)):
+                return []
+            time.sleep(self.database.settle_seconds)
+            steps = math.ceil(self.database.count_above(self.spark, name, after) / rows_per_step(self.spark)) or 1
+            bounds = [after + (highest - after) * step // steps for step in range(steps + 1)]
+            return [{"after": start, "until": end} for start, end in pairwise(bounds)]
+
+        for step, batch in Ledger(self.spark, ledger, "ids").steps(plan):
+            rows = _standardized(self.database.read(self.spark, name, step["after"], step["until"]), name)
+            with workspace(self.spark) as work:
+                yield work.materialize(rows), batch
+
+
+def _standardized(stored: DataFrame, name: str) -> DataFrame:
+    """Casting makes ``NUMERIC`` measures doubles and ``INTEGER`` ids bigints."""
+    stored = stored.withColumnRenamed(LEGACY_LONGITUDE, "longitude")
+    if dict(stored.dtypes).get("time_id", "").startswith("timestamp"):
+        # Spark reads a TIME column as that time of day on 1970-01-01.
+        stored = stored.withColumn("time_id", F.substring(F.col("time_id").cast("string"), 12, 8))
+    types = column_types(TABLES[name])
+    return stored.select(*[F.col(column).cast(kind).alias(column) for column, kind in types.items()])

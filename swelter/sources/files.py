@@ -1,10 +1,10 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -32,12 +32,15 @@ class Files:
 
     def partition_values(self, folder: str, column: str) -> list[str]:
         """The values of the ``column=value`` entries of a folder, which need not exist."""
-        return [_partition_value(entry) for entry in self._partitions(folder, column)]
+        entries = self._system.globStatus(self._path(f"{folder}/{column}=*")) or []
+        return [entry.getPath().getName().partition("=")[2] for entry in entries]
 
-    def last_partition_value(self, folder: str, column: str) -> str | None:
-        """The last of the :meth:`partition_values` in text order."""
-        entries = self._partitions(folder, column)
-        return _partition_value(entries[-1]) if entries else None
+    def count_numbered(self, folder: str) -> int:
+        """How many entries named 1, 2, 3 and so on a folder has, found by bisection instead of listing them."""
+        beyond = 1
+        while self.exists(f"{folder}/{beyond}"):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self.exists(f"{folder}/{n}"))
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
@@ -80,11 +83,3 @@ class Files:
             yield
         finally:
             self._system.delete(self._path(path), True)
-
-    def _partitions(self, folder: str, column: str) -> Sequence[JavaObject]:
-        """Hadoop returns the matches of a pattern sorted by name."""
-        return self._system.globStatus(self._path(f"{folder}/{column}=*")) or []
-
-
-def _partition_value(entry: JavaObject) -> str:
-    return entry.getPath().getName().partition("=")[2]

@@ -2,20 +2,21 @@
 
 Each write goes to a hidden folder that is then renamed to ``version=N``. Readers never see half
 a write, and a job that dies leaves the table as it was. A note inside each version names the
-stream batches applied so far, so that a replayed batch is recognised. No file is ever changed
-or removed. A table has one writer at a time.
+stream batches applied so far, so that a replayed batch is recognised. No published file is ever
+changed or removed. A table has one writer at a time.
 """
 
 import json
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from swelter.schemas import column_names
+from swelter.schemas import column_names, column_types
 from swelter.session import cached, default_settings
 from swelter.sources.files import Files
 
@@ -23,10 +24,12 @@ VERSION = "version"
 SEGMENT = "segment"
 HASH_SEGMENTS = 8
 
-# Marks the rows that took the place of earlier ones, so that a stream following the table doesn't get them twice.
-REWRITTEN = "_rewritten"
+# Marks for the streams that follow a table: on rows stored a second time, and on rows that displaced others.
+REWRITTEN, REPLACED = "_rewritten", "_replaced"
 
 _NOTE_FILE = "_note.json"
+# Holds an empty file for each version but the newest, so that this is found without listing them all.
+_PASSED = "_passed"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 log = logging.getLogger(__name__)
@@ -46,6 +49,9 @@ class Note:
 
     version: int = 0
     first_live: int = 1
+    last_replaced: int = 0
+    deleted: list[str] = field(default_factory=list)
+    columns: dict[str, str] = field(default_factory=dict)
     segments: dict[str, int] | None = None
     batches: dict[str, int] = field(default_factory=dict)
     last_id: int | None = None
@@ -53,9 +59,14 @@ class Note:
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
 
+    def is_live(self) -> Column:
+        """True for the stored rows that belong to the table, and for all that are written later."""
+        kept = [f"({condition}) IS NOT TRUE" for condition in self.deleted]
+        return F.expr(" AND ".join([f"{VERSION} >= {self.first_live}", *kept]))
+
 
 class Table:
-    """A table that is appended to or replaced. Without a ``schema``, reading discovers it."""
+    """A table that is appended to or replaced. Without a ``schema``, it is read with every stored column."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None, partition_by: Sequence[str] = ()):
         self.spark = spark
@@ -66,21 +77,22 @@ class Table:
 
     def note(self) -> Note:
         """The newest version's note; version 0 stands for a table that was never written."""
-        newest = self._files.last_partition_value(self.path, VERSION)
-        if newest is None:
-            return Note()
-        return Note(**json.loads(self._files.read_text(f"{self._folder(int(newest))}/{_NOTE_FILE}")))
+        newest = self._files.count_numbered(f"{self.path}/{_PASSED}")
+        while self._files.exists(self._folder(newest + 1)):
+            newest += 1
+        return Note(**json.loads(self._files.read_text(f"{self._folder(newest)}/{_NOTE_FILE}"))) if newest else Note()
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
-        return self._files.last_partition_value(self.path, VERSION) is not None
+        return self.note().version > 0
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes don't change the returned DataFrame."""
+    def read(self, where: str = "true") -> DataFrame:
+        """The rows as of now, which later writes don't change. ``where`` may name the ``version`` that holds a row."""
         note = self.note()
         if note.segments is not None:
-            return self._scan(self._segment_folders(note.segments))
-        return self._scan([self._folder(version) for version in range(note.first_live, note.version + 1)])
+            return self._scan(self._segment_folders(note.segments), note, F.expr(where))
+        folders = [self._folder(version) for version in range(note.first_live, note.version + 1)]
+        return self._scan(folders, note, note.is_live() & F.expr(where))
 
     def superseded_folders(self) -> list[str]:
         """The versions that hold no current rows. Only running jobs and streams that lag behind still read them."""
@@ -90,20 +102,41 @@ class Table:
         return [self._folder(version) for version in stored if version < note.version and version not in live]
 
     def append(self, rows: DataFrame, batch: Batch | None = None, last_id: int | None = None) -> None:
-        """Add rows, unless ``batch`` was added before. ``last_id`` is the highest id handed out so far."""
+        """Add rows, unless there are none or ``batch`` was added before. ``last_id`` is the highest id so far."""
+        note, written = self._note_for_writing(), Observation()
+        if note.holds(batch):
+            return
+        with self._staged(rows.observe(written, F.count("*").alias("rows")), note) as staged:
+            if written.get["rows"]:
+                note.last_id = last_id
+                self._publish(staged, note, batch)
+
+    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Make ``rows`` the whole table, unless ``batch`` did so before. Streams that follow the table then fail."""
         note = self._note_for_writing()
         if not note.holds(batch):
-            note.last_id = last_id
-            self._publish(self._stage(rows), note, batch)
+            fresh = Note(note.version, note.version + 1, note.version + 1, batches=note.batches)
+            with self._staged(rows, fresh, REPLACED if note.version else None) as staged:
+                self._publish(staged, fresh, batch)
 
-    def replace(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> None:
-        """Make ``rows`` the whole table. ``verify`` sees the written files first, and raises to refuse them."""
+    def rewrite(self, rows: DataFrame, note: Note, verify: Callable[[DataFrame], None]) -> None:
+        """Store anew the rows that the table held as of ``note``. Streams that have seen them skip the new files.
+
+        ``verify`` sees the written files first, and raises to refuse them. So does any write since ``note``.
+        """
+        self._note_for_writing()
+        fresh = replace(note, first_live=note.version + 1, deleted=[])
+        with self._staged(rows, fresh, REWRITTEN if note.version else None) as staged:
+            verify(self._scan([staged], fresh, base=staged))
+            self._publish(staged, fresh)
+
+    def delete(self, where: str, batch: Batch) -> None:
+        """Hide the rows that :meth:`read` gives for ``where``, without touching a file. A rewrite leaves them out."""
         note = self._note_for_writing()
-        staged = self._stage(rows, rewritten=note.version > 0)
-        if verify:
-            verify(self._scan([staged], base=staged))
-        note.first_live, note.segments = note.version + 1, None
-        self._publish(staged, note)
+        if not note.holds(batch):
+            note.deleted.append(f"{VERSION} <= {note.version} AND ({where})")
+            with self._staged(self._scan([], note), note) as staged:
+                self._publish(staged, note, batch)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{VERSION}={version:09d}"
@@ -111,12 +144,13 @@ class Table:
     def _segment_folders(self, segments: dict[str, int]) -> list[str]:
         return [f"{self._folder(version)}/{SEGMENT}={name}" for name, version in segments.items()]
 
-    def _scan(self, folders: list[str], base: str | None = None) -> DataFrame:
+    def _scan(self, folders: list[str], note: Note, keep: Column | str = "true", base: str | None = None) -> DataFrame:
+        types = column_types(self.schema) if self.schema else note.columns
+        declared = ", ".join(f"`{name}` {kind}" for name, kind in (types | {VERSION: "bigint"}).items())
         reader = self.spark.read.option("basePath", base or self.path) if folders else self.spark.read
         # Spark would otherwise start one task for each date folder that it lists.
         with default_settings(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
-            rows = reader.load(folders, "parquet", self.schema)
-        return rows.select(*column_names(self.schema)) if self.schema else rows.drop(VERSION, REWRITTEN)
+            return reader.load(folders, "parquet", declared).where(keep).selectExpr(*[f"`{name}`" for name in types])
 
     def _note_for_writing(self) -> Note:
         note = self.note()
@@ -124,16 +158,20 @@ class Table:
             raise FileExistsError(f"{self.path} holds other data, which a table written there would hide")
         return note
 
-    def _stage(self, rows: DataFrame, rewritten: bool = False) -> str:
-        staged = f"{self.path}/_staging/{uuid4().hex}"
-        if self.schema:
-            rows = rows.select(*column_names(self.schema))
-        if rewritten:
-            rows = rows.withColumn(REWRITTEN, F.lit(True))
-        rows.write.partitionBy(*self.partition_by).parquet(staged)
-        return staged
+    @contextmanager
+    def _staged(self, rows: DataFrame, note: Note, mark: str | None = None) -> Iterator[str]:
+        """Write the rows to a hidden folder, which is removed unless the block publishes it. Notes their columns."""
+        rows = rows.select(*column_names(self.schema)) if self.schema else rows
+        note.columns = note.columns | dict(rows.dtypes)
+        staging = f"{self.path}/_staging/{uuid4().hex}"
+        with self._files.temporary_folder(staging):
+            marked = rows.withColumn(mark, F.lit(True)) if mark else rows
+            marked.write.partitionBy(*self.partition_by).parquet(f"{staging}/rows")
+            yield f"{staging}/rows"
 
     def _publish(self, staged: str, note: Note, batch: Batch | None = None) -> None:
+        if note.version:
+            self._files.remember(f"{self.path}/{_PASSED}/{note.version}", "")
         note.version += 1
         if batch:
             note.batches[batch.writer] = batch.number
@@ -146,7 +184,7 @@ class UpsertTable(Table):
     """A table that is updated a few segments at a time, so a merge costs no more as history grows.
 
     Rows name their segment in a text column ``segment``: a calendar period such as ``2024-2``,
-    or a :func:`hash_segment`.
+    or a :func:`hash_segment`. Files are sorted by the first column, by which readers usually select.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -161,23 +199,19 @@ class UpsertTable(Table):
         note = self._note_for_writing()
         if note.holds(batch):
             return
-        if note.segments:
-            with cached(changes):
-                staged = self._stage_segments(combine(changes.unionByName(self._touched_by(changes, note.segments))))
-        else:
-            staged = self._stage_segments(changes)
-        written = dict.fromkeys(self._files.partition_values(staged, SEGMENT), note.version + 1)
-        note.segments = (note.segments or {}) | written
-        self._publish(staged, note, batch)
-
-    def _touched_by(self, changes: DataFrame, segments: dict[str, int]) -> DataFrame:
+        with cached(changes) if note.segments else nullcontext():
+            rows = combine(changes.unionByName(self._touched_by(changes, note))) if note.segments else changes
+            # Rebalancing gives a small segment one file, and splits a large one over many tasks.
+            laid_out = rows.hint("rebalance", SEGMENT).sortWithinPartitions(SEGMENT, column_names(self.schema)[0])
+            with self._staged(laid_out, note) as staged:
+                if written := self._files.partition_values(staged, SEGMENT):
+                    note.segments = (note.segments or {}) | dict.fromkeys(written, note.version + 1)
+                    self._publish(staged, note, batch)
+
+    def _touched_by(self, changes: DataFrame, note: Note) -> DataFrame:
         """The stored rows of the segments in ``changes``. Only their names are collected, which the calendar bounds."""
-        names = {row[SEGMENT] for row in changes.select(SEGMENT).distinct().collect()}
-        return self._scan(self._segment_folders({name: segments[name] for name in names & segments.keys()}))
-
-    def _stage_segments(self, rows: DataFrame) -> str:
-        """Rebalancing gives a small segment one file, and splits a large one over many tasks."""
-        return self._stage(rows.hint("rebalance", SEGMENT))
+        names = {row[SEGMENT] for row in changes.select(SEGMENT).distinct().collect()} & note.segments.keys()
+        return self._scan(self._segment_folders({name: note.segments[name] for name in names}), note)
 
 
 def hash_segment(key: str) -> Column:

@@ -4,8 +4,9 @@ Either kind of topic yields rows of :data:`swelter.schemas.MESSAGES`, so jobs ca
 through both.
 """
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from swelter.functions.clock import utc_clock_of
 from swelter.operators.messages import payloads_as_messages
 from swelter.schemas import MESSAGES, PAYLOADS, TABLES, column_names, column_types
 from swelter.sources.files import Files
-from swelter.sources.tables import REWRITTEN, VERSION, Batch, Table
+from swelter.sources.ledger import rows_per_step
+from swelter.sources.tables import REPLACED, REWRITTEN, VERSION, Batch, Note, Table
 from swelter.sources.warehouse import table_path
 
 LANDING_TOPIC = "SENSOR-PAYLOADS"
@@ -27,21 +29,47 @@ BOUNDED_BATCHES = {"maxBytesPerTrigger": str(256 * 2**30)}
 _KAFKA_SCHEME = "kafka://"
 
 
-def stream_folder(spark: SparkSession, path: str, schema: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """Follow a Parquet file or folder, or what is appended to a table. ``options`` are for Spark's file source."""
+class TableReplacedError(RuntimeError):
+    """The rows that a stream has passed on are no longer those of the table it follows."""
+
+
+def stream_folder(
+    spark: SparkSession, path: str, schema: str, progress: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Follow a Parquet file or folder, or a table, for the job that records its ``progress`` in that folder.
+
+    A new job gets a table's current rows and then what is appended. It skips what a compaction stores
+    again, and fails if the table is replaced. ``options`` are for Spark's file source.
+    """
+    now = Note()
     if Files(spark, path).is_file(path):
         # The file source takes only folders and patterns; this pattern matches just the one file.
         path = f"{path[:-1]}[{path[-1]}]"
+    else:
+        now = Table(spark, path).note()
+    start = Note(**json.loads(Files(spark, progress).remember(f"{progress}/start", json.dumps(asdict(now)))))
+    complaint = f"{path} was replaced since this job began to follow it: start again with a new output"
+    if now.last_replaced > start.first_live:
+        raise TableReplacedError(complaint)
+
     # Folder columns are declared last, where Spark puts them, so a table may be empty at the start.
-    types = column_types(schema) | {REWRITTEN: "boolean", VERSION: "bigint"}
+    types = column_types(schema) | {REWRITTEN: "boolean", REPLACED: "boolean", VERSION: "bigint"}
     declared = sorted(types, key=lambda name: name == "date_id")
     reader = spark.readStream.schema(", ".join(f"{name} {types[name]}" for name in declared))
-    return reader.options(**(options or {})).parquet(path).where(F.isnull(REWRITTEN)).select(*column_names(schema))
+    stored = reader.options(**(options or {})).parquet(path).where(F.isnull(VERSION) | start.is_live())
+    is_new = (
+        F.when(F.col(VERSION) == start.first_live, True)
+        .when(F.col(REPLACED), F.raise_error(complaint))
+        .otherwise(F.isnull(REWRITTEN))
+    )
+    return stored.where(is_new).select(*column_names(schema))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession, folder: str, name: str, progress: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Follow one of a warehouse folder's tables."""
-    return stream_folder(spark, table_path(spark, folder, name), TABLES[name], options)
+    return stream_folder(spark, table_path(spark, folder, name), TABLES[name], progress, options)
 
 
 @dataclass(frozen=True)
@@ -59,8 +87,8 @@ class FolderTopic:
         """Everything published so far."""
         return Table(spark, self.path, MESSAGES).read()
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        return stream_folder(spark, self.path, MESSAGES, self.options)
+    def subscribe(self, spark: SparkSession, progress: str) -> DataFrame:
+        return stream_folder(spark, self.path, MESSAGES, progress, self.options)
 
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
         """Add messages; any further columns are stored beside them."""
@@ -79,8 +107,9 @@ class KafkaTopic:
         """Everything that the topic still retains."""
         return from_kafka_records(spark.read.load(format="kafka", **self._subscription(spark)))
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.readStream.load(format="kafka", **self._subscription(spark)))
+    def subscribe(self, spark: SparkSession, progress: str) -> DataFrame:
+        bounded = {"maxOffsetsPerTrigger": str(rows_per_step(spark)), **self._subscription(spark)}
+        return from_kafka_records(spark.readStream.load(format="kafka", **bounded))
 
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
         to_kafka_records(messages).write.save(format="kafka", mode="append", topic=self.name, **self._connection())
@@ -120,8 +149,10 @@ def open_topic(address: str, default_name: str, options: Mapping[str, str] | Non
     return KafkaTopic(servers, name or default_name, options or {})
 
 
-def subscribe_payloads(spark: SparkSession, address: str, options: Mapping[str, str] | None = None) -> DataFrame:
+def subscribe_payloads(
+    spark: SparkSession, address: str, progress: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """What the sensors sent, as a stream of messages: from a folder of landed payloads, or a gateway's Kafka topic."""
     if address.startswith(_KAFKA_SCHEME):
-        return open_topic(address, LANDING_TOPIC, options).subscribe(spark)
-    return payloads_as_messages(stream_folder(spark, address, PAYLOADS, options))
+        return open_topic(address, LANDING_TOPIC, options).subscribe(spark, progress)
+    return payloads_as_messages(stream_folder(spark, address, PAYLOADS, progress, options))

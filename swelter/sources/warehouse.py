@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swelter.operators.star import Star
-from swelter.schemas import LEGACY_LONGITUDE, LOCATIONS, TABLES, column_names
+from swelter.schemas import FACTS, LEGACY_LONGITUDE, LOCATIONS, TABLES, column_names, column_types
 from swelter.sources.database import Database, DatabaseWarehouse, is_database_url
 from swelter.sources.files import Files
 from swelter.sources.tables import Table
@@ -59,7 +59,7 @@ class FolderWarehouse:
             versioned = Table(self.spark, path, schema)
             if versioned.exists():
                 return versioned.read()
-        return self.spark.read.load(path, format="parquet", schema=schema)
+        return self.spark.read.load(path, format="parquet", schema=schema, mergeSchema=True)
 
 
 # A folder of Parquet tables, a JDBC URL, or a database with its connection settings.
@@ -85,6 +85,12 @@ def read_facts(spark: SparkSession, source: Source) -> DataFrame:
     return read_table(spark, source, "weather_data")
 
 
+def read_whole_facts(spark: SparkSession, source: Source) -> DataFrame:
+    """The stored facts with every stored column, for the jobs that copy them."""
+    stored = open_warehouse(spark, source).discover("weather_data")
+    return stored.withColumns({name: F.col(name).cast(kind) for name, kind in column_types(FACTS).items()})
+
+
 def read_locations(spark: SparkSession, source: Source) -> DataFrame:
     """The location dimension, ready for joining."""
     return open_warehouse(spark, source).dimension("location_dimension")

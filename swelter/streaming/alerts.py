@@ -56,7 +56,7 @@ def start_level_alerts(facts: DataFrame, alerts: Table, run: Run) -> StreamingQu
         levels.upsert(reached, latest, batch)
 
     used = facts.where(F.isnotnull("location_id") & is_known_level())
-    return run.for_each_batch(used.select("id", "location_id", "date_id", "time_id", "warning_level"), raise_alerts)
+    return run.in_steps(used.select("id", "location_id", "date_id", "time_id", "warning_level"), "id", raise_alerts)
 
 
 def stream_warning_changes(
@@ -64,9 +64,8 @@ def stream_warning_changes(
 ) -> DataFrame:
     """Raise an alert whenever a location's warning level goes up or down, and return all alerts."""
     output = output or scratch_folder(spark, "level-alerts")
-    alerts = Table(spark, f"{output}/alerts", LEVEL_CHANGES)
-    facts = stream_table(spark, source, "weather_data")
-    start_level_alerts(facts, alerts, Run(f"{output}/progress", every)).awaitTermination()
+    alerts, run = Table(spark, f"{output}/alerts", LEVEL_CHANGES), Run(f"{output}/progress", every)
+    start_level_alerts(stream_table(spark, source, "weather_data", run.progress), alerts, run).awaitTermination()
     return alerts.read()
 
 
@@ -103,7 +102,7 @@ def stream_unusual_readings(
     """Flag the readings that lie far from their location's history for that month, and return all flagged."""
     output = output or scratch_folder(spark, "unusual")
     normals = stored_normals(spark, source, f"{output}/normals")
-    flagged = Table(spark, f"{output}/flagged", UNUSUAL_READINGS)
-    readings = stream_table(spark, source, "sensor_readings", BOUNDED_BATCHES)
-    start_flagging(readings, normals, flagged, Run(f"{output}/progress", every), deviations).awaitTermination()
+    flagged, run = Table(spark, f"{output}/flagged", UNUSUAL_READINGS), Run(f"{output}/progress", every)
+    readings = stream_table(spark, source, "sensor_readings", run.progress, BOUNDED_BATCHES)
+    start_flagging(readings, normals, flagged, run, deviations).awaitTermination()
     return flagged.read()

@@ -20,7 +20,7 @@ def enrich_messages(raw: DataFrame, processing_clock: bool = False, zone: str =
 
     The calendar keys name the minute of sending, or with ``processing_clock`` that of this batch.
     """
-    enriched = enrich(decode(raw), None if processing_clock else "sent_at", zone)
+    enriched = enrich(decode(raw, without=messages.ADDED_FIELDS), None if processing_clock else "sent_at", zone)
     payload = F.when(F.isnull("reason"), messages.enriched_json().cast("binary")).otherwise(F.col("payload"))
     return enriched.withColumn("payload", payload).select(*column_names(MESSAGES), "reason")
 
@@ -31,11 +31,11 @@ def start_enrichment(
     """Publish every usable reading with its four derived keys and all of its own, and quarantine the rest."""
 
     def publish(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            quarantine.append(messages.rejected(rows, "enrich"), batch)
-            target.publish(messages.accepted(rows), batch)
+        with cached(enrich_messages(rows, processing_clock, zone)) as enriched:
+            quarantine.append(messages.rejected(enriched, "enrich"), batch)
+            target.publish(messages.accepted(enriched), batch)
 
-    return run.for_each_batch(enrich_messages(raw, processing_clock, zone), publish)
+    return run.in_steps(raw, "message_offset", publish)
 
 
 def describe_enriched(published: DataFrame) -> DataFrame:
@@ -60,6 +60,7 @@ def stream_enrich(
     """Enrich the raw messages into a topic folder, and return the published messages with their fields."""
     output = output or scratch_folder(spark, "enrich")
     topic, quarantine = FolderTopic(f"{output}/enriched_messages"), Table(spark, f"{output}/quarantine", QUARANTINE)
-    raw = stream_table(spark, source, "raw_messages")
-    start_enrichment(raw, topic, quarantine, Run(f"{output}/progress", every), processing_clock).awaitTermination()
+    run = Run(f"{output}/progress", every)
+    raw = stream_table(spark, source, "raw_messages", run.progress)
+    start_enrichment(raw, topic, quarantine, run, processing_clock).awaitTermination()
     return describe_enriched(topic.read(spark))

@@ -21,15 +21,16 @@ def start_relay(payloads: DataFrame, target: Topic, quarantine: Table, run: Run)
             quarantine.append(rejected(checked, "relay"), batch)
             target.publish(accepted(checked), batch)
 
-    return run.for_each_batch(payloads, forward)
+    return run.in_steps(payloads, "message_offset", forward)
 
 
 def stream_relay(spark: SparkSession, source: str, output: str | None = None, every: str | None = None) -> DataFrame:
     """Relay the landed payloads into a raw topic folder, and return the published messages."""
     output = output or scratch_folder(spark, "relay")
     topic, quarantine = FolderTopic(f"{output}/raw_messages"), Table(spark, f"{output}/quarantine", QUARANTINE)
-    payloads = subscribe_payloads(spark, table_path(spark, source, "sensor_payloads"))
-    start_relay(payloads, topic, quarantine, Run(f"{output}/progress", every)).awaitTermination()
+    run = Run(f"{output}/progress", every)
+    payloads = subscribe_payloads(spark, table_path(spark, source, "sensor_payloads"), run.progress)
+    start_relay(payloads, topic, quarantine, run).awaitTermination()
     return topic.read(spark).select(
         F.col("message_offset").alias("payload_id"),
         F.col("sent_at").alias("received_at"),

@@ -40,7 +40,7 @@ def stream_drop_repeats(
 ) -> DataFrame:
     """Copy the readings into a table that holds each of them once, and return it."""
     output = output or scratch_folder(spark, "unique")
-    unique = Table(spark, f"{output}/sensor_readings", UNIQUE_READINGS)
-    readings = stream_table(spark, source, "sensor_readings", BOUNDED_BATCHES)
-    start_dropping_repeats(readings, unique, Run(f"{output}/progress", every)).awaitTermination()
+    unique, run = Table(spark, f"{output}/sensor_readings", UNIQUE_READINGS), Run(f"{output}/progress", every)
+    readings = stream_table(spark, source, "sensor_readings", run.progress, BOUNDED_BATCHES)
+    start_dropping_repeats(readings, unique, run).awaitTermination()
     return unique.read()

@@ -1,15 +1,19 @@
 """Starting streaming queries that can stop at any moment and resume without loss or repeats."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from swelter.scratch import is_single_process
 from swelter.session import default_settings
 from swelter.sources.files import Files
+from swelter.sources.ledger import step_cuts
 from swelter.sources.tables import Batch
 
 # State grows with the network, so it is kept on disk rather than on the executors' heaps.
@@ -20,6 +24,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STEPS_PER_BATCH = 1_000_000_000
+
 
 @dataclass(frozen=True)
 class Run:
@@ -44,6 +50,29 @@ class Run:
         batches = stream.writeStream.foreachBatch(lambda rows, number: handle(rows, Batch(writer, number)))
         return self._start(stream, batches.outputMode(output_mode))
 
+    def in_steps(self, stream: DataFrame, order: str, handle: Callable[[DataFrame, Batch], None]) -> StreamingQuery:
+        """:meth:`for_each_batch`, with a large backlog passed on in bounded steps of rising ``order``.
+
+        Limiting the files per trigger won't do where order matters, since files that were written
+        side by side have none. A micro-batch that comes again resumes at the step that was cut short.
+        """
+
+        def handle_steps(rows: DataFrame, batch: Batch) -> None:
+            files, record = Files(rows.sparkSession, self.progress), f"{self.progress}/steps/{batch.number}"
+            if not files.exists(record):
+                files.remember(record, json.dumps(step_cuts(rows, order)))
+            cuts = json.loads(files.read_text(record))
+            for step, (after, until) in enumerate(pairwise([None, *cuts, None])):
+                if files.exists(f"{record}.{step}.done"):
+                    continue
+                part = rows if after is None else rows.where(F.col(order) > after)
+                part = part if until is None else part.where(F.col(order) <= until)
+                handle(part, Batch(batch.writer, batch.number * _STEPS_PER_BATCH + step))
+                if until is not None:
+                    files.create_text(f"{record}.{step}.done", "")
+
+        return self.for_each_batch(stream, handle_steps)
+
     def append_to_folder(self, stream: DataFrame, folder: str, file_format: str = "parquet") -> StreamingQuery:
         """Append each row exactly once to a folder, through Spark's file sink."""
         return self._start(stream, stream.writeStream.format(file_format).option("path", folder))

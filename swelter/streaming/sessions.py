@@ -13,7 +13,6 @@ from swelter.functions.columns import finite_or_null, floor_to, is_present
 from swelter.operators.means import add_up
 from swelter.scratch import scratch_folder
 from swelter.sources.tables import SEGMENT
-from swelter.sources.topics import BOUNDED_BATCHES, stream_table
 from swelter.streaming.views import LiveView
 
 SILENCE_MICROS = 300 * MICROS_PER_SECOND
@@ -76,4 +75,4 @@ def stream_reporting_sessions(
 ) -> DataFrame:
     """Bring each location's reporting sessions up to date, and return them."""
     view = ReportingSessions(spark, output or scratch_folder(spark, "sessions"))
-    return view.follow(stream_table(spark, source, "sensor_readings", BOUNDED_BATCHES), every)
+    return view.follow(source, "sensor_readings", every)

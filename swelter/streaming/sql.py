@@ -3,6 +3,9 @@
 Columns whose values a job may choose, such as fact ids and the spelling of JSON, are left out.
 """
 
+from datetime import date
+
+from swelter.plans.reports.sql import LOCATION_LOOKUP, PERIOD_MEANS_ALL_HISTORY, chart_means
 from swelter.plans.sql import (
     DATED_FACTS,
     FACT_VALUES,
@@ -32,7 +35,10 @@ FROM {enriched(usable("raw_messages"), "sent_at")}
 
 STREAM_LOAD = f"SELECT topic_partition, message_offset, {FACT_VALUES} FROM {LOADABLE_MESSAGES}"
 
-INGEST_END_TO_END = f"SELECT payload_id, {FACT_VALUES} FROM {enriched(usable('sensor_payloads'), 'received_at')}"
+INGEST_END_TO_END = f"""
+SELECT payload_id, {FACT_VALUES} FROM {enriched(usable("sensor_payloads"), "received_at")}
+WHERE feels_like_temperature IS NOT NULL
+"""
 
 STREAM_LATEST_CONDITIONS = f"""
 SELECT location_name, id, date_id, time_id, temperature, feels_like_temperature, humidity, warning_level, warning_text
@@ -49,6 +55,38 @@ STREAM_CALENDAR_ROLLUPS = " UNION ALL ".join(
     for grain, fields in (("year", "year"), ("month", "year, month"), ("day", "year, month, day"))
 )
 
+STREAM_ROLLUPS = f"({STREAM_INTRADAY_ROLLUPS}) UNION ALL BY NAME ({STREAM_CALENDAR_ROLLUPS})"
+
+FOLLOW_FACTS = f"""
+({STREAM_CALENDAR_ROLLUPS})
+UNION ALL BY NAME
+SELECT location_name, 'latest' AS grain, '' AS label, temperature, feels_like_temperature, humidity, id, warning_text
+FROM {LATEST_FACTS}
+"""
+
+
+def page_panels(today: date) -> str:
+    """The four panels of every location name."""
+    measures = "temperature, feels_like_temperature, humidity"
+    return f"""
+        SELECT location_name, 'current' AS panel, '' AS label, 1 AS position, {measures},
+               warning_text, named.latitude, named.longitude
+        FROM {LATEST_FACTS} JOIN ({LOCATION_LOOKUP}) named USING (location_name)
+        UNION ALL BY NAME
+        SELECT location_name, 'daily' AS panel, label, position, {measures}
+        FROM ({chart_means("hour", f"date_id = DATE '{today}'", ":")})
+        UNION ALL BY NAME
+        SELECT location_name, 'period' AS panel, label, position, {measures}
+        FROM ({chart_means("year, month, day", f"date_id BETWEEN DATE '{today}' - 30 AND DATE '{today}'", "-")})
+        UNION ALL BY NAME
+        SELECT location_name, 'history' AS panel, label, {measures},
+               row_number() OVER (PARTITION BY location_name ORDER BY split(label, '-')::INT[])::INT AS position
+        FROM ({PERIOD_MEANS_ALL_HISTORY}) WHERE grain = 'day'
+    """
+
+
+STREAM_PAGES = page_panels(date(2025, 10, 19))
+
 STREAM_CLOSED_HOURS = f"""
 SELECT location, date_trunc('hour', read_at) AS hour_start, count(*) AS readings,
        avg(temperature) AS temperature, avg(humidity) AS humidity

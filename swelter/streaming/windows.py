@@ -2,40 +2,69 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from swelter.functions.clock import date_key, instant_of, utc_clock_of
-from swelter.functions.columns import is_finite, is_present
+from swelter.functions.clock import MICROS_PER_SECOND, clock_of_micros, date_key, micros_of_clock
+from swelter.functions.columns import floor_to, is_finite, is_present
 from swelter.operators.enrichment import with_heat
 from swelter.operators.means import add_up
 from swelter.scratch import scratch_folder
-from swelter.sources.tables import SEGMENT
-from swelter.sources.topics import BOUNDED_BATCHES, stream_table
-from swelter.streaming.runner import run_into_folder
+from swelter.session import cached
+from swelter.sources.tables import SEGMENT, Batch, Table
+from swelter.sources.topics import stream_table
+from swelter.streaming.runner import Run
 from swelter.streaming.views import LiveView
 
+CLOSED_HOURS = "location string, hour_start timestamp_ntz, readings bigint, temperature double, humidity double"
+
+# Sums, with the hour's start and its newest reading in microseconds since 1970.
+_OPEN_HOURS = "location string, start bigint, newest bigint, readings bigint, temperature double, humidity double"
+_AVERAGED = ("temperature", "humidity")
+_HOUR_MICROS = 3600 * MICROS_PER_SECOND
+
 
 def _measured(readings: DataFrame) -> DataFrame:
     return readings.where(is_present("location", "read_at") & is_finite("temperature", "humidity"))
 
 
-def closed_hour_means(readings: DataFrame, patience: str = "2 hours") -> DataFrame:
-    """A stream of each location's hourly means, in which an hour appears once, ``patience`` after its end.
+def start_closing_hours(readings: DataFrame, closed: Table, run: Run, patience: str = "2 hours") -> StreamingQuery:
+    """Append each location's hourly means once, when a reading was taken ``patience`` after the hour's end.
 
-    The watermark then drops the hour's state, and any reading that comes for it later.
+    Only the sums of open hours are kept, and a reading for a closed hour is left out. Spark's watermark
+    can't do this here: it drops readings from before 1970, and it moves only between micro-batches,
+    whose files need not be in order of arrival.
     """
-    timed = _measured(readings).withColumn("instant", instant_of("read_at")).withWatermark("instant", patience)
-    hours = timed.groupBy("location", F.window("instant", "1 hour")).agg(
-        F.count("*").alias("readings"), F.avg("temperature").alias("temperature"), F.avg("humidity").alias("humidity")
-    )
-    return hours.select("location", utc_clock_of("window.start").alias("hour_start"), *hours.columns[2:])
+    open_hours = Table(readings.sparkSession, f"{run.progress}/open-hours", _OPEN_HOURS)
+    closes_at = micros_of_clock(clock_of_micros(F.col("start") + _HOUR_MICROS) + F.lit(patience).cast("interval"))
+
+    def is_closed(hours: DataFrame) -> Column:
+        newest = hours.agg(F.max("newest")).first()[0]
+        return F.lit(False) if newest is None else closes_at <= newest
+
+    def advance(rows: DataFrame, batch: Batch) -> None:
+        earlier = open_hours.read()
+        timed = rows.withColumns({"newest": micros_of_clock("read_at"), "readings": F.lit(1)})
+        timely = timed.withColumn("start", floor_to("newest", _HOUR_MICROS)).where(~is_closed(earlier))
+        hours = timely.select(earlier.columns).union(earlier).groupBy("location", "start")
+        with cached(hours.agg(F.max("newest").alias("newest"), *add_up(["readings", *_AVERAGED]))) as sums:
+            over = is_closed(sums)
+            means = {name: F.col(name) / F.col("readings") for name in _AVERAGED}
+            # Closed hours go first: once the open ones are stored, the step has nothing left to publish.
+            closed.append(sums.where(over).withColumns({"hour_start": clock_of_micros("start"), **means}), batch)
+            open_hours.replace(sums.where(~over), batch)
+
+    return run.in_steps(_measured(readings), "reading_id", advance)
 
 
 def stream_closed_hours(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None, patience: str = "2 hours"
 ) -> DataFrame:
     """Publish each location's hourly means once and for all, after waiting for late readings."""
-    hours = closed_hour_means(stream_table(spark, source, "sensor_readings"), patience)
-    return run_into_folder(hours, output or scratch_folder(spark, "closed-hours"), every)
+    output = output or scratch_folder(spark, "closed-hours")
+    closed, run = Table(spark, f"{output}/table", CLOSED_HOURS), Run(f"{output}/progress", every)
+    readings = stream_table(spark, source, "sensor_readings", run.progress)
+    start_closing_hours(readings, closed, run, patience).awaitTermination()
+    return closed.read()
 
 
 class SlidingMeans(LiveView):
@@ -72,4 +101,4 @@ def stream_sliding_means(
 ) -> DataFrame:
     """Bring each location's one-hour moving mean of feels-like temperature up to date, and return it."""
     view = SlidingMeans(spark, output or scratch_folder(spark, "sliding"))
-    return view.follow(stream_table(spark, source, "sensor_readings", BOUNDED_BATCHES), every)
+    return view.follow(source, "sensor_readings", every)

@@ -8,9 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from swelter.llm.canopies import assign_canopies
 from swelter.llm.jaccard import drop_near_copies, near_copy_groups
 from swelter.llm.queries import near_copy_components
-from swelter.llm.shingles import count_own_shingles, with_shingles
 from swelter.llm.signature_tree import Traversal, build_tree, leaves
 from swelter.llm.sql import NEAR_COPY_COMPONENTS
 from tests.compare import assert_same_rows, assert_same_table, run_sql
@@ -88,12 +88,20 @@ def test_groups_equal_brute_force_however_small_the_trees(spark, width, tenths,
     assert_same_rows(found.drop("key").collect(), expected)
 
 
-def test_own_shingles_are_counted_across_partitions(spark):
-    texts = [f"{prose(30, n // 3)} {prose(n, 100 + n)}" for n in range(1, 30)]
-    docs, sets = documents(spark, texts).repartition(4), list(map(shingles_of, texts))
-    found = with_shingles(docs, 5, keep_shingles=False).join(count_own_shingles(docs, 5, 0), "set_id")
-    expected = {n: len(own.difference(*sets[:n], *sets[n + 1 :])) for n, own in enumerate(sets)}
-    assert dict(found.select("doc_id", "own").collect()) == expected
+def test_a_text_enters_canopies_only_if_it_shares_enough_across_partitions(spark):
+    texts = [f"{prose(60, n // 3)} {prose(n, 100 + n)}" for n in range(1, 30)]
+    found = assign_canopies(documents(spark, texts).repartition(4), 5, Fraction(4, 5))
+    sets, expected = list(map(shingles_of, texts)), {}
+    for n, own in enumerate(sets):
+        shared = len(own) - len(own.difference(*sets[:n], *sets[n + 1 :]))
+        expected[n] = shared if 5 * shared >= 4 * len(own) else None
+    assert dict(found.selectExpr("key.doc_id", "array_max(canopies.reach)").collect()) == expected
+
+
+def test_equal_partitions_keep_all_their_rows(spark):
+    docs = documents(spark, [prose(100, 1), prose(101, 1), "other"])
+    found = near_copy_groups(docs.union(docs).union(docs)).select("doc_id", "component_id")
+    assert_same_rows(found.collect(), [(0, 0), (1, 0), (2, 2)] * 3)
 
 
 def test_the_query_matches_its_sql(spark, medium_warehouse):

@@ -79,7 +79,8 @@ def test_clocks_convert_exactly_and_without_the_session_zone(spark):
     clocks = [datetime(1969, 12, 31, 23, 59, 59, 999999), datetime(2025, 3, 9, 2, 30, 1, 5), datetime(9999, 12, 31)]
     micros = [(moment - datetime(1970, 1, 1)) // timedelta(microseconds=1) for moment in clocks]
     assert evaluate(spark, clock.micros_of_clock("x"), clocks, "timestamp_ntz") == micros
-    assert evaluate(spark, clock.utc_clock_of(clock.instant_of("x")), clocks, "timestamp_ntz") == clocks
+    instant = F.timestamp_micros(clock.micros_of_clock("x"))
+    assert evaluate(spark, clock.utc_clock_of(instant), clocks, "timestamp_ntz") == clocks
 
 
 def test_only_whole_minutes_of_a_day_are_time_keys(spark):
