@@ -126,11 +126,16 @@ def roll_up(star: Star, grains: Collection[str]) -> DataFrame:
         sums = named_sums(star, DATED_GRAINS["minute"])
         for grain in ("minute", "hour"):
             sums = sums.groupBy("location_name", "date_id", *DATED_GRAINS[grain]).agg(*add_up())
-            parts += [sums.withColumn("grain", F.lit(grain))] if grain in grains else []
+            if grain in grains:
+                parts.append(sums.withColumn("grain", F.lit(grain)))
     if calendar := {grain: fields for grain, fields in PERIOD_GRAINS.items() if grain in grains}:
-        unused = {"date_id": F.lit(None).cast("date"), **dict.fromkeys(("hour", "minute"), F.lit(None).cast("int"))}
-        parts.append(add_up_by_grain(sums, ["location_name"], calendar).withColumns(unused))
-    return reduce(DataFrame.unionByName, parts)
+        parts.append(add_up_by_grain(sums, ["location_name"], calendar))
+    return reduce(DataFrame.unionByName, map(_with_unused_fields, parts))
+
+
+def _with_unused_fields(sums: DataFrame) -> DataFrame:
+    kinds = {"date_id": "date", "hour": "int", "minute": "int"}
+    return sums.select("*", *[F.lit(None).cast(kinds[name]).alias(name) for name in kinds if name not in sums.columns])
 
 
 def bucket_means(star: Star, grain: str, padded: bool = False) -> DataFrame:
