@@ -45,6 +45,13 @@ def deliver(folder: Path, name: str, rows) -> str:
     return str(folder)
 
 
+def copy_tables(warehouse: str, folder: Path, but: tuple[str, ...]) -> str:
+    """Copy a warehouse without some of its tables, and return the copy."""
+    for name in TABLES.keys() - set(but):
+        deliver(folder, name, pq.read_table(f"{warehouse}/{name}.parquet"))
+    return str(folder)
+
+
 def fact(id, location="A", temperature=20.0, humidity=50.0, feels_like=20.0, day=DAY, time="12:00:00", level=0):
     return id, location, temperature, humidity, feels_like, day, time, level
 

@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from swelter.operators.messages import QUARANTINE
 from swelter.plans.ingest.database import embedded_database, load_database_table
 from swelter.schemas import MESSAGES, STAR_TABLES
+from swelter.session import default_settings
 from swelter.sources.database import Database
 from swelter.sources.fact_stores import DatabaseFacts
+from swelter.sources.ledger import STEP_SETTING
 from swelter.sources.tables import Batch, Table
 from swelter.sources.warehouse import open_warehouse, read_table
 from swelter.streaming.load import load_batch
+from swelter.streaming.reports import CalendarRollups, follow_facts
 from tests.compare import assert_same_rows
 from tests.rows import enriched_payload, fact, frame, messages
 from tests.statements import JOBS, assert_as_stated
@@ -67,12 +70,40 @@ def test_rows_committed_by_a_lost_task_are_not_inserted_twice(spark, store, monk
     assert sorted(row.id for row in store.read().collect()) == list(range(1, 41))
 
 
+def append_to_both(table, name: str, folder, database: Database) -> None:
+    table.write.parquet(f"{folder}/{name}.parquet", mode="append")
+    texts = ", ".join(f"{column} VARCHAR(2000)" for column, kind in table.dtypes if kind == "string")
+    table.write.option("createTableColumnTypes", texts).jdbc(database.url, name, mode="append")
+
+
+def test_live_views_fetch_only_a_databases_new_facts_and_survive_a_stop(
+    spark, small_warehouse, database, tmp_path, monkeypatch
+):
+    tables = {name: open_warehouse(spark, small_warehouse).discover(name).dropna() for name in STAR_TABLES}
+    facts, absorb, fetched = tables.pop("weather_data"), CalendarRollups.absorb, []
+    early = F.col("id") <= facts.agg(F.median("id")).first()[0]
+    for name, table in (tables | {"weather_data": facts.where(early)}).items():
+        append_to_both(table, name, tmp_path, database)
+
+    def absorb_or_die(view, rows, batch) -> None:
+        fetched.append(rows.count())
+        if len(fetched) == 1:
+            raise RuntimeError("died on purpose")
+        absorb(view, rows, batch)
+
+    monkeypatch.setattr(CalendarRollups, "absorb", absorb_or_die)
+    with pytest.raises(RuntimeError, match="died on purpose"):
+        follow_facts(spark, database, f"{tmp_path}/views")
+    append_to_both(facts.where(~early), "weather_data", tmp_path, database)
+    with default_settings(spark, {STEP_SETTING: "2000"}):
+        for _ in range(2):
+            assert_as_stated("follow_facts", follow_facts(spark, database, f"{tmp_path}/views"), str(tmp_path))
+    assert len(fetched) == 4 and fetched[0] == fetched[1] and sum(fetched[1:]) == facts.count()
+
+
 def test_reports_run_on_a_warehouse_in_a_database(spark, small_warehouse, database, tmp_path):
     for name in STAR_TABLES:
-        table = open_warehouse(spark, small_warehouse).discover(name).dropna()
-        table.write.parquet(f"{tmp_path}/{name}.parquet")
-        texts = ", ".join(f"{column} VARCHAR(2000)" for column, kind in table.dtypes if kind == "string")
-        table.write.option("createTableColumnTypes", texts).jdbc(database.url, name)
+        append_to_both(open_warehouse(spark, small_warehouse).discover(name).dropna(), name, tmp_path, database)
     for job in ("dashboard_refresh", "location_history", "mean_by_day", "warehouse_profile"):
         assert_as_stated(job, JOBS[job](spark, database.url), str(tmp_path))
 

@@ -6,14 +6,16 @@ import random
 
 import pytest
 
+from swelter.functions.unusual_json import top_members
 from swelter.operators.messages import ENRICHED_FIELDS, QUARANTINE, READING_FIELDS, RejectedMessageError, decode
 from swelter.plans.audits.topics import payload_key_census
-from swelter.plans.ingest.messages import encode_readings, quarantine_messages
+from swelter.plans.ingest.messages import decode_readings, encode_readings, quarantine_messages
 from swelter.plans.steps.ingest import sink_json_stream
 from swelter.schemas import MESSAGES
 from swelter.sources.tables import Table
 from swelter.sources.topics import FolderTopic
 from swelter.streaming.enrich import enrich_messages, stream_enrich
+from swelter.streaming.relay import stream_relay
 from tests.awkward import ENRICHED_PAYLOADS, RAW_PAYLOADS
 from tests.rows import deliver, frame, messages, raw_payload
 
@@ -48,7 +50,7 @@ def test_each_payload_gets_the_first_reason_that_applies(spark, cases, fields):
     assert [tuple(row) for row in decoded.select("payload", "reason").collect()] == cases
 
 
-def test_decoder_agrees_with_python_on_mutated_payloads(spark):
+def mutated_payloads() -> list[bytes]:
     rng = random.Random(3)
     seeds = [payload for payload, reason in RAW_PAYLOADS if reason is None] + [raw_payload()] * 8
     scraps = [bytes([byte]) for byte in b'{}[]",:\\ \n\r\t\x00\x0c\x7f\xc30123456789.-+eE'] + [b"null", b'"a":1', b""]
@@ -59,11 +61,67 @@ def test_decoder_agrees_with_python_on_mutated_payloads(spark):
             at = rng.choice([0, len(payload), *rng.choices(range(len(payload)), k=8)])
             payload = payload[:at] + rng.choice(scraps) + payload[at + rng.randrange(2) :]
         payloads.append(payload)
-    for row in decode(frame(spark, messages(payloads), MESSAGES)).drop("document").collect():
+    return payloads
+
+
+def test_decoder_agrees_with_python_on_mutated_payloads(spark):
+    for row in decode(frame(spark, messages(mutated_payloads()), MESSAGES)).drop("document").collect():
         found = (row.reason,) if row.reason else (row.location, row.temperature, row.humidity)
         assert found == decode_in_python(row.payload), row.payload
 
 
+def test_the_reader_of_unusual_texts_agrees_with_python_too():
+    for payload in mutated_payloads():
+        verdict = decode_in_python(payload)
+        if verdict == ("bad_json",):
+            with pytest.raises(ValueError):
+                top_members(payload.decode())
+        elif verdict == ("not_object",):
+            assert top_members(payload.decode()) is None
+        elif verdict != ("bad_utf8",):
+            members = top_members(payload.decode())
+            assert {json.loads(key): json.loads(value) for key, value in members} == json.loads(payload)
+
+
+def with_members(members: str, **changes) -> bytes:
+    return raw_payload(**changes)[:-1] + f", {members}}}".encode()
+
+
+def test_extreme_json_gets_the_same_answer_from_every_job(spark, tmp_path):
+    long_number, deep = "30." + "0" * 1100, "[" * 5000 + "]" * 5000
+    cases = [
+        (with_members(f'"{"k" * 60_000}": 1'), None),
+        (with_members(f'"deep": {deep}'), None),
+        (with_members(f'"serial": {"7" * 1100}'), None),
+        (f'{{"location": "A", "temperature": {long_number}, "humidity": 70}}'.encode(), None),
+        (f'{{"humidity": 70, "temperature": {long_number}, "location": "A"}}'.encode(), None),
+        (with_members(r'"\ud800": 1, "\\ud800": 2'), None),
+        (with_members(r'"\ud800": 1, "\uD800": 2'), "bad_json"),
+        (with_members(f'"deep": {deep}]'), "bad_json"),
+        (with_members(f'"deep": {deep.replace("[]", """[{"a": 1, "a": 2}]""")}'), "bad_json"),
+        (f'{{"humidity": 70, "temperature": {"7" * 1100}, "location": "A"}}'.encode(), "bad_value"),
+        (deep.encode(), "not_object"),
+    ]
+    sent = messages(payload for payload, _ in cases)
+    deliver(tmp_path, "sensor_payloads", [message[1:] for message in sent])
+    source, reasons = deliver(tmp_path, "raw_messages", sent), dict(enumerate(reason for _, reason in cases))
+    readings = decode_readings(spark, source).select("message_offset", *READING_FIELDS).collect()
+    assert sorted(readings) == [(n, "A", 30.0, 70.0) for n in reasons if reasons[n] is None]
+    rejects = quarantine_messages(spark, source).select("message_offset", "reason").collect()
+    assert dict(rejects) == {n: reason for n, reason in reasons.items() if reason}
+    relayed = dict(stream_relay(spark, source).select("payload_id", "message").collect())
+    assert relayed == {n: cases[n][0].decode() for n in reasons if reasons[n] != "bad_json"}
+
+
+def test_replacing_a_stale_key_keeps_the_spelling_of_all_other_values(spark):
+    values = ["1e999", "1e-400", "1234567890" * 4 + "123", r'"\ud83c"', '{"time_id": [1.50]}']
+    payload = with_members(", ".join(f'"v{n}": {value}' for n, value in enumerate(values)), warning_level=9, time_id=[])
+    published = enrich_messages(frame(spark, messages([payload]), MESSAGES)).first().payload.decode()
+    members = {json.loads(key): value for key, value in top_members(published)}
+    assert [members[f"v{n}"] for n in range(len(values))] == values
+    assert (members["warning_level"], members["time_id"]) == ("2", '"12:00:00"')
+
+
 def test_enrichment_sets_four_keys_and_keeps_all_others(spark):
     payloads = [payload for payload, reason in RAW_PAYLOADS if reason is None]
     payloads += [raw_payload(log="x" * 70_000), raw_payload()[:-1] + b', "huge": 1e999, "half": "\\ud83c"}']

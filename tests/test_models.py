@@ -14,7 +14,7 @@ from swelter.plans.models import forecast
 from swelter.plans.models.faults import detect_faulty_sensors, rank_sensors
 from swelter.plans.models.humidity import estimate_humidity, impute_humidity
 from swelter.plans.models.seasonal import seasonal_model
-from swelter.plans.models.zones import PROFILE, assign_zones, climate_zones
+from swelter.plans.models.zones import PROFILE, assign_zones, climate_zones, settle
 from swelter.plans.sql import DAILY_TEMPERATURES, DATED_FACTS, TIMED_FACTS, TRAILING_PERIOD
 from swelter.schemas import LOCATIONS
 from swelter.sources.warehouse import read_facts, read_locations
@@ -87,6 +87,12 @@ def test_equal_profiles_share_a_zone_and_different_ones_fill_the_zones(spark, di
     assert sorted(zone for _, zone in pairs) == list(range(different))
 
 
+def test_an_empty_zone_takes_the_farthest_profile_and_the_fit_goes_on_until_it_settles(spark):
+    points = spark.range(101).selectExpr("array(if(id = 100, 1000d, id), 0d, 0d) AS point")
+    centres = settle(points, {0: [0.0, 0.0, 0.0], 1: [1.0, 0.0, 0.0], 2: [-1e6, 0.0, 0.0]}, zones=3)
+    assert [centres[zone][0] for zone in range(3)] == pytest.approx([24.5, 74.5, 1000], abs=0.5)
+
+
 def test_the_forecast_beats_repeating_yesterday(spark, warehouse, weather_like):
     cases = f"""
         SELECT location_id, date_id, temperature AS actual, previous
@@ -194,8 +200,20 @@ def test_planted_faults_are_ranked_first_and_regional_weather_is_not_blamed(spar
     assert {row.location_id: row.main_sign for row in ranking if row.suspect} == {f"S{n}": faults[n] for n in faults}
 
 
-def test_every_reporting_location_gets_a_finite_score(spark, warehouse):
-    ranking = detect_faulty_sensors(spark, warehouse).collect()
-    scores = [row.score for row in ranking]
-    assert len({row.location_id for row in ranking}) == len(ranking) >= 10
+def test_long_silent_and_wrong_clock_sensors_are_suspects(spark):
+    rows = [fact(1, "NEW"), fact(2, "GONE", day=date(2022, 3, 1)), fact(3, "SECONDS", time="12:00:30")]
+    rows += [fact(4, "CLOCK", day=date(1970, 1, 1)), fact(5, "CLOCK", day=date(2036, 2, 7))]
+    codes = ["NEW", "GONE", "SECONDS", "CLOCK", "NEVER"]
+    locations = frame(spark, [(code, code, 1.0, 1.0) for code in codes], LOCATIONS)
+    ranking = rank_sensors(frame(spark, rows), locations, DAY).collect()
+    suspects = {"GONE": "silence", "NEVER": "silence", "SECONDS": "clock", "CLOCK": "clock"}
+    assert {row.location_id: row.main_sign for row in ranking if row.suspect} == suspects
+    assert (ranking[-1].location_id, ranking[-1].status) == ("NEW", "too little data")
+
+
+def test_every_listed_location_gets_a_finite_score_from_all_of_its_facts(spark, warehouse):
+    counts = "SELECT location_id, count(id) AS facts FROM location_dimension LEFT JOIN weather_data USING (location_id)"
+    result = detect_faulty_sensors(spark, warehouse)
+    assert_same_table(result.select("location_id", "facts"), run_sql(f"{counts} GROUP BY ALL", warehouse))
+    scores = [row.score for row in result.collect()]
     assert scores == sorted(scores, reverse=True) and all(map(math.isfinite, scores))

@@ -8,12 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from swelter.operators.components import connected_components
+from swelter.operators.facts import daily_temperatures, in_blocks
 from swelter.operators.laplacian import fit_node_values
+from swelter.operators.neighbour_medians import bracketed_middles
 from swelter.operators.spatial import sites_within
 from swelter.plans.network.calibration import sensor_offsets
+from swelter.plans.network.neighbours import beside_neighbours
 from swelter.plans.network.sql import PAIR_DIFFERENCES
+from swelter.schemas import LOCATIONS
 from swelter.scratch import workspace
-from tests.compare import run_sql
+from tests.compare import assert_same_rows, run_sql
 from tests.rows import DAY, deliver, fact, frame
 from tests.statements import JOBS, assert_as_stated
 
@@ -43,6 +47,22 @@ def test_crowded_layouts_give_the_brute_force_result(spark, crowded_warehouse, n
     assert_as_stated(name, JOBS[name](spark, crowded_warehouse), crowded_warehouse)
 
 
+def test_thousands_of_locations_at_one_spot_get_exact_medians_from_a_few_gathered_values(spark):
+    values = np.random.default_rng(3).normal(15, 5, (3, 4000))
+    values[1] = values[1].round()
+    days = {DAY - timedelta(days=back): own[back // 2 :].tolist() for back, own in enumerate(values)}
+    facts = frame(spark, [fact(0, f"L{n}", value, day=day) for day in days for n, value in enumerate(days[day])])
+    locations = frame(spark, [(f"L{n}", None, 10.0, 20.0) for n in range(4000)], LOCATIONS)
+    expected = [
+        (f"L{n}", day, value, len(own) - 1, float(np.median(np.delete(own, n))))
+        for day, own in zip(days, map(np.array, days.values()))
+        for n, value in enumerate(own.tolist())
+    ]
+    assert_same_rows(beside_neighbours(facts, locations).collect(), expected)
+    gathered = bracketed_middles(in_blocks(daily_temperatures(facts)).join(locations, "location_id"))
+    assert gathered.agg(F.max(F.size("inside"))).first()[0] < 50
+
+
 def test_the_pairs_of_one_crowded_cell_are_shared_among_tasks(spark):
     sites = spark.range(3000).selectExpr("named_struct('latitude', 10 + id / 1e7, 'longitude', 20d) AS site")
     pairs = sites_within(sites, sites.toDF("other"), 25.0)

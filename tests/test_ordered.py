@@ -88,10 +88,9 @@ def test_top_k_per_group(rows):
 
 
 @pytest.mark.parametrize("offsets", [[5, 6, 9, 20], [-(2**63), -1, 2**40, 2**63 - 1]], ids=["close", "scattered"])
-def test_ids_are_unique_and_rise_with_arrival(spark, offsets):
+def test_ids_are_consecutive_and_rise_with_arrival(spark, offsets):
     arrivals = [(partition, offset) for partition in (-1, 0, 7) for offset in offsets]
     messages = frame(spark, arrivals[::-1], "topic_partition bigint, message_offset bigint")
     block = IdBlock.reserve(messages, after=100)
-    ids = [row.id for row in block.assign(messages).orderBy("topic_partition", "message_offset").collect()]
-    assert ids == sorted(set(ids)) and len(ids) == len(arrivals)
-    assert (ids[0], ids[-1]) == (101, block.ids[-1]) and len(block.ids) < 100
+    ids = [row.id for row in block.assign(messages).orderBy("message_offset", "topic_partition").collect()]
+    assert ids == list(block.ids) == list(range(101, 101 + len(arrivals)))

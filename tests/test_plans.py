@@ -2,15 +2,18 @@
 
 import re
 from collections import Counter
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
 from swelter.operators.lookup import join_lookup
+from swelter.operators.means import GRAINS, roll_up
 from swelter.plans.reports.means import mean_by_hour
 from swelter.plans.upkeep.compaction import compact
+from swelter.plans.upkeep.repair import repaired
 from swelter.schemas import STAR_TABLES
-from swelter.sources.warehouse import read_facts, read_table
+from swelter.sources.warehouse import read_facts, read_star, read_table
 from tests.compare import assert_same_rows
 from tests.settings import sql_settings
 from tests.statements import JOBS, assert_as_stated
@@ -53,7 +56,34 @@ def test_scans_read_only_what_is_used(spark, small_warehouse, plan_of):
 def test_decoding_parses_each_payload_once_and_shuffles_nothing(spark, small_warehouse, plan_of):
     plan = plan_of(JOBS["decode_readings"](spark, small_warehouse))
     # Once for the text, and once for each of the two wrappings that expose trailing text.
-    assert plan.count("parseJson(concat") == 2 and plan.count("parseJson(") == 3 and "Exchange" not in plan
+    of_payloads = plan.count("parseJson(") - plan.count("parseJson(lambda")
+    assert plan.count("parseJson(concat") == 2 and of_payloads == 3 and "Exchange" not in plan
+
+
+def test_the_rollup_repeats_only_sums_for_its_grains(spark, small_warehouse, plan_of):
+    tree = plan_of(roll_up(read_star(spark, small_warehouse), GRAINS)).split("\n\n")[0]
+    assert re.findall(r"Expand \(\d+\)\W+(\w+)", tree) == ["HashAggregate"]
+
+
+def test_the_repair_is_one_pass_without_a_join(spark, small_warehouse, plan_of):
+    assert not re.search("Join|Exchange", plan_of(repaired(read_facts(spark, small_warehouse))))
+
+
+def rows_read(spark, job, warehouse: str) -> int:
+    """How many rows all stages of a job read from storage."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setJobGroup(group, job.__name__)
+    job(spark, warehouse).write.format("noop").mode("append").save()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
+@pytest.mark.parametrize("name", ["sort_history", "location_history", "late_facts", "heat_episodes"])
+def test_ordered_jobs_read_the_facts_at_most_twice(spark, medium_warehouse, name):
+    assert 1 <= rows_read(spark, JOBS[name], medium_warehouse) / read_facts(spark, medium_warehouse).count() < 2.2
 
 
 def test_current_conditions_need_no_sort(spark, small_warehouse, plan_of):

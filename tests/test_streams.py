@@ -1,5 +1,6 @@
 """Streams must end with the same result however their input is batched, and wherever they are stopped."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,19 +9,18 @@ from pyspark.errors import StreamingQueryException
 
 from swelter.operators.messages import QUARANTINE
 from swelter.plans.upkeep.compaction import compact_fact_table
-from swelter.schemas import TABLES
 from swelter.sources.fact_stores import FolderFacts
 from swelter.sources.tables import Table
 from swelter.sources.topics import FolderTopic, stream_table
 from swelter.sources.warehouse import read_table
-from swelter.streaming.load import start_load, stream_load
+from swelter.streaming.load import count_stored, start_load, stream_load
 from swelter.streaming.repeats import stream_drop_repeats
 from swelter.streaming.reports import stream_latest_conditions
 from swelter.streaming.runner import Run, run_into_folder
 from swelter.streaming.sessions import stream_reporting_sessions
 from swelter.streaming.windows import stream_closed_hours
 from tests.compare import assert_same_rows
-from tests.rows import NOON, deliver, enriched_payload, fact, messages
+from tests.rows import NOON, copy_tables, deliver, enriched_payload, fact, messages
 from tests.side_by_side import run_side_by_side
 from tests.statements import JOBS, assert_as_stated
 
@@ -33,6 +33,9 @@ DELIVERIES = {
     "stream_latest_conditions": ("weather_data", "temperature"),
     "stream_intraday_rollups": ("weather_data", "temperature"),
     "stream_calendar_rollups": ("weather_data", "temperature"),
+    "stream_rollups": ("weather_data", "temperature"),
+    "stream_pages": ("weather_data", "temperature"),
+    "follow_facts": ("weather_data", "temperature"),
     "stream_warning_changes": ("weather_data", "id"),
     "stream_sliding_means": ("sensor_readings", "temperature"),
     "stream_reporting_sessions": ("sensor_readings", "temperature"),
@@ -43,11 +46,6 @@ DELIVERIES = {
 QUARANTINING = ("stream_relay", "stream_enrich", "stream_load", "ingest_end_to_end")
 
 
-def copy_tables(warehouse: str, folder: Path, but: tuple[str, ...]) -> None:
-    for name in TABLES.keys() - set(but):
-        deliver(folder, name, pq.read_table(f"{warehouse}/{name}.parquet"))
-
-
 @pytest.fixture(scope="module")
 def crash_drills(request, spark, awkward_warehouse, tmp_path_factory):
     folder, dying, publish = tmp_path_factory.mktemp("drills"), set(), Table._publish
@@ -112,11 +110,35 @@ def test_the_loader_drains_any_backlog_and_never_renumbers(spark, tmp_path):
     assert sorted(known) == list(range(5001, 5351))
 
 
+def test_three_runs_of_the_loader_of_which_the_first_dies_before_recording_its_batch(spark, tmp_path):
+    class DiesAfterWriting(FolderFacts):
+        def append(self, *args) -> None:
+            super().append(*args)
+            raise RuntimeError("died on purpose")
+
+    quarantine, run = Table(spark, f"{tmp_path}/bad", QUARANTINE), Run(f"{tmp_path}/progress")
+    store = FolderFacts(spark, f"{tmp_path}/facts")
+
+    def drain(target: FolderFacts) -> set:
+        enriched = stream_table(spark, str(tmp_path), "enriched_messages", run.progress)
+        start_load(enriched, target, quarantine, run).awaitTermination()
+        return set(store.read().collect())
+
+    deliver(tmp_path, "enriched_messages", messages([enriched_payload()] * 130))
+    with pytest.raises(StreamingQueryException, match="died on purpose"):
+        drain(DiesAfterWriting(spark, store.table.path))
+    first = set(store.read().collect())
+    assert len(first) == 130 and drain(store) == first
+    deliver(tmp_path, "enriched_messages", messages([enriched_payload()] * 7, first_offset=130))
+    assert drain(store) > first
+    assert count_stored(store.read()).select("facts", "distinct_ids").collect() == [(137, 137)]
+
+
 def test_a_new_progress_folder_is_not_taken_for_a_replay(spark, tmp_path):
     store, quarantine = FolderFacts(spark, f"{tmp_path}/facts"), Table(spark, f"{tmp_path}/bad", QUARANTINE)
     for job in ("first", "second"):
         source = deliver(tmp_path / job, "enriched_messages", messages([enriched_payload()]))
-        enriched = stream_table(spark, source, "enriched_messages")
+        enriched = stream_table(spark, source, "enriched_messages", f"{source}/progress")
         start_load(enriched, store, quarantine, Run(f"{source}/progress")).awaitTermination()
     assert sorted(row.id for row in store.read().collect()) == [1, 2]
 
@@ -126,8 +148,8 @@ def test_running_jobs_follow_tables_that_start_empty(spark, awkward_warehouse, t
         (tmp_path / name).mkdir()
     topic, store = FolderTopic(f"{tmp_path}/topic"), FolderFacts(spark, f"{tmp_path}/weather_data")
     quarantine, pace = Table(spark, f"{tmp_path}/bad", QUARANTINE), "100 milliseconds"
-    loader = start_load(topic.subscribe(spark), store, quarantine, Run(f"{tmp_path}/load", pace))
-    facts = stream_table(spark, str(tmp_path), "weather_data")
+    loader = start_load(topic.subscribe(spark, f"{tmp_path}/load"), store, quarantine, Run(f"{tmp_path}/load", pace))
+    facts = stream_table(spark, str(tmp_path), "weather_data", f"{tmp_path}/follow")
     follower = Run(f"{tmp_path}/follow", pace).append_to_folder(facts, f"{tmp_path}/copy")
     try:
         topic.publish(read_table(spark, awkward_warehouse, "enriched_messages"))
@@ -149,8 +171,10 @@ def test_loading_and_following_go_on_across_compactions(spark, tmp_path):
     for step, compacted in enumerate([deliver(tmp_path / "old", "weather_data", [fact(70)]), warehouse]):
         compact_fact_table(spark, compacted, store.table.path)
         feed = deliver(tmp_path / "feed", "enriched_messages", messages([enriched_payload()], first_offset=step))
-        start_load(stream_table(spark, feed, "enriched_messages"), store, quarantine, run).awaitTermination()
-        followed = run_into_folder(stream_table(spark, warehouse, "weather_data"), f"{tmp_path}/copy")
+        enriched = stream_table(spark, feed, "enriched_messages", run.progress)
+        start_load(enriched, store, quarantine, run).awaitTermination()
+        facts = stream_table(spark, warehouse, "weather_data", f"{tmp_path}/copy/progress")
+        followed = run_into_folder(facts, f"{tmp_path}/copy")
     for facts in (followed, read_table(spark, warehouse, "weather_data")):
         assert sorted(row.id for row in facts.collect()) == [70, 71, 72]
 
@@ -179,6 +203,12 @@ def test_a_closed_hour_is_published_once_and_never_revised(spark, tmp_path):
     assert after(reading(5, 19, 8, 30), reading(6, 19, 13, 0)) == [(8, 2), (10, 1)]
 
 
+def test_hours_before_1970_are_closed_like_any_others(spark, tmp_path):
+    early = 1, datetime(1969, 12, 31, 20, 5), "A", 3.0, 50.0
+    source = deliver(tmp_path, "sensor_readings", [early, reading(2, 19, 8, 0)])
+    assert stream_closed_hours(spark, source).collect() == [("A", datetime(1969, 12, 31, 20), 1, 3.0, 50.0)]
+
+
 def test_a_late_reading_joins_two_sessions_across_midnight(spark, tmp_path):
     def after(*rows) -> list[int]:
         sessions = stream_reporting_sessions(spark, deliver(tmp_path, "sensor_readings", rows), f"{tmp_path}/out")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from swelter.schemas import LOCATIONS
 from swelter.scratch import CHECKPOINT_SETTING, materialize, shared_root
+from swelter.sources.files import Files
 from swelter.sources.tables import Batch, Table, UpsertTable
 from swelter.sources.topics import RAW_TOPIC, FolderTopic, KafkaTopic, from_kafka_records, open_topic, to_kafka_records
 from swelter.sources.warehouse import read_locations
@@ -39,6 +40,17 @@ def test_versions_keep_their_order_past_nine(spark, table):
     assert ids(table) == [10] and len(table.superseded_folders()) == 10
 
 
+def test_a_commit_lists_no_earlier_version_and_an_empty_one_adds_none(spark, table, monkeypatch):
+    table.append(spark.range(1))
+    for listing in ("partition_values", "has_visible_entries"):
+        monkeypatch.setattr(Files, listing, lambda *_: pytest.fail("the table's folder was listed"))
+    for number in range(1, 6):
+        table.append(spark.range(number, number + 1))
+        table.append(spark.range(5).where("id < 0"))
+        assert table.note().version == number + 1
+    assert ids(table) == list(range(6))
+
+
 def test_replacing_leaves_earlier_readers_and_foreign_files_alone(spark, table, tmp_path):
     table.append(spark.range(2))
     (tmp_path / "table" / "notes.txt").write_text("not ours")
@@ -86,7 +98,8 @@ def test_an_upsert_rewrites_only_the_segments_it_touches(spark, tmp_path):
     assert table.note().segments == {"2024": 1, "2025-1": 2, "2025-2": 2}
     assert table.superseded_folders() == []
     upsert(3, [("a", 1, "2024")])
-    assert [int(folder.rpartition("=")[2]) for folder in table.superseded_folders()] == [1, 3]
+    assert [int(folder.rpartition("=")[2]) for folder in table.superseded_folders()] == [1]
+    assert table.note().version == 3
 
 
 @pytest.mark.parametrize("spelling", ["longitude", "longtitude"])

@@ -6,14 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from swelter.plans.ingest.backfill import REJECTED_READINGS, backfill_facts
-from swelter.plans.upkeep.compaction import CompactionError, compact, describe_layout
+from swelter.plans.upkeep.compaction import CompactionError, compact, compact_fact_table, describe_layout
 from swelter.plans.upkeep.daily_rollup import merge_daily_rollup
 from swelter.plans.upkeep.dimensions import build_date_dimension, build_time_dimension
+from swelter.plans.upkeep.recovery import recover_orphan_facts
 from swelter.plans.upkeep.repair import repair_derived_values
 from swelter.sources.tables import Table
 from swelter.sources.warehouse import read_facts, read_table
+from swelter.streaming.load import stream_load
 from tests.compare import assert_same_rows
-from tests.rows import DAY, NOON, deliver, fact, frame
+from tests.rows import DAY, NOON, copy_tables, deliver, enriched_payload, fact, frame, messages
 from tests.statements import assert_as_stated
 
 
@@ -35,6 +37,7 @@ def test_repair_changes_only_the_listed_values(spark, medium_warehouse, tmp_path
         changes = {"feels_like_temperature": new.new_feels_like, "warning_level": new.new_level} if new else {}
         expected.append((row.asDict() | changes).values())
     assert_same_rows(read_facts(spark, str(tmp_path)).collect(), expected)
+    assert all("/date_id=" in file for file in read_facts(spark, str(tmp_path)).inputFiles())
     assert corrections and repair_derived_values(spark, str(tmp_path)).count() == 0
 
 
@@ -65,6 +68,11 @@ def test_backfill_adds_only_what_is_new(spark, tmp_path):
     assert_same_rows(rejects.collect(), [(7, "missing_field"), (8, "bad_value")])
 
 
+def test_backfill_writes_one_file_for_a_small_date(spark, medium_warehouse):
+    facts = backfill_facts(spark, medium_warehouse)
+    assert len(facts.inputFiles()) == facts.select("date_id").distinct().count() > 10
+
+
 def test_compaction_splits_only_busy_dates_and_keeps_every_fact(spark, tmp_path):
     quiet = date(2024, 2, 29)
     rows = [fact(n, day=DAY if n < 900 else quiet if n < 950 else None) for n in range(1000)]
@@ -82,3 +90,53 @@ def test_compaction_that_would_change_the_facts_is_refused(spark, tmp_path):
     with pytest.raises(CompactionError):
         compact(different_each_time, table.path)
     assert_same_rows(table.read().collect(), facts.collect())
+
+
+def test_a_backfill_after_a_compaction_adds_nothing(spark, small_warehouse, tmp_path):
+    first = backfill_facts(spark, small_warehouse, str(tmp_path)).collect()
+    compact_fact_table(spark, str(tmp_path), f"{tmp_path}/weather_data")
+    assert_same_rows(backfill_facts(spark, small_warehouse, str(tmp_path)).collect(), first)
+
+
+def test_compaction_keeps_the_offsets_of_the_loaders_messages(spark, tmp_path):
+    deliver(tmp_path, "weather_data", [])
+    source = deliver(tmp_path, "enriched_messages", messages([enriched_payload()] * 3, first_offset=40))
+    loaded = stream_load(spark, source, f"{tmp_path}/out").collect()
+    compact_fact_table(spark, f"{tmp_path}/out", f"{tmp_path}/out/weather_data")
+    assert sorted(row.message_offset for row in loaded) == [40, 41, 42]
+    assert_same_rows(stream_load(spark, source, f"{tmp_path}/out").collect(), loaded)
+
+
+@pytest.mark.parametrize("while_writing", [False, True])
+def test_compaction_is_refused_if_a_fact_was_appended_after_it_read(spark, tmp_path, monkeypatch, while_writing):
+    table, rewrite = compact(frame(spark, [fact(1)]), f"{tmp_path}/facts"), Table.rewrite
+    snapshot = table.read()
+
+    def append_and_rewrite(*args) -> None:
+        table.append(frame(spark, [fact(2)]))
+        rewrite(*args)
+
+    if while_writing:
+        monkeypatch.setattr(Table, "rewrite", append_and_rewrite)
+    else:
+        table.append(frame(spark, [fact(2)]))
+    with pytest.raises(CompactionError):
+        compact(snapshot, table.path)
+    assert sorted(row.id for row in table.read().collect()) == [1, 2]
+
+
+def test_recovery_mends_only_the_listed_keys_and_has_nothing_left_to_do(spark, awkward_warehouse, tmp_path):
+    copy = copy_tables(awkward_warehouse, tmp_path, but=("weather_data", "location_dimension"))
+    mended = {row.id: row for row in recover_orphan_facts(spark, awkward_warehouse, copy).collect()}
+    facts = [
+        (row.asDict() | {key: mended.get(row.id, row)[key] for key in ("location_id", "time_id")}).values()
+        for row in read_facts(spark, awkward_warehouse).collect()
+    ]
+    locations = read_table(spark, awkward_warehouse, "location_dimension").collect()
+    locations.append(("UNLISTED", "UNLISTED", None, None))
+    for _ in range(2):
+        assert_same_rows(read_facts(spark, copy).collect(), facts)
+        assert_same_rows(read_table(spark, copy, "location_dimension").collect(), locations)
+        left = recover_orphan_facts(spark, copy, copy).collect()
+        assert {row.id for row in left} == {number for number, row in mended.items() if not row.recovered}
+        assert not any(row.placeholder or row.recovered for row in left)
