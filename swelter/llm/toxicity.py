@@ -24,10 +24,7 @@ GRAM_SIZES = range(3, 7)
 THRESHOLD = 0.3
 
 # A subword gets an embedding if its G statistic, and its rate in toxic over its rate in clean texts, exceed these.
-MIN_EVIDENCE, MIN_LIFT = 15.0, 3.0
-# The length at which the pull on an embedding has fallen to half.
-PENALTY_KNEE = 50.0
-WEIGHT_DECAY = 1e-4
+MIN_EVIDENCE, MIN_LIFT = 15.0, 10.0
 
 
 class _Sparse(NamedTuple):
@@ -110,11 +107,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score("text") < threshold)
 
 
-def fit(examples: Examples, dimensions: int = 8, steps: int = 600, sparsity: float = 1.0) -> ToxicityModel:
+def fit(examples: Examples, dimensions: int = 8, steps: int = 600, decay: float = 1e-3) -> ToxicityModel:
     """Train embeddings and softmax together on the cross-entropy, by full-batch Adam.
 
-    A few words decide the label of a long text, so nearly all subwords are noise. A logarithmic
-    penalty of strength ``sparsity`` on the length of each embedding pulls these to exactly zero.
+    A few words decide the label of a long text, so nearly all subwords are noise, and keep the zero vector.
+    Weight ``decay`` spreads a word's evidence over all of its n-grams, so that a misspelling retains most of it.
     """
     parts = list(slices([pa.record_batch({"text": examples.texts, "label": examples.labels})]))
     buckets = _telling_buckets(parts)
@@ -127,31 +124,26 @@ def fit(examples: Examples, dimensions: int = 8, steps: int = 600, sparsity: flo
         errors = _softmax(bags.times(embeddings.value @ weights.value) + biases.value) - wanted
         blame = bags.transposed().times(errors)
         pace = min(1.0, 3 * (1 - step / steps))
-        weight_gradient = embeddings.value.T @ blame + WEIGHT_DECAY * weights.value
-        stride = embeddings.descend(blame @ weights.value.T, pace)
+        weight_gradient = embeddings.value.T @ blame + decay * weights.value
+        embeddings.descend(blame @ weights.value.T + decay * embeddings.value, pace)
         weights.descend(weight_gradient, pace)
         biases.descend(errors.sum(axis=0), pace)
-        lengths = np.linalg.norm(embeddings.value, axis=1, keepdims=True) + 1e-12
-        embeddings.value *= np.maximum(0, 1 - stride * sparsity / (PENALTY_KNEE + lengths) / lengths)
-    used = embeddings.value.any(axis=1)
-    return ToxicityModel(buckets[used], embeddings.value[used], weights.value, biases.value)
+    return ToxicityModel(buckets, embeddings.value, weights.value, biases.value)
 
 
 class _Adam:
-    """A parameter under Adam. Each row has one step size, so that it can be shrunk as a whole."""
+    """A parameter under Adam, with one step size per row."""
 
     def __init__(self, value: np.ndarray, rate: float):
         self.value, self._rate = value, rate
         self._steps = self._mean = self._square = 0
 
-    def descend(self, gradient: np.ndarray, pace: float) -> np.ndarray:
-        """Take one step, and return its size per row."""
+    def descend(self, gradient: np.ndarray, pace: float) -> None:
         self._steps += 1
         self._mean = 0.9 * self._mean + 0.1 * gradient
         self._square = 0.99 * self._square + 0.01 * (gradient**2).mean(axis=-1, keepdims=True)
         stride = pace * self._rate / (np.sqrt(self._square / (1 - 0.99**self._steps)) + 1e-12)
         self.value -= stride * self._mean / (1 - 0.9**self._steps)
-        return stride
 
 
 def _telling_buckets(parts: list[pa.RecordBatch]) -> np.ndarray:
