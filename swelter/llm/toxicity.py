@@ -107,7 +107,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score("text") < threshold)
 
 
-def fit(examples: Examples, dimensions: int = 8, steps: int = 600, decay: float = 1e-3) -> ToxicityModel:
+def fit(examples: Examples, dimensions: int = 8, steps: int = 600, decay: float = 2e-4) -> ToxicityModel:
     """Train embeddings and softmax together on the cross-entropy, by full-batch Adam.
 
     A few words decide the label of a long text, so nearly all subwords are noise, and keep the zero vector.
