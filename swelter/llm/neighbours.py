@@ -129,7 +129,7 @@ def _window_pairs(points: DataFrame, places: DataFrame, window: int, k: int) ->
                 n_residents = len(batch) - batch["is_query"].true_count
                 residents += [batch[:n_residents]] if n_residents else []
                 if residents and n_residents < len(batch):
-                    yield from _closest(batch[n_residents:], pa.concat_batches(residents), k)
+                    yield from _closest(batch[n_residents:], _once_each(pa.concat_batches(residents)), k)
 
     reach = f"if(is_query, {window}, 0)"
     cells = F.expr(f"sequence(greatest(place - {reach}, 0) DIV {cell_rows}, (place + {reach}) DIV {cell_rows})")
@@ -138,6 +138,11 @@ def _window_pairs(points: DataFrame, places: DataFrame, window: int, k: int) ->
     return dealt.repartition("cell").sortWithinPartitions("cell", "is_query").mapInArrow(compare, _PAIRS)
 
 
+def _once_each(vectors: pa.RecordBatch) -> pa.RecordBatch:
+    """A cell that spans the end of a curve may hold a vector again, which would crowd another out of the best."""
+    return vectors.take(np.unique(vectors["vec_id"].to_numpy(), return_index=True)[1])
+
+
 def _closest(queries: pa.RecordBatch, candidates: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
     """Each query's ``k`` nearest candidates. A matrix product shortlists them, with room for its rounding error."""
     vectors, vector_ids = _matrix(candidates), candidates["vec_id"].to_numpy()

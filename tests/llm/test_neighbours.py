@@ -63,6 +63,13 @@ def test_ties_in_a_crowd_of_equal_vectors_go_to_the_smallest_ids(spark):
     assert_same_rows(nearest_neighbours(table, table.where("vec_id % 300 = 0")).collect(), brute_force(vectors, 300))
 
 
+@pytest.mark.parametrize("count", [6, 25])
+def test_a_small_table_gives_ten_neighbours_or_all_that_there_are(spark, count):
+    vectors = np.random.default_rng(count).normal(size=(count, 8))
+    table = embeddings(spark, enumerate(vectors))
+    assert_same_rows(nearest_neighbours(table, table).collect(), brute_force(vectors, 1))
+
+
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 1.0, 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [4.0, 4.0]), (2, [9.0, 9.0]), (None, [1.0, 0.1])]
