@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swelter.llm.arrays import Batches, groups, owners_of, packed, ranges, slices, starts_run, unpacked
-from swelter.llm.frames import row_key
+from swelter.llm.frames import deal_out, row_key
 from swelter.llm.shingles import shingle_sets
 from swelter.session import shuffle_width
 
@@ -40,7 +40,8 @@ def assign_canopies(docs: DataFrame, width: int, threshold: Fraction) -> DataFra
     """
     texts = docs.select(row_key(), "text")
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(4 * shuffle_width(docs.sparkSession), n_bytes // TEXT_BYTES_PER_BUCKET)
+    n_tasks = shuffle_width(docs.sparkSession)
+    n_buckets = max(4 * n_tasks, n_bytes // TEXT_BYTES_PER_BUCKET)
 
     def send(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=CHUNK_BYTES):
@@ -62,7 +63,7 @@ def assign_canopies(docs: DataFrame, width: int, threshold: Fraction) -> DataFra
             yield from [_with_canopies(answers.filter(starts_run(answers["bucket"].to_numpy())), threshold)] * copies
 
     sent = texts.sortWithinPartitions("key").mapInArrow(send, _PARCELS)
-    answered = sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(answer, _PARCELS)
+    answered = deal_out(sent, "bucket", n_tasks).sortWithinPartitions("bucket").mapInArrow(answer, _PARCELS)
     key_type = texts.schema["key"].dataType.simpleString()
     schema = f"key {key_type}, set_id binary, size bigint, canopies array<struct<canopy bigint, reach bigint>>"
     return answered.repartition("chunk").sortWithinPartitions("chunk", "bucket").mapInArrow(choose, schema)

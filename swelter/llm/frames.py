@@ -21,6 +21,11 @@ def row_key(*more: str) -> Column:
     return F.struct("doc_id", F.xxhash64("text", F.isnull("text"), *more).alias("content")).alias("key")
 
 
+def deal_out(rows: DataFrame, number: str, n_tasks: int) -> DataFrame:
+    """Give consecutive numbers to consecutive tasks. Hashing would pile several of a few large groups on one."""
+    return rows.repartitionById(n_tasks, F.pmod(number, F.lit(n_tasks)).cast("int"))
+
+
 def keyed_rows(docs: DataFrame, *more: str) -> DataFrame:
     """One whole ``row`` per :func:`row_key`. Inside the struct, no column can clash with those of an operator."""
     keyed = docs.select(row_key(*more), F.struct("*").alias("row"))

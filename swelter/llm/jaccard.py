@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 
 from swelter.llm.arrays import Batches, groups, unpacked
 from swelter.llm.canopies import assign_canopies
-from swelter.llm.frames import keyed_rows, likely_among, pick_rows
+from swelter.llm.frames import deal_out, keyed_rows, likely_among, pick_rows
 from swelter.llm.shingles import packed_shingles
 from swelter.llm.signature_tree import Traversal, build_tree, leaves
 from swelter.operators.components import connected_components
 from swelter.operators.lookup import join_lookup
 from swelter.scratch import Workspace, materialize, workspace
+from swelter.session import shuffle_width
 
 # A tree holds about this many shingles, where each set counts with some more for its nodes.
 TREE_SHINGLES = 100_000
@@ -87,10 +88,10 @@ class _Join:
     def _seated_sets(self, members: DataFrame, docs: DataFrame, width: int) -> DataFrame:
         """The ``shingles`` of each node that shares a canopy, and the ``meetings`` of the trees that it stands in.
 
-        A member of a large canopy stands in two of twice as many trees, which ties these together.
+        A member of a large canopy stands in two of many half-full trees, which ties these together.
         """
-        spread = members.withColumn("trees", F.when(F.col("trees") > 1, 2 * F.col("trees")).otherwise(1))
-        choices = F.array(*[F.xxhash64("canopy", _tree_of_node(seed)) for seed in (0, 1)])
+        spread = members.withColumn("trees", F.when(F.col("trees") > 1, 4 * F.col("trees")).otherwise(1))
+        choices = F.array(*[F.shiftright(F.xxhash64("canopy"), 1) + _tree_of_node(seed) for seed in (0, 1)])
         meetings = F.array_distinct(F.flatten(F.collect_list(choices))).alias("meetings")
         wanted, seen = self.work.materialize_measured(spread.groupBy("node", "key").agg(meetings), nodes=F.count("*"))
         texts = keyed_rows(likely_among(docs.select("doc_id", "text"), wanted, seen["nodes"])).join(wanted, "key")
@@ -133,8 +134,9 @@ class _Join:
             for links in batched((link for meeting in meetings for link in _meet(meeting, threshold)), 10_000):
                 yield pa.record_batch(list(map(pa.array, zip(*links))), names=["node", "other"])
 
-        seats = seats.select("meeting", "side", "class", "shingles").repartition("meeting")
-        return seats.sortWithinPartitions("meeting").mapInArrow(traverse, "node bigint, other bigint")
+        seats = seats.select("meeting", "side", "class", "shingles")
+        dealt = deal_out(seats, "meeting", shuffle_width(self.work.spark)).sortWithinPartitions("meeting")
+        return dealt.mapInArrow(traverse, "node bigint, other bigint")
 
     def _trees_needed(self) -> Column:
         return F.least(F.ceil(F.sum(F.col("size") + SET_OVERHEAD) / self.tree_shingles), F.count("*")).alias("trees")
