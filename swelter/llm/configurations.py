@@ -48,7 +48,8 @@ def solve_fractional(counts: np.ndarray) -> dict[Configuration, float]:
     uses = dict(fill_best_fit(Plan(), counts))
     for pricing in range(PRICINGS if uses else 0):
         for configuration in _worthwhile(prices) if pricing < PRICINGS * 2 // 3 else ():
-            uses.setdefault(configuration, ENTRY_SHARE * min(counts[length] / copies for length, copies in configuration))
+            most_uses = min(counts[length] / copies for length, copies in configuration)
+            uses.setdefault(configuration, ENTRY_SHARE * most_uses)
         uses, prices = _reweigh(uses, prices, counts)
     return uses
 

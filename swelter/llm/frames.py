@@ -21,6 +21,12 @@ def row_key(*more: str) -> Column:
     return F.struct("doc_id", F.xxhash64("text", F.isnull("text"), *more).alias("content")).alias("key")
 
 
+def stored_order() -> Column:
+    """A value that sorts the rows of a table as Spark wrote them, in whichever order its files are read."""
+    part = F.regexp_extract(F.input_file_name(), r"/part-(\d+)[^/]*$", 1).try_cast("bigint")
+    return F.array(part, F.input_file_block_start(), F.monotonically_increasing_id())
+
+
 def deal_out(rows: DataFrame, number: str, n_tasks: int) -> DataFrame:
     """Give consecutive numbers to consecutive tasks. Hashing would pile several of a few large groups on one."""
     return rows.repartitionById(n_tasks, F.pmod(number, F.lit(n_tasks)).cast("int"))

@@ -1,30 +1,45 @@
 """Packing documents into training sequences of a fixed capacity, cutting only those that are too long."""
 
 from collections.abc import Iterator
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swelter.llm.arrays import Batches, owners_of, packed, ranges, slices
 from swelter.llm.configurations import Plan, plan_sequences
 from swelter.llm.frames import with_prefix_sums
 from swelter.llm.vocabularies import Encoder, read_vocabulary
-from swelter.scratch import materialize, workspace
+from swelter.scratch import Workspace, materialize, workspace
+from swelter.session import shuffle_width
 
 CAPACITY = 2048
 VOCABULARY = "word_bpe_49k.json"
 
+_USES_PER_RUN = 10_000
+_PART = pa.struct(dict.fromkeys(("length", "start", "end"), pa.int64()))
+_LAYOUT = pa.schema({"first": pa.int64(), "uses": pa.int64(), "parts": pa.list_(_PART)})
 
-def cut_pieces(docs: DataFrame, vocabulary: str = VOCABULARY, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
+
+def cut_pieces(
+    docs: DataFrame,
+    vocabulary: str = VOCABULARY,
+    capacity: int = CAPACITY,
+    end_id: int = 0,
+    position: Column | None = None,
+) -> DataFrame:
     """Each text's token ids followed by ``end_id``, in pieces of ``capacity`` of which the last may be shorter.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length``, and the ``ids`` as little-endian
-    unsigned 32-bit numbers. A null or empty text is one piece of just ``end_id``. Every row is cut,
-    also if its id is null or repeated.
+    Returns ``doc_id``, the document's ``position`` if one is given, ``piece`` (from 0), ``start``,
+    ``length``, and the ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is one
+    piece of just ``end_id``. Every row is cut, also if its id is null or repeated; other columns are ignored.
     """
     definition = read_vocabulary(vocabulary)
+    placed = [] if position is None else [position.alias("position")]
+    texts = docs.select(F.col("doc_id").cast("bigint"), *placed, "text")
+    carried = texts.drop("text").schema
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
         encoder = None
@@ -36,7 +51,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str = VOCABULARY, capacity: int = CA
             lengths = np.minimum(counts[owners] + 1 - pieces * capacity, capacity)
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"].take(owners),
+                    **{name: batch[name].take(owners) for name in carried.names},
                     "piece": pieces.astype(np.int32),
                     "start": pieces * capacity,
                     "length": lengths,
@@ -44,57 +59,72 @@ def cut_pieces(docs: DataFrame, vocabulary: str = VOCABULARY, capacity: int = CA
                 }
             )
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return texts.mapInArrow(cut, f"{carried.toDDL()}, piece int, start bigint, length bigint, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Every row with the ``sequence_id`` and the ``offset`` at which its ``length`` tokens go.
 
-    Sequences are numbered from 0 and filled without gaps. Other columns are carried along, and
-    decide between rows of one length, so reruns agree; columns with the two new names are replaced.
-    A length that is null or outside 1 to ``capacity`` is an error. Only the histogram of lengths is
-    collected, and the broadcast plan has a few rows per length whatever the number of pieces.
+    Sequences are numbered from 0 and filled without gaps. If the pieces have a ``position``, those that
+    lie near each other in it share a sequence, and the numbers follow it, so a curriculum survives
+    packing. Otherwise, and among ties, a hash of the row decides, so reruns agree. Other columns are
+    carried along and shuffled once; those with the two new names are replaced. A length that is null
+    or outside 1 to ``capacity`` is an error. Only the histogram of lengths is collected.
     """
-    spark = pieces.sparkSession
-    with workspace(spark) as work:
-        rows = work.materialize(pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("piece")))
-        counts = np.zeros(capacity + 1, np.int64)
-        in_range = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
-        for length, count in rows.groupBy(in_range).count().collect():
-            counts[length] = count
-        if counts[0]:
-            raise ValueError(f"{counts[0]} pieces don't have a length from 1 to {capacity}")
-        places = spark.createDataFrame(_places(plan_sequences(counts), counts))
-        drawn = rows.withColumn("draw", F.xxhash64(F.col("piece").cast("string")))
-        ranked = with_prefix_sums(drawn, work, ["length", "draw"], rank=F.lit(1))
-        placed = ranked.join(F.broadcast(places), "length").where("rank >= first_rank AND rank < end_rank")
-        return materialize(
-            placed.selectExpr(
-                "piece.*",
-                "first_sequence + (rank - first_rank) DIV copies AS sequence_id",
-                "first_offset + (rank - first_rank) % copies * length AS offset",
-            )
-        )
+    draw = F.xxhash64(F.col("piece").cast("string")).alias("draw")
+    turn = F.struct("piece.position", draw) if "position" in pieces.columns else draw
+    wrapped = pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("piece"))
+    with workspace(pieces.sparkSession) as work:
+        rows = work.materialize(wrapped.withColumns({"turn": turn, "row": F.monotonically_increasing_id()}))
+        places = _places(plan_sequences(_histogram(rows, capacity)), work)
+        queued = with_prefix_sums(rows.drop("piece"), work, ["length", "turn"], rank=F.lit(1))
+        seated = work.materialize(queued.join(places, "rank").select("row", "turn", "sequence", "offset"))
+        # A sequence is due when its first piece is, which is its longest.
+        numbered = with_prefix_sums(seated.where("offset = 0"), work, ["turn", "sequence"], sequence_id=F.lit(1))
+        placed = seated.join(numbered.select("sequence", "sequence_id"), "sequence")
+        return materialize(rows.join(placed, "row").select("piece.*", "sequence_id", "offset"))
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Packed pieces as one row per ``sequence_id``: its ``ids``, and each piece's ``doc_ids`` and ``offsets``."""
+    """One row per ``sequence_id``, in that order: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part)).alias("ids")
-    sequences = placed.groupBy("sequence_id").agg(parts)
+    ranged = placed.repartitionByRange("sequence_id")
+    sequences = ranged.groupBy("sequence_id").agg(parts).sortWithinPartitions("sequence_id")
     return sequences.select("sequence_id", ids, F.expr("parts.doc_id AS doc_ids"), F.expr("parts.offset AS offsets"))
 
 
-def _places(plan: Plan, counts: np.ndarray) -> pa.Table:
-    """Which ranks, in the order of all pieces by length, fill the places of each length in each configuration."""
-    next_rank, sequence, rows = (np.cumsum(counts) - counts).tolist(), 0, []
-    for configuration, uses in plan.items():
-        offset = 0
-        for length, copies in configuration:
-            rows.append((length, copies, next_rank[length], next_rank[length] + uses * copies, sequence, offset))
-            next_rank[length] += uses * copies
-            offset += length * copies
-        sequence += uses
-    names = ["length", "copies", "first_rank", "end_rank", "first_sequence", "first_offset"]
-    return pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names=names)
+def _histogram(rows: DataFrame, capacity: int) -> np.ndarray:
+    counts = np.zeros(capacity + 1, np.int64)
+    in_range = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
+    for length, count in rows.groupBy(in_range).count().collect():
+        counts[length] = count
+    if counts[0]:
+        raise ValueError(f"{counts[0]} pieces don't have a length from 1 to {capacity}")
+    return counts
+
+
+def _places(plan: Plan, work: Workspace) -> DataFrame:
+    """The ``sequence`` and ``offset`` of each place in the plan, with the ``rank`` of the piece that fills it.
+
+    Places rank by length and then by time, with the uses of each configuration spread evenly over the run.
+    """
+    configurations = work.spark.createDataFrame(pa.Table.from_pylist(list(_layouts(plan)), _LAYOUT))
+    runs = configurations.withColumn("run", F.expr(f"explode(sequence(0, uses - 1, {_USES_PER_RUN}))"))
+    use = F.expr(f"explode(sequence(run, least(run + {_USES_PER_RUN}, uses) - 1)) AS use")
+    sequences = runs.repartition(shuffle_width(work.spark), "first", "run").select("*", use)
+    places = sequences.select("*", F.inline("parts")).selectExpr(
+        "length",
+        "(use + 0.5D) / uses AS time",
+        "first + use AS sequence",
+        "explode(sequence(start, end - length, length)) AS offset",
+    )
+    return with_prefix_sums(places, work, places.columns, rank=F.lit(1)).select("rank", "sequence", "offset")
+
+
+def _layouts(plan: Plan) -> Iterator[dict]:
+    """Each configuration's ``first`` sequence and ``uses``, and the stretch that each of its lengths fills."""
+    for first, (configuration, uses) in zip(accumulate(plan.values(), initial=0), plan.items()):
+        bounds = pairwise(accumulate((length * copies for length, copies in configuration), initial=0))
+        parts = [(length, start, end) for (length, _), (start, end) in zip(configuration, bounds)]
+        yield {"first": first, "uses": uses, "parts": parts}

@@ -80,9 +80,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
+def packing_manifest(docs: DataFrame, position: Column | None = None) -> DataFrame:
     """Where each piece of ``docs`` goes in sequences of 2,048 tokens, with a checksum in place of its ids."""
-    return pack_pieces(cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    pieces = cut_pieces(docs, position=position).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(pieces).drop("position")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from swelter.llm import vocabularies
 from swelter.llm.configurations import Plan, fill_best_fit, plan_sequences
+from swelter.llm.frames import stored_order
 from swelter.llm.packing import VOCABULARY, assemble_sequences, cut_pieces, pack_pieces
 from swelter.llm.queries import packed_documents, packing_manifest, read_corpus
 from swelter.llm.vocabularies import Encoder, read_vocabulary
@@ -89,6 +90,25 @@ def test_the_query_packs_the_corpus_at_the_lower_bound(spark, medium_warehouse):
     assert count_gapless_sequences(pieces, 2048) <= math.ceil(sum(piece.length for piece in pieces) / 2048) + 1
 
 
+def test_sequences_follow_the_positions_of_their_pieces(spark):
+    pieces = spark.range(60_000).selectExpr("-id AS position", "if(id % 3 = 0, 32, pmod(hash(id), 32) + 1) AS length")
+    placed = pack_pieces(with_clashing_columns(pieces), capacity=32).collect()
+    lowest = math.ceil(sum(piece.length for piece in placed) / 32)
+    assert count_gapless_sequences(placed, 32) == max(piece.sequence_id for piece in placed) + 1 < 1.005 * lowest
+    assert np.corrcoef([(piece.position, piece.sequence_id) for piece in placed], rowvar=False)[0, 1] > 0.99
+
+
+def test_the_packing_is_the_same_under_any_partitioning(spark):
+    pieces = spark.range(3000).selectExpr("id % 1000 AS doc_id", "id % 1000 % 13 + 1 AS length", "map(1, 2) AS extra")
+    assert_same_rows(*(pack_pieces(pieces.repartition(n), capacity=16).collect() for n in (1, 7)))
+
+
+def test_the_stored_order_is_that_of_writing(spark, tmp_path):
+    spark.range(0, 5000, numPartitions=12).where("id % 7 < id / 600").write.parquet(f"{tmp_path}/rows")
+    stored = spark.read.parquet(f"{tmp_path}/rows").withColumn("position", stored_order())
+    assert stored.orderBy("position").collect() == stored.orderBy("id").collect() != stored.collect()
+
+
 def test_an_empty_table_needs_no_sequence(spark):
     assert packing_manifest(documents(spark, [])).collect() == []
 
