@@ -8,11 +8,13 @@ nulls, empty or repeated rows or an empty table.
 from pyspark.sql import DataFrame, SparkSession
 
 from swelter.llm.dedup import DigestIndex, drop_copies
+from swelter.llm.frames import stored_order
 from swelter.llm.jaccard import drop_near_copies
 from swelter.llm.mixing import mix_documents
+from swelter.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from swelter.llm.queries import packing_manifest, read_corpus, toxicity_model
 from swelter.llm.toxicity import drop_toxic
-from swelter.scratch import materialize, scratch_folder, workspace
+from swelter.scratch import Workspace, materialize, scratch_folder, workspace
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence. A document that was taken twice is placed twice."""
-    return packing_manifest(docs)
+    """Give every piece of every row a place, in sequences that follow the rows' order. Repeats are placed again."""
+    return packing_manifest(docs, stored_order())
 
 
 STAGES = [
@@ -51,8 +53,19 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. The tables between the stages are removed at the end."""
-    docs = read_corpus(spark, sf_dir)
     with workspace(spark) as work:
-        for _, stage in STAGES[:-1]:
-            docs = work.materialize(stage(spark, docs, sf_dir))
-        return materialize(STAGES[-1][1](spark, docs, sf_dir))
+        return materialize(STAGES[-1][1](spark, _before_last_stage(work, sf_dir), sf_dir))
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Like :func:`run`, but the result is the sequences themselves with their token ids, in training order."""
+    with workspace(spark) as work:
+        pieces = cut_pieces(_before_last_stage(work, sf_dir), position=stored_order())
+        return assemble_sequences(pack_pieces(pieces))
+
+
+def _before_last_stage(work: Workspace, sf_dir: str) -> DataFrame:
+    docs = read_corpus(work.spark, sf_dir)
+    for _, stage in STAGES[:-1]:
+        docs = work.materialize(stage(work.spark, docs, sf_dir))
+    return docs
