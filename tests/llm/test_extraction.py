@@ -48,7 +48,8 @@ def test_the_template_removes_what_one_page_alone_cannot(spark):
 
 
 def test_copies_and_near_copies_on_one_host_keep_their_whole_text(spark):
-    bodies = {"a": [["Title", "Same", prose(50, 1)]] * 10, "b": [["Title", f"Edit {n}", prose(50, 1)] for n in range(10)]}
+    body = prose(50, 1)
+    bodies = {"a": [["Title", "Same", body]] * 10, "b": [["Title", f"Edit {n}", body] for n in range(10)]}
     pages = [(host, blocks) for host in bodies for blocks in bodies[host]]
     page = "<div class=ad>Ad {}</div><article><h1>{}</h1><p>{}<p>{}</article>"
     rows = [(n, f"http://{host}.example.org/", page.format(n, *blocks)) for n, (host, blocks) in enumerate(pages)]

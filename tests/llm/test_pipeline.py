@@ -1,12 +1,16 @@
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from swelter.llm.frames import with_prefix_sums
+from swelter.llm.packing import VOCABULARY
 from swelter.llm.queries import read_corpus
 from swelter.llm.sql import EXACT_COPIES, NEAR_COPY_COMPONENTS
+from swelter.llm.vocabularies import read_vocabulary
 from swelter.scratch import workspace
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import prose, with_clashing_columns
@@ -34,6 +38,20 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, medium_warehouse
     assert set(ids("FROM documents", mixed).values()) == {1, 2}
     assert ids("FROM documents WHERE piece = 0", packed) == ids("FROM documents", mixed)
     assert_same_rows(corpus_pipeline.run(spark, medium_warehouse).collect(), docs.collect())
+    long_ones = [row.doc_id for row in docs.where("piece = 0 AND length = 2048").orderBy("sequence_id").collect()]
+    curriculum = run_sql("FROM documents", mixed)["doc_id"].to_pylist()
+    assert long_ones and long_ones == [doc_id for doc_id in curriculum if doc_id in long_ones]
+
+
+def test_the_training_sequences_spell_the_documents_that_were_kept(spark, tmp_path):
+    rows = [(1, "warm and humid", "a"), (2, "warm  and humid", "a"), (3, "cold but dry", "a")]
+    frame(spark, rows, "doc_id bigint, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, [], "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    (sequence,) = corpus_pipeline.training_sequences(spark, str(tmp_path)).collect()
+    tokenizer = Tokenizer.from_str(read_vocabulary(VOCABULARY))
+    encoded = {doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for doc_id, text, _ in rows}
+    assert len(sequence.doc_ids) == 3 and set(sequence.doc_ids) == {1, 3}
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == [n for doc_id in sequence.doc_ids for n in encoded[doc_id]]
 
 
 ODD_ROWS = [(None, "no id", "a"), (1, None, None), (2, "", "b"), *[(3, "twice", None)] * 2, (4, prose(50_000, 1), "c")]
