@@ -37,6 +37,7 @@ FAMILIES = {
 }
 
 _SLICE_BYTES = 256 << 10
+_STRETCH_CHARS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -114,7 +115,10 @@ def train_languages(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Every row with ``lang_pred`` and ``score`` by :meth:`LanguageModel.identify`, replacing columns of these names."""
+    """Every row, repeated ones too, with ``lang_pred`` and ``score`` by :meth:`LanguageModel.identify`.
+
+    Columns of these names are replaced, and all others stay. An empty table gives an empty one.
+    """
     found = docs.withColumn("lang_pred", model.identify("text"))
     return found.withColumns({"lang_pred": F.col("lang_pred.language"), "score": F.col("lang_pred.confidence")})
 
@@ -136,12 +140,20 @@ def text_features(texts: pa.Array) -> np.ndarray:
     """Per text, the square roots of the shares of its lower-cased character n-grams: a vector of length 1."""
     padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts.fill_null("")).cast(pa.string()), " ", "")
     characters, lengths = code_points(padded)
-    cells = [
-        owners.astype(np.int64) * N_FEATURES + (hashes & np.uint64(N_FEATURES - 1)).astype(np.int64)
-        for hashes, owners in gram_hashes(characters, owners_of(lengths), GRAM_SIZES)
-    ]
-    counts = np.bincount(np.concatenate(cells), minlength=len(texts) * N_FEATURES).reshape(-1, N_FEATURES)
-    counts = counts.astype(np.float32)
+    owners, overlap = owners_of(lengths), max(GRAM_SIZES) - 1
+
+    def count_grams(start: int, end: int) -> np.ndarray:
+        cells = [
+            rows.astype(np.int64) * N_FEATURES + (hashes & np.uint64(N_FEATURES - 1)).astype(np.int64)
+            for hashes, rows in gram_hashes(characters[start:end], owners[start:end], GRAM_SIZES)
+        ]
+        return np.bincount(np.concatenate(cells), minlength=len(texts) * N_FEATURES)
+
+    # A very long text is counted in overlapping stretches, less what lies wholly in an overlap and so in two.
+    counts = count_grams(0, _STRETCH_CHARS)
+    for start in range(_STRETCH_CHARS, len(characters), _STRETCH_CHARS):
+        counts += count_grams(start - overlap, start + _STRETCH_CHARS) - count_grams(start - overlap, start)
+    counts = counts.reshape(-1, N_FEATURES).astype(np.float32)
     return np.sqrt(counts / counts.sum(axis=1, keepdims=True))
 
 

@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from swelter.llm.languages import fit_svm, identify_languages, train_languages
+from swelter.llm.languages import fit_svm, identify_languages, text_features, train_languages
 from swelter.llm.queries import document_languages, read_corpus
 from tests.llm.corpus import documents, with_clashing_columns
 from tests.rows import frame
@@ -49,6 +50,13 @@ def test_a_long_text_is_judged_as_a_whole(spark, model):
     assert identified(spark, model, [f"{speech('da', 1, 10_000)} {speech('it', 2, 150_000)}"])[0].lang_pred == "it"
 
 
+def test_counting_a_long_text_in_stretches_changes_no_feature(monkeypatch):
+    texts = pa.array([speech("da", 1), None, "", speech("xx", 2)])
+    whole = text_features(texts)
+    monkeypatch.setattr("swelter.llm.languages._STRETCH_CHARS", 7)
+    assert (text_features(texts) == whole).all()
+
+
 @pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0.0)), ([(1, "ciao", "it")], ("it", 1.0))])
 def test_learning_from_one_language_or_none(spark, rows, expected):
     assert identified(spark, train_languages(frame(spark, rows, LABELLED)), ["text"]) == [expected]
