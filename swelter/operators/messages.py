@@ -56,17 +56,17 @@ def parse_payloads(messages: DataFrame, fields: Fields = READING_FIELDS, without
     if without:
         unusual |= F.arrays_overlap(F.map_keys(js.members("document")), F.lit(list(without)))
     chosen = parsed.withColumn("unusual", F.when(~F.col("plain") & unusual, F.col("text")))
-    reread = evaluate_once(chosen, {"exact": unusual_json.read_exactly(F.col("unusual"), without)})
+    reread = chosen.withColumn("exact", unusual_json.read_exactly(F.col("unusual"), without))
     document = F.when(F.isnull("unusual"), F.col("first")).otherwise(unusual_json.as_document("exact"))
-    parsed = evaluate_once(reread.withColumnRenamed("document", "first"), {"document": document})
+    found = {"document": document, "rest": F.col("exact.rest")} if without else {"document": document}
+    parsed = evaluate_once(reread.withColumnRenamed("document", "first"), found)
     reason = (
         F.when(F.col("plain") | F.isnotnull("document"), None)
         .when(F.isnull("payload") | (F.length("payload") == 0), "empty")
         .when(F.isnull("text"), "bad_utf8")
         .otherwise("bad_json")
     )
-    added = {"reason": reason, "rest": F.col("exact.rest")} if without else {"reason": reason}
-    return parsed.withColumns(added).drop("text", "first", "unusual", "exact")
+    return parsed.withColumn("reason", reason).drop("text", "first", "unusual", "exact")
 
 
 def decode(messages: DataFrame, fields: Fields = READING_FIELDS, without: Collection[str] = ()) -> DataFrame:

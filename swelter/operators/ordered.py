@@ -39,6 +39,7 @@ class Slices:
     order: tuple[str, ...]
     count: int = 1
     levels: tuple[Column, ...] = ()
+    cheap_to_reread: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None = None) -> "Slices":
@@ -76,20 +77,20 @@ class Slices:
         """Number each key's rows from 1, as a bigint. The result comes in sort order."""
         spread = self.spread(rows)
         inside = spread.withColumn(name, F.row_number().over(self.window).cast("bigint"))
-        sizes = self._summaries(spread, F.count("*"))
+        sizes = self._summaries(rows, F.count("*"))
         return self._carry(inside, sizes, F.sum, name, lambda own, before: own + F.coalesce(before, F.lit(0)))
 
     def with_previous(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """Add the non-null ``value`` of the key's row just before; null for its first row."""
         spread = self.spread(rows)
-        finals = self._summaries(spread, F.max_by(value, F.struct(*self.order) if self.order[1:] else self.order[0]))
+        finals = self._summaries(rows, F.max_by(value, F.struct(*self.order) if self.order[1:] else self.order[0]))
         return self._carry(spread.withColumn(name, F.lag(value).over(self.window)), finals, F.last, name, F.coalesce)
 
     def with_prior_max(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """Add the greatest ``value`` among all earlier rows of the key; null for its first row."""
         spread = self.spread(rows)
         inside = spread.withColumn(name, F.max(value).over(_all_before(self.window)))
-        return self._carry(inside, self._summaries(spread, F.max(value)), F.max, name, F.greatest)
+        return self._carry(inside, self._summaries(rows, F.max(value)), F.max, name, F.greatest)
 
     def with_neighbours(self, rows: DataFrame, values: Sequence[str], keep: Column) -> DataFrame:
         """The rows that pass ``keep``, a test that can read the adjacent rows' ``values``.
@@ -149,10 +150,15 @@ class Slices:
             }
         )
 
-    def _summaries(self, spread: DataFrame, summary: Column) -> DataFrame:
-        """Asking for whole rows makes this the same shuffle as the window's, which Spark then runs only once."""
-        whole_rows = spread.selectExpr("inline_outer(array(struct(*)))")
-        return whole_rows.groupBy(*self.keys, SLICE).agg(summary.alias("_carry"))
+    def _summaries(self, rows: DataFrame, summary: Column) -> DataFrame:
+        """One row per key and slice, from a second pass if that is cheap, and otherwise from the window's shuffle.
+
+        Asking for whole rows makes the two shuffles equal, so that Spark runs only one.
+        """
+        labelled = self.label(rows)
+        if not self.cheap_to_reread:
+            labelled = labelled.repartitionById(self.count, SLICE).selectExpr("inline_outer(array(struct(*)))")
+        return labelled.groupBy(*self.keys, SLICE).agg(summary.alias("_carry"))
 
     def _carry(
         self,

@@ -5,8 +5,9 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from swelter.functions.unusual_json import top_members
+from swelter.functions.unusual_json import read_exactly, top_members
 from swelter.operators.messages import ENRICHED_FIELDS, QUARANTINE, READING_FIELDS, RejectedMessageError, decode
 from swelter.plans.audits.topics import payload_key_census
 from swelter.plans.ingest.messages import decode_readings, encode_readings, quarantine_messages
@@ -113,6 +114,15 @@ def test_extreme_json_gets_the_same_answer_from_every_job(spark, tmp_path):
     assert relayed == {n: cases[n][0].decode() for n in reasons if reasons[n] != "bad_json"}
 
 
+def test_ordinary_messages_are_never_passed_to_python(spark, monkeypatch):
+    def refuse(text, _):
+        return read_exactly(F.when(F.isnotnull(text), F.raise_error(text).cast("string")))
+
+    monkeypatch.setattr("swelter.functions.unusual_json.read_exactly", refuse)
+    decoded = decode(frame(spark, messages(payload for payload, _ in RAW_PAYLOADS), MESSAGES))
+    assert [tuple(row) for row in decoded.select("payload", "reason").collect()] == RAW_PAYLOADS
+
+
 def test_replacing_a_stale_key_keeps_the_spelling_of_all_other_values(spark):
     values = ["1e999", "1e-400", "1234567890" * 4 + "123", r'"\ud83c"', '{"time_id": [1.50]}']
     payload = with_members(", ".join(f'"v{n}": {value}' for n, value in enumerate(values)), warning_level=9, time_id=[])

@@ -88,7 +88,9 @@ def test_top_k_per_group(rows):
 
 
 @pytest.mark.parametrize("offsets", [[5, 6, 9, 20], [-(2**63), -1, 2**40, 2**63 - 1]], ids=["close", "scattered"])
-def test_ids_are_consecutive_and_rise_with_arrival(spark, offsets):
+@pytest.mark.parametrize("per_task", [3, 100])
+def test_ids_are_consecutive_and_rise_with_arrival(spark, monkeypatch, offsets, per_task):
+    monkeypatch.setattr("swelter.operators.fact_ids.MESSAGES_PER_TASK", per_task)
     arrivals = [(partition, offset) for partition in (-1, 0, 7) for offset in offsets]
     messages = frame(spark, arrivals[::-1], "topic_partition bigint, message_offset bigint")
     block = IdBlock.reserve(messages, after=100)

@@ -2,7 +2,6 @@
 
 import re
 from collections import Counter
-from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from swelter.plans.reports.means import mean_by_hour
 from swelter.plans.upkeep.compaction import compact
 from swelter.plans.upkeep.repair import repaired
 from swelter.schemas import STAR_TABLES
-from swelter.sources.warehouse import read_facts, read_star, read_table
+from swelter.sources.warehouse import FolderWarehouse, read_facts, read_star, read_table
 from tests.compare import assert_same_rows
 from tests.settings import sql_settings
 from tests.statements import JOBS, assert_as_stated
@@ -69,21 +68,22 @@ def test_the_repair_is_one_pass_without_a_join(spark, small_warehouse, plan_of):
     assert not re.search("Join|Exchange", plan_of(repaired(read_facts(spark, small_warehouse))))
 
 
-def rows_read(spark, job, warehouse: str) -> int:
-    """How many rows all stages of a job read from storage."""
-    context, group = spark.sparkContext, uuid4().hex
-    context.setJobGroup(group, job.__name__)
-    job(spark, warehouse).write.format("noop").mode("append").save()
-    context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+@pytest.mark.parametrize("name", ["sort_history", "location_history", "late_facts", "heat_episodes"])
+def test_ordered_jobs_read_a_fact_at_most_twice(spark, medium_warehouse, monkeypatch, name):
+    watched = read_star(spark, medium_warehouse).complete().at("Orrowmere").history().first().id
+    sightings, table = spark.sparkContext.accumulator(0), FolderWarehouse.table
 
+    @F.udf("boolean")
+    def watch(fact_id):
+        sightings.add(int(fact_id == watched))
+        return True
 
-@pytest.mark.parametrize("name", ["sort_history", "location_history", "late_facts", "heat_episodes"])
-def test_ordered_jobs_read_the_facts_at_most_twice(spark, medium_warehouse, name):
-    assert 1 <= rows_read(spark, JOBS[name], medium_warehouse) / read_facts(spark, medium_warehouse).count() < 2.2
+    def watched_table(warehouse, wanted: str):
+        return table(warehouse, wanted).where(watch("id") if wanted == "weather_data" else "true")
+
+    monkeypatch.setattr(FolderWarehouse, "table", watched_table)
+    JOBS[name](spark, medium_warehouse).write.format("noop").mode("append").save()
+    assert 1 <= sightings.value <= 2
 
 
 def test_current_conditions_need_no_sort(spark, small_warehouse, plan_of):
