@@ -2,42 +2,34 @@
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 
 from xxhash import xxh3_64_intdigest
 
+from swelter.llm.html_furniture import CAPTION, is_furniture
+
 # Elements that start and end a block of text.
-TEXT_TAGS = frozenset("address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary th".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TEXT_TAGS = HEADING_TAGS | frozenset("address blockquote caption dd dt figcaption li p pre summary th".split())
 CONTAINER_TAGS = frozenset(
     "article aside center details dialog div dl fieldset figure footer form header hgroup main menu nav ol "
     "section table tbody td tfoot thead tr ul".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-# The tags, ARIA roles and words in class names and ids that mark something other than the article.
-_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select svg video".split())
-_FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies share sharing sidebar social sponsor sponsored subscribe toolbar topbar".split()
-)
-
 # The open elements that a start tag ends, since their end tags are optional.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    | <(script|style|title|textarea|noscript|template|iframe)(?=[\s>]).*?(?:</\1\s*>|\Z)
+    | <(script|style|title|textarea|noscript|template|iframe)(?=[\s>])[^>]*+>?(.*?)(?:</\1\s*>|\Z)
     | <[!?][^>]*>?
     | <(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 
 
 @dataclass(eq=False)
@@ -50,7 +42,9 @@ class Element:
     place: int
     is_furniture: bool = False
     in_article: bool = False
-    unnamed_children: int = 0
+    is_header: bool = False
+    # How many of it and the elements around it look like furniture.
+    doubts: int = 0
 
 
 @dataclass
@@ -70,23 +64,68 @@ class Page:
 
     elements: list[Element] = field(default_factory=lambda: [Element("body", 0, None, -1)])
     blocks: list[Block] = field(default_factory=list)
+    headline: Block | None = None
 
 
 def parse_page(source: str) -> Page:
     """Read any string in one pass. Unclosed elements end with their parent, and stray end tags are ignored."""
-    reader, done = _Reader(), 0
+    reader, done, title = _Reader(), 0, ""
     for match in _MARKUP.finditer(source):
         start = match.start()
         if start > done:
             reader.text(source[done:start], done)
         done = match.end()
-        _, slash, tag, attributes = match.groups()
+        unshown_tag, unshown, slash, tag, attributes = match.groups()
         if slash:
             reader.end(tag.lower())
         elif tag:
             reader.start(tag.lower(), attributes, start)
+        elif unshown_tag and unshown_tag.lower() == "title":
+            title = title or " ".join(html.unescape(unshown).split())
     reader.text(source[done:], done)
-    return reader.finish()
+    page = reader.finish()
+    page.headline = _headline(page, title)
+    _clear_wrappers(page)
+    for element in page.elements[1:]:
+        element.is_furniture |= element.parent.is_furniture
+    return page
+
+
+def _headline(page: Page, title: str) -> Block | None:
+    """The likeliest among the first-level headings and those that say much the same as the page's title."""
+
+    def is_title(block: Block) -> bool:
+        shorter, longer = sorted((block.text, title), key=len)
+        return 2 * len(shorter) >= len(longer) and shorter in longer
+
+    def likelihood(block: Block) -> tuple[int, int]:
+        return 2 * is_title(block) + block.element.in_article - block.element.doubts, len(block.text)
+
+    headings = [block for block in page.blocks if block.element.tag in HEADING_TAGS]
+    return max((own for own in headings if own.element.tag == "h1" or is_title(own)), key=likelihood, default=None)
+
+
+def _clear_wrappers(page: Page) -> None:
+    """What only looks like furniture: the elements around the article, and a header with the headline but no menu."""
+    prose, links = Counter(), Counter()
+    for block in page.blocks:
+        prose[block.element] += len(block.text) - block.link_chars
+        links[block.element] += 0 if block is page.headline else block.link_chars
+    heading = page.headline and page.headline.element
+    around_headline, around_article = {heading}, {heading} if heading and heading.in_article else set()
+    whole_prose = prose.total()
+    for element in page.elements[:0:-1]:
+        prose[element.parent] += prose[element]
+        links[element.parent] += links[element]
+        if element in around_headline:
+            around_headline.add(element.parent)
+            if 2 * prose[element] > whole_prose:
+                around_article.add(element)
+            elif element.is_header and element.parent.parent and not links[element]:
+                element.is_furniture = False
+        if element in around_article or element.tag == "main":
+            around_article.add(element.parent)
+            element.is_furniture = False
 
 
 class _Reader:
@@ -96,6 +135,7 @@ class _Reader:
         self.open_tags = Counter()
         self.pieces, self.place, self.link_chars = [], 0, 0
         self.in_link = False
+        self.namesakes, self.past_caption = defaultdict(dict), set()
         # Inline furniture being skipped: its tag, how many of that tag are open, and the element around it.
         self.muted_by, self.muted_depth, self.muted_in = None, 0, None
 
@@ -119,7 +159,7 @@ class _Reader:
             self.muted_depth += tag == self.muted_by
         elif tag not in _VOID_TAGS and tag not in ("html", "body"):
             self.in_link |= tag == "a"
-            if not attributes.endswith("/") and _is_furniture(tag, _attributes(attributes)):
+            if not attributes.endswith("/") and is_furniture(tag, _attributes(attributes)):
                 self.muted_by, self.muted_depth, self.muted_in = tag, 1, self.current
 
     def end(self, tag: str) -> None:
@@ -132,31 +172,28 @@ class _Reader:
             self.muted_depth -= tag == self.muted_by
 
     def finish(self) -> Page:
-        """Clear wrappers of the article that look like furniture, and then mark all that lies inside furniture."""
         self._end_block()
-        wrappers = set()
-        for element in reversed(self.page.elements):
-            if element in wrappers or element.tag == "main" or (element.tag == "h1" and element.in_article):
-                element.is_furniture = False
-                wrappers.add(element.parent)
-        for element in self.page.elements[1:]:
-            element.is_furniture |= element.parent.is_furniture
         return self.page
 
     def _enter(self, tag: str, attributes: dict[str, str], place: int) -> None:
-        parent = self.current
-        names = (attributes.get("class") or attributes.get("id", "")).split()
-        name = re.sub(r"\d+", "", names[0]) if names else ""
-        if not name and tag in ("div", "td"):
-            parent.unnamed_children += 1
-            name = str(parent.unnamed_children)
-        in_article = parent.in_article or tag in ("article", "main")
-        is_page_header = "header" in (tag, name.removeprefix("site-")) and not in_article
-        is_furniture = is_page_header or _is_furniture(tag, attributes)
-        self.current = Element(tag, _hash(f"<{tag} {name}", parent.role), parent, place, is_furniture, in_article)
+        parent, name = self.current, _stable_name(attributes)
+        in_article = parent.in_article or tag in ("article", "main") or attributes.get("role") == "main"
+        is_header = "header" in (tag, name.removeprefix("site-")) and not in_article
+        # The id of a heading or a paragraph is usually an anchor made from its words.
+        is_marked = is_header or parent in self.past_caption or is_furniture(tag, attributes, tag not in TEXT_TAGS)
+        role = _hash(f"<{tag} {name} {self._place_among_namesakes(tag, name, attributes, place)}", parent.role)
+        self.current = Element(tag, role, parent, place, is_marked, in_article, is_header, parent.doubts + is_marked)
         self.page.elements.append(self.current)
         self.open_tags[tag] += 1
 
+    def _place_among_namesakes(self, tag: str, name: str, attributes: dict[str, str], place: int) -> int:
+        """Siblings with equal classes repeat one role. Unlike ones, articles and bare boxes each have their own."""
+        if tag in TEXT_TAGS:
+            return 0
+        stands_alone = tag == "article" or (not name and tag in ("div", "td"))
+        kinds = self.namesakes[self.current, tag, name]
+        return kinds.setdefault(place if stands_alone else attributes.get("class"), len(kinds))
+
     def _leave(self) -> Element:
         left, self.current = self.current, self.current.parent
         self.open_tags[left.tag] -= 1
@@ -169,21 +206,21 @@ class _Reader:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
             token, link_chars = _hash(f">{text}", self.current.role), min(self.link_chars, len(text))
             self.page.blocks.append(Block(self.current, text, token, self.place, link_chars))
+            if self.current.tag in HEADING_TAGS and self.current.tag != "h1" and CAPTION.fullmatch(text):
+                self.current.is_furniture = True
+                self.past_caption.add(self.current.parent)
         self.pieces, self.link_chars = [], 0
 
 
 def _attributes(source: str) -> dict[str, str]:
-    return {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(source.lower())} if source else {}
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)} if source else {}
 
 
-def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
-    if tag in _FURNITURE_TAGS or "hidden" in attributes or attributes.get("role") in _FURNITURE_ROLES:
-        return True
-    if "style" in attributes and _HIDDEN_STYLE.search(attributes["style"]):
-        return True
-    # The id of a heading or a paragraph is usually an anchor made from its words.
-    names = attributes.get("class", "") + ("" if tag in TEXT_TAGS else " " + attributes.get("id", ""))
-    return len(names) > 1 and not _FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", _STATE_CLASS.sub("", names)))
+def _stable_name(attributes: dict[str, str]) -> str:
+    """The first class or else the id, without the serial numbers that differ from page to page."""
+    if classes := attributes.get("class", "").lower().split():
+        return re.sub(r"\d{3,}", "", classes[0])
+    return re.sub(r"\d+", "", attributes["id"].lower()) if "id" in attributes else ""
 
 
 def _hash(text: str, seed: int) -> int:

@@ -8,9 +8,9 @@ page fills the template's slots, and one of these holds the article.
 
 from collections import defaultdict
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from swelter.llm.html_pages import CONTAINER_TAGS, Page
+from swelter.llm.html_pages import CONTAINER_TAGS, HEADING_TAGS, Page
 
 ROOT = 0
 TEXT = ""
@@ -52,11 +52,32 @@ class Token:
 
 @dataclass
 class Template:
-    """The role of the ``main`` slot, the roles of ``menus``, and each class that has fixed text, in page order."""
+    """The role of the ``main`` slot, the roles ``skipped`` in it, and each class with fixed text, in page order.
+
+    ``headlines`` has the role in which most headlines stand, if any does, and is None if the slot has no headlines.
+    """
 
     main: int = ROOT
-    menus: list[int] = field(default_factory=list)
+    skipped: list[int] = field(default_factory=list)
     classes: list[list[int]] = field(default_factory=list)
+    headlines: list[int] | None = None
+
+    def fits(self, page: Page) -> bool:
+        """Whether the page has the layout that most of its host's have."""
+        if page.headline and self.headlines is not None and page.headline.element.role not in self.headlines:
+            return False
+        return any(element.role == self.main for element in page.elements)
+
+    def without_fixed_text(self, page: Page) -> Page:
+        """A class counts only if its tokens stand on the page in the template's order."""
+        places = {block.token: block.place for block in reversed(page.blocks)}
+        places |= {element.role: element.place for element in reversed(page.elements)}
+        fixed = set()
+        for members in self.classes:
+            found = [places.get(token) for token in members]
+            if None not in found and found == sorted(found):
+                fixed.update(members)
+        return replace(page, blocks=[block for block in page.blocks if block.token not in fixed])
 
 
 def page_tokens(page: Page) -> dict[int, Token]:
@@ -72,7 +93,7 @@ def page_tokens(page: Page) -> dict[int, Token]:
             token = tokens.setdefault(block.token, Token(block.token, block.element.role, TEXT, place=block.place))
             token.occurrences += 1
             token.chars += len(block.text)
-            if block.element.tag == "h1":
+            if block is page.headline:
                 token.headline_chars += len(block.text)
             else:
                 token.link_chars += block.link_chars
@@ -85,7 +106,7 @@ def deduce_template(frequent: Iterable[Token]) -> Template | None:
     """The template of a host's frequent tokens; None if its pages are too alike to tell template from content."""
     tokens = _nested({token.token: token for token in frequent})
     whole_prose = {name: token.prose for name, token in tokens.items()}
-    fixed = [token for token in tokens.values() if token.tag == TEXT and _is_emitted_by_template(token, tokens)]
+    fixed = _fixed_texts(tokens)
     for text in fixed:
         for element in _ancestors(text, tokens):
             element.add_text(text, -1)
@@ -99,39 +120,37 @@ def deduce_template(frequent: Iterable[Token]) -> Template | None:
         if token.equivalence_class in classes:
             classes[token.equivalence_class].append(token.token)
     around_main = {main.token, *(element.token for element in _ancestors(main, tokens))}
-    menus = [element.token for element in elements if _is_menu(element) and element.token not in around_main]
-    return Template(main.token, sorted(menus), sorted(classes.values()))
+    menus = {element.token for element in elements if _is_menu(element)} - around_main
+    usual = [own for own in elements if own.tag in HEADING_TAGS and 2 * own.headline_chars > main.headline_chars]
+    headlines = [own.token for own in usual if main in _ancestors(own, tokens)] if main.headline_chars else None
+    return Template(main.token, sorted(menus | _beside_article(main, elements)), sorted(classes.values()), headlines)
 
 
 def extract(page: Page, template: Template | None) -> str:
     """The blocks in the page's main slot, less furniture, menus and the template's own text.
 
-    A page without a template, or without its main slot, has the slot chosen by its own text alone. A
-    class counts only if its tokens stand on the page in the template's order.
+    A page without a template, or with another layout, has the slot chosen by what remains of its own text.
     """
-    if template is None or all(element.role != template.main for element in page.elements):
+    if template:
+        page = template.without_fixed_text(page)
+    if template is None or not template.fits(page):
         template = _lone_template(page)
-    inside = set()
+    inside, skipped = set(), set(template.skipped)
     for element in page.elements:
         is_within = element.role == template.main or element.parent in inside
-        if is_within and not element.is_furniture and element.role not in template.menus:
+        if is_within and not element.is_furniture and element.role not in skipped:
             inside.add(element)
-    places = {block.token: block.place for block in reversed(page.blocks)}
-    places |= {element.role: element.place for element in reversed(page.elements)}
-    fixed = set()
-    for members in template.classes:
-        found = [places.get(token) for token in members]
-        if None not in found and found == sorted(found):
-            fixed.update(members)
-    return "\n\n".join(block.text for block in page.blocks if block.element in inside and block.token not in fixed)
+    return "\n\n".join(block.text for block in page.blocks if block.element in inside)
 
 
 def _lone_template(page: Page) -> Template:
     """One page can't tell a menu from a list of links in its article, so menus are sought only outside articles."""
     tokens = page_tokens(page)
-    main = _main_slot([token for token in tokens.values() if token.tag != TEXT])
+    elements = [token for token in tokens.values() if token.tag != TEXT]
+    main = _main_slot(elements)
     outside = {element.role for element in page.elements if not element.in_article} - {main.token}
-    return Template(main.token, [role for role in outside if _is_menu(tokens[role])])
+    menus = {role for role in outside if _is_menu(tokens[role])}
+    return Template(main.token, sorted(menus | _beside_article(main, elements)))
 
 
 def _nested(tokens: dict[int, Token]) -> dict[int, Token]:
@@ -157,13 +176,20 @@ def _ancestors(token: Token, tokens: dict[int, Token]) -> Iterable[Token]:
         yield token
 
 
-def _is_emitted_by_template(text: Token, tokens: dict[int, Token]) -> bool:
-    """Whether the text's class is valid: it must also hold an element around the text.
+def _fixed_texts(tokens: dict[int, Token]) -> list[Token]:
+    """The texts of the valid classes: those in which every text is nested in an element of the same class.
 
-    Paragraphs that many articles quote form a frequent class too, but no element comes and goes with them.
+    Paragraphs that many articles quote form a frequent class too, and so do all the blocks of a much
+    copied article, but at least some of these stand in elements that other pages fill differently.
     """
-    around = _ancestors(text, tokens) if text.pages >= MIN_PAGES_AMONG_CONTENT else [tokens[text.parent]]
-    return any(element.equivalence_class == text.equivalence_class for element in around)
+
+    def is_nested(text: Token, around: Iterable[Token]) -> bool:
+        return any(element.equivalence_class == text.equivalence_class for element in around)
+
+    texts = [token for token in tokens.values() if token.tag == TEXT]
+    invalid = {text.equivalence_class for text in texts if not is_nested(text, _ancestors(text, tokens))}
+    valid = [text for text in texts if text.equivalence_class not in invalid]
+    return [text for text in valid if text.pages >= MIN_PAGES_AMONG_CONTENT or is_nested(text, [tokens[text.parent]])]
 
 
 def _is_menu(element: Token) -> bool:
@@ -184,6 +210,14 @@ def _main_slot(elements: list[Token]) -> Token:
     return slot
 
 
+def _beside_article(slot: Token, elements: list[Token]) -> set[int]:
+    """Where the headline stands outside the ``article`` element that has the body: the other containers there."""
+    children = _children(elements)[slot.token]
+    if slot.tag == "article" or not any(child.tag == "article" and 3 * child.prose > slot.prose for child in children):
+        return set()
+    return {own.token for own in children if own.tag in CONTAINER_TAGS - {"article"} and not own.headline_chars}
+
+
 def _holds_article(child: Token, parent: Token, siblings: list[Token]) -> bool:
     """It has the headline and a fair part of the prose, or without a headline most of it, and no paragraph is left."""
     has_loose_paragraphs = any(sibling.tag == "p" and sibling.prose > 0 for sibling in siblings)
@@ -191,5 +225,6 @@ def _holds_article(child: Token, parent: Token, siblings: list[Token]) -> bool:
         return False
     if parent.headline_chars:
         body, parents_body = child.prose - child.headline_chars, parent.prose - parent.headline_chars
-        return 2 * child.headline_chars > parent.headline_chars and 4 * body >= parents_body > 0
+        has_body = body > 0 and (child.tag == "article" or 4 * body >= parents_body)
+        return 2 * child.headline_chars > parent.headline_chars and has_body
     return 3 * child.prose >= 2 * parent.prose > 0

@@ -47,6 +47,34 @@ def test_the_template_removes_what_one_page_alone_cannot(spark):
     assert texts(spark, [(0, "http://news.example.org/new", unmarked_page(99))], learned) == ["\n\n".join(article(99))]
 
 
+LAYOUTS = [
+    "<div><header><h1><a href=/>Site</a></h1>{menu}</header><main><article><header>{h1}</header>{body}</article>",
+    "<table><tr><td colspan=2>Site</td></tr><tr><td>{menu}</td><td>{h1}{body}</td></tr><tr><td>{other}</table>",
+    "<div><h1>Site</h1>{menu}</div><div class=post><h2>{title}</h2>{body}</div><div class=talk><p>{other}</div>",
+    "<main>{h1}<article>{body}</article><section><p>{other}</section></main>",
+    "<article>{h1}<div class=adBox>{other}</div>{body}<h3>3 Comments</h3><div><b>reader</b><p>{other}</div></article>",
+    "<article>{h1}{body}</article><article><h2><a href=/next>Next</a></h2><p>{other}</article>",
+    "<div class=a1>{menu}</div><div class=a2>{other}</div><div class=a3>{h1}{body}</div>",
+    '<div class="box story">{h1}{body}</div><div class="box extra"><p>{other}</div>',
+    '<form><div class="page sidebar-right"><div>{h1}{body}</div><div class=sidebar>{other}</div></div></form>',
+    "<header>{menu}</header><div class=post><header>{h1}</header>{body}</div><footer>{other}</footer>",
+    "<div>{menu}</div><div>{h1}{body}</div>",
+    "<div>{menu}</div><div>{other}</div><div>{h1}{body}</div>",
+]
+
+
+@pytest.mark.parametrize("host", ["layout{layout}", "page{number}", "all", "pair{pair}"])
+def test_common_layouts_alone_on_their_host_or_mixed_with_others(spark, host):
+    rows = []
+    for number, layout in enumerate(n for n in range(len(LAYOUTS)) for _ in range(10 + n)):
+        title, *paragraphs = article(number)
+        parts = {"title": title, "h1": f"<h1>{title}</h1>", "body": "".join(f"<p>{own}</p>" for own in paragraphs)}
+        page = LAYOUTS[layout].format(menu="<a href=/>Home</a> <a href=/x>News</a>", other=prose(12, -number), **parts)
+        name = host.format(layout=layout, number=number, pair=layout // 2)
+        rows.append((number, f"http://{name}.example.org/", f"<title>{title}</title>{page}"))
+    assert texts(spark, rows) == ["\n\n".join(article(number)) for number in range(len(rows))]
+
+
 def test_copies_and_near_copies_on_one_host_keep_their_whole_text(spark):
     body = prose(50, 1)
     bodies = {"a": [["Title", "Same", body]] * 10, "b": [["Title", f"Edit {n}", body] for n in range(10)]}
@@ -56,6 +84,13 @@ def test_copies_and_near_copies_on_one_host_keep_their_whole_text(spark):
     assert texts(spark, rows) == ["\n\n".join(blocks) for _, blocks in pages]
 
 
+def test_a_much_copied_article_keeps_the_elements_that_no_other_has(spark):
+    articles = [[f"Title {n}", prose(40, n)] for n in range(20)] + [["Copied", prose(40, 99), "A quotation."]] * 10
+    pages = ["<article><h1>{}</h1><p>{}".format(*own) + f"<blockquote>{own[-1]}" * (len(own) > 2) for own in articles]
+    rows = [(n, "http://example.org/", page) for n, page in enumerate(pages)]
+    assert texts(spark, rows) == ["\n\n".join(own) for own in articles]
+
+
 @pytest.mark.parametrize(
     ("source", "expected"),
     [
