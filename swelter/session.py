@@ -34,6 +34,17 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def many_folders_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for tables with a folder per date, where each folder costs time however little it holds.
+
+    Spark would otherwise start a task for every folder that it lists, yet write all small ones in one.
+    """
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    }
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the optimizer's estimate of the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

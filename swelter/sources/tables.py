@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from swelter.schemas import column_names, column_types
-from swelter.session import cached, default_settings
+from swelter.session import cached, default_settings, many_folders_settings
 from swelter.sources.files import Files
 
 VERSION = "version"
@@ -30,7 +30,6 @@ REWRITTEN, REPLACED = "_rewritten", "_replaced"
 _NOTE_FILE = "_note.json"
 # Holds an empty file for each version but the newest, so that this is found without listing them all.
 _PASSED = "_passed"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 log = logging.getLogger(__name__)
 
@@ -148,8 +147,7 @@ class Table:
         types = column_types(self.schema) if self.schema else note.columns
         declared = ", ".join(f"`{name}` {kind}" for name, kind in (types | {VERSION: "bigint"}).items())
         reader = self.spark.read.option("basePath", base or self.path) if folders else self.spark.read
-        # Spark would otherwise start one task for each date folder that it lists.
-        with default_settings(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
+        with default_settings(self.spark, many_folders_settings(self.spark)):
             return reader.load(folders, "parquet", declared).where(keep).selectExpr(*[f"`{name}`" for name in types])
 
     def _note_for_writing(self) -> Note:
@@ -166,7 +164,8 @@ class Table:
         staging = f"{self.path}/_staging/{uuid4().hex}"
         with self._files.temporary_folder(staging):
             marked = rows.withColumn(mark, F.lit(True)) if mark else rows
-            marked.write.partitionBy(*self.partition_by).parquet(f"{staging}/rows")
+            with default_settings(rows.sparkSession, many_folders_settings(self.spark) if self.partition_by else {}):
+                marked.write.partitionBy(*self.partition_by).parquet(f"{staging}/rows")
             yield f"{staging}/rows"
 
     def _publish(self, staged: str, note: Note, batch: Batch | None = None) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from swelter.scratch import is_single_process
-from swelter.session import default_settings
+from swelter.session import default_settings, many_folders_settings
 from swelter.sources.files import Files
 from swelter.sources.ledger import step_cuts
 from swelter.sources.tables import Batch
@@ -79,7 +79,8 @@ class Run:
 
     def _start(self, stream: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         paced = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        spark, settings = stream.sparkSession, dict(STATE_SETTINGS)
+        spark = stream.sparkSession
+        settings = STATE_SETTINGS | many_folders_settings(spark)
         if is_single_process(spark):
             # Every state partition writes files in every batch, and Spark's default of 200 swamps one machine.
             settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
