@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from swelter.scratch import workspace
+
 MAX_LABELS = 1_000
 
 
@@ -22,7 +24,7 @@ def draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int, max_cha
 
     Rows are drawn by a hash of ``doc_id``, so the sample doesn't depend on partitioning. If the
     drawn texts exceed ``max_chars`` together, the longest are left out; none is cut. Only the drawn
-    ids are broadcast, and no text but those drawn is shuffled.
+    ids are broadcast, and the choice is made on lengths, so no text moves until both bounds hold.
     """
     labels = labels.select("doc_id", "label").dropna()
     totals = dict(labels.groupBy("label").count().limit(MAX_LABELS + 1).collect())
@@ -37,8 +39,16 @@ def draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int, max_cha
     ranked = labels.withColumn("draw", draw).where(F.col("draw") < max_examples)
     drawn = ranked.orderBy("draw", "doc_id", "label").limit(max_examples)
     texts = docs.select("doc_id", "text").where(F.length("text") > 0).join(F.broadcast(drawn), "doc_id")
-    order = Window.orderBy(F.length("text"), "doc_id", "text", "label").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = texts.withColumns({"chars": F.sum(F.length("text")).over(order), "number": F.count("*").over(order)})
-    within = numbered.where((F.col("chars") <= max_chars) & (F.col("number") <= max_examples))
-    sample = within.select("text", "label").toArrow()
+    with workspace(docs.sparkSession) as work:
+        texts = work.materialize(texts.withColumn("row", F.monotonically_increasing_id()))
+        chosen = texts.join(F.broadcast(_shortest(texts, max_examples, max_chars)), "row")
+        sample = chosen.select("text", "label", "chars").toArrow().sort_by("chars")
     return Examples(sample["text"].combine_chunks(), sample["label"].to_numpy())
+
+
+def _shortest(texts: DataFrame, max_examples: int, max_chars: int) -> DataFrame:
+    """The ``row`` of each text within the bounds, and the ``chars`` of all up to and including it."""
+    order = ["length", "doc_id", "content", "label"]
+    sized = texts.selectExpr("row", "length(text) AS length", "doc_id", "xxhash64(text) AS content", "label")
+    chars = F.sum("length").over(Window.orderBy(*order, "row")).alias("chars")
+    return sized.orderBy(order).limit(max_examples).select("row", chars).where(F.col("chars") <= max_chars)

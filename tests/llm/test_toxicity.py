@@ -70,5 +70,6 @@ def test_held_out_accuracy(spark, large_warehouse):
 def test_held_out_labels_change_no_score(spark, small_warehouse, tmp_path):
     read_corpus(spark, small_warehouse).write.parquet(f"{tmp_path}/documents.parquet")
     flipped = "if(crc32(string(doc_id)) % 4 = 2, 1 - toxic, toxic) AS toxic"
-    read_corpus(spark, small_warehouse, "labels").selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = read_corpus(spark, small_warehouse, "labels").selectExpr("doc_id", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     assert_same_rows(toxicity_scores(spark, str(tmp_path)).collect(), toxicity_scores(spark, small_warehouse).collect())
