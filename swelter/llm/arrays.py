@@ -28,6 +28,8 @@ def slices(batches: Batches, column: str = "text", size: int = SLICE_BYTES) -> I
         sizes = np.maximum(pc.binary_length(batch[column]).fill_null(0).to_numpy(), 1024)
         for start, end in runs((np.cumsum(sizes) - sizes) // size):
             yield batch.slice(start, end - start)
+        # Arrow keeps freed memory for itself, where it would add to what numpy needs in the worker's next task.
+        pa.default_memory_pool().release_unused()
 
 
 def runs(*keys: np.ndarray) -> Iterator[tuple[int, int]]:

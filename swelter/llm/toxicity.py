@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swelter.llm.arrays import code_points, gram_hashes, owners_of, ranges, slices, split_words, string_hashes
+from swelter.llm.arrays import Batches, code_points, gram_hashes, owners_of, ranges, slices, split_words, string_hashes
 from swelter.llm.examples import Examples, draw_examples
 
 BUCKETS = 1 << 22
@@ -71,7 +71,7 @@ class ToxicityModel:
         def score_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             row_of = _row_lookup(self.buckets)
             for texts in batches:
-                parts = slices([pa.record_batch({"text": texts})], size=4 << 20)
+                parts = slices([pa.record_batch({"text": texts})])
                 yield pa.array(np.concatenate([[], *(self._chances(part["text"], row_of) for part in parts)]))
 
         return F.arrow_udf(score_batches, "double")(text)
@@ -113,9 +113,9 @@ def fit(examples: Examples, dimensions: int = 8, steps: int = 600, decay: float
     A few words decide the label of a long text, so nearly all subwords are noise, and keep the zero vector.
     Weight ``decay`` spreads a word's evidence over all of its n-grams, so that a misspelling retains most of it.
     """
-    parts = list(slices([pa.record_batch({"text": examples.texts, "label": examples.labels})]))
-    buckets = _telling_buckets(parts)
-    bags = _bags(parts, buckets)
+    sample = [pa.record_batch({"text": examples.texts, "label": examples.labels})]
+    buckets = _telling_buckets(slices(sample))
+    bags = _bags(slices(sample), buckets)
     wanted = np.eye(2)[examples.labels]
     embeddings = _Adam(np.zeros((len(buckets), dimensions)), rate=0.5)
     weights = _Adam(np.random.default_rng(0).normal(0, 3, (dimensions, 2)), rate=0.5)
@@ -146,7 +146,7 @@ class _Adam:
         self.value -= stride * self._mean / (1 - 0.9**self._steps)
 
 
-def _telling_buckets(parts: list[pa.RecordBatch]) -> np.ndarray:
+def _telling_buckets(parts: Batches) -> np.ndarray:
     """The buckets that a G-test finds far more common in the distinct words of toxic texts than of clean ones."""
     seen = np.zeros((2, BUCKETS), np.float32)
     for part in parts:
@@ -164,7 +164,7 @@ def _telling_buckets(parts: list[pa.RecordBatch]) -> np.ndarray:
     return buckets[(evidence > MIN_EVIDENCE) & (lift[1] > MIN_LIFT * lift[0])]
 
 
-def _bags(parts: list[pa.RecordBatch], buckets: np.ndarray) -> _Sparse:
+def _bags(parts: Batches, buckets: np.ndarray) -> _Sparse:
     """The share that each embedding has in the vector of each text."""
     row_of, first, entries = _row_lookup(buckets), 0, [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     for part in parts:

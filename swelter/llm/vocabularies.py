@@ -65,7 +65,9 @@ class Encoder:
         if len(self._words) > MAX_CACHED_WORDS or len(self._word_ids) > 8 * MAX_CACHED_WORDS:
             self._forget_words()
         vocabulary = vocabulary.cast(pa.string())
-        places = pc.index_in(vocabulary, self._words).fill_null(-1).to_numpy().copy()
+        # The cache is looked up in the vocabulary, since that is the smaller one to build a hash table of.
+        entries, places = pc.index_in(self._words, vocabulary), np.full(len(vocabulary), -1, np.int32)
+        places[entries.drop_null().to_numpy()] = pc.indices_nonzero(entries.is_valid()).to_numpy()
         fresh = vocabulary.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(fresh))
         is_plain = pc.match_substring_regex(fresh, _PLAIN_WORD).to_numpy(zero_copy_only=False).tolist()
