@@ -31,15 +31,14 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     return articles.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def toxicity_model(docs: DataFrame, folder: str) -> ToxicityModel:
-    """A model trained on the folder's labels of ``docs``, less the quarter that is held out to judge it."""
-    return train_toxicity(docs, read_corpus(docs.sparkSession, folder, "labels").where(~in_fold(2, 4)))
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """A model trained on the folder's labelled documents, less the quarter that is held out to test it."""
+    return train_toxicity(read_corpus(spark, folder), read_corpus(spark, folder, "labels").where(~in_fold(2, 4)))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, and whether its label was held out from training."""
-    docs = read_corpus(spark, folder)
-    scored = score_toxicity(docs, toxicity_model(docs, folder))
+    scored = score_toxicity(read_corpus(spark, folder), toxicity_model(spark, folder))
     return scored.select("doc_id", in_fold(2, 4).alias("held_out"), "score", "predicted")
 
 

@@ -14,6 +14,7 @@ from swelter.llm.vocabularies import read_vocabulary
 from swelter.scratch import workspace
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import prose, with_clashing_columns
+from tests.losses import losing_shuffle_output
 from tests.rows import frame
 from tests.settings import sql_settings
 
@@ -43,6 +44,12 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, medium_warehouse
     assert long_ones and long_ones == [doc_id for doc_id in curriculum if doc_id in long_ones]
 
 
+def test_lost_shuffle_output_changes_no_sequence(spark, small_warehouse):
+    with losing_shuffle_output(spark, losses=100):
+        disturbed = corpus_pipeline.run(spark, small_warehouse).collect()
+    assert_same_rows(disturbed, corpus_pipeline.run(spark, small_warehouse).collect())
+
+
 def test_the_training_sequences_spell_the_documents_that_were_kept(spark, tmp_path):
     rows = [(1, "warm and humid", "a"), (2, "warm  and humid", "a"), (3, "cold but dry", "a")]
     frame(spark, rows, "doc_id bigint, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
