@@ -19,7 +19,7 @@ from swelter.scratch import Workspace, materialize, scratch_folder, workspace
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model trained on the folder's labels finds toxic. Null and empty texts stay."""
-    return drop_toxic(docs, toxicity_model(docs, sf_dir))
+    return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
