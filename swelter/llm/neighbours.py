@@ -18,6 +18,7 @@ from swelter.functions.columns import is_finite
 from swelter.llm.arrays import Batches, groups
 from swelter.llm.frames import with_prefix_sums
 from swelter.llm.hilbert import Curves
+from swelter.operators.lookup import join_lookup
 from swelter.scratch import Workspace, materialize, workspace
 
 MIN_CELL_ROWS, MAX_CELL_ROWS = 64, 4096
@@ -48,21 +49,25 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
     Both tables have ``vec_id`` and ``embedding``; a query never finds its own id. The score is the
     Euclidean distance in double precision, and ties go to the smaller id. Rows take no part if their id
     is null, or their vector is null, zero, not wholly finite or not of the most common length. Of rows
-    with one id, that with the smallest vector counts.
+    with one id, that with the smallest vector counts. Other columns are ignored, and if either table is
+    empty so is the result. Equal queries are searched for once, so a crowd of them fills no window.
     """
-    spark = vectors.sparkSession
+    spark, k = vectors.sparkSession, search.k
     with workspace(spark) as work:
-        points = _usable(vectors, is_query=False).union(_usable(queries, is_query=True))
-        points = work.materialize(points)
+        asked = work.materialize(_usable(queries))
+        distinct = asked.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")).withColumn("is_query", F.lit(True))
+        points = work.materialize(_usable(vectors).withColumn("is_query", F.lit(False)).unionByName(distinct))
         lengths = points.where("NOT is_query").agg(F.mode(F.size("embedding"), True))
         points = points.where(F.size("embedding") == (lengths.first()[0] or 0))
         sample = _some(points.where("NOT is_query"), search.sample)
         probes = _some(points.where("is_query"), search.probes)
         if not len(probes):
-            return _best(spark.createDataFrame([], _PAIRS), search.k)
+            return _best(spark.createDataFrame([], _PAIRS), k)
         places = _places(points, Curves.fit(_matrix(sample), search.curves), work)
-        window = max(search.window or _measure_window(points, probes, places, search), search.k + 1)
-        return materialize(_best(_window_pairs(points, places, window, search.k), search.k))
+        window = max(search.window or _measure_window(points, probes, places, search), k + 1)
+        # One more than wanted, since for some of the equal queries one of them is the query itself.
+        found = work.materialize(_best(_window_pairs(points, places, window, k + 1), k + 1))
+        return materialize(_best_of_others(_for_every_query(asked, points.where("is_query"), found), k))
 
 
 def exact_neighbours(vectors: DataFrame, queries: pa.RecordBatch, k: int) -> DataFrame:
@@ -70,16 +75,22 @@ def exact_neighbours(vectors: DataFrame, queries: pa.RecordBatch, k: int) -> Dat
 
     def compare(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            yield from _closest(queries, batch, k)
+            yield from _closest(queries, batch, k + 1)
 
-    return _best(vectors.select("vec_id", "embedding").mapInArrow(compare, _PAIRS), k)
+    return _best_of_others(vectors.select("vec_id", "embedding").mapInArrow(compare, _PAIRS), k)
 
 
-def _usable(vectors: DataFrame, is_query: bool) -> DataFrame:
+def _usable(vectors: DataFrame) -> DataFrame:
     is_proper = F.forall("embedding", lambda value: is_finite(value)) & F.exists("embedding", lambda value: value != 0)
     proper = vectors.select(F.col("vec_id").cast("bigint"), "embedding").where(F.isnotnull("vec_id") & is_proper)
-    distinct = proper.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    return distinct.withColumn("is_query", F.lit(is_query))
+    return proper.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+
+
+def _for_every_query(asked: DataFrame, searched: DataFrame, found: DataFrame) -> DataFrame:
+    """Each asked query with the pairs that were found for the searched one with the same vector."""
+    stand_ins = searched.selectExpr("embedding", "vec_id AS stand_in")
+    members = join_lookup(asked.withColumnRenamed("vec_id", "query_id"), stand_ins, ["embedding"])
+    return join_lookup(members.drop("embedding"), found.withColumnRenamed("query_id", "stand_in"), ["stand_in"])
 
 
 def _some(points: DataFrame, limit: int) -> pa.RecordBatch:
@@ -146,14 +157,14 @@ def _once_each(vectors: pa.RecordBatch) -> pa.RecordBatch:
 def _closest(queries: pa.RecordBatch, candidates: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
     """Each query's ``k`` nearest candidates. A matrix product shortlists them, with room for its rounding error."""
     vectors, vector_ids = _matrix(candidates), candidates["vec_id"].to_numpy()
-    norms, last = (vectors**2).sum(axis=1), min(k, len(vectors) - 1)
+    norms, last = (vectors**2).sum(axis=1), min(k, len(vectors)) - 1
     for start in range(0, len(queries), QUERIES_PER_STEP):
         step = queries.slice(start, QUERIES_PER_STEP)
         asked, found = _matrix(step), []
         rough = norms - 2 * asked @ vectors.T
         cutoffs = np.partition(rough, last, axis=1)[:, last] + 1e-11 * (norms.max() + (asked**2).sum(axis=1))
         for query_id, query, too_far in zip(step["vec_id"].to_numpy(), asked, rough > cutoffs[:, None]):
-            near = np.flatnonzero(~too_far & (vector_ids != query_id))
+            near = np.flatnonzero(~too_far)
             distances = np.sqrt(((vectors[near] - query) ** 2).sum(axis=1))
             best = np.lexsort((vector_ids[near], distances))[:k]
             found.append((np.full(len(best), query_id), vector_ids[near[best]], distances[best]))
@@ -166,5 +177,9 @@ def _best(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
 
 
+def _best_of_others(pairs: DataFrame, k: int) -> DataFrame:
+    return _best(pairs.where("query_id != vec_id"), k)
+
+
 def _matrix(batch: pa.RecordBatch) -> np.ndarray:
     return batch["embedding"].flatten().to_numpy().astype(np.float64).reshape(len(batch), -1)
