@@ -20,7 +20,7 @@ from swelter.session import build_session
 from swelter.sources.database import DEFAULT_INSERT_BATCH, Database, is_database_url
 from swelter.sources.fact_stores import DatabaseFacts, FactStore, FolderFacts
 from swelter.sources.tables import Table
-from swelter.sources.topics import ENRICHED_TOPIC, RAW_TOPIC, open_topic, subscribe_payloads
+from swelter.sources.topics import ENRICHED_TOPIC, RAW_TOPIC, is_kafka_address, open_topic, subscribe_payloads
 from swelter.sources.warehouse import read_facts
 from swelter.streaming.enrich import start_enrichment
 from swelter.streaming.load import start_ingest, start_load
@@ -65,7 +65,8 @@ def _fact_store(spark: SparkSession, args: Namespace) -> FactStore:
 
 def _run_service(service: Service, spark: SparkSession, args: Namespace) -> None:
     quarantine = Table(spark, args.quarantine or f"{args.progress}/quarantine", QUARANTINE)
-    service(spark, args, quarantine, Run(args.progress, args.every)).awaitTermination()
+    run = Run(args.progress, args.every, bounded_source=is_kafka_address(args.source))
+    service(spark, args, quarantine, run).awaitTermination()
 
 
 def _run_job(job: Job, spark: SparkSession, args: Namespace) -> None:

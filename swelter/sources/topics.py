@@ -141,9 +141,13 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     return messages.select(F.col("payload").alias("value"))
 
 
+def is_kafka_address(address: str) -> bool:
+    return address.startswith(_KAFKA_SCHEME)
+
+
 def open_topic(address: str, default_name: str, options: Mapping[str, str] | None = None) -> Topic:
     """The topic at ``kafka://host:port[,host:port][/name]``, or in the folder that any other address names."""
-    if not address.startswith(_KAFKA_SCHEME):
+    if not is_kafka_address(address):
         return FolderTopic(address, options or {})
     servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     return KafkaTopic(servers, name or default_name, options or {})
@@ -153,6 +157,6 @@ def subscribe_payloads(
     spark: SparkSession, address: str, progress: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """What the sensors sent, as a stream of messages: from a folder of landed payloads, or a gateway's Kafka topic."""
-    if address.startswith(_KAFKA_SCHEME):
+    if is_kafka_address(address):
         return open_topic(address, LANDING_TOPIC, options).subscribe(spark, progress)
     return payloads_as_messages(stream_folder(spark, address, PAYLOADS, progress, options))

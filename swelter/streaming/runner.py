@@ -32,11 +32,13 @@ class Run:
     """Where a job records its progress, and how it is paced.
 
     With ``every``, such as ``"5 minutes"``, the job runs until it is stopped. Without, it takes
-    whatever is available, however little, and ends.
+    whatever is available, however little, and ends. A ``bounded_source``, such as Kafka, limits its
+    own batches in order, so these needn't be read an extra time to be cut into steps.
     """
 
     progress: str
     every: str | None = None
+    bounded_source: bool = False
 
     def for_each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, Batch], None], output_mode: str = "append"
@@ -71,7 +73,7 @@ class Run:
                 if until is not None:
                     files.create_text(f"{record}.{step}.done", "")
 
-        return self.for_each_batch(stream, handle_steps)
+        return self.for_each_batch(stream, handle if self.bounded_source else handle_steps)
 
     def append_to_folder(self, stream: DataFrame, folder: str, file_format: str = "parquet") -> StreamingQuery:
         """Append each row exactly once to a folder, through Spark's file sink."""
