@@ -10,7 +10,8 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ _STRETCH = re.compile(r".{1,8192}(?:\Z|(?<=\S)(?= ))|.{1,8192}", re.DOTALL)
 _NEEDS_ESCAPE = re.compile(r"\\|<(?=" + "|".join(re.escape(control[1:]) for control in CONTROL_STRINGS) + ")")
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
-_EXAMPLES = "conv_id bigint, block bigint, part int, input_ids array<int>, loss_mask array<boolean>"
+_EXAMPLES = "conv_id bigint, block bigint, part int, whole boolean, input_ids array<int>, loss_mask array<boolean>"
 _TOKENS_PER_BATCH = 1_000_000
 
 
@@ -95,7 +96,7 @@ class ChatTemplate:
 
 
 def splice(segments: list[tuple[list[int], bool]]) -> tuple[np.ndarray, np.ndarray]:
-    """The segments' ids end to end, and the mask: a prefix sum of +1 where a learned one starts and -1 where it ends."""
+    """The segments' ids end to end, and the mask: a prefix sum of +1 where a learned one starts and -1 at its end."""
     runs, learned = zip(*segments)
     bounds, learned = np.cumsum([0, *map(len, runs)]), np.array(learned)
     size = bounds[-1] + 1
@@ -108,28 +109,16 @@ def format_chats(
 ) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as examples with ``input_ids`` and a ``loss_mask``.
 
-    An ordinary conversation is one row. A huge one is shared between tasks in ``block``s of
-    ``block_turns`` turn numbers, and a block starts a new ``part`` once it has ``part_tokens``; its rows
-    are to be read in that order. Null roles and texts count as empty, null turns come last, and rows
-    with a null id form one conversation. Rows with one turn number all stay, ordered by role and text.
+    An ordinary conversation is one row, which is marked ``whole``. A huge one is shared between tasks
+    in ``block``s of ``block_turns`` turn numbers, and a block starts a new ``part`` once it has
+    ``part_tokens``; its rows are to be read in that order. Null roles and texts count as empty, null
+    turns come last, and rows with a null id form one conversation. Rows with one turn number all stay,
+    ordered by role and text. Other columns are ignored, and an empty table gives an empty one.
     """
 
-    def examples(batches: Batches) -> Iterator[tuple]:
-        place, part, segments, n_tokens = None, 0, [], 0
-        for batch in slices(batches):
-            for conv_id, block, role, text in zip(*(column.to_pylist() for column in batch.columns)):
-                if segments and (place != (conv_id, block) or n_tokens >= part_tokens):
-                    yield *place, part, *splice(segments)
-                    part, segments, n_tokens = part + 1 if place == (conv_id, block) else 0, [], 0
-                place, added = (conv_id, block), template.segments(role, text)
-                segments += added
-                n_tokens += sum(len(ids) for ids, _ in added)
-        if segments:
-            yield *place, part, *splice(segments)
-
     def assemble(batches: Batches) -> Iterator[pa.RecordBatch]:
         rows, n_tokens = [], 0
-        for row in examples(batches):
+        for row in _examples(batches, template, part_tokens):
             rows.append(row)
             n_tokens += len(row[-1])
             if n_tokens >= _TOKENS_PER_BATCH:
@@ -144,12 +133,33 @@ def format_chats(
         "coalesce(role, '') AS role",
         "coalesce(text, '') AS text",
     )
-    blocks = plain.withColumn("block", F.expr(f"turn DIV {block_turns:d}")).repartition("conv_id", "block")
-    ordered = blocks.sortWithinPartitions("conv_id", "turn", "role", "text")
+    blocks = plain.withColumn("block", F.expr(f"turn DIV {block_turns:d}"))
+    continued = blocks.where("block != 0").selectExpr("conv_id", "0L AS block").distinct()
+    dealt = blocks.unionByName(continued, allowMissingColumns=True).repartition("conv_id", "block")
+    ordered = dealt.sortWithinPartitions("conv_id", "block", "turn", "role", "text")
     return ordered.select("conv_id", "block", "role", "text").mapInArrow(assemble, _EXAMPLES)
 
 
+def _examples(batches: Batches, template: ChatTemplate, part_tokens: int) -> Iterator[tuple]:
+    """The examples of sorted turns. A row without a role only tells block 0 that its conversation has others."""
+    rows = (row for batch in slices(batches) for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for (conv_id, block), turns in groupby(rows, itemgetter(0, 1)):
+        part, whole, segments, n_tokens = 0, block == 0, [], 0
+        for *_, role, text in turns:
+            if role is None:
+                whole = False
+                continue
+            if n_tokens >= part_tokens:
+                yield conv_id, block, part, False, *splice(segments)
+                part, whole, segments, n_tokens = part + 1, False, [], 0
+            added = template.segments(role, text)
+            segments += added
+            n_tokens += sum(len(ids) for ids, _ in added)
+        if segments:
+            yield conv_id, block, part, whole, *splice(segments)
+
+
 def _example_batch(rows: list[tuple]) -> pa.RecordBatch:
-    types = [pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.bool_())]
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.list_(pa.int32()), pa.list_(pa.bool_())]
     columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), types)]
-    return pa.record_batch(columns, names=["conv_id", "block", "part", "input_ids", "loss_mask"])
+    return pa.record_batch(columns, names=["conv_id", "block", "part", "whole", "input_ids", "loss_mask"])

@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame
 from swelter.llm.arrays import Batches, slices
 from swelter.llm.chat import ChatTemplate
 
-_TEXTS = "conv_id bigint, block bigint, part int, n_turns bigint, turns string, learned string, chars bigint"
+_TEXTS = (
+    "conv_id bigint, block bigint, part int, whole boolean, "
+    "n_turns bigint, turns string, learned_chars bigint, learned string, chars bigint"
+)
 _DIGESTS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 )
@@ -21,19 +24,19 @@ def audit_chats(examples: DataFrame, template: ChatTemplate) -> DataFrame:
     """Per conversation, counts and SHA-256 digests of what its ``input_ids`` and ``loss_mask`` decode to.
 
     ``turns_sha256`` covers role, newline, text and newline of each turn, ``loss_sha256`` the unescaped
-    text under the mask. Decoding is spread over tasks. A digest has to see its text in order, so one
-    task streams a conversation's decoded parts through it, holding a few at a time.
+    text under the mask. A ``whole`` conversation is digested where it lies. Any other is decoded by many
+    tasks, but a digest has to see its text in order, so one task streams the parts through it, a few at a time.
     """
 
     def decode(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             rows = []
-            for ids, mask in zip(batch["input_ids"], batch["loss_mask"]):
+            for whole, ids, mask in zip(batch["whole"].to_pylist(), batch["input_ids"], batch["loss_mask"]):
                 ids, mask = ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False)
-                turns = template.read_turns(ids)
-                joined = "".join(f"{role}\n{text}\n" for role, text in turns)
-                rows.append((len(turns), joined, template.content(ids[mask]), len(template.render(ids))))
-            yield _batch([*batch.columns[:3], *map(pa.array, zip(*rows))], _TEXTS)
+                turns, learned = template.read_turns(ids), template.content(ids[mask])
+                joined, sent = "".join(f"{role}\n{text}\n" for role, text in turns), _sha256 if whole else str
+                rows.append((len(turns), sent(joined), len(learned), sent(learned), len(template.render(ids))))
+            yield _batch([*batch.columns[:4], *map(pa.array, zip(*rows))], _TEXTS)
 
     def digest(batches: Batches) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in slices(batches, "turns") for part in batch.to_pylist())
@@ -42,18 +45,24 @@ def audit_chats(examples: DataFrame, template: ChatTemplate) -> DataFrame:
             ids, *others = zip(*rows)
             yield _batch([pa.array(ids, pa.int64()), *map(pa.array, others)], _DIGESTS)
 
-    texts = examples.select("conv_id", "block", "part", "input_ids", "loss_mask").mapInArrow(decode, _TEXTS)
+    texts = examples.select("conv_id", "block", "part", "whole", "input_ids", "loss_mask").mapInArrow(decode, _TEXTS)
     return texts.repartition("conv_id").sortWithinPartitions("conv_id", "block", "part").mapInArrow(digest, _DIGESTS)
 
 
+def _sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def _digests(parts: Iterable[dict]) -> tuple:
     turns, learned = hashlib.sha256(), hashlib.sha256()
     n_turns = learned_chars = chars = 0
     for part in parts:
+        if part["whole"]:
+            return itemgetter("n_turns", "turns", "learned_chars", "learned", "chars")(part)
         turns.update(part["turns"].encode())
         learned.update(part["learned"].encode())
         n_turns += part["n_turns"]
-        learned_chars += len(part["learned"])
+        learned_chars += part["learned_chars"]
         chars += part["chars"]
     return n_turns, turns.hexdigest(), learned_chars, learned.hexdigest(), chars
 

@@ -1,10 +1,12 @@
 """All chat turns here are made up for the tests."""
 
 import hashlib
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from swelter.llm.chat import CONTROL_STRINGS, ChatTemplate, escape, format_chats, splice, unescape
 from swelter.llm.chat_audit import audit_chats
@@ -12,9 +14,11 @@ from swelter.llm.queries import read_corpus
 from tests.compare import assert_same_rows
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.rows import frame
+from tests.settings import sql_settings
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-TRICKY = st.lists(st.sampled_from([*CONTROL_STRINGS, "\\", "<", "turn>", "/", "\n", " ", "é", "\U0001f321"])).map("".join)
+SCRAPS = [*CONTROL_STRINGS, "\\", "<", "turn>", "/", "\n", " ", "é", "\U0001f321"]
+TRICKY = st.lists(st.sampled_from(SCRAPS)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +62,7 @@ def test_odd_conversations_read_back_however_they_are_cut(spark, template, block
     rows = [(1, turn, ("user", "assistant")[turn % 2], prose(3, turn)) for turn in range(-9, 600)]
     rows += [(2, 0, None, None), (2, None, "assistant", "last\\"), *[(2, 1, "assistant", "same")] * 2, (2, 1, "a", "")]
     rows += [(None, 0, "assistant", "no id"), (3, 5, "assistant", prose(100_000, 1) + " " * 50_000 + "x" * 50_000)]
+    rows += [(4, turn, "assistant", prose(20, turn)) for turn in range(3)] + [(None, 999, "user", "no id either")]
     turns = with_clashing_columns(frame(spark, rows[::-1], TURNS)).repartition(3)
     examples = format_chats(turns, template, block_turns, part_tokens)
     assert_same_rows(audit_chats(examples, template).collect(), expected_digests(rows))
@@ -68,7 +73,17 @@ def test_each_given_conversation_is_one_example_that_reads_back(spark, template,
     turns = read_corpus(spark, medium_warehouse, "conversations")
     examples, expected = format_chats(turns, template), expected_digests(turns.collect())
     assert_same_rows(audit_chats(examples, template).collect(), expected)
-    assert examples.count() == len(expected)
+    assert examples.groupBy("whole").count().collect() == [(True, len(expected))]
+
+
+def test_a_huge_conversation_is_shared_between_tasks_and_its_text_is_shuffled_once(spark, template, capsys):
+    turns = spark.range(20_000).selectExpr("id DIV 19000 AS conv_id", "id AS turn", "'user' AS role", "'hi' AS text")
+    with sql_settings(spark, {"autoBroadcastJoinThreshold": "-1", "adaptive.enabled": "false"}):
+        examples = format_chats(turns, template)
+        examples.explain()
+        tasks = Counter(row.task for row in examples.select(F.spark_partition_id().alias("task")).collect())
+    # The second exchange carries only the ids of long conversations.
+    assert max(tasks.values()) < tasks.total() / 3 and capsys.readouterr().out.count("Exchange") == 2
 
 
 def test_an_empty_table(spark, template):
