@@ -19,7 +19,8 @@ from swelter.sources.tables import SEGMENT
 from swelter.sources.warehouse import Source, open_warehouse
 from swelter.streaming.reports import StarView
 
-_BUCKET = "location_name string, date_id date, year int, month int, day int, hour int, minute int"
+_DATE = "location_name string, date_id date, year int, month int, day int"
+_BUCKET = f"{_DATE}, hour int, minute int"
 _LATEST = "id bigint, temperature double, feels_like_temperature double, humidity double, warning_level bigint"
 
 
@@ -37,16 +38,13 @@ class LivePages(StarView):
         history = self.star(rows).history().where(F.isnotnull("location_name"))
         complete = is_complete(history)
         sums = [F.sum(F.when(complete, F.col(measure))).alias(f"{measure}_sum") for measure in MEASURES]
-        cells = history.groupBy(*column_names(_BUCKET)).agg(
+        minutes = history.where(complete).groupBy(column_names(_BUCKET)).agg(*means.sum_facts())
+        dates = history.groupBy(column_names(_DATE)).agg(
             F.count_if(complete).alias("facts"), *sums, *means.sum_leniently(), *_latest()
         )
-        # Each minute's sums go on as they are for the daily chart, and also into its date.
-        is_minute = F.col("is_minute")
-        both = cells.withColumn("is_minute", F.explode(F.lit([True, False]))).where(~is_minute | (F.col("facts") > 0))
-        shaped = {name: F.when(is_minute, F.col(name)) for name in ("hour", "minute")}
-        shaped |= {name: F.when(~is_minute, F.col(name)) for name in [*LENIENT_COLUMNS, *column_names(_LATEST)]}
-        segment = F.when(is_minute, _minutes_segment(F.col("date_id"))).otherwise(_dates_segment(F.col("date_id")))
-        return self.combine(both.withColumns({**shaped, SEGMENT: segment}))
+        return dates.withColumn(SEGMENT, _dates_segment(F.col("date_id"))).unionByName(
+            minutes.withColumn(SEGMENT, _minutes_segment(F.col("date_id"))), allowMissingColumns=True
+        )
 
     def combine(self, parts: DataFrame) -> DataFrame:
         return parts.groupBy(SEGMENT, *column_names(_BUCKET)).agg(*add_up(SUM_COLUMNS + LENIENT_COLUMNS), *_latest())
