@@ -108,14 +108,15 @@ def scan_licenses(
     if not 0 < threshold <= 1 or not templates or not all(template.words for template in templates):
         raise ValueError("the threshold must be above 0 and at most 1, and every template must have words")
     stride = max(MIN_STRIDE, *(len(template.words) for template in templates))
-    blocks = _blocks(docs, stride)
-    order = _rarest_first(blocks, {word for template in templates for word in template.words})
+    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), _SEPARATORS), "")
+    split = docs.select(row_key(), words.alias("all_words"))
+    order = _rarest_first(split, {word for template in templates for word in template.words})
     postings = _prefix_postings(templates, order, Fraction(threshold).limit_denominator(1_000_000))
     index = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(postings)), _POSTINGS)))
 
     least_needed = min(posting["needed"] for posting in postings)
     # array_intersect keeps the order of its first argument.
-    ordered = blocks.withColumn("tokens", F.array_intersect(F.lit(order), "words"))
+    ordered = _blocks(split, stride).withColumn("tokens", F.array_intersect(F.lit(order), "words"))
     prefix = F.slice("tokens", 1, F.greatest(F.size("tokens") - least_needed + 1, F.lit(0)))
     # The empty token, which no template has, keeps a row for documents without candidates.
     probes = ordered.select("*", F.posexplode(F.array_append(prefix, "")).alias("place", "token"))
@@ -128,10 +129,8 @@ def scan_licenses(
     return found.select("key.doc_id", F.col("n_words").cast("bigint"), "matches")
 
 
-def _blocks(docs: DataFrame, stride: int) -> DataFrame:
+def _blocks(split: DataFrame, stride: int) -> DataFrame:
     """Blocks of twice ``stride`` ``words`` that ``start`` every ``stride`` words; an empty text has one empty block."""
-    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), _SEPARATORS), "")
-    split = docs.select(row_key(), words.alias("all_words"))
     starts = F.sequence(F.lit(0), F.greatest(F.size("all_words") - stride - 1, F.lit(0)), F.lit(stride))
 
     def block(start: Column) -> Column:
@@ -141,9 +140,9 @@ def _blocks(docs: DataFrame, stride: int) -> DataFrame:
     return cut.select("key", "n_words", F.inline_outer("blocks"))
 
 
-def _rarest_first(blocks: DataFrame, vocabulary: set[str]) -> list[str]:
-    """The templates' words, ordered by how often they occur in all blocks."""
-    words = blocks.select(F.explode("words").alias("word")).where(F.col("word").isin(vocabulary))
+def _rarest_first(split: DataFrame, vocabulary: set[str]) -> list[str]:
+    """The templates' words, ordered by how often they occur in all texts."""
+    words = split.select(F.explode_outer("all_words").alias("word")).where(F.col("word").isin(vocabulary))
     counts = dict(words.groupBy("word").count().collect())
     return sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
 

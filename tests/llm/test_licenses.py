@@ -17,7 +17,7 @@ def words_of(text: str | None) -> list[str]:
 
 def places_of_phrases(text: str | None) -> list[tuple[int, str]]:
     words, phrases = words_of(text), [(phrase.words, phrase.label) for phrase in PHRASES]
-    return [(at, label) for at in range(len(words)) for wanted, label in phrases if words[at : at + len(wanted)] == wanted]
+    return [(at, label) for at in range(len(words)) for own, label in phrases if words[at : at + len(own)] == own]
 
 
 def scanned(spark, texts, **options) -> list:
@@ -26,8 +26,8 @@ def scanned(spark, texts, **options) -> list:
 
 def test_phrases_are_found_once_wherever_blocks_begin_and_end(spark):
     texts = [f"{prose(before, 1)} GNU General-Public\nLICENSE{after}" for before in range(200) for after in ("", " x")]
-    texts += [None, "", "...", "cc by cc by-cc", "by cc", "MİT license", "mit\xa0license", "mit_license", "é mit licenses"]
-    texts.append(f"{prose(200_000, 2)} Apache License")
+    texts += [None, "", "...", "cc by cc by-cc", "by cc", "MİT license", "mit\xa0license", "mit_license"]
+    texts += ["é mit licenses", f"{prose(200_000, 2)} Apache License"]
     for text, row in zip(texts, scanned(spark, texts), strict=True):
         assert row.n_words == len(words_of(text))
         assert [(match.start, match.label) for match in row.matches if match.phrase] == places_of_phrases(text)
