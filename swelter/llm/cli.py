@@ -68,7 +68,8 @@ def mix(docs: DataFrame, weights: dict, budget: float = Recipe.budget, epochs: i
 
 def pack(docs: DataFrame, vocabulary: str = VOCABULARY, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """Pack documents into sequences of token ids, which follow the order in which the documents are stored."""
-    return assemble_sequences(pack_pieces(cut_pieces(docs, vocabulary, capacity, end_id, stored_order()), capacity))
+    pieces = cut_pieces(docs, vocabulary, capacity, end_id, stored_order(docs))
+    return assemble_sequences(pack_pieces(pieces, capacity))
 
 
 COMMANDS = (extract, languages, licenses, detox, dedup, near_dedup, mix, pack, chat, neighbours)

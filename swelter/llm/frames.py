@@ -4,6 +4,7 @@ import json
 from collections.abc import Sequence
 from itertools import accumulate
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -21,8 +22,13 @@ def row_key(*more: str) -> Column:
     return F.struct("doc_id", F.xxhash64("text", F.isnull("text"), *more).alias("content")).alias("key")
 
 
-def stored_order() -> Column:
+def stored_order(rows: DataFrame) -> Column:
     """A value that sorts the rows of a table as Spark wrote them, in whichever order its files are read."""
+    try:
+        rows.select(F.input_file_name())
+    except AnalysisException:
+        # Joined rows come from no single file, so the order of their partitions is the only one.
+        return F.monotonically_increasing_id()
     part = F.regexp_extract(F.input_file_name(), r"/part-(\d+)[^/]*$", 1).try_cast("bigint")
     return F.array(part, F.input_file_block_start(), F.monotonically_increasing_id())
 

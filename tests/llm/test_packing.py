@@ -105,8 +105,10 @@ def test_the_packing_is_the_same_under_any_partitioning(spark):
 
 def test_the_stored_order_is_that_of_writing(spark, tmp_path):
     spark.range(0, 5000, numPartitions=12).where("id % 7 < id / 600").write.parquet(f"{tmp_path}/rows")
-    stored = spark.read.parquet(f"{tmp_path}/rows").withColumn("position", stored_order())
-    assert stored.orderBy("position").collect() == stored.orderBy("id").collect() != stored.collect()
+    stored = spark.read.parquet(f"{tmp_path}/rows")
+    for rows in (stored, stored.join(stored, "id").orderBy("id")):
+        placed = sorted(rows.select(stored_order(rows), "id").collect())
+        assert [row[1:] for row in placed] == stored.orderBy("id").collect() != stored.collect()
 
 
 def test_an_empty_table_needs_no_sequence(spark):
