@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every row a place, in sequences that follow the rows' order. Repeats are placed again."""
-    return packing_manifest(docs, stored_order())
+    return packing_manifest(docs, stored_order(docs))
 
 
 STAGES = [
@@ -60,8 +60,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Like :func:`run`, but the result is the sequences themselves with their token ids, in training order."""
     with workspace(spark) as work:
-        pieces = cut_pieces(_before_last_stage(work, sf_dir), position=stored_order())
-        return assemble_sequences(pack_pieces(pieces))
+        docs = _before_last_stage(work, sf_dir)
+        return assemble_sequences(pack_pieces(cut_pieces(docs, position=stored_order(docs))))
 
 
 def _before_last_stage(work: Workspace, sf_dir: str) -> DataFrame:
