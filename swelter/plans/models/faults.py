@@ -143,10 +143,10 @@ def rank_sensors(facts: DataFrame, locations: DataFrame, today: date) -> DataFra
     main_sign = F.element_at(F.lit(list(MIN_SPREADS)), F.array_position("scores", score).cast("int"))
     suspect = score >= SUSPECT_SCORE
     status = F.when(suspect, "suspect").when(is_present(*MIN_SPREADS), "healthy").otherwise("too little data")
-    verdict = {"score": score, "main_sign": F.when(score > 0, main_sign), "suspect": suspect, "status": status}
-    judged = scored.withColumns({**verdict, "health": -score}).drop("scores")
+    outcome = {"score": score, "main_sign": F.when(score > 0, main_sign), "suspect": suspect, "status": status}
+    judged = scored.withColumns({**outcome, "health": -score}).drop("scores")
     ranked = Slices.of(judged, [], ["health", "location_id"]).with_row_number(judged, "rank")
-    return ranked.select("rank", *signs.columns, *verdict)
+    return ranked.select("rank", *signs.columns, *outcome)
 
 
 def detect_faulty_sensors(spark: SparkSession, source: Source, today: date = TODAY) -> DataFrame:

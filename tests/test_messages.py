@@ -73,13 +73,13 @@ def test_decoder_agrees_with_python_on_mutated_payloads(spark):
 
 def test_the_reader_of_unusual_texts_agrees_with_python_too():
     for payload in mutated_payloads():
-        verdict = decode_in_python(payload)
-        if verdict == ("bad_json",):
+        outcome = decode_in_python(payload)
+        if outcome == ("bad_json",):
             with pytest.raises(ValueError):
                 top_members(payload.decode())
-        elif verdict == ("not_object",):
+        elif outcome == ("not_object",):
             assert top_members(payload.decode()) is None
-        elif verdict != ("bad_utf8",):
+        elif outcome != ("bad_utf8",):
             members = top_members(payload.decode())
             assert {json.loads(key): json.loads(value) for key, value in members} == json.loads(payload)
 

@@ -78,6 +78,14 @@ def test_a_backlog_resumes_at_the_step_that_was_cut_short(spark, tmp_path):
     assert not quarantine.exists()
 
 
+def test_the_batches_of_a_bounded_source_are_not_cut_again(spark, tmp_path):
+    source = deliver(tmp_path, "raw_messages", messages([b""] * 30))
+    run, sizes = Run(f"{tmp_path}/progress", bounded_source=True), []
+    raw = stream_table(in_steps_of(spark, 10), source, "raw_messages", run.progress)
+    run.in_steps(raw, "message_offset", lambda rows, _: sizes.append(rows.count())).awaitTermination()
+    assert sizes == [30]
+
+
 def test_closing_hours_in_steps_leaves_out_only_late_readings(spark, small_warehouse):
     bounds = """
         SELECT location, date_trunc('hour', read_at), count(*) FILTER (late IS NOT TRUE), count(*)
