@@ -18,6 +18,9 @@ CONTAINER_TAGS = frozenset(
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# As in browsers, an element that would lie deeper than this becomes a sibling. Its text stays.
+MAX_DEPTH = 512
+
 # The open elements that a start tag ends, since their end tags are optional.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
@@ -81,7 +84,7 @@ def parse_page(source: str) -> Page:
         elif tag:
             reader.start(tag.lower(), attributes, start)
         elif unshown_tag and unshown_tag.lower() == "title":
-            title = title or " ".join(html.unescape(unshown).split())
+            title = title or " ".join(_decoded(unshown).split())
     reader.text(source[done:], done)
     page = reader.finish()
     page.headline = _headline(page, title)
@@ -132,7 +135,7 @@ class _Reader:
     def __init__(self):
         self.page = Page()
         self.current = self.page.elements[0]
-        self.open_tags = Counter()
+        self.open_tags, self.depth = Counter(), 0
         self.pieces, self.place, self.link_chars = [], 0, 0
         self.in_link = False
         self.namesakes, self.past_caption = defaultdict(dict), set()
@@ -141,14 +144,14 @@ class _Reader:
 
     def text(self, raw: str, place: int) -> None:
         if not self.muted_depth:
-            self.pieces.append(html.unescape(raw))
+            self.pieces.append(_decoded(raw))
             self.place = place
             self.link_chars += len(self.pieces[-1].strip()) if self.in_link else 0
 
     def start(self, tag: str, attributes: str, place: int) -> None:
         if tag in TEXT_TAGS or tag in CONTAINER_TAGS:
             self._end_block()
-            while self.current.tag == "p" or self.current.tag in _ENDS.get(tag, ()):
+            while self.current.tag == "p" or self.current.tag in _ENDS.get(tag, ()) or self.depth == MAX_DEPTH:
                 self._leave()
             self._enter(tag, _attributes(attributes), place)
         elif tag == "hr":
@@ -185,6 +188,7 @@ class _Reader:
         self.current = Element(tag, role, parent, place, is_marked, in_article, is_header, parent.doubts + is_marked)
         self.page.elements.append(self.current)
         self.open_tags[tag] += 1
+        self.depth += 1
 
     def _place_among_namesakes(self, tag: str, name: str, attributes: dict[str, str], place: int) -> int:
         """Siblings with equal classes repeat one role. Unlike ones, articles and bare boxes each have their own."""
@@ -197,6 +201,7 @@ class _Reader:
     def _leave(self) -> Element:
         left, self.current = self.current, self.current.parent
         self.open_tags[left.tag] -= 1
+        self.depth -= 1
         self.in_link = False
         if self.muted_depth and left is self.muted_in:
             self.muted_depth = 0
@@ -212,6 +217,11 @@ class _Reader:
         self.pieces, self.link_chars = [], 0
 
 
+def _decoded(raw: str) -> str:
+    """Eight digits already name no character, and Python refuses to convert thousands."""
+    return html.unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", raw)) if "&" in raw else raw
+
+
 def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)} if source else {}
 

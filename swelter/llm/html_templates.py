@@ -203,7 +203,8 @@ def _main_slot(elements: list[Token]) -> Token:
     marked = [element for element in elements if element.tag in ("article", "main") and element.prose > 0]
     slot = max(marked, key=lambda element: (element.headline_chars > 0, element.prose), default=elements[0])
     while slot.tag != "article":
-        inner = [child for child in children[slot.token] if _holds_article(child, slot, children[slot.token])]
+        has_loose_paragraphs = any(child.tag == "p" and child.prose > 0 for child in children[slot.token])
+        inner = [child for child in children[slot.token] if _holds_article(child, slot, has_loose_paragraphs)]
         if not inner:
             break
         slot = inner[0]
@@ -218,9 +219,8 @@ def _beside_article(slot: Token, elements: list[Token]) -> set[int]:
     return {own.token for own in children if own.tag in CONTAINER_TAGS - {"article"} and not own.headline_chars}
 
 
-def _holds_article(child: Token, parent: Token, siblings: list[Token]) -> bool:
+def _holds_article(child: Token, parent: Token, has_loose_paragraphs: bool) -> bool:
     """It has the headline and a fair part of the prose, or without a headline most of it, and no paragraph is left."""
-    has_loose_paragraphs = any(sibling.tag == "p" and sibling.prose > 0 for sibling in siblings)
     if child.tag not in CONTAINER_TAGS or (has_loose_paragraphs and child.tag != "article"):
         return False
     if parent.headline_chars:

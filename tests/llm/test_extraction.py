@@ -103,8 +103,9 @@ def test_a_much_copied_article_keeps_the_elements_that_no_other_has(spark):
         ("<article><ul><li><a href=x>one</a><li>two</ul><table><tr><td>c<td>d</table>", "one\n\ntwo\n\nc\n\nd"),
         ("just text <!-- never closed", "just text"),
         ("<div>" * 50_000 + "deep", "deep"),
+        (f"&#{'9' * 5000}; &#{'0' * 5000}65; &#0; &#xD800;", "\ufffd A \ufffd \ufffd"),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_a_lone_page(source, expected):
     assert extract(parse_page(source), None) == expected
@@ -117,6 +118,12 @@ def test_any_soup_gives_trimmed_blocks(scraps):
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n\n"))
 
 
+def test_a_host_whose_pages_never_close_their_elements_keeps_every_block(spark):
+    articles = [[f"Line {n} of page {page}" for n in range(5000)] for page in range(3)]
+    rows = [(n, "http://example.org/", "<article><div>" + "<div>".join(own)) for n, own in enumerate(articles)]
+    assert texts(spark, rows) == ["\n\n".join(own) for own in articles]
+
+
 def test_odd_rows(spark):
     long = prose(300_000, 1)
     rows = [(None, None, "<p>a"), (1, "http://x/", None), (2, "no url", ""), *[(3, "http://x/", f"<p>{long}")] * 2]
