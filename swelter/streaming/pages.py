@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swelter.operators import means
+from swelter.operators.days import summarize_days
 from swelter.operators.latest import keep_highest_id
 from swelter.operators.means import LENIENT_COLUMNS, LENIENT_SUMS, SUM_COLUMNS, SUMS, add_up, series
 from swelter.operators.star import is_complete, trailing_period
@@ -33,18 +34,12 @@ class LivePages(StarView):
     """
 
     schema = f"{_BUCKET}, {SUMS}, {LENIENT_SUMS}, {_LATEST}"
+    clustered = True
 
     def reduce(self, rows: DataFrame) -> DataFrame:
         history = self.star(rows).history().where(F.isnotnull("location_name"))
-        complete = is_complete(history)
-        sums = [F.sum(F.when(complete, F.col(measure))).alias(f"{measure}_sum") for measure in MEASURES]
-        minutes = history.where(complete).groupBy(column_names(_BUCKET)).agg(*means.sum_facts())
-        dates = history.groupBy(column_names(_DATE)).agg(
-            F.count_if(complete).alias("facts"), *sums, *means.sum_leniently(), *_latest()
-        )
-        return dates.withColumn(SEGMENT, _dates_segment(F.col("date_id"))).unionByName(
-            minutes.withColumn(SEGMENT, _minutes_segment(F.col("date_id"))), allowMissingColumns=True
-        )
+        # Judged before the shuffle, so that the columns needed for nothing else stay behind.
+        return summarize_days(history.withColumn("complete", is_complete(history)), _dates_and_minutes)
 
     def combine(self, parts: DataFrame) -> DataFrame:
         return parts.groupBy(SEGMENT, *column_names(_BUCKET)).agg(*add_up(SUM_COLUMNS + LENIENT_COLUMNS), *_latest())
@@ -84,6 +79,21 @@ class LivePages(StarView):
         return open_warehouse(self.table.spark, self.dimensions).dimension(name)
 
 
+def _dates_and_minutes(history: DataFrame) -> DataFrame:
+    """Every fact counts towards its date, and a ``complete`` one also towards its minute, in one grouping."""
+    complete, is_date, day = F.col("complete"), F.col("is_date"), F.col("date_id")
+    kinds = F.when(complete, F.lit([True, False])).otherwise(F.lit([True]))
+    filed = history.withColumn("is_date", F.explode(kinds))
+    clock = [F.when(~is_date, F.col(name)).alias(name) for name in ("hour", "minute")]
+    sums = [F.sum(F.when(complete, F.col(measure))).alias(f"{measure}_sum") for measure in MEASURES]
+    buckets = filed.groupBy(*column_names(_DATE), *clock, is_date).agg(
+        F.count_if(complete).alias("facts"), *sums, *means.sum_leniently(), *_latest()
+    )
+    of_dates = {name: F.when(is_date, F.col(name)) for name in (*LENIENT_COLUMNS, *column_names(_LATEST))}
+    segment = F.when(is_date, _dates_segment(day)).otherwise(_minutes_segment(day))
+    return buckets.withColumns({**of_dates, SEGMENT: segment}).drop("is_date")
+
+
 def _latest() -> list[Column]:
     return [F.max_by(name, "id").alias(name) for name in column_names(_LATEST)]
 
@@ -106,7 +116,8 @@ def _daily_chart(stored: DataFrame, day: date, grain: str) -> DataFrame:
 
 def _period_chart(stored: DataFrame, period: tuple[date, date] | None, grain: str) -> DataFrame:
     if period is None:
-        return series(_dates(stored), grain, lenient=True)
+        # A name has only a row per date, so one shuffle by name serves both adding up and numbering.
+        return series(_dates(stored).repartition("location_name"), grain, lenient=True)
     in_segments = F.col(SEGMENT).between(*[_dates_segment(F.lit(day)) for day in period])
     return series(stored.where(in_segments & F.col("date_id").between(*period)), grain)
 
