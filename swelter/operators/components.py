@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swelter.operators.lookup import join_lookup
+from swelter.operators.lookup import join_lookup, join_salted
 from swelter.scratch import Workspace
 
+# Each pass would broadcast the parents twice, and they compress too well for their stored size to bound that.
+MAX_BROADCAST_NODES = 50_000
+
 
 def connected_components(edges: DataFrame, work: Workspace, keys: Sequence[str] = ()) -> DataFrame:
     """Each node that has a lower one in its component, with that component's lowest node as ``root``.
@@ -19,11 +22,13 @@ def connected_components(edges: DataFrame, work: Workspace, keys: Sequence[str]
     """
     edges = work.materialize(_downward(edges).select(*keys, "node", "other"))
     while True:
-        parents = work.materialize(edges.groupBy(*keys, "node").agg(F.min("other").alias("parent")))
+        lowest = edges.groupBy(*keys, "node").agg(F.min("other").alias("parent"))
+        parents, size = work.materialize_measured(lowest, nodes=F.count("*"))
+        join = join_lookup if size["nodes"] <= MAX_BROADCAST_NODES else _join_shuffled
         others_parents = parents.withColumnsRenamed({"node": "other", "parent": "others_parent"})
-        hooked = join_lookup(edges, parents, [*keys, "node"])
+        hooked = join(edges, parents, [*keys, "node"])
         # The edge to a node's parent skips to the grandparent. Any other edge moves to the parents of its ends.
-        moved = join_lookup(hooked, others_parents, [*keys, "other"], "left").selectExpr(
+        moved = join(hooked, others_parents, [*keys, "other"], "left").selectExpr(
             *keys,
             "if(other = parent, node, parent) AS node",
             "coalesce(others_parent, other) AS other",
@@ -35,6 +40,10 @@ def connected_components(edges: DataFrame, work: Workspace, keys: Sequence[str]
             return edges.selectExpr(*keys, "node", "other AS root")
 
 
+def _join_shuffled(edges: DataFrame, parents: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    return join_salted(edges, parents.hint("merge"), keys, how)
+
+
 def _downward(edges: DataFrame) -> DataFrame:
     ends = {"node": F.greatest("node", "other"), "other": F.least("node", "other")}
     return edges.where("node != other").withColumns(ends)

@@ -3,6 +3,9 @@
 The globe is cut into cubes so small that all locations in one are neighbours. The graph then
 has a node per hot cube and date rather than per location, and the size of the Earth bounds a
 date's graph however dense the network is. Pairs of locations are never listed.
+
+Tables with rows per date are joined by merging. They grow with both the network and its history,
+yet compress so well that Spark would broadcast them.
 """
 
 import math
@@ -29,11 +32,11 @@ def find_regions(
     hot = materialize(hot_days(facts, above).select("location_id", "date_id").join(places, "location_id"))
     with workspace(facts.sparkSession) as work:
         roots = materialize(connected_components(_linked_cubes(hot, places, radius_km), work, ["date_id"]))
-    members = hot.join(roots, ["date_id", "node"], "left").withColumn("root", F.coalesce("root", "node"))
+    members = hot.join(roots.hint("merge"), ["date_id", "node"], "left").withColumn("root", F.coalesce("root", "node"))
     regions = members.groupBy("date_id", "root").agg(
         F.min("location_id").alias("region_id"), F.count("*").alias("region_size")
     )
-    named = members.join(materialize(regions), ["date_id", "root"])
+    named = members.join(materialize(regions).hint("merge"), ["date_id", "root"])
     return named.select("date_id", "location_id", "region_id", "region_size")
 
 
@@ -65,7 +68,7 @@ def _linked_cubes(hot: DataFrame, places: DataFrame, radius_km: float) -> DataFr
     """
     hot_sites = hot.select("date_id", "node", "site").distinct()
     asking = hot_sites.join(materialize(_cubes_in_reach(places, radius_km)), "site")
-    answering = hot_sites.toDF("their_date", "their_node", "their_site")
+    answering = hot_sites.toDF("their_date", "their_node", "their_site").hint("merge")
     same_cube_and_date = F.expr("date_id = their_date AND near_node = their_node")
     linked = asking.join(answering, same_cube_and_date & (distance_km("site", "their_site") <= radius_km), "left_semi")
     return linked.select("date_id", "node", F.col("near_node").alias("other")).distinct()

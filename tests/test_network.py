@@ -1,6 +1,7 @@
 """Spatial jobs on crowded, scattered and degenerate layouts, against brute force."""
 
 import random
+import re
 from datetime import timedelta
 
 import numpy as np
@@ -20,6 +21,7 @@ from swelter.scratch import workspace
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import DAY, deliver, fact, frame
 from tests.statements import JOBS, assert_as_stated
+from tests.writes import plan_text, written_plans
 
 
 @pytest.fixture(scope="module")
@@ -116,3 +118,15 @@ def test_sensor_offsets_equal_the_dense_solution(spark, request, warehouse):
     edges = [tuple(row.values()) for row in run_sql(PAIR_DIFFERENCES, folder).to_pylist()]
     found = {row.location_id: (row.neighbours, row.offset_celsius) for row in sensor_offsets(spark, folder).collect()}
     assert len(found) > 10 and found == solve_densely(edges, 0.5)
+
+
+def test_a_large_graph_is_not_broadcast_however_well_it_compresses(spark):
+    edges = spark.range(60_000).selectExpr("2 * id + 1 AS node", "2 * id AS other")
+    with workspace(spark) as work, written_plans(spark) as plans:
+        roots = connected_components(edges, work)
+        assert roots.count() == roots.where("root = node - 1").count() == 60_000
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
+def test_regions_reach_their_members_without_a_broadcast(spark, awkward_warehouse):
+    assert not re.search("BroadcastHashJoin .*date_id", plan_text(JOBS["heat_regions"](spark, awkward_warehouse)))
