@@ -17,6 +17,8 @@ from swelter.schemas import LOCATIONS, MEASURES, WARNINGS
 from swelter.sources.tables import Table
 from tests.compare import assert_same_rows
 from tests.rows import fact, frame
+from tests.statements import assert_as_stated
+from tests.writes import shuffle_keys, written_plans
 
 NEW_YEAR = date(2024, 1, 1)
 JANUARY = (NEW_YEAR, date(2024, 1, 31))
@@ -133,3 +135,12 @@ def test_a_rerun_replaces_the_written_table(spark, small_warehouse, tmp_path, jo
     assert_same_rows(job(spark, small_warehouse, f"{tmp_path}/out").collect(), first)
     if job is history_export:
         assert tuple(Table(spark, f"{tmp_path}/out").read().columns) == HISTORY_COLUMNS
+
+
+def test_the_rollup_shuffles_facts_once_and_then_only_months_and_years(spark, awkward_warehouse):
+    with written_plans(spark) as plans:
+        rollup = rollup_all_grains(spark, awkward_warehouse)
+    (plan,) = plans
+    of_months = {"location_name", "year", "month", "spark_grouping_id"}
+    assert [keys for keys in shuffle_keys(plan) if keys - of_months] == [{"location_name", "year", "month", "day"}]
+    assert_as_stated("rollup_all_grains", rollup, awkward_warehouse)
