@@ -23,6 +23,7 @@ from tests.compare import assert_same_rows
 from tests.rows import NOON, copy_tables, deliver, enriched_payload, fact, messages
 from tests.side_by_side import run_side_by_side
 from tests.statements import JOBS, assert_as_stated
+from tests.writes import shuffle_keys, written_plans
 
 # Each job's table and the order of delivery. Jobs that promise not to care get one unrelated to time.
 DELIVERIES = {
@@ -223,3 +224,12 @@ def test_feeding_the_readings_twice_gives_the_same_readings(spark, awkward_wareh
     for _ in range(2):
         unique = stream_drop_repeats(spark, deliver(tmp_path, "sensor_readings", readings), f"{tmp_path}/out")
         assert_as_stated("stream_drop_repeats", unique, awkward_warehouse)
+
+
+def test_live_rollups_shuffle_a_backlog_once_and_then_only_months_and_years(spark, awkward_warehouse):
+    with written_plans(spark) as plans:
+        rollup = JOBS["stream_rollups"](spark, awkward_warehouse)
+    (plan,) = plans
+    of_months = {"location_name", "year", "month", "spark_grouping_id"}
+    assert [keys for keys in shuffle_keys(plan) if keys - of_months] == [{"location_name", "year", "month", "day"}]
+    assert_as_stated("stream_rollups", rollup, awkward_warehouse)
