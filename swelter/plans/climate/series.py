@@ -1,6 +1,7 @@
 """Each location's irregular readings as series for charts and models."""
 
 from datetime import date, time
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,11 +29,13 @@ def last_known(facts: DataFrame, locations: DataFrame, start: date, end: date, a
     minute, moment = F.col("minute"), F.col("moment")
     seen_from = F.greatest(minute + F.pmod(first - minute, F.lit(MINUTES_PER_DAY)), F.lit(first)).alias("moment")
     visible = timed_facts(facts.where(F.col("date_id") <= end)).where(minute <= last)
-    filed = visible.select("location_id", seen_from, F.struct(minute, "id", *MEASURES, "warning_level").alias("fact"))
+    values = ["id", *MEASURES, "warning_level"]
+    filed = visible.select("location_id", seen_from, minute, *values, _recency().alias("recency"))
     # Every listed location starts with an empty entry, which any real fact of the first moment outranks.
     listed = locations.select("location_id", F.lit(first).alias("moment"), F.lit(True).alias("listed"))
     by_moment = filed.unionByName(listed, allowMissingColumns=True).groupBy("location_id", "moment")
-    newest = by_moment.agg(F.max("fact").alias("fact"), F.max("listed").alias("listed"))
+    fact = F.struct(F.max(minute).alias("minute"), *[F.max_by(name, "recency").alias(name) for name in values])
+    newest = by_moment.agg(fact.alias("fact"), F.max("listed").alias("listed"))
 
     in_order = Window.partitionBy("location_id").orderBy("moment")
     until = F.lead(moment, 1, last + MINUTES_PER_DAY).over(in_order) - MINUTES_PER_DAY
@@ -43,6 +46,15 @@ def last_known(facts: DataFrame, locations: DataFrame, start: date, end: date, a
     return answers.select("location_id", clock_of_minute(moment).alias("as_of"), "fact.*", age).drop("minute")
 
 
+def _recency() -> Column:
+    """One exact number that orders facts by minute and then id, a missing id first.
+
+    Spark keeps the greatest number per group as it reads, but sorts all facts to find the greatest struct.
+    """
+    id_or_lowest = F.coalesce(F.col("id").cast("decimal(20)"), F.lit(Decimal(-(2**63) - 1)))
+    return F.col("minute").cast("decimal(14)") * F.lit(Decimal(2**65)) + id_or_lowest
+
+
 def conditions_as_of(spark: SparkSession, source: Source, start: date | None = None, end: date = TODAY) -> DataFrame:
     """Every location's last known conditions at noon on each date of a period, by default the trailing one."""
     return last_known(read_facts(spark, source), read_locations(spark, source), start or trailing_period(end)[0], end)

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from swelter.operators.lookup import join_lookup
 from swelter.operators.means import GRAINS, roll_up
+from swelter.plans.climate.series import last_known
 from swelter.plans.reports.means import mean_by_hour
 from swelter.plans.upkeep.compaction import compact
 from swelter.plans.upkeep.repair import repaired
 from swelter.schemas import STAR_TABLES
 from swelter.sources.warehouse import FolderWarehouse, read_facts, read_star, read_table
 from tests.compare import assert_same_rows
+from tests.rows import DAY, fact, frame
 from tests.settings import sql_settings
 from tests.statements import JOBS, assert_as_stated
 
@@ -90,6 +92,27 @@ def test_current_conditions_need_no_sort(spark, small_warehouse, plan_of):
     assert "Sort" not in plan_of(JOBS["current_conditions"](spark, small_warehouse))
 
 
+def test_conditions_as_of_reduce_the_facts_without_sorting_them(spark, awkward_warehouse, plan_of):
+    plan = plan_of(JOBS["conditions_as_of"](spark, awkward_warehouse))
+    assert "HashAggregate" in plan and not re.search("SortAggregate|ObjectHashAggregate", plan)
+
+
+def test_the_last_known_fact_is_exact_for_ids_of_any_size(spark):
+    top = 2**63 - 1
+    facts = [
+        fact(top, "A", 1.0, time="11:58:00"),
+        fact(-top - 1, "A", None, time="11:59:00"),
+        fact(top - 1, "B", 3.0),
+        fact(top - 2, "B", 4.0),
+        fact(None, "B", 5.0),
+        fact(None, "C", 6.0),
+    ]
+    locations = frame(spark, [(code,) for code in "ABCD"], "location_id string")
+    known = last_known(frame(spark, facts), locations, DAY, DAY)
+    expected = [("A", -top - 1, None, 1), ("B", top - 1, 3.0, 0), ("C", None, 6.0, 0), ("D", None, None, None)]
+    assert_same_rows(known.select("location_id", "id", "temperature", "age_minutes").collect(), expected)
+
+
 def test_a_top_k_is_cut_before_the_shuffle(spark, small_warehouse, plan_of):
     assert "row_number(), 100, Partial" in plan_of(JOBS["sample_facts_per_location"](spark, small_warehouse))
 
