@@ -2,13 +2,14 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swelter.operators.facts import dated_facts, timed_facts
+from swelter.operators.lookup import join_lookup
 from swelter.operators.messages import accepted, decode
 from swelter.operators.top_k import top_k_per_group
-from swelter.scratch import scratch_folder
+from swelter.scratch import materialize, scratch_folder
 from swelter.sources.tables import Table
 from swelter.sources.warehouse import Source, read_facts, read_table
 
@@ -90,7 +91,22 @@ def approx_busiest_locations(spark: SparkSession, source: Source, share: float =
 def sample_per_location(facts: DataFrame, size: int, seed: int) -> DataFrame:
     """Up to ``size`` facts of each location: those whose ids have the lowest seeded hashes."""
     located = facts.where(F.isnotnull("location_id")).withColumn("lot", F.xxhash64(F.lit(seed), "id"))
-    return top_k_per_group(located, ["location_id"], ["lot", "id"], size).select(*facts.columns)
+    return top_k_per_group(_shortlist(located, size), ["location_id"], ["lot", "id"], size).select(*facts.columns)
+
+
+def _shortlist(located: DataFrame, size: int) -> DataFrame:
+    """Each location's ``size`` facts with the lowest ``lot``, and few others, so that the rest needn't be sorted.
+
+    Lots are counted in bands that double in width. A location keeps its bands up to the first that
+    completes its sample, so no fact is left out that could be drawn.
+    """
+    above_lowest = F.shiftright("lot", 11) + 2**52 + 1
+    banded = located.withColumn("band", F.floor(F.log2(above_lowest)))
+    so_far = F.sum("count").over(Window.partitionBy("location_id").orderBy("band"))
+    bands = banded.groupBy("location_id", "band").count().withColumn("earlier", so_far - F.col("count"))
+    cuts = bands.where(F.col("earlier") >= size).groupBy("location_id").agg(F.min("band").alias("first_unneeded"))
+    judged = join_lookup(banded, materialize(cuts), ["location_id"], "left")
+    return judged.where(F.isnull("first_unneeded") | (F.col("band") < F.col("first_unneeded"))).select(*located.columns)
 
 
 def sample_facts_per_location(spark: SparkSession, source: Source, size: int = 100, seed: int = 0) -> DataFrame:

@@ -134,3 +134,18 @@ def test_samples_are_even_fair_and_repeatable(spark, warehouse):
     assert drawn.exceptAll(facts).isEmpty()
     assert {row.id for row in sketches.sample_per_location(facts.repartition(5), 100, seed=0).collect()} == ids
     assert {row.id for row in sketches.sample_per_location(facts, 100, seed=1).collect()} != ids
+
+
+def test_a_sample_ranks_few_facts_and_still_draws_the_lowest_lots(spark, monkeypatch):
+    facts = spark.range(30_000).selectExpr("id", "if(id < 3, 'Rare', string(id % 10)) AS location_id")
+    ranked, top_k = [], sketches.top_k_per_group
+
+    def counting(rows, *choices):
+        ranked.append(rows.count())
+        return top_k(rows, *choices)
+
+    monkeypatch.setattr(sketches, "top_k_per_group", counting)
+    drawn = sketches.sample_per_location(facts, 20, seed=7).collect()
+    place = F.expr("row_number() OVER (PARTITION BY location_id ORDER BY xxhash64(7, id))")
+    assert_same_rows(drawn, facts.withColumn("place", place).where("place <= 20").drop("place").collect())
+    assert len(drawn) == 203 and ranked[0] < 3 * len(drawn)
